@@ -1,0 +1,62 @@
+"""Count how many baskets each two items share, without forming the pairs inside any basket.
+
+Each task turns its baskets into a 0/1 matrix and multiplies it by its own transpose. What leaves a task is
+one partial count per pair of items, however many baskets it saw and however full they were.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The task code travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_BATCHES_PER_MATRIX = 20
+_CELLS_IN_MEMORY = 4_000_000
+
+
+def cooccurrences(baskets: DataFrame, items: str) -> DataFrame:
+    """Rows of ``item_a``, ``item_b`` and ``baskets`` for a column of arrays of distinct strings.
+
+    Each pair appears once, in ascending order. An item paired with itself gives the baskets that hold it,
+    and the row with two nulls gives the number of all baskets.
+    """
+    partial = baskets.select(items).mapInArrow(_partial_counts, "item_a string, item_b string, baskets bigint")
+    return partial.groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
+
+
+def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    columns = ["item_a", "item_b", "baskets"]
+    for group in batched(batches, _BATCHES_PER_MATRIX):
+        baskets = pa.chunked_array([batch.column(0) for batch in group])
+        members = pc.list_flatten(baskets)
+        items = pc.unique(members).sort()
+        rows = np.repeat(np.arange(len(baskets)), pc.list_value_length(baskets).to_numpy())
+        places = pc.index_in(members, items).to_numpy()
+        for first, second, counts in _upper_triangle(rows, places, len(baskets), len(items)):
+            yield pa.record_batch([items.take(first), items.take(second), pa.array(counts)], columns)
+        nothing = pa.nulls(1, items.type)
+        yield pa.record_batch([nothing, nothing, pa.array([len(baskets)])], columns)
+
+
+def _upper_triangle(rows: np.ndarray, places: np.ndarray, height: int, width: int) -> Iterator[tuple]:
+    """The non-zero upper triangle of X'X, where X has ones at (``rows``, ``places``), in bounded strips."""
+    step = max(1, _CELLS_IN_MEMORY // max(1, width))
+    for left in range(0, width, step):
+        strip = np.zeros((min(step, width - left), width - left), dtype=np.int64)
+        for top in range(0, height, step):
+            start, stop = np.searchsorted(rows, [top, top + step])
+            block = np.zeros((min(step, height - top), width), dtype=np.float32)
+            block[rows[start:stop] - top, places[start:stop]] = 1
+            strip += (block[:, left : left + step].T @ block[:, left:]).astype(np.int64)
+        first, second = np.nonzero(np.triu(strip))
+        yield first + left, second + left, strip[first, second]

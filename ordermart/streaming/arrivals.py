@@ -1,0 +1,54 @@
+"""Read a source table as a stream."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from ordermart.files import Location
+from ordermart.sources import Source, read_table
+from ordermart.sources.schemas import conform
+from ordermart.sources.tables import is_path, locate, stored_schema
+
+# A stream that starts on a full folder works through it in about this many batches, so that a stop loses
+# only part of the work. No batch is larger than the given bytes.
+_BACKLOG_BATCHES = 3
+_MAX_BATCH_BYTES = 1 << 40
+
+
+def read_stream(spark: SparkSession, source: Source, name: str, folder: str) -> DataFrame:
+    """One source table as a stream with its declared schema.
+
+    A folder of Parquet files is watched where it is. A single file is an export that will not grow: it is
+    dealt once, by load time, into an inbox below ``folder``. A catalog table is streamed by name, and a
+    streaming DataFrame is taken as it is.
+    """
+    place = locate(source, name)
+    if isinstance(place, DataFrame):
+        if place.isStreaming:
+            return conform(place, name)
+    elif not is_path(place):
+        return conform(spark.readStream.table(place), name)
+    elif not Location(spark, place).is_file():
+        return conform(_watch(spark, place, stored_schema(spark, place)), name)
+    export = read_table(spark, source, name)
+    return _watch(spark, _inbox(export, f"{folder}/inbox/{name}"), export.schema)
+
+
+def _watch(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    # A batch takes whole files and stays below the limit, so the limit lies a little above an even share.
+    batch_bytes = int(Location(spark, path).size() / (_BACKLOG_BATCHES - 0.5))
+    limit = min(max(1, batch_bytes), _MAX_BATCH_BYTES)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(path)
+
+
+def _inbox(export: DataFrame, folder: str) -> str:
+    """The folder with the export's files. It is recorded only when complete, and reused after a restart."""
+    record = Location(export.sparkSession, f"{folder}/complete")
+    if not record.is_file():
+        name = uuid.uuid4().hex
+        export.repartitionByRange(_BACKLOG_BATCHES, "loaded_at").write.parquet(f"{folder}/{name}")
+        record.create_text(name)
+    return f"{folder}/{record.read_text()}"
