@@ -44,7 +44,7 @@ def hot_key_condition(rows: DataFrame, key: Sequence[str]) -> Column | None:
 
 
 def spread_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", probe: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, key: str | list[str], how: str = "inner", probe: DataFrame | None = None
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``lookup`` that has few rows per key.
 
@@ -52,7 +52,7 @@ def spread_join(
     usual join. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Finding the hot keys reads
     ``rows`` once more, so pass a cheaper frame with the same keys as ``probe`` if that would be costly.
     """
-    is_hot = hot_key_condition(rows if probe is None else probe, [key])
+    is_hot = hot_key_condition(rows if probe is None else probe, [key] if isinstance(key, str) else key)
     if is_hot is None:
         return rows.join(lookup, key, how)
     hot = rows.where(is_hot).join(broadcast_if_small(lookup.where(is_hot)), key, how)
