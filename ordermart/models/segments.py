@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,15 +18,16 @@ from ordermart.models.retail import (
 )
 from ordermart.operators.skew import spread_join
 
+# The window for jobs that are not given one.
+DEFAULT_START = datetime(2024, 1, 1)
+DEFAULT_END = datetime(2024, 6, 30)
+
 
 def segments(
     customers: DataFrame, retail_orders: DataFrame, order_payments: DataFrame, start: date, end: date
 ) -> DataFrame:
-    """Every customer row with its figures over the purchases from ``start`` to ``end``.
-
-    Both bounds are instants and included. A bare date means its midnight, not the whole day.
-    """
-    orders = delivered_orders(retail_orders).where(F.col(PURCHASED_AT).between(instant(start), instant(end)))
+    """Every customer row with its figures over the purchases from ``start`` to ``end``."""
+    orders = delivered_between(retail_orders, start, end)
     rows = customer_rows(customers).select(*CUSTOMER_COLUMNS)
     return with_segment(spread_join(rows, segment_figures(orders, order_payments), "customer_id", "left"))
 
@@ -36,6 +37,11 @@ def delivered_orders(retail_orders: DataFrame) -> DataFrame:
     return retail_orders.where(is_delivered() & F.isnotnull("customer_id"))
 
 
+def delivered_between(retail_orders: DataFrame, start: date, end: date) -> DataFrame:
+    """Delivered orders bought between two instants, both included. A bare date means its midnight."""
+    return delivered_orders(retail_orders).where(F.col(PURCHASED_AT).between(instant(start), instant(end)))
+
+
 def payment_lines(order_payments: DataFrame) -> DataFrame:
     """Per order: how many payments have a value, their sum, and whether any was by card or in installments."""
     payments = order_payments.where(all_present("order_id", "payment_value"))

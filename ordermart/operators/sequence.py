@@ -45,6 +45,16 @@ def position() -> Figure:
     )
 
 
+def position_from_end() -> Figure:
+    """1 for the last row, counting up towards the first. It needs no second sort."""
+    return Figure(
+        within=lambda window: F.count("*").over(_whole(window)) - F.row_number().over(window) + 1,
+        summary=lambda order: F.count("*"),
+        carry=lambda counts, slices: F.sum(counts).over(_whole(slices)) - F.sum(counts).over(_so_far(slices)),
+        combine=_add,
+    )
+
+
 def running_sum(value: Column | str) -> Figure:
     """The sum over this row and all before it, null while there is no value."""
     return Figure(

@@ -18,15 +18,12 @@ from ordermart.models.lifetime_value import USER_ORDER_AUDIT, lifetime_value, us
 from ordermart.models.order_activity import order_activity
 from ordermart.models.payment_summary import payment_summary
 from ordermart.models.placeholder import placeholder
-from ordermart.models.segments import segments
+from ordermart.models.segments import DEFAULT_END, DEFAULT_START, segments
 from ordermart.operators.stacking import stack
 from ordermart.plans.publishing import ModelTables
 from ordermart.session import checkpoint, side_by_side, target_folder
 from ordermart.sources import SCHEMAS, Source, read_table, read_tables
 
-DEFAULT_START = datetime(2024, 1, 1)
-DEFAULT_END = datetime(2024, 6, 30)
-
 
 def car_model_orders(
     spark: SparkSession, source: Source, target: str | None = None, run: str | None = None

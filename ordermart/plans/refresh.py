@@ -61,27 +61,41 @@ def lifetime_value_refresh(
 ) -> DataFrame:
     """Recompute the users who ordered in the interval or its lookback, then rank all users again.
 
-    Orders that arrive later than the lookback are missed; ``lookback_miss_audit`` lists the users affected.
+    Orders that arrive later than the lookback are missed: ``lookback_miss_audit`` lists the users affected,
+    and ``lifetime_value_repair`` puts them right.
     """
     orders = user_orders(read_table(spark, source, "vehicle_orders"))
     folder = target_folder(spark, target)
-    totals = Table(spark, f"{folder}/user_totals", ["user_id"])
-
-    def upsert_totals(history: DataFrame, day: date | None) -> None:
-        with _REFRESH_AUDIT.watching(history) as audited:
-            batch = totals.stage(_stamped(user_totals(audited), day))
-        totals.upsert(batch, check_key=False)
-
-    if not totals.exists():
-        upsert_totals(loaded_before(orders, first_day), None)
-    is_recent = in_interval("created_at", first_day, last_day, lookback_days)
-    upsert_totals(history_of(orders, touched_keys(orders, "user_id", is_recent)), first_day)
+    totals = _stored_user_totals(orders, folder, first_day)
+    recent_users = touched_keys(orders, "user_id", in_interval("created_at", first_day, last_day, lookback_days))
+    _upsert_user_totals(totals, history_of(orders, recent_users), first_day)
 
     ranked = Table(spark, f"{folder}/ranked_users", ["user_id"])
     ranked.replace(_flag_refreshed(rank_users(checkpoint(totals.read())), first_day))
     return ranked.read()
 
 
+def lifetime_value_repair(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    first_day: date = DEFAULT_FIRST_DAY,
+    lookback_days: int = VEHICLE_LOOKBACK_DAYS,
+) -> DataFrame:
+    """Refresh the stored user totals from ``first_day`` on, and include the users that the lookback misses.
+
+    Those have nothing but old orders, of which some were loaded only now. They are marked ``repaired``.
+    The totals then equal a full rebuild, and the next refresh ranks them.
+    """
+    orders = user_orders(read_table(spark, source, "vehicle_orders"))
+    totals = _stored_user_totals(orders, target_folder(spark, target), first_day)
+    is_recent = in_interval("created_at", first_day, None, lookback_days)
+    news = orders.where(is_recent | in_interval("loaded_at", first_day, None))
+    users = checkpoint(news.groupBy("user_id").agg((~F.bool_or(is_recent)).alias("repaired")))
+    _upsert_user_totals(totals, history_of(orders, users.select("user_id")), first_day)
+    return totals.read().drop("refreshed_for").join(users, "user_id", "left").fillna({"repaired": False})
+
+
 def payment_summary_refresh(
     spark: SparkSession,
     source: Source,
@@ -145,6 +159,19 @@ def customer_segments_refresh(
     return table.read().join(previous, "customer_id", "left")
 
 
+def _stored_user_totals(orders: DataFrame, folder: str, first_day: date) -> Table:
+    totals = Table(orders.sparkSession, f"{folder}/user_totals", ["user_id"])
+    if not totals.exists():
+        _upsert_user_totals(totals, loaded_before(orders, first_day), None)
+    return totals
+
+
+def _upsert_user_totals(totals: Table, orders: DataFrame, day: date | None) -> None:
+    with _REFRESH_AUDIT.watching(orders) as audited:
+        batch = totals.stage(_stamped(user_totals(audited), day))
+    totals.upsert(batch, check_key=False)
+
+
 def _stamped(rows: DataFrame, day: date | None) -> DataFrame:
     """Record on each row the first day of the interval for which it was recomputed."""
     return rows.withColumn("refreshed_for", F.lit(day).cast("date"))

@@ -9,7 +9,7 @@ from ordermart.functions import count_or_zero, day_of, money_or_zero, ratio
 from ordermart.models.lifetime_value import user_orders
 from ordermart.operators.calendar import fill_days
 from ordermart.operators.latest import latest_per_key
-from ordermart.operators.sequence import in_sequence, key_total, position, previous, running_sum
+from ordermart.operators.sequence import in_sequence, position_from_end, previous, running_sum
 from ordermart.sources import Source, read_table
 
 
@@ -28,8 +28,7 @@ def user_order_sequence(spark: SparkSession, source: Source) -> DataFrame:
         key=["user_id"],
         order_by=["created_at", "order_id", "grand_total"],
         figures={
-            "place": position(),
-            "places": key_total(F.lit(1)),
+            "order_rank": position_from_end(),
             "previous_total": previous("grand_total"),
             "previous_created_at": previous("created_at"),
             "value": running_sum("grand_total"),
@@ -37,7 +36,7 @@ def user_order_sequence(spark: SparkSession, source: Source) -> DataFrame:
     )
     return sequence.select(
         "user_id",
-        (F.col("places") - F.col("place") + 1).alias("order_rank"),
+        "order_rank",
         "order_id",
         "created_at",
         "grand_total",

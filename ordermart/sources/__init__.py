@@ -1,6 +1,7 @@
 """The six source tables: their declared schemas, and how to read them whole or as they arrive."""
 
+from ordermart.sources.arrivals import read_stream
 from ordermart.sources.schemas import SCHEMAS, SchemaError
-from ordermart.sources.tables import Source, read_table, read_tables
+from ordermart.sources.tables import Source, read_table, read_tables, register_views
 
-__all__ = ["SCHEMAS", "SchemaError", "Source", "read_table", "read_tables"]
+__all__ = ["SCHEMAS", "SchemaError", "Source", "read_stream", "read_table", "read_tables", "register_views"]

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordermart.files import Location
-from ordermart.sources import Source, read_table
 from ordermart.sources.schemas import conform
-from ordermart.sources.tables import is_path, locate, stored_schema
+from ordermart.sources.tables import Source, is_path, locate, read_table, stored_schema
 
 # A stream that starts on a full folder works through it in about this many batches, so that a stop loses
 # only part of the work. No batch is larger than the given bytes.

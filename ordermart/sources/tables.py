@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordermart.files import Location
-from ordermart.sources.schemas import conform
+from ordermart.sources.schemas import SCHEMAS, conform
 
 # Where the tables are: a folder that holds ``<name>.parquet`` for each, or a mapping from each name to a
 # Parquet path (text with a slash), a catalog table such as ``lake.sales.orders``, or a DataFrame.
@@ -52,3 +52,12 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:
     """Read several source tables, in the order named."""
     return [read_table(spark, source, name) for name in names]
+
+
+def register_views(spark: SparkSession, source: Source, *names: str) -> dict[str, str]:
+    """Offer source tables (by default all) to Spark SQL as global views, and return their qualified names."""
+    database = spark.conf.get("spark.sql.globalTempDatabase")
+    views = {name: f"ordermart_{name}" for name in names or SCHEMAS}
+    for name, view in views.items():
+        read_table(spark, source, name).createOrReplaceGlobalTempView(view)
+    return {name: f"{database}.{view}" for name, view in views.items()}

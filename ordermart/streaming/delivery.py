@@ -49,7 +49,6 @@ def append_once(table: Table, rows: DataFrame, label: str) -> None:
 
 def recompute_stream(
     facts: DataFrame,
-    ledger: Table,
     table: Table,
     known: DataFrame,
     affected: Callable[[DataFrame, DataFrame], DataFrame],
@@ -57,11 +56,12 @@ def recompute_stream(
 ) -> None:
     """Keep a model current that no streaming aggregate can express, such as one with exact distinct counts.
 
-    Each batch of ``facts`` is appended to the ``ledger``. ``affected(batch, history)`` gives rows with the
+    Each batch of ``facts`` is appended to a ledger. ``affected(batch, history)`` gives rows with the
     keys that the batch bears on, and ``build(keys, history)`` recomputes those for the upsert. The table
     has a row for every key in ``known``, also where no fact has arrived or the key came after its facts.
     """
     (key,) = table.key
+    ledger = Table(table.spark, f"{table.path}_ledger")
     ledger.create(facts.schema)
 
     def recompute(batch: DataFrame, label: str | None) -> None:

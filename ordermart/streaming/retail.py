@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Callable
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions import SEGMENT_TIERS, count_or_zero, segment_of
+from ordermart.functions import SEGMENT_TIERS, all_present, count_or_zero, segment_of
 from ordermart.models.order_activity import activity_figures
 from ordermart.models.payment_summary import payment_summary_by_id
 from ordermart.models.retail import (
@@ -20,13 +21,13 @@ from ordermart.models.retail import (
     valid_orders,
     with_worth,
 )
+from ordermart.models.segments import DEFAULT_END, DEFAULT_START, delivered_between, segment_figures, with_segment
 from ordermart.operators.latest import top_per_key
 from ordermart.operators.lookback import history_of
 from ordermart.operators.stacking import stack
 from ordermart.session import side_by_side, target_folder
 from ordermart.sinks import Table
-from ordermart.sources import Source, read_table
-from ordermart.streaming.arrivals import read_stream
+from ordermart.sources import Source, read_stream, read_table
 from ordermart.streaming.delivery import recompute_stream, upsert_stream
 
 _TIER_COLUMNS = {"low_since": "Low Value", "medium_since": "Medium Value", "high_since": "High Value"}
@@ -60,25 +61,64 @@ def stream_payment_summary(spark: SparkSession, source: Source, target: str | No
     """Keep every customer's payment summary current from orders and payments, whichever arrives first."""
     folder = target_folder(spark, target)
     orders, payments = _order_and_payment_streams(spark, source, folder)
-    facts = stack(
-        valid_orders(orders).select("order_id", "customer_id", PURCHASED_AT),
-        payments.select("order_id", "payment_value").dropna(),
-    )
-
-    def affected(batch: DataFrame, history: DataFrame) -> DataFrame:
-        return history_of(valid_orders(history), batch.select("order_id").distinct())
 
-    def build(customer_ids: DataFrame, history: DataFrame) -> DataFrame:
-        placed = valid_orders(history).drop("payment_value")
-        paid = history.where(F.isnotnull("payment_value"))
-        return payment_summary_by_id(customer_ids, with_worth(history_of(placed, customer_ids), paid, probe=placed))
+    def build(customer_ids: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
+        return payment_summary_by_id(customer_ids, with_worth(history_of(orders, customer_ids), payments, probe=orders))
 
-    ledger = Table(spark, f"{folder}/live_payment_ledger")
     table = Table(spark, f"{folder}/live_payment_summary", ["customer_id"])
-    recompute_stream(facts, ledger, table, read_table(spark, source, "customers"), affected, build)
+    customers = read_table(spark, source, "customers")
+    _recompute_customers(table, customers, valid_orders(orders), payments.select("order_id", "payment_value"), build)
+    return table.read()
+
+
+def stream_customer_segments(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    start: datetime = DEFAULT_START,
+    end: datetime = DEFAULT_END,
+) -> DataFrame:
+    """Keep every customer's segment figures for one window current as its orders and payments come in.
+
+    The window is fixed by the first call; another window needs another ``target``.
+    """
+    folder = target_folder(spark, target)
+    orders, payments = _order_and_payment_streams(spark, source, folder)
+
+    def build(customer_ids: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
+        figures = segment_figures(history_of(orders, customer_ids), payments, probe=orders)
+        return with_segment(customer_ids.join(figures, "customer_id", "left"))
+
+    table = Table(spark, f"{folder}/live_segments", ["customer_id"])
+    payments = payments.select("order_id", "payment_value", "payment_type", "payment_installments")
+    _recompute_customers(table, read_table(spark, source, "customers"), delivered_between(orders, start, end), payments, build)
     return table.read()
 
 
+def _recompute_customers(
+    table: Table,
+    customers: DataFrame,
+    orders: DataFrame,
+    payments: DataFrame,
+    build: Callable[[DataFrame, DataFrame, DataFrame], DataFrame],
+) -> None:
+    """Rebuild, with ``build(customer_ids, orders, payments)``, each customer who gets an order or a payment."""
+    orders = orders.select("order_id", "customer_id", PURCHASED_AT)
+    facts = stack(orders, payments.where(all_present("order_id", "payment_value")))
+
+    def orders_in(rows: DataFrame) -> DataFrame:
+        return rows.where(F.isnotnull("customer_id")).select(*orders.columns)
+
+    def payments_in(rows: DataFrame) -> DataFrame:
+        return rows.where(F.isnotnull("payment_value")).select(*payments.columns)
+
+    def affected(batch: DataFrame, history: DataFrame) -> DataFrame:
+        newly_paid = payments_in(batch).select("order_id").distinct()
+        return stack(orders_in(batch), history_of(orders_in(history), newly_paid))
+
+    recompute_stream(facts, table, customers, affected, lambda keys, history: build(keys, orders_in(history), payments_in(history)))
+
+
 def stream_segment_promotions(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Keep each customer's lifetime segment current, with the purchase time at which they reached each tier.
 
@@ -87,9 +127,8 @@ def stream_segment_promotions(spark: SparkSession, source: Source, target: str |
     folder = target_folder(spark, target)
     orders = valid_orders(read_stream(spark, source, "retail_orders", folder))
     facts = orders.where(is_delivered() & F.isnotnull(PURCHASED_AT)).select("customer_id", "order_id", PURCHASED_AT)
-    ledger = Table(spark, f"{folder}/live_delivery_ledger")
     table = Table(spark, f"{folder}/live_segment_promotions", ["customer_id"])
-    recompute_stream(facts, ledger, table, read_table(spark, source, "customers"), lambda batch, history: batch, _promotions)
+    recompute_stream(facts, table, read_table(spark, source, "customers"), lambda batch, history: batch, _promotions)
     return table.read()
 
 

@@ -11,8 +11,7 @@ from ordermart.models.lifetime_value import VEHICLE_LOOKBACK_DAYS, rank_users, u
 from ordermart.operators.stacking import stack
 from ordermart.session import checkpoint, side_by_side, target_folder
 from ordermart.sinks import Table
-from ordermart.sources import Source, read_tables
-from ordermart.streaming.arrivals import read_stream
+from ordermart.sources import Source, read_stream, read_tables
 from ordermart.streaming.delivery import append_stream, drain, upsert_stream
 
 
