@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions import all_present, money_sum
+from ordermart.functions import all_present, money_sum, ratio
 from ordermart.models.retail import customer_ids, valid_orders
 from ordermart.operators.ranking import with_row_number
 from ordermart.operators.skew import spread_join
 from ordermart.session import checkpoint
 from ordermart.sources import Source, read_tables
 
-# Any other type counts as "other". With four classes of plan length, a customer has at most 24 ways to pay.
-_PAYMENT_TYPES = ["credit_card", "voucher", "bank_slip", "debit_card", "wallet"]
+_KNOWN_TYPES = ["credit_card", "voucher", "bank_slip", "debit_card", "wallet"]
 _PLAN_LIMITS = [1, 3, 6]
-_HABITS = ["method", "plan"]
+
+# Each habit with its number of classes. The last class takes unknown types and the longest plans.
+_HABITS = {"type": len(_KNOWN_TYPES) + 1, "installment": len(_PLAN_LIMITS) + 1}
 
 # What is usual for everyone counts as this many orders of the customer's own: for their level of spending,
-# for its spread, and for their ways to pay.
+# for its spread, and for their habits.
 _LEVEL_PRIOR, _SPREAD_PRIOR, _HABIT_PRIOR = 1, 5, 2
 _MIN_VARIANCE = 0.01
 
@@ -32,93 +33,91 @@ def payment_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     """
     customers, orders, payments = read_tables(spark, source, "customers", "retail_orders", "order_payments")
     paid = checkpoint(_paid_orders(orders, payments))
-    size = F.col("size")
-    ways = checkpoint(
-        paid.groupBy("customer_id", *_HABITS)
-        .agg(F.count("*").alias("orders"), F.sum(size).alias("sizes"), F.sum(size * size).alias("squares"))
-        .join(customer_ids(customers), "customer_id", "left_semi")
-        .transform(lambda rows: _with_habit_totals(rows, "own", "customer_id"))
-    )
-    profiled = spread_join(paid, ways, ["customer_id", *_HABITS]).join(F.broadcast(_everyone(ways)), _HABITS)
-    scored = checkpoint(_scored(profiled).withColumn("worst_first", -F.col("anomaly_score")))
+    profiles = checkpoint(_profiles(paid).join(customer_ids(customers), "customer_id", "left_semi"))
+    profiled = spread_join(paid, profiles, "customer_id", probe=orders).withColumn("everyone", _everyone(profiles))
+    scored = checkpoint(_scored(profiled)).withColumn("worst_first", -F.col("anomaly_score"))
     return with_row_number(scored, ["worst_first", "order_id", "customer_id"], "review_rank").drop("worst_first")
 
 
 def _paid_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per order and customer: its value, the type of its largest payment and its longest plan."""
+    type_class = F.coalesce(
+        *(F.when(F.col("payment_type") == name, place) for place, name in enumerate(_KNOWN_TYPES)),
+        F.lit(len(_KNOWN_TYPES)),
+    )
+    amount = F.col("payment_value").cast("double")
+    largest = [F.max(F.when(F.col("type") == place, amount)) for place in range(_HABITS["type"])]
     per_order = (
         payments.where(all_present("order_id", "payment_value"))
+        .withColumn("type", type_class)
         .groupBy("order_id")
         .agg(
             money_sum("payment_value").alias("order_value"),
-            F.max(F.struct("payment_value", "payment_type"))["payment_type"].alias("payment_type"),
+            (F.array_position(F.array(*largest), F.greatest(*largest)) - 1).cast("int").alias("type"),
             F.greatest(F.max("payment_installments"), F.lit(1)).alias("installments"),
         )
     )
-    value, kind = F.col("order_value"), F.col("payment_type")
+    value = F.col("order_value")
     traits = {
-        # A signed logarithm, as a decimal so that its sums and the ranks do not depend on row order.
-        "size": (F.signum(value) * F.log1p(F.abs(value))).cast("decimal(8,5)"),
-        "method": F.when(kind.isin(_PAYMENT_TYPES), kind).otherwise("other"),
-        "plan": sum((F.col("installments") > limit).cast("int") for limit in _PLAN_LIMITS),
+        # A signed logarithm, as a decimal so that its sums, and with them the ranks, ignore row order.
+        "size": (F.signum(value) * F.log1p(F.abs(value))).cast("decimal(6,4)"),
+        "installment": sum((F.col("installments") > limit).cast("int") for limit in _PLAN_LIMITS),
     }
     placed = valid_orders(orders).select("order_id", "customer_id")
     return spread_join(placed, per_order, "order_id").distinct().withColumns(traits)
 
 
-def _with_habit_totals(ways: DataFrame, prefix: str, *owner: str) -> DataFrame:
-    """Add to each way of paying the totals over all ways of its owner, and over those that share a habit."""
-    totals = {name: F.sum(name).over(Window.partitionBy(*owner)) for name in ("orders", "sizes", "squares")}
-    shared = {habit: F.sum("orders").over(Window.partitionBy(*owner, habit)) for habit in _HABITS}
-    return ways.withColumns({f"{prefix}_{name}": total.cast("double") for name, total in {**totals, **shared}.items()})
+def _profiles(paid: DataFrame) -> DataFrame:
+    """One row of a fixed size per customer: sums for the amounts, and counts for each class of each habit."""
+    size = F.col("size").cast("decimal(9,4)")
+    return paid.groupBy("customer_id").agg(
+        F.count("*").alias("orders"),
+        F.sum(size).alias("sizes"),
+        F.sum(size * size).alias("squares"),
+        *(
+            F.array(*(F.count_if(F.col(habit) == place) for place in range(classes))).alias(f"{habit}_counts")
+            for habit, classes in _HABITS.items()
+        ),
+    )
 
 
-def _everyone(ways: DataFrame) -> DataFrame:
-    """For each way of paying, the totals over all customers and the variance of sizes within a customer."""
-    explained = (F.col("sizes") * F.col("own_sizes") / F.col("own_orders")).cast("decimal(28,5)")
-    customers = (F.col("orders") / F.col("own_orders")).cast("decimal(18,15)")
-    totals = ways.groupBy(*_HABITS).agg(
-        *(F.sum(name).alias(name) for name in ("orders", "sizes", "squares")),
-        F.sum(explained).alias("explained"),
-        F.sum(customers).alias("customers"),
-    )
-    all_ways = Window.partitionBy()
-    scatter = F.col("all_squares") - F.sum("explained").over(all_ways)
-    repeat_orders = F.col("all_orders") - F.sum("customers").over(all_ways)
-    variance = F.greatest((scatter + 1) / (repeat_orders + 1), F.lit(_MIN_VARIANCE))
-    return _with_habit_totals(totals, "all").select(
-        *_HABITS,
-        (F.col("all_sizes") / F.col("all_orders")).alias("common_size"),
-        variance.alias("common_variance"),
-        *((F.col(f"all_{habit}") / F.col("all_orders")).alias(f"common_{habit}") for habit in _HABITS),
-    )
+def _everyone(profiles: DataFrame) -> Column:
+    """A struct of the mean size, the variance of sizes within a customer, and the share of each habit."""
+    orders = F.sum("orders")
+    scatter = F.sum((F.col("squares") - F.pow("sizes", 2) / F.col("orders")).cast("decimal(28,6)"))
+    shares = [
+        F.array(*(ratio(F.sum(F.col(f"{habit}_counts")[place]), orders) for place in range(classes))).alias(habit)
+        for habit, classes in _HABITS.items()
+    ]
+    variance = ratio(scatter + 1, orders - F.count("*") + 1)
+    return profiles.select(F.struct(ratio(F.sum("sizes"), orders).alias("size"), variance.alias("variance"), *shares)).scalar()
 
 
 def _scored(profiled: DataFrame) -> DataFrame:
     size = F.col("size").cast("double")
-    others, sizes, squares = F.col("own_orders") - 1, F.col("own_sizes") - size, F.col("own_squares") - size * size
-    usual = (sizes + _LEVEL_PRIOR * F.col("common_size")) / (others + _LEVEL_PRIOR)
+    others, sizes, squares = F.col("orders") - 1, F.col("sizes") - size, F.col("squares") - size * size
+    usual = (sizes + _LEVEL_PRIOR * F.col("everyone.size")) / (others + _LEVEL_PRIOR)
     scatter = F.greatest(squares - F.try_divide(sizes * sizes, others), F.lit(0.0))
-    variance = (scatter + _SPREAD_PRIOR * F.col("common_variance")) / (F.greatest(others - 1, F.lit(0)) + _SPREAD_PRIOR)
+    variance = (scatter + _SPREAD_PRIOR * F.col("everyone.variance")) / (F.greatest(others - 1, F.lit(0)) + _SPREAD_PRIOR)
     # The usual size is itself uncertain, the more so the fewer orders it rests on.
     expected_variance = F.greatest(variance, F.lit(_MIN_VARIANCE)) * (1 + 1 / (others + _LEVEL_PRIOR))
     surprises = {
         "amount_score": F.pow(size - usual, 2) / (2 * expected_variance),
-        "type_score": _habit_surprise("method", others),
-        "installment_score": _habit_surprise("plan", others),
+        **{f"{habit}_score": _habit_surprise(habit, others) for habit in _HABITS},
     }
     return profiled.select(
         "order_id",
         "customer_id",
         "order_value",
-        "payment_type",
+        F.lit([*_KNOWN_TYPES, "other"])[F.col("type")].alias("main_payment_type"),
         "installments",
-        others.cast("bigint").alias("other_orders"),
+        others.alias("other_orders"),
         (F.signum(usual) * F.expm1(F.abs(usual))).alias("usual_value"),
         *(surprise.alias(name) for name, surprise in surprises.items()),
     ).withColumn("anomaly_score", sum(map(F.col, surprises)))
 
 
 def _habit_surprise(habit: str, others: Column) -> Column:
-    alike = F.col(f"own_{habit}") - 1 + _HABIT_PRIOR * F.col(f"common_{habit}")
+    own_class = F.col(habit)
+    alike = F.col(f"{habit}_counts")[own_class] - 1 + _HABIT_PRIOR * F.col(f"everyone.{habit}")[own_class]
     return F.log((others + _HABIT_PRIOR) / alike)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.models.lifetime_value import recency_frequency_money, user_orders, user_totals
@@ -13,6 +14,8 @@ from ordermart.session import checkpoint
 from ordermart.sources import Source, read_table
 
 _TRAITS = ["recency_days", "count_of_orders", "life_time_value"]
+_AXES = [f"scaled_{trait}" for trait in _TRAITS]
+_CELLS_PER_DEVIATION = 20
 
 
 def user_behavior_clusters(spark: SparkSession, source: Source, clusters: int = 4, seed: int = 0) -> DataFrame:
@@ -21,16 +24,38 @@ def user_behavior_clusters(spark: SparkSession, source: Source, clusters: int =
     The three are taken as logarithms, so that a few huge accounts do not claim a cluster, and standardised,
     so that each weighs the same.
     """
-    users = recency_frequency_money(checkpoint(user_totals(user_orders(read_table(spark, source, "vehicle_orders")))))
-    if users.isEmpty():
+    totals = checkpoint(user_totals(user_orders(read_table(spark, source, "vehicle_orders"))))
+    users = recency_frequency_money(totals)
+    if totals.isEmpty():
         return users.withColumn("cluster_id", F.lit(1))
 
-    logarithms = F.array(*(F.log1p(F.greatest(trait, F.lit(0))) for trait in _TRAITS))
-    points = users.withColumn("logarithms", array_to_vector(logarithms))
-    points = StandardScaler(withMean=True, inputCol="logarithms", outputCol="features").fit(points).transform(points)
-    assigned = KMeans(k=clusters, seed=seed, maxIter=100, tol=5e-3).fit(points).transform(points)
-
-    means = assigned.groupBy("prediction").agg(F.avg("life_time_value").alias("mean")).collect()
-    ascending = [row.prediction for row in sorted(means, key=lambda row: (row.mean, row.prediction))]
-    cluster_id = F.array_position(F.lit(ascending), F.col("prediction")).cast("int")
+    points = _with_scaled_traits(users)
+    assigned = points.withColumn("nearest", _nearest(_centres(points, clusters, seed)))
+    means = assigned.groupBy("nearest").agg(F.avg("life_time_value").alias("mean")).collect()
+    ascending = [row.nearest for row in sorted(means, key=lambda row: (row.mean, row.nearest))]
+    cluster_id = F.array_position(F.lit(ascending), F.col("nearest")).cast("int")
     return assigned.select(*users.columns, cluster_id.alias("cluster_id"))
+
+
+def _with_scaled_traits(users: DataFrame) -> DataFrame:
+    logarithms = [F.log1p(F.greatest(F.col(trait).cast("double"), F.lit(0.0))) for trait in _TRAITS]
+    moments = users.agg(*(F.array(F.avg(value), F.stddev_pop(value)) for value in logarithms)).first()
+    scaled = [(value - mean) / spread if spread else F.lit(0.0) for value, (mean, spread) in zip(logarithms, moments)]
+    return users.withColumns(dict(zip(_AXES, scaled)))
+
+
+def _centres(points: DataFrame, clusters: int, seed: int) -> list[Sequence[float]]:
+    """Fit k-means to the cells of a fine grid, each at the mean of its users and weighted by their number.
+
+    Every user counts, but the cost of an iteration no longer grows with the number of users.
+    """
+    cells = points.groupBy(*(F.floor(F.col(axis) * _CELLS_PER_DEVIATION) for axis in _AXES)).agg(
+        array_to_vector(F.array(*map(F.avg, _AXES))).alias("features"), F.count("*").alias("users")
+    )
+    k_means = KMeans(k=clusters, weightCol="users", seed=seed, maxIter=100, tol=5e-3)
+    return k_means.fit(checkpoint(cells.select("features", "users"))).clusterCenters()
+
+
+def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+    distances = F.array(*(sum((F.col(axis) - float(at)) ** 2 for axis, at in zip(_AXES, centre)) for centre in centres))
+    return F.array_position(distances, F.array_min(distances)).cast("int")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from datetime import date
 
@@ -20,6 +21,7 @@ from ordermart.operators.ranking import with_row_number
 from ordermart.operators.skew import spread_join
 from ordermart.operators.stacking import stack
 from ordermart.session import checkpoint
+from ordermart.settings import IN_MEMORY_ROWS
 from ordermart.sources import Source, read_tables
 
 # Similarities are whole millionths, so their sums, and with them the offers, do not depend on row order.
@@ -28,19 +30,19 @@ _USERS_PER_BLOCK = 2_000
 
 
 def car_model_recommendations(
-    spark: SparkSession, source: Source, cutoff: date = DEFAULT_CUTOFF, offers: int = 5, max_matrix_names: int = 2_000
+    spark: SparkSession, source: Source, cutoff: date = DEFAULT_CUTOFF, offers: int = 5
 ) -> DataFrame:
     """Offer each user the untried model names that are most like the ones they have ordered.
 
     Two names are alike if the same users order them (cosine similarity), and a name's score is its summed
-    similarity to the user's own. Ties, also at 0, go to the more popular name. Up to ``max_matrix_names``
-    names, the similarities travel to the tasks as one matrix; beyond, joins give the same offers.
+    similarity to the user's own. Ties, also at 0, go to the more popular name. If the matrix of
+    similarities fits in memory it is broadcast to the tasks; otherwise joins give the same offers.
     """
     orders, cars, models = read_tables(spark, source, "vehicle_orders", "cars", "car_models")
     history = car_orders(orders).where(F.col("created_at") < instant(cutoff))
     baskets = checkpoint(names_per_user(history, car_names(cars, models)))
     pairs = checkpoint(cooccurrences(baskets, "names").dropna())
-    if _popularity(pairs).count() <= max_matrix_names:
+    if math.comb(_popularity(pairs).count(), 2) <= IN_MEMORY_ROWS.of(pairs):
         return _offers_from_matrix(baskets, pairs, offers)
     return _offers_from_joins(baskets, pairs, offers)
 

@@ -18,13 +18,18 @@ def car_orders(vehicle_orders: DataFrame) -> DataFrame:
     return vehicle_orders.withColumnRenamed("id", "order_id").where(all_present("order_id", "user_id", "car_id"))
 
 
+def named_models(car_models: DataFrame) -> DataFrame:
+    """The model rows with an id and a name. Empty text is a name."""
+    return car_models.withColumnRenamed("id", "model_id").where(all_present("model_id", "name_en"))
+
+
 def car_names(cars: DataFrame, car_models: DataFrame) -> DataFrame:
     """One row per ``car_id`` and ``name_en`` that it reaches.
 
     Cars and models may repeat, and every repeat counts an order again. ``weight`` says how many ways lead
     from the car to the name, so that callers multiply figures instead of rows.
     """
-    names = car_models.where(all_present("id", "name_en")).groupBy(F.col("id").alias("model_id"), "name_en").count()
+    names = named_models(car_models).groupBy("model_id", "name_en").count()
     fleet = cars.where(all_present("id", "model_id")).withColumnRenamed("id", "car_id")
     return spread_join(fleet, names, "model_id").groupBy("car_id", "name_en").agg(F.sum("count").alias("weight"))
 

@@ -2,55 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions import count_or_zero, money_or_zero, ratio
+from ordermart.functions import count_or_zero, money_or_zero, money_sum, ratio
 from ordermart.models.retail import CUSTOMER_COLUMNS, PURCHASED_AT, customer_rows, valid_orders, with_worth
 from ordermart.operators.skew import spread_join
 
 
 def payment_summary(customers: DataFrame, retail_orders: DataFrame, order_payments: DataFrame) -> DataFrame:
-    """The figures for every distinct customer row, also of those who never ordered.
+    """The summary for every distinct customer row, also of those who never ordered.
 
     A customer row that is stored twice meets every order twice, which doubles the total but neither the
-    count nor the mean. Adding up the customer's total once per copy gives the same without forming the pairs.
+    count nor the mean. Adding up the customer's figures once per copy gives that without forming the pairs.
     """
     rows = customer_rows(customers).select(*CUSTOMER_COLUMNS)
     figures = payment_figures(with_worth(valid_orders(retail_orders), order_payments))
-    unchanged = [column for column in figures.columns if column not in ("customer_id", "sum_of_orders")]
-    summary = (
+    dates = ["last_order_date", "first_order_date"]
+    return (
         spread_join(rows, figures, "customer_id", "left")
-        .groupBy(*CUSTOMER_COLUMNS, *unchanged)
-        .agg(F.sum("sum_of_orders").alias("sum_of_orders"))
+        .groupBy(*CUSTOMER_COLUMNS, "count_of_orders", *dates)
+        .agg(F.sum("sum_of_orders").alias("sum_of_orders"), F.sum("order_rows").alias("order_rows"))
+        .select(*CUSTOMER_COLUMNS, *_measures(), *dates)
     )
-    return _zeros_without_orders(summary).select(*CUSTOMER_COLUMNS, "sum_of_orders", *unchanged)
 
 
-def payment_summary_by_id(customer_ids: DataFrame, orders_with_worth: DataFrame) -> DataFrame:
-    """The figures once for each of the distinct ``customer_ids``."""
-    summary = _zeros_without_orders(customer_ids.join(payment_figures(orders_with_worth), "customer_id", "left"))
-    return summary.select(
-        "customer_id", "sum_of_orders", "count_of_orders", "avg_order_value", "first_order_date", "last_order_date"
-    )
+def payment_summary_by_id(customer_ids: DataFrame, figures: DataFrame) -> DataFrame:
+    """The summary once for each of the distinct ``customer_ids``, from their ``payment_figures``."""
+    summary = customer_ids.join(figures, "customer_id", "left")
+    return summary.select("customer_id", *_measures(), "first_order_date", "last_order_date")
 
 
 def payment_figures(orders_with_worth: DataFrame) -> DataFrame:
-    """The figures of the customers who ordered. An unpaid order is worth 0 and lowers the mean."""
+    """Sums, counts and dates for each customer who has ordered."""
     return orders_with_worth.groupBy("customer_id").agg(
-        F.sum("worth").alias("sum_of_orders"),
+        money_sum("worth").alias("sum_of_orders"),
         F.count_distinct("order_id").alias("count_of_orders"),
-        ratio(F.sum("worth"), F.count("*")).alias("avg_order_value"),
-        F.max(PURCHASED_AT).alias("last_order_date"),
+        F.count("*").alias("order_rows"),
         F.min(PURCHASED_AT).alias("first_order_date"),
+        F.max(PURCHASED_AT).alias("last_order_date"),
     )
 
 
-def _zeros_without_orders(summary: DataFrame) -> DataFrame:
-    return summary.withColumns(
-        {
-            "sum_of_orders": money_or_zero("sum_of_orders"),
-            "count_of_orders": count_or_zero("count_of_orders"),
-            "avg_order_value": F.coalesce("avg_order_value", F.lit(0.0)),
-        }
-    )
+def _measures() -> list[Column]:
+    """Zeros for customers without orders. The mean is per order row, and an unpaid order lowers it."""
+    return [
+        money_or_zero("sum_of_orders").alias("sum_of_orders"),
+        count_or_zero("count_of_orders").alias("count_of_orders"),
+        F.coalesce(ratio("sum_of_orders", "order_rows"), F.lit(0.0)).alias("avg_order_value"),
+    ]

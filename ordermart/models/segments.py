@@ -56,10 +56,10 @@ def payment_lines(order_payments: DataFrame) -> DataFrame:
 def segment_figures(
     orders: DataFrame, order_payments: DataFrame, *periods: str, probe: DataFrame | None = None
 ) -> DataFrame:
-    """The figures per ordering customer, and per ``periods`` columns if any.
+    """Sums, counts and dates per ordering customer, and per ``periods`` columns if any.
 
-    The mean is per payment line, where an unpaid order is one line worth 0. An order without id is such a
-    line and sets the dates, but is not counted. Grouping by order first turns the three distinct counts
+    An order row has one line per payment, or one line worth 0 if it is unpaid. An order without id is such
+    a line and sets the dates, but is not counted. Grouping by order first turns the three distinct counts
     into plain ones, which spares Spark from copying every row once for each.
     """
     per_order = (
@@ -75,7 +75,7 @@ def segment_figures(
     return per_order.groupBy("customer_id", *periods).agg(
         F.count("order_id").alias("count_of_orders"),
         money_sum("value").alias("sum_of_orders"),
-        ratio(money_sum("value"), F.sum("lines")).alias("avg_order_value"),
+        F.sum("lines").alias("lines"),
         F.max("latest").alias("most_recent_order_date"),
         F.min("earliest").alias("first_order_date"),
         F.count_if("by_card").alias("credit_card_orders"),
@@ -84,13 +84,12 @@ def segment_figures(
 
 
 def with_segment(figures: DataFrame) -> DataFrame:
-    """Give customers without orders their zeros, and everyone the segment that their order count earns."""
+    """Finish ``segment_figures``: zeros where they are missing, the mean per line, and the segment."""
     counts = ("count_of_orders", "credit_card_orders", "installment_orders")
-    return figures.withColumns(
-        {
-            **{column: count_or_zero(column) for column in counts},
-            "sum_of_orders": money_or_zero("sum_of_orders"),
-            "avg_order_value": F.coalesce("avg_order_value", F.lit(0.0)),
-            "customer_segment": segment_of("count_of_orders"),
-        }
-    )
+    finished = {
+        **{column: count_or_zero(column) for column in counts},
+        "sum_of_orders": money_or_zero("sum_of_orders"),
+        "lines": F.coalesce(ratio("sum_of_orders", "lines"), F.lit(0.0)),
+        "customer_segment": segment_of("count_of_orders"),
+    }
+    return figures.withColumns(finished).withColumnRenamed("lines", "avg_order_value")

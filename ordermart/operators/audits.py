@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions import any_missing, count_or_zero
+from ordermart.operators.stacking import stack
 
 _TOTAL = "total_rows"
 
@@ -48,30 +47,16 @@ class Audit:
         passed = (F.col("violations") == 0) & (F.col(_TOTAL) >= int(self.needs_rows))
         return verdicts.select(*group, "column_name", _TOTAL, "violations", passed.alias("passed"), "message")
 
-    @contextmanager
-    def watching(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """Audit ``rows`` in passing, with no scan of its own, and raise ``AuditError`` on leaving the block.
-
-        The block must run an action over all of the yielded rows, and must not publish anything itself.
-        """
-        observation = Observation()
-        yield rows.observe(observation, *self.counters())
-        try:
-            counts = observation.get
-        except Py4JJavaError:
-            # Spark drops the counters along with any part of a plan that turns out to be empty.
-            counts = {}
-        self._enforce(counts or rows.agg(*self.counters()).first().asDict())
-
-    def _enforce(self, counts: Mapping[str, int]) -> None:
-        is_empty = self.needs_rows and counts[_TOTAL] == 0
-        failures = [
-            f"{message} ({counts[name]} nulls in {counts[_TOTAL]} rows)"
-            for name, message in self.messages.items()
-            if counts[name] or is_empty
-        ]
-        if failures:
-            raise AuditError("; ".join(failures))
+    def check(self, rows: DataFrame) -> DataFrame:
+        """One verdict per column for all of ``rows``. It reads only the audited columns and shuffles no rows."""
+        return self.report(rows.agg(*self.counters()))
+
+
+def require_passed(*checks: DataFrame) -> None:
+    """Raise ``AuditError`` with the message of every failed verdict in the results of ``Audit.check``."""
+    failed = stack(*checks).where(~F.col("passed")).collect()
+    if failed:
+        raise AuditError("; ".join(f"{row.message} ({row.violations} nulls in {row.total_rows} rows)" for row in failed))
 
 
 def unsound_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -12,25 +12,25 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.skew import spread_join
+from ordermart.operators.skew import fits_in_memory, spread_join
 from ordermart.session import checkpoint
 
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def connected_components(edges: DataFrame, task_edges: int = 200_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the edges (``a``, ``b``) a ``component``: some node that it is connected to.
 
-    Nodes whose only edges lead to themselves are left out. Contraction stops once a count shows at most
-    ``task_edges`` edges, which one task settles sooner than further passes would.
+    Nodes whose only edges lead to themselves are left out. Contraction stops once a count shows that the
+    remaining edges fit in memory; one task settles those sooner than further passes would.
     """
     passes = []
     edges = checkpoint(_simplified(edges))
-    while edges.count() > task_edges:
+    while not fits_in_memory(edges):
         leaders = checkpoint(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
         edges = checkpoint(_simplified(_contracted(edges, leaders)))
@@ -51,7 +51,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, whichever of itself and its neighbours has the smallest hash."""
 
-    def ranked(end: str):
+    def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
 
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("offer"))

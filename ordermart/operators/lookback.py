@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions import day_of, instant
-from ordermart.operators.skew import spread_join
+from ordermart.operators.skew import fits_in_memory, has_small_input, spread_join
 from ordermart.operators.stacking import stack
+from ordermart.session import checkpoint
 
 # The run for a day starts at this hour on the day after, and sees what has been loaded until then.
 RUN_HOUR = 2
@@ -53,4 +54,10 @@ def history_of(facts: DataFrame, keys: DataFrame) -> DataFrame:
     overlapping lookbacks and reruns harmless.
     """
     (key,) = keys.columns
+    if has_small_input(facts):
+        return facts.join(keys, key, "left_semi")
+    # Left to itself, Spark would shuffle all facts before it finds out that the keys are few.
+    keys = checkpoint(keys)
+    if fits_in_memory(keys):
+        return facts.join(F.broadcast(keys), key, "left_semi")
     return spread_join(facts, keys, key, "left_semi")

@@ -10,26 +10,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.skew import spread_join
+from ordermart.operators.skew import fits_in_memory, spread_join
 from ordermart.operators.stacking import stack
 from ordermart.session import checkpoint
 
 
-def stationary_shares(
-    states: DataFrame, moves: DataFrame, damping: float, tolerance: float = 1e-13, max_local_rows: int = 1_000_000
-) -> DataFrame:
+def stationary_shares(states: DataFrame, moves: DataFrame, damping: float, tolerance: float = 1e-13) -> DataFrame:
     """The ``share`` of time spent in each ``state``, given moves (``origin``, ``state``, ``probability``).
 
     With probability ``1 - damping``, and always from a state without moves, the chain restarts at any state.
     Restarts add the same amount to every state, so it is enough to solve x = 1 + damping * P'x and scale x
-    to a sum of 1. A chain of at most ``max_local_rows`` states and moves is solved in memory, a larger one
-    with a join per step.
+    to a sum of 1. A chain that a count shows to fit in memory is solved there, a larger one with a join
+    per step.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie strictly between 0 and 1.")
     steps = math.ceil(math.log(tolerance * (1 - damping), damping))
     chain = stack(moves.select("origin", "state", "probability"), states.select("state"))
-    solve = _solve_in_memory if chain.count() <= max_local_rows else _solve_with_joins
+    solve = _solve_in_memory if fits_in_memory(chain) else _solve_with_joins
     return solve(chain, damping, steps)
 
 

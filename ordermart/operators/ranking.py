@@ -14,7 +14,7 @@ from ordermart.functions import ratio, same_values
 from ordermart.operators.sequence import over_slices, position
 from ordermart.operators.skew import broadcast_if_small
 from ordermart.operators.slices import SLICE, sample_cuts, with_cuts_below, with_slices
-from ordermart.session import checkpoint, shuffle_partitions
+from ordermart.session import checkpoint
 
 
 def with_row_number(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
@@ -35,9 +35,8 @@ def with_percent_rank(
     order = F.struct(*within, value)
     cuts, count = sample_cuts(rows, [*within, value])
     on_cut = F.get(cuts, F.col(SLICE)).eqNullSafe(order)
-    scattered = F.pmod(F.xxhash64(row_id), F.lit(shuffle_partitions(rows.sparkSession)))
     sliced = with_cuts_below(rows, order, cuts, count, SLICE).withColumns(
-        {SLICE: F.col(SLICE) * 2 + on_cut.cast("int"), "_salt": F.when(on_cut, scattered)}
+        {SLICE: F.col(SLICE) * 2 + on_cut.cast("int"), "_salt": F.when(on_cut, F.hash(row_id))}
     )
 
     group = [*within, SLICE]

@@ -33,6 +33,8 @@ class Figure:
     """What a slice takes from the ordered summaries of its key."""
     combine: Callable[[Column, Column], Column]
     """The final figure from the first and the third; the latter is null if nothing is carried."""
+    unsliced: Callable[[WindowSpec], Column] | None = None
+    """The figure over all rows of a key, if that is not simply ``within``."""
 
 
 def position() -> Figure:
@@ -110,9 +112,7 @@ def in_sequence(
     is_hot = hot_key_condition(rows if probe is None else probe, key)
     if is_hot is None:
         window = Window.partitionBy(*key).orderBy(*order_by)
-        rows = rows.withColumns({name: figure.within(window) for name, figure in figures.items()})
-        nothing = F.lit(None)
-        return rows.withColumns({name: figure.combine(F.col(name), nothing) for name, figure in figures.items()})
+        return rows.withColumns({name: (figure.unsliced or figure.within)(window) for name, figure in figures.items()})
 
     # The tie-breaker lets cuts fall between exact copies. The checkpoint fixes it before any shuffle.
     hot = checkpoint(rows.where(is_hot).withColumn(_TIE_BREAKER, F.monotonically_increasing_id()))
@@ -127,7 +127,7 @@ def over_slices(
 ) -> DataFrame:
     """Add ``figures`` to sliced ``rows``. ``split`` holds all rows of the keys that span several slices.
 
-    Those keys and the cuts each number about one per shuffle partition at most, which bounds the summary.
+    The summary that is broadcast has at most one row for each slice and one more for each such key.
     """
     group = [*key, SLICE]
     order = F.struct(*order_by)
@@ -155,6 +155,7 @@ def _neighbour(column: str, shift: Callable, at_edge: Callable) -> Figure:
         summary=lambda order: at_edge(boxed, order),
         carry=lambda edges, slices: shift(edges).over(slices),
         combine=lambda own, carried: F.coalesce(own, carried)["value"],
+        unsliced=lambda window: shift(column).over(window),
     )
 
 

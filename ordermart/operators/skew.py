@@ -12,16 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.session import shuffle_partitions
-
-# Session settings with their defaults. A key needs this many rows to count as hot, and inputs below this
-# many bytes are not searched for hot keys at all, since one task gets through them in a moment.
-HOT_KEY_ROWS = "spark.ordermart.skew.hotKeyRows"
-MIN_INPUT_BYTES = "spark.ordermart.skew.minInputBytes"
-_DEFAULTS = {HOT_KEY_ROWS: 100_000, MIN_INPUT_BYTES: 16 << 20}
+from ordermart.settings import HOT_KEY_ROWS, IN_MEMORY_ROWS, SHUFFLE_PARTITIONS, SMALL_INPUT_BYTES
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_BROADCAST_ROWS = 100_000
 
 
 def hot_key_condition(rows: DataFrame, key: Sequence[str]) -> Column | None:
@@ -30,21 +23,20 @@ def hot_key_condition(rows: DataFrame, key: Sequence[str]) -> Column | None:
     A key, null included, is hot if it alone has more than a task's fair share of the rows. There are
     therefore never more hot keys than shuffle partitions.
     """
-    if _input_bytes(rows) < _setting(rows, MIN_INPUT_BYTES):
+    if has_small_input(rows):
         return None
-    tasks = shuffle_partitions(rows.sparkSession)
-    hot_rows = _setting(rows, HOT_KEY_ROWS)
+    tasks, hot_rows = SHUFFLE_PARTITIONS.of(rows), HOT_KEY_ROWS.of(rows)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     fingerprint = F.xxhash64(*key)
     sample = rows.select(*key).sample(fraction, seed=0).select(fingerprint.alias("fingerprint"))
     counts = dict(sample.rollup("fingerprint").count().orderBy(F.desc("count")).take(tasks + 1))
-    threshold = max(hot_rows * fraction, counts.pop(None, 0) / tasks)
-    hot = [value for value, count in counts.items() if count >= threshold]
+    sampled_rows = counts.pop(None, 0)
+    hot = [value for value, count in counts.items() if count >= max(hot_rows * fraction, sampled_rows / tasks)]
     return fingerprint.isin(hot) if hot else None
 
 
 def spread_join(
-    rows: DataFrame, lookup: DataFrame, key: str | list[str], how: str = "inner", probe: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", probe: DataFrame | None = None
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``lookup`` that has few rows per key.
 
@@ -52,23 +44,27 @@ def spread_join(
     usual join. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Finding the hot keys reads
     ``rows`` once more, so pass a cheaper frame with the same keys as ``probe`` if that would be costly.
     """
-    is_hot = hot_key_condition(rows if probe is None else probe, [key] if isinstance(key, str) else key)
+    is_hot = hot_key_condition(rows if probe is None else probe, [key])
     if is_hot is None:
         return rows.join(lookup, key, how)
+    if rows.schema[key].dataType != lookup.schema[key].dataType:
+        raise TypeError(f"The join key {key} must have the same type on both sides.")
     hot = rows.where(is_hot).join(broadcast_if_small(lookup.where(is_hot)), key, how)
     return rows.where(~is_hot).join(lookup, key, how).unionByName(hot)
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = _BROADCAST_ROWS) -> DataFrame:
-    """Mark ``rows`` for broadcast if a count shows that they are few; otherwise leave the join to Spark."""
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+def fits_in_memory(rows: DataFrame) -> bool:
+    """Whether a count shows ``rows`` to be few enough to broadcast or to work on in one place."""
+    return rows.count() <= IN_MEMORY_ROWS.of(rows)
 
 
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark ``rows`` for broadcast if they fit in memory; otherwise leave the join to Spark."""
+    return F.broadcast(rows) if fits_in_memory(rows) else rows
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """Spark's figure for the size of all that ``rows`` reads. It is huge where Spark does not know."""
+def has_small_input(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` reads is known to be small. This asks the plan and runs no job."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+    sizes = (int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+    return sum(sizes) < SMALL_INPUT_BYTES.of(rows)

@@ -9,11 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from ordermart.session import shuffle_partitions
+from ordermart.settings import MIN_SLICE_ROWS, SHUFFLE_PARTITIONS
 
 SLICE = "_slice"
 
-_SAMPLED_ROWS_PER_SLICE = 40
+# Slices reach the tasks by hash, so it takes several per task to load them evenly. Their number bounds the
+# sample, the literal cuts and every summary that has a row per slice.
+_SLICES_PER_TASK = 8
+_MAX_SLICES = 16_384
+_SAMPLED_ROWS_PER_SLICE = 10
 
 
 def with_slices(rows: DataFrame, order_by: Sequence[str], min_rows: int = 1) -> DataFrame:
@@ -28,14 +32,15 @@ def with_slices(rows: DataFrame, order_by: Sequence[str], min_rows: int = 1) ->
 
 
 def sample_cuts(rows: DataFrame, order_by: Sequence[str], min_rows: int = 1) -> tuple[Column, int]:
-    """A literal array of ascending, distinct ``order_by`` structs, about one per task, and its length.
+    """A literal array of ascending, distinct ``order_by`` structs, a few per task, and its length.
 
     A value that fills a slice on its own is always among them.
     """
     spacing = max(_SAMPLED_ROWS_PER_SLICE, min_rows)
     values = rows.select(*order_by)
-    wanted = spacing * shuffle_partitions(rows.sparkSession)
-    sample = values.sample(min(1.0, wanted / max(1, values.count())), seed=0).collect()
+    total = values.count()
+    slices = min(_SLICES_PER_TASK * SHUFFLE_PARTITIONS.of(rows), _MAX_SLICES, total // MIN_SLICE_ROWS.of(rows))
+    sample = values.sample(min(1.0, slices * spacing / total), seed=0).collect() if slices else []
     sample.sort(key=lambda row: [(value is not None, value) for value in row])
     cuts = [cut.asDict() for cut in dict.fromkeys(sample[spacing - 1 :: spacing])]
     return F.from_json(F.lit(json.dumps(cuts, default=str)), ArrayType(values.schema)), len(cuts)

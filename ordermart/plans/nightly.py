@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions import count_or_zero
-from ordermart.models.car_models import CAR_ORDER_AUDIT, NAME_AUDIT, car_names, car_orders, number_names, totals_by_name
+from ordermart.models.car_models import CAR_ORDER_AUDIT, NAME_AUDIT, car_names, car_orders, named_models, number_names, totals_by_name
 from ordermart.models.lifetime_value import USER_ORDER_AUDIT, lifetime_value, user_orders, user_totals
 from ordermart.models.order_activity import order_activity
 from ordermart.models.payment_summary import payment_summary
 from ordermart.models.placeholder import placeholder
 from ordermart.models.segments import DEFAULT_END, DEFAULT_START, segments
+from ordermart.operators.audits import require_passed
 from ordermart.operators.stacking import stack
 from ordermart.plans.publishing import ModelTables
 from ordermart.session import checkpoint, side_by_side, target_folder
@@ -34,20 +35,20 @@ def car_model_orders(
     stale last row, so the table is replaced instead.
     """
     orders, cars, models = read_tables(spark, source, "vehicle_orders", "cars", "car_models")
+    orders = car_orders(orders)
+    require_passed(CAR_ORDER_AUDIT.check(orders), NAME_AUDIT.check(named_models(models)))
     tables = ModelTables(spark, target_folder(spark, target), "car_model_orders", "id")
-    with CAR_ORDER_AUDIT.watching(car_orders(orders)) as orders, NAME_AUDIT.watching(car_names(cars, models)) as names:
-        built = tables.published.stage(number_names(totals_by_name(orders, names)))
-    return tables.replace(built, run)
+    return tables.replace(number_names(totals_by_name(orders, car_names(cars, models))), run)
 
 
 def customer_lifetime_value(
     spark: SparkSession, source: Source, target: str | None = None, run: str | None = None
 ) -> DataFrame:
     """Publish each user's lifetime value and order count, ranked and averaged across all users."""
-    with USER_ORDER_AUDIT.watching(user_orders(read_table(spark, source, "vehicle_orders"))) as orders:
-        totals = checkpoint(user_totals(orders))
+    orders = user_orders(read_table(spark, source, "vehicle_orders"))
+    require_passed(USER_ORDER_AUDIT.check(orders))
     tables = ModelTables(spark, target_folder(spark, target), "customer_lifetime_value", "user_id")
-    return tables.upsert(lifetime_value(totals), run)
+    return tables.upsert(lifetime_value(checkpoint(user_totals(orders))), run)
 
 
 def customer_payment_summary(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators.audits import unsound_keys
-from ordermart.operators.skew import spread_join
+from ordermart.operators.skew import broadcast_if_small, spread_join
 from ordermart.session import checkpoint, side_by_side
 from ordermart.sinks import Staged, Table
 
@@ -24,15 +24,15 @@ class ModelTables:
         self.published = Table(spark, f"{folder}/{name}", [key] if key else [])
         self.held = Table(spark, f"{folder}/{name}_held")
 
-    def upsert(self, built: DataFrame | Staged, run: str | None = None) -> DataFrame:
+    def upsert(self, rows: DataFrame, run: str | None = None) -> DataFrame:
         """Upsert the rows with a sound key, hold back the others, and return all of them."""
-        built = self.published.stage(built)
+        built = self.published.stage(rows)
         self.published.upsert(self._hold_back(built, run), run, check_key=False)
         return built.rows
 
-    def replace(self, built: DataFrame | Staged, run: str | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, run: str | None = None) -> DataFrame:
         """Like ``upsert``, but leave no row of an earlier run behind."""
-        built = self.published.stage(built)
+        built = self.published.stage(rows)
         self.published.replace(self._hold_back(built, run), run)
         return built.rows
 
@@ -43,7 +43,8 @@ class ModelTables:
             self.held.clear(built.rows.schema, run)
             return built
 
-        marked = spread_join(built.rows, unsound.withColumnRenamed("count", "_repeats"), self.key, "left")
+        repeats = broadcast_if_small(unsound.withColumnRenamed("count", "_repeats"))
+        marked = spread_join(built.rows, repeats, self.key, "left")
         is_held = F.isnull(self.key) | F.isnotnull("_repeats")
         held, sound = side_by_side(
             marked.sparkSession,

@@ -12,11 +12,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.models.lifetime_value import VEHICLE_LOOKBACK_DAYS, rank_users, user_orders, user_totals
-from ordermart.models.payment_summary import payment_summary_by_id
+from ordermart.models.lifetime_value import USER_ORDER_AUDIT, VEHICLE_LOOKBACK_DAYS, rank_users, user_orders, user_totals
+from ordermart.models.payment_summary import payment_figures, payment_summary_by_id
 from ordermart.models.retail import PURCHASED_AT, RETAIL_LOOKBACK_DAYS, customer_ids, valid_orders, with_worth
 from ordermart.models.segments import delivered_orders, segment_figures, with_segment
-from ordermart.operators.audits import Audit
+from ordermart.operators.audits import require_passed
 from ordermart.operators.lookback import history_of, in_interval, keys_to_recompute, loaded_before, touched_keys
 from ordermart.operators.stacking import stack
 from ordermart.plans.nightly import car_model_orders
@@ -27,9 +27,6 @@ from ordermart.sources import Source, read_table, read_tables
 DEFAULT_FIRST_DAY = date(2024, 12, 1)
 DEFAULT_LAST_DAY = date(2024, 12, 31)
 
-# Unlike a full build, a refresh may rightly find no rows at all.
-_REFRESH_AUDIT = Audit.not_null("user_id", "created_at")
-
 
 def car_model_orders_refresh(
     spark: SparkSession, source: Source, target: str | None = None, first_day: date = DEFAULT_FIRST_DAY
@@ -65,6 +62,7 @@ def lifetime_value_refresh(
     and ``lifetime_value_repair`` puts them right.
     """
     orders = user_orders(read_table(spark, source, "vehicle_orders"))
+    require_passed(USER_ORDER_AUDIT.check(orders))
     folder = target_folder(spark, target)
     totals = _stored_user_totals(orders, folder, first_day)
     recent_users = touched_keys(orders, "user_id", in_interval("created_at", first_day, last_day, lookback_days))
@@ -88,6 +86,7 @@ def lifetime_value_repair(
     The totals then equal a full rebuild, and the next refresh ranks them.
     """
     orders = user_orders(read_table(spark, source, "vehicle_orders"))
+    require_passed(USER_ORDER_AUDIT.check(orders))
     totals = _stored_user_totals(orders, target_folder(spark, target), first_day)
     is_recent = in_interval("created_at", first_day, None, lookback_days)
     news = orders.where(is_recent | in_interval("loaded_at", first_day, None))
@@ -112,8 +111,8 @@ def payment_summary_refresh(
     table = Table(spark, f"{target_folder(spark, target)}/payment_summary", ["customer_id"])
     if not table.exists():
         customers, orders, payments = (loaded_before(rows, first_day) for rows in sources)
-        summary = payment_summary_by_id(customer_ids(customers), with_worth(valid_orders(orders), payments))
-        table.replace(_stamped(summary, None))
+        figures = payment_figures(with_worth(valid_orders(orders), payments))
+        table.replace(_stamped(payment_summary_by_id(customer_ids(customers), figures), None))
 
     customers, orders, payments = sources
     orders = valid_orders(orders)
@@ -122,8 +121,8 @@ def payment_summary_refresh(
     active = stack(orders.where(is_recent), history_of(orders, newly_paid))
     touched = checkpoint(keys_to_recompute("customer_id", customers, table.read(), active))
 
-    history = with_worth(history_of(orders, touched), payments, probe=orders)
-    table.upsert(_stamped(payment_summary_by_id(touched, history), first_day))
+    figures = payment_figures(with_worth(history_of(orders, touched), payments, probe=orders))
+    table.upsert(_stamped(payment_summary_by_id(touched, figures), first_day))
     return _flag_refreshed(table.read(), first_day)
 
 
@@ -167,9 +166,7 @@ def _stored_user_totals(orders: DataFrame, folder: str, first_day: date) -> Tabl
 
 
 def _upsert_user_totals(totals: Table, orders: DataFrame, day: date | None) -> None:
-    with _REFRESH_AUDIT.watching(orders) as audited:
-        batch = totals.stage(_stamped(user_totals(audited), day))
-    totals.upsert(batch, check_key=False)
+    totals.upsert(_stamped(user_totals(orders), day), check_key=False)
 
 
 def _stamped(rows: DataFrame, day: date | None) -> DataFrame:

@@ -13,25 +13,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
-SESSION_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Recording a Python call site for every column expression triples the time taken to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These apply unless the cluster or the caller has chosen otherwise.
+_PREFERRED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Stream state has an entry per user, customer or order. The default store would keep it all on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session suited to these jobs. Without ``master``, the one from ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("ordermart").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    builder = SparkSession.builder.appName("ordermart").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    preferred = dict(_PREFERRED_SETTINGS)
+    if _is_local(spark):
+        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in preferred.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,7 +52,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="ordermart-")
     if context.getCheckpointDir() is None:
@@ -69,3 +79,7 @@ def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Result]]) ->
     with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in started]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -6,11 +6,13 @@ simply be repeated. Any other change is labelled with its batch, and skipped if
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ordermart.operators.lookback import keys_to_recompute
+from ordermart.operators.lookback import history_of
+from ordermart.operators.stacking import stack
 from ordermart.session import checkpoint
 from ordermart.sinks import Table
 
@@ -47,34 +49,54 @@ def append_once(table: Table, rows: DataFrame, label: str) -> None:
         table.append(rows, label)
 
 
-def recompute_stream(
+def fold_stream(
     facts: DataFrame,
     table: Table,
-    known: DataFrame,
-    affected: Callable[[DataFrame, DataFrame], DataFrame],
-    build: Callable[[DataFrame, DataFrame], DataFrame],
+    unit: str,
+    figures_of: Callable[[DataFrame], DataFrame],
+    merges: Mapping[str, Callable[[Column, Column], Column]],
 ) -> None:
-    """Keep a model current that no streaming aggregate can express, such as one with exact distinct counts.
+    """Keep ``table`` equal to ``figures_of`` all facts, where no streaming aggregate could express that.
 
-    Each batch of ``facts`` is appended to a ledger. ``affected(batch, history)`` gives rows with the
-    keys that the batch bears on, and ``build(keys, history)`` recomputes those for the upsert. The table
-    has a row for every key in ``known``, also where no fact has arrived or the key came after its facts.
+    It suits figures that add up over a ``unit``, as a customer's distinct orders and paid total add up over
+    orders. The facts are kept in a ledger. A batch takes from it only the facts of its own units, works
+    out their figures without and with the new facts, and adds the difference to the stored row. No key's
+    whole history is ever recomputed. ``merges`` has ``(stored, new)`` rules for columns that do not add up.
     """
-    (key,) = table.key
     ledger = Table(table.spark, f"{table.path}_ledger")
     ledger.create(facts.schema)
+    if not table.exists():
+        table.create(figures_of(ledger.read()).schema)
 
-    def recompute(batch: DataFrame, label: str | None) -> None:
-        history = ledger.read()
-        stored = table.read() if table.exists() else known.limit(0)
-        keys = checkpoint(keys_to_recompute(key, known, stored, affected(batch, history)))
-        table.upsert(build(keys, history), label, check_key=False)
-
-    def deliver(batch: DataFrame, label: str) -> None:
+    def fold(batch: DataFrame, label: str) -> None:
         append_once(ledger, batch, label)
-        recompute(ledger.last_batch(), label)
-
-    last_label = table.label()
-    drain(facts, table, deliver)
-    if table.label() == last_label:
-        recompute(ledger.read().limit(0), last_label)
+        if table.label() == label:
+            return
+        new = ledger.last_batch()
+        earlier = checkpoint(history_of(ledger.read_before(label), new.select(unit).distinct()))
+        folded = _with_difference(table, figures_of(earlier), figures_of(stack(new, earlier)), merges)
+        table.upsert(folded, label, check_key=False)
+
+    drain(facts, table, fold)
+
+
+def upsert_changes(table: Table, rows: DataFrame) -> None:
+    """Upsert those of ``rows``, one per key, that the table does not already hold as they are."""
+    table.upsert(rows.subtract(table.read()) if table.exists() else rows, check_key=False)
+
+
+def _with_difference(
+    table: Table, before: DataFrame, after: DataFrame, merges: Mapping[str, Callable[[Column, Column], Column]]
+) -> DataFrame:
+    def folded(column: str) -> Column:
+        stored, old, new = (F.col(f"{side}.{column}") for side in ("stored", "before", "after"))
+        if column in merges:
+            return merges[column](stored, new)
+        return F.coalesce(stored, F.lit(0)) + new - F.coalesce(old, F.lit(0))
+
+    return (
+        after.alias("after")
+        .join(before.alias("before"), table.key, "left")
+        .join(table.read().alias("stored"), table.key, "left")
+        .select(*table.key, *(folded(name).cast(kind).alias(name) for name, kind in after.drop(*table.key).dtypes))
+    )

@@ -1,4 +1,9 @@
-"""Tables kept current from the streams of retail customers, orders and payments."""
+"""Tables kept current from the streams of retail customers, orders and payments.
+
+A customer's row may be loaded after their first order. So the jobs per customer keep, batch by batch, a
+table of figures for every customer id on the orders. Those meet the customers once per call, and the rows
+that have changed are upserted into the published table.
+"""
 
 from __future__ import annotations
 
@@ -6,16 +11,17 @@ from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions import SEGMENT_TIERS, all_present, count_or_zero, segment_of
 from ordermart.models.order_activity import activity_figures
-from ordermart.models.payment_summary import payment_summary_by_id
+from ordermart.models.payment_summary import payment_figures, payment_summary_by_id
 from ordermart.models.retail import (
     PURCHASED_AT,
     RETAIL_LOOKBACK_DAYS,
     current_user_ids,
+    customer_ids,
     is_delivered,
     newest_customer_rows,
     valid_orders,
@@ -23,14 +29,14 @@ from ordermart.models.retail import (
 )
 from ordermart.models.segments import DEFAULT_END, DEFAULT_START, delivered_between, segment_figures, with_segment
 from ordermart.operators.latest import top_per_key
-from ordermart.operators.lookback import history_of
 from ordermart.operators.stacking import stack
 from ordermart.session import side_by_side, target_folder
 from ordermart.sinks import Table
 from ordermart.sources import Source, read_stream, read_table
-from ordermart.streaming.delivery import recompute_stream, upsert_stream
+from ordermart.streaming.delivery import fold_stream, upsert_changes, upsert_stream
 
 _TIER_COLUMNS = {"low_since": "Low Value", "medium_since": "Medium Value", "high_since": "High Value"}
+_ORDERS_TO_TOP_TIER = max(SEGMENT_TIERS.values())
 
 
 def stream_current_customers(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -42,32 +48,27 @@ def stream_current_customers(spark: SparkSession, source: Source, target: str |
 
 
 def stream_order_activity(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Keep the order count and first and last purchase of each ordering customer current.
-
-    Figures are kept for unknown customers too, since an account's row may follow its first order. They
-    meet the customers after the last batch, and the rows that this changes are upserted.
-    """
+    """Keep the order count and first and last purchase of each ordering customer current."""
     folder = target_folder(spark, target)
-    figures = Table(spark, f"{folder}/live_order_figures", ["customer_id"])
+    figures, table = _customer_tables(spark, f"{folder}/live_order_activity")
     upsert_stream(activity_figures(valid_orders(read_stream(spark, source, "retail_orders", folder))), figures)
-
-    activity = current_user_ids(read_table(spark, source, "customers")).join(figures.read(), "customer_id")
-    table = Table(spark, f"{folder}/live_order_activity", ["customer_id"])
-    table.upsert(activity.subtract(table.read()) if table.exists() else activity, figures.label(), check_key=False)
+    upsert_changes(table, current_user_ids(read_table(spark, source, "customers")).join(figures.read(), "customer_id"))
     return table.read()
 
 
 def stream_payment_summary(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Keep every customer's payment summary current from orders and payments, whichever arrives first."""
     folder = target_folder(spark, target)
+    figures, table = _customer_tables(spark, f"{folder}/live_payment_summary")
     orders, payments = _order_and_payment_streams(spark, source, folder)
-
-    def build(customer_ids: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
-        return payment_summary_by_id(customer_ids, with_worth(history_of(orders, customer_ids), payments, probe=orders))
-
-    table = Table(spark, f"{folder}/live_payment_summary", ["customer_id"])
-    customers = read_table(spark, source, "customers")
-    _recompute_customers(table, customers, valid_orders(orders), payments.select("order_id", "payment_value"), build)
+    _fold_orders_and_payments(
+        valid_orders(orders),
+        payments.select("order_id", "payment_value"),
+        figures,
+        lambda orders, payments: payment_figures(with_worth(orders, payments)),
+        merges={"first_order_date": F.least, "last_order_date": F.greatest},
+    )
+    upsert_changes(table, payment_summary_by_id(customer_ids(read_table(spark, source, "customers")), figures.read()))
     return table.read()
 
 
@@ -80,73 +81,47 @@ def stream_customer_segments(
 ) -> DataFrame:
     """Keep every customer's segment figures for one window current as its orders and payments come in.
 
-    The window is fixed by the first call; another window needs another ``target``.
+    Each window has tables of its own.
     """
     folder = target_folder(spark, target)
+    figures, table = _customer_tables(spark, f"{folder}/live_segments_{start:%Y%m%dT%H%M%S}_{end:%Y%m%dT%H%M%S}")
     orders, payments = _order_and_payment_streams(spark, source, folder)
-
-    def build(customer_ids: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
-        figures = segment_figures(history_of(orders, customer_ids), payments, probe=orders)
-        return with_segment(customer_ids.join(figures, "customer_id", "left"))
-
-    table = Table(spark, f"{folder}/live_segments", ["customer_id"])
-    payments = payments.select("order_id", "payment_value", "payment_type", "payment_installments")
-    _recompute_customers(table, read_table(spark, source, "customers"), delivered_between(orders, start, end), payments, build)
+    _fold_orders_and_payments(
+        delivered_between(orders, start, end),
+        payments.select("order_id", "payment_value", "payment_type", "payment_installments"),
+        figures,
+        segment_figures,
+        merges={"first_order_date": F.least, "most_recent_order_date": F.greatest},
+    )
+    known = customer_ids(read_table(spark, source, "customers"))
+    upsert_changes(table, with_segment(known.join(figures.read(), "customer_id", "left")))
     return table.read()
 
 
-def _recompute_customers(
-    table: Table,
-    customers: DataFrame,
-    orders: DataFrame,
-    payments: DataFrame,
-    build: Callable[[DataFrame, DataFrame, DataFrame], DataFrame],
-) -> None:
-    """Rebuild, with ``build(customer_ids, orders, payments)``, each customer who gets an order or a payment."""
-    orders = orders.select("order_id", "customer_id", PURCHASED_AT)
-    facts = stack(orders, payments.where(all_present("order_id", "payment_value")))
-
-    def orders_in(rows: DataFrame) -> DataFrame:
-        return rows.where(F.isnotnull("customer_id")).select(*orders.columns)
-
-    def payments_in(rows: DataFrame) -> DataFrame:
-        return rows.where(F.isnotnull("payment_value")).select(*payments.columns)
-
-    def affected(batch: DataFrame, history: DataFrame) -> DataFrame:
-        newly_paid = payments_in(batch).select("order_id").distinct()
-        return stack(orders_in(batch), history_of(orders_in(history), newly_paid))
-
-    recompute_stream(facts, table, customers, affected, lambda keys, history: build(keys, orders_in(history), payments_in(history)))
-
-
 def stream_segment_promotions(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Keep each customer's lifetime segment current, with the purchase time at which they reached each tier.
 
     An order that arrives late can move those times back.
     """
     folder = target_folder(spark, target)
+    figures, table = _customer_tables(spark, f"{folder}/live_segment_promotions")
     orders = valid_orders(read_stream(spark, source, "retail_orders", folder))
     facts = orders.where(is_delivered() & F.isnotnull(PURCHASED_AT)).select("customer_id", "order_id", PURCHASED_AT)
-    table = Table(spark, f"{folder}/live_segment_promotions", ["customer_id"])
-    recompute_stream(facts, table, read_table(spark, source, "customers"), lambda batch, history: batch, _promotions)
-    return table.read()
-
-
-def _promotions(customer_ids: DataFrame, history: DataFrame) -> DataFrame:
-    orders = history_of(history, customer_ids).groupBy("customer_id", "order_id").agg(F.min(PURCHASED_AT).alias("time"))
-    counts = orders.groupBy("customer_id").agg(F.count("time").alias("orders"))
-    reached = [
-        F.max(F.when(F.col("place") == SEGMENT_TIERS[tier], F.col("time"))).alias(column)
-        for column, tier in _TIER_COLUMNS.items()
-    ]
-    earliest = top_per_key(orders, ["customer_id"], ["time"], max(SEGMENT_TIERS.values()), "place")
-    figures = counts.join(earliest.groupBy("customer_id").agg(*reached), "customer_id")
-    return customer_ids.join(figures, "customer_id", "left").select(
-        "customer_id",
-        count_or_zero("orders").alias("count_of_orders"),
-        segment_of("orders").alias("customer_segment"),
-        *_TIER_COLUMNS,
+    fold_stream(facts, figures, "order_id", _earliest_orders, merges={"earliest": _merge_earliest})
+
+    times = F.col("earliest.time")
+    promotions = (
+        customer_ids(read_table(spark, source, "customers"))
+        .join(figures.read(), "customer_id", "left")
+        .select(
+            "customer_id",
+            count_or_zero("orders").alias("count_of_orders"),
+            segment_of("orders").alias("customer_segment"),
+            *(F.get(times, SEGMENT_TIERS[tier] - 1).alias(column) for column, tier in _TIER_COLUMNS.items()),
+        )
     )
+    upsert_changes(table, promotions)
+    return table.read()
 
 
 def stream_unpaid_orders(
@@ -178,3 +153,45 @@ def stream_unpaid_orders(
 
 def _order_and_payment_streams(spark: SparkSession, source: Source, folder: str) -> list[DataFrame]:
     return side_by_side(spark, [partial(read_stream, spark, source, name, folder) for name in ("retail_orders", "order_payments")])
+
+
+def _customer_tables(spark: SparkSession, path: str) -> tuple[Table, Table]:
+    """The table of figures and the published table."""
+    return Table(spark, f"{path}_figures", ["customer_id"]), Table(spark, path, ["customer_id"])
+
+
+def _fold_orders_and_payments(
+    orders: DataFrame,
+    payments: DataFrame,
+    table: Table,
+    figures_of: Callable[[DataFrame, DataFrame], DataFrame],
+    merges: dict[str, Callable[[Column, Column], Column]],
+) -> None:
+    """Run both streams as one, in which only orders have a customer and only payments have a value."""
+    orders = orders.select("order_id", "customer_id", PURCHASED_AT)
+
+    def figures_of_facts(facts: DataFrame) -> DataFrame:
+        return figures_of(
+            facts.where(F.isnotnull("customer_id")).select(*orders.columns),
+            facts.where(F.isnotnull("payment_value")).select(*payments.columns),
+        )
+
+    facts = stack(orders, payments.where(all_present("order_id", "payment_value")))
+    fold_stream(facts, table, "order_id", figures_of_facts, merges)
+
+
+def _earliest_orders(facts: DataFrame) -> DataFrame:
+    """Per customer, the number of distinct orders and the few earliest that decide the tiers."""
+    orders = facts.groupBy("customer_id", "order_id").agg(F.min(PURCHASED_AT).alias("time"))
+    earliest = (
+        top_per_key(orders, ["customer_id"], ["time", "order_id"], _ORDERS_TO_TOP_TIER, "place")
+        .groupBy("customer_id")
+        .agg(F.collect_list(F.struct("time", "order_id")).alias("earliest"))
+    )
+    return orders.groupBy("customer_id").agg(F.count("time").alias("orders")).join(earliest, "customer_id")
+
+
+def _merge_earliest(stored: Column, new: Column) -> Column:
+    """An order's time can only move back, so its new entry supersedes a stored one."""
+    others = F.filter(stored, lambda order: ~F.array_contains(new["order_id"], order["order_id"]))
+    return F.slice(F.sort_array(F.coalesce(F.concat(new, others), new)), 1, _ORDERS_TO_TOP_TIER)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions import day_of, money_sum, month_of
-from ordermart.models.car_models import CAR_ORDER_AUDIT, NAME_AUDIT, car_names, car_orders, number_names, totals_by_name
+from ordermart.models.car_models import CAR_ORDER_AUDIT, NAME_AUDIT, car_names, car_orders, named_models, number_names, totals_by_name
 from ordermart.models.lifetime_value import VEHICLE_LOOKBACK_DAYS, rank_users, user_orders, user_totals
+from ordermart.operators.audits import require_passed
 from ordermart.operators.stacking import stack
 from ordermart.session import checkpoint, side_by_side, target_folder
 from ordermart.sinks import Table
@@ -22,7 +23,8 @@ def stream_car_model_orders(spark: SparkSession, source: Source, target: str | N
     numbered again.
     """
     folder = target_folder(spark, target)
-    names = checkpoint(car_names(*read_tables(spark, source, "cars", "car_models")))
+    cars, models = read_tables(spark, source, "cars", "car_models")
+    names = checkpoint(car_names(cars, models))
     orders = car_orders(read_stream(spark, source, "vehicle_orders", folder))
     table = Table(spark, f"{folder}/live_car_model_orders", ["id"])
     table.create(number_names(totals_by_name(orders, names)).schema)
@@ -30,14 +32,13 @@ def stream_car_model_orders(spark: SparkSession, source: Source, target: str | N
     def add_batch(batch: DataFrame, label: str) -> None:
         if table.label() == label:
             return
-        with CAR_ORDER_AUDIT.watching(batch) as new_orders, NAME_AUDIT.watching(names) as audited_names:
-            totals = (
-                stack(totals_by_name(new_orders, audited_names), table.read())
-                .groupBy("name_en")
-                .agg(F.sum("count_of_orders").alias("count_of_orders"), money_sum("life_time_value").alias("life_time_value"))
-            )
-            built = table.stage(number_names(totals))
-        table.replace(built, label)
+        require_passed(CAR_ORDER_AUDIT.check(batch), NAME_AUDIT.check(named_models(models)))
+        totals = (
+            stack(totals_by_name(batch, names), table.read())
+            .groupBy("name_en")
+            .agg(F.sum("count_of_orders").alias("count_of_orders"), money_sum("life_time_value").alias("life_time_value"))
+        )
+        table.replace(number_names(totals), label)
 
     drain(orders.select("order_id", "user_id", "car_id", "grand_total"), table, add_batch)
     return table.read()
