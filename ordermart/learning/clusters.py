@@ -52,8 +52,11 @@ def _centres(points: DataFrame, clusters: int, seed: int) -> list[Sequence[float
     cells = points.groupBy(*(F.floor(F.col(axis) * _CELLS_PER_DEVIATION) for axis in _AXES)).agg(
         array_to_vector(F.array(*map(F.avg, _AXES))).alias("features"), F.count("*").alias("users")
     )
-    k_means = KMeans(k=clusters, weightCol="users", seed=seed, maxIter=100, tol=5e-3)
-    return k_means.fit(checkpoint(cells.select("features", "users"))).clusterCenters()
+    cells = checkpoint(cells.select("features", "users"))
+    first_cells = cells.take(clusters + 1)
+    if len(first_cells) <= clusters:
+        return [cell.features for cell in first_cells]
+    return KMeans(k=clusters, weightCol="users", seed=seed, maxIter=100, tol=5e-3).fit(cells).clusterCenters()
 
 
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:

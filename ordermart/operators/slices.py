@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -41,8 +42,9 @@ def sample_cuts(rows: DataFrame, order_by: Sequence[str], min_rows: int = 1) ->
     total = values.count()
     slices = min(_SLICES_PER_TASK * SHUFFLE_PARTITIONS.of(rows), _MAX_SLICES, total // MIN_SLICE_ROWS.of(rows))
     sample = values.sample(min(1.0, slices * spacing / total), seed=0).collect() if slices else []
-    sample.sort(key=lambda row: [(value is not None, value) for value in row])
-    cuts = [cut.asDict() for cut in dict.fromkeys(sample[spacing - 1 :: spacing])]
+    sample.sort(key=lambda row: [_sort_key(value) for value in row])
+    # A small table gets one cut of nulls. With none, the slice would be a constant and no join key.
+    cuts = [cut.asDict() for cut in dict.fromkeys(sample[spacing - 1 :: spacing])] or [{}]
     return F.from_json(F.lit(json.dumps(cuts, default=str)), ArrayType(values.schema)), len(cuts)
 
 
@@ -58,3 +60,10 @@ def with_cuts_below(rows: DataFrame, value: Column, cuts: Column, count: int, na
         passes = F.get(cuts, found + (step - 1)) < sought
         rows = rows.withColumn(name, F.when(passes, found + step).otherwise(found))
     return rows.drop("_sought")
+
+
+def _sort_key(value: object) -> tuple:
+    """Spark's ascending order: null first, NaN last."""
+    if value is None:
+        return (0,)
+    return (2,) if isinstance(value, float) and math.isnan(value) else (1, value)

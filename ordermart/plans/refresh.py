@@ -122,7 +122,7 @@ def payment_summary_refresh(
     touched = checkpoint(keys_to_recompute("customer_id", customers, table.read(), active))
 
     figures = payment_figures(with_worth(history_of(orders, touched), payments, probe=orders))
-    table.upsert(_stamped(payment_summary_by_id(touched, figures), first_day))
+    table.upsert(_stamped(payment_summary_by_id(touched, figures), first_day), first_day.isoformat())
     return _flag_refreshed(table.read(), first_day)
 
 

@@ -46,7 +46,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
 
 
 class SchemaError(ValueError):
-    """A table does not have the columns that were declared for it."""
+    """A table is missing, or does not have the columns that were declared for it."""
 
 
 def conform(rows: DataFrame, name: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordermart.files import Location
-from ordermart.sources.schemas import SCHEMAS, conform
+from ordermart.sources.schemas import SCHEMAS, SchemaError, conform
 
 # Where the tables are: a folder that holds ``<name>.parquet`` for each, or a mapping from each name to a
 # Parquet path (text with a slash), a catalog table such as ``lake.sales.orders``, or a DataFrame.
@@ -21,7 +21,7 @@ def locate(source: Source, name: str) -> str | DataFrame:
     if not isinstance(source, Mapping):
         return f"{str(source).rstrip('/')}/{name}.parquet"
     if name not in source:
-        raise KeyError(f"No location is given for source table {name}.")
+        raise SchemaError(f"No location is given for source table {name}.")
     return source[name]
 
 
