@@ -33,7 +33,7 @@ def payment_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     """
     customers, orders, payments = read_tables(spark, source, "customers", "retail_orders", "order_payments")
     paid = checkpoint(_paid_orders(orders, payments))
-    profiles = checkpoint(_profiles(paid).join(customer_ids(customers), "customer_id", "left_semi"))
+    profiles = checkpoint(_profiles(paid).join(customer_ids(customers), "customer_id"))
     profiled = spread_join(paid, profiles, "customer_id", probe=orders).withColumn("everyone", _everyone(profiles))
     scored = checkpoint(_scored(profiled)).withColumn("worst_first", -F.col("anomaly_score"))
     return with_row_number(scored, ["worst_first", "order_id", "customer_id"], "review_rank").drop("worst_first")

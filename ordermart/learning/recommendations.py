@@ -8,16 +8,14 @@ from datetime import date
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import instant
 from ordermart.learning.outlook import DEFAULT_CUTOFF
-from ordermart.models.car_models import car_names, car_orders, names_per_user
-from ordermart.operators.cooccurrence import cooccurrences
+from ordermart.models.car_models import car_orders, name_sets
+from ordermart.operators.bitsets import cooccurrences, matrix_blocks, members
 from ordermart.operators.latest import top_per_key
-from ordermart.operators.ranking import with_row_number
 from ordermart.operators.skew import spread_join
 from ordermart.operators.stacking import stack
 from ordermart.session import checkpoint
@@ -26,7 +24,6 @@ from ordermart.sources import Source, read_tables
 
 # Similarities are whole millionths, so their sums, and with them the offers, do not depend on row order.
 _SCALE = 1_000_000
-_USERS_PER_BLOCK = 2_000
 
 
 def car_model_recommendations(
@@ -39,70 +36,59 @@ def car_model_recommendations(
     similarities fits in memory it is broadcast to the tasks; otherwise joins give the same offers.
     """
     orders, cars, models = read_tables(spark, source, "vehicle_orders", "cars", "car_models")
-    history = car_orders(orders).where(F.col("created_at") < instant(cutoff))
-    baskets = checkpoint(names_per_user(history, car_names(cars, models)))
-    pairs = checkpoint(cooccurrences(baskets, "names").dropna())
-    if math.comb(_popularity(pairs).count(), 2) <= IN_MEMORY_ROWS.of(pairs):
-        return _offers_from_matrix(baskets, pairs, offers)
-    return _offers_from_joins(baskets, pairs, offers)
-
-
-def _popularity(pairs: DataFrame) -> DataFrame:
-    return pairs.where(F.col("item_a") == F.col("item_b")).select(F.col("item_a").alias("name_en"), F.col("baskets").alias("users"))
-
-
-def _similarity_matrix(pairs: pa.Table) -> tuple[pa.Array, np.ndarray]:
-    """The names, most popular first, and their similarities in that order."""
-    singles = pairs.filter(pc.field("item_a") == pc.field("item_b")).sort_by([("baskets", "descending"), ("item_a", "ascending")])
-    names, users = singles["item_a"].combine_chunks(), singles["baskets"].to_numpy().astype(float)
-    first, second = (pc.index_in(pairs[item], names).to_numpy() for item in ("item_a", "item_b"))
-    matrix = np.zeros((len(names), len(names)))
-    cosines = pairs["baskets"].to_numpy() / np.sqrt(users[first] * users[second])
-    matrix[first, second] = matrix[second, first] = np.floor(cosines * _SCALE)
-    return names, matrix
-
-
-def _offers_from_matrix(baskets: DataFrame, pairs: DataFrame, offers: int) -> DataFrame:
-    model = baskets.sparkSession.sparkContext.broadcast(_similarity_matrix(pairs.toArrow()))
+    users, catalogue, size = name_sets(car_orders(orders).where(F.col("created_at") < instant(cutoff)), cars, models)
+    users = checkpoint(users)
+    pairs = cooccurrences(users, "items", size).dropna()
+    if math.comb(size + 1, 2) <= IN_MEMORY_ROWS.of(pairs):
+        named = _offers_from_matrix(users, pairs, size, offers).join(F.broadcast(catalogue), "item")
+    else:
+        named = spread_join(checkpoint(_offers_from_joins(users, checkpoint(pairs), size, offers)), catalogue, "item")
+    return named.select("user_id", "offer_rank", "name_en")
+
+
+def _offers_from_matrix(users: DataFrame, pairs: DataFrame, size: int, offers: int) -> DataFrame:
+    first, second, shared = (column.to_numpy() for column in pairs.toArrow().columns)
+    popularity = np.bincount(first[first == second], shared[first == second], size)
+    similarity = np.zeros((size, size))
+    cosines = shared / np.sqrt(popularity[first] * popularity[second])
+    similarity[first, second] = similarity[second, first] = np.floor(cosines * _SCALE)
+    candidates = np.argsort(-popularity, kind="stable")[: np.count_nonzero(popularity)]
+    model = users.sparkSession.sparkContext.broadcast(similarity[:, candidates])
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, similarity = model.value
-        popular_first = np.linspace(0.5, 0, len(names))
-        wanted = min(offers, len(names))
+        popular_first = np.linspace(0.5, 0, len(candidates))
+        wanted = min(offers, len(candidates))
         for batch in batches:
-            for start in range(0, len(batch), _USERS_PER_BLOCK):
-                users = batch.slice(start, _USERS_PER_BLOCK)
-                tried = np.zeros((len(users), len(names)))
-                owners = np.repeat(np.arange(len(users)), pc.list_value_length(users["names"]))
-                tried[owners, pc.index_in(users["names"].flatten(), names)] = 1
-                costs = np.where(tried > 0, np.inf, -(tried @ similarity + popular_first))
+            for top, tried in matrix_blocks(batch["items"], size):
+                costs = np.where(tried[:, candidates] > 0, np.inf, -(tried @ model.value + popular_first))
                 best = np.argpartition(costs, range(wanted), axis=1)[:, :wanted]
                 user, place = np.nonzero(np.isfinite(np.take_along_axis(costs, best, axis=1)))
-                columns = [users["user_id"].take(user), pa.array(place + 1, pa.int32()), names.take(best[user, place])]
-                yield pa.record_batch(columns, ["user_id", "offer_rank", "name_en"])
+                columns = [batch["user_id"].take(top + user), (place + 1).astype(np.int32), candidates[best[user, place]]]
+                yield pa.record_batch(columns, ["user_id", "offer_rank", "item"])
 
-    return baskets.mapInArrow(offer, "user_id bigint, offer_rank int, name_en string")
+    return users.mapInArrow(offer, "user_id bigint, offer_rank int, item bigint")
 
 
-def _offers_from_joins(baskets: DataFrame, pairs: DataFrame, offers: int) -> DataFrame:
-    popularity = _popularity(pairs).withColumn("most_first", -F.col("users"))
-    names = checkpoint(with_row_number(popularity, ["most_first", "name_en"], "place").drop("most_first"))
-    both_ways = stack(pairs.toDF("tried", "name_en", "shared"), pairs.toDF("name_en", "tried", "shared"))
+def _offers_from_joins(users: DataFrame, pairs: DataFrame, size: int, offers: int) -> DataFrame:
+    popularity = pairs.where(F.col("item_a") == F.col("item_b")).drop("item_b").toDF("item", "users")
+    placed = popularity.withColumn("place", F.row_number().over(Window.orderBy(F.desc("users"), "item")))
     cosine = F.col("shared") / F.sqrt(F.col("users").cast("double") * F.col("tried_users"))
     alike = (
-        both_ways.join(names, "name_en")
-        .join(_popularity(pairs).toDF("tried", "tried_users"), "tried")
-        .select("tried", "name_en", "place", F.floor(cosine * _SCALE).alias("similarity"))
+        stack(pairs.toDF("tried", "item", "shared"), pairs.toDF("item", "tried", "shared"))
+        .join(placed, "item")
+        .join(popularity.toDF("tried", "tried_users"), "tried")
+        .select("tried", "item", "place", F.floor(cosine * _SCALE).alias("similarity"))
     )
-    similar = spread_join(baskets.select("user_id", F.explode("names").alias("tried")), alike, "tried")
+    own = members("items", size).cast("array<bigint>")
+    similar = spread_join(users.select("user_id", F.explode(own).alias("tried")), alike, "tried")
     # Enough of the most popular names to fill the offers, even if the user's own are all among them.
-    places = F.explode(F.sequence(F.lit(1).cast("bigint"), F.size("names") + offers))
-    popular = spread_join(baskets.select("user_id", places.alias("place")), names, "place")
+    places = F.explode(F.sequence(F.lit(1), F.size(own) + offers))
+    popular = spread_join(users.select("user_id", places.alias("place")), placed, "place")
     untried = (
         stack(similar, popular.withColumn("similarity", F.lit(0)))
-        .groupBy("user_id", "name_en", "place")
-        .agg(F.sum("similarity").alias("score"), F.count_if(F.col("tried") == F.col("name_en")).alias("own"))
+        .groupBy("user_id", "item", "place")
+        .agg(F.sum("similarity").alias("score"), F.count_if(F.col("tried") == F.col("item")).alias("own"))
         .where(F.col("own") == 0)
     )
     best = top_per_key(untried, ["user_id"], [F.desc("score"), "place"], offers, "offer_rank")
-    return best.select("user_id", "offer_rank", "name_en")
+    return best.select("user_id", "offer_rank", "item")

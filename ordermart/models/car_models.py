@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import all_present, money_sum
 from ordermart.operators.audits import Audit
+from ordermart.operators.bitsets import set_of, union_of
 from ordermart.operators.skew import spread_join
+from ordermart.session import checkpoint
 
 CAR_ORDER_AUDIT = Audit.not_null("order_id", "user_id", "car_id")
 NAME_AUDIT = Audit.not_null("name_en")
@@ -30,8 +34,8 @@ def car_names(cars: DataFrame, car_models: DataFrame) -> DataFrame:
     from the car to the name, so that callers multiply figures instead of rows.
     """
     names = named_models(car_models).groupBy("model_id", "name_en").count()
-    fleet = cars.where(all_present("id", "model_id")).withColumnRenamed("id", "car_id")
-    return spread_join(fleet, names, "model_id").groupBy("car_id", "name_en").agg(F.sum("count").alias("weight"))
+    named_cars = spread_join(_filed_cars(cars), names, "model_id")
+    return named_cars.groupBy("car_id", "name_en").agg(F.sum("count").alias("weight"))
 
 
 def totals_by_name(orders: DataFrame, names: DataFrame, *periods: str) -> DataFrame:
@@ -55,7 +59,28 @@ def number_names(totals: DataFrame) -> DataFrame:
     return totals.select(F.row_number().over(Window.orderBy("name_en")).cast("bigint").alias("id"), "*")
 
 
-def names_per_user(orders: DataFrame, names: DataFrame) -> DataFrame:
-    """The distinct ``names`` that each user has ordered. No list can be longer than the model catalogue."""
-    named = spread_join(orders.select("car_id", "user_id"), names.select("car_id", "name_en"), "car_id")
-    return named.groupBy("user_id").agg(F.collect_set("name_en").alias("names"))
+class NameSets(NamedTuple):
+    """Which names each user has ordered."""
+
+    users: DataFrame
+    """Each ``user_id`` with the bit set of their ``items``."""
+    catalogue: DataFrame
+    """Each ``item`` number with its ``name_en``, in the order of the names."""
+    size: int
+    """The number of items."""
+
+
+def name_sets(orders: DataFrame, cars: DataFrame, car_models: DataFrame) -> NameSets:
+    """Hand sets of names from models to cars to users, so that no join multiplies rows on the way."""
+    models = named_models(car_models)
+    numbered = number_names(models.select("name_en").distinct())
+    catalogue = checkpoint(numbered.select((F.col("id") - 1).alias("item"), "name_en"))
+    size = catalogue.count()
+    united = union_of("items", size).alias("items")
+    per_model = models.join(catalogue, "name_en").groupBy("model_id").agg(set_of("item", size).alias("items"))
+    per_car = spread_join(_filed_cars(cars), per_model, "model_id").groupBy("car_id").agg(united)
+    return NameSets(spread_join(orders, per_car, "car_id").groupBy("user_id").agg(united), catalogue, size)
+
+
+def _filed_cars(cars: DataFrame) -> DataFrame:
+    return cars.withColumnRenamed("id", "car_id").where(all_present("car_id", "model_id"))

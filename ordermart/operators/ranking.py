@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 from ordermart.functions import ratio, same_values
 from ordermart.operators.sequence import over_slices, position
 from ordermart.operators.skew import broadcast_if_small
-from ordermart.operators.slices import SLICE, sample_cuts, with_cuts_below, with_slices
+from ordermart.operators.slices import SLICE, sample_cuts, with_cuts_below
 from ordermart.session import checkpoint
 
 
 def with_row_number(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
     """Number all rows 1, 2, 3... ascending by ``order_by``, which should be unique."""
-    sliced = with_slices(rows, order_by)
-    return over_slices(sliced, sliced, [], order_by, {name: position()})
+    return over_slices(rows, [], order_by, {name: position()})
 
 
 def with_percent_rank(

@@ -110,36 +110,34 @@ def in_sequence(
     which to look for the hot ones.
     """
     is_hot = hot_key_condition(rows if probe is None else probe, key)
+    window = Window.partitionBy(*key).orderBy(*order_by)
+    plain = {name: (figure.unsliced or figure.within)(window) for name, figure in figures.items()}
     if is_hot is None:
-        window = Window.partitionBy(*key).orderBy(*order_by)
-        return rows.withColumns({name: (figure.unsliced or figure.within)(window) for name, figure in figures.items()})
+        return rows.withColumns(plain)
 
     # The tie-breaker lets cuts fall between exact copies. The checkpoint fixes it before any shuffle.
     hot = checkpoint(rows.where(is_hot).withColumn(_TIE_BREAKER, F.monotonically_increasing_id()))
-    order_by = [*order_by, _TIE_BREAKER]
-    hot = with_slices(hot, [*key, *order_by])
-    others = rows.where(~is_hot).withColumns({_TIE_BREAKER: F.lit(0), SLICE: F.lit(0)})
-    return over_slices(others.unionByName(hot), hot, key, order_by, figures).drop(_TIE_BREAKER)
+    hot = over_slices(hot, key, [*order_by, _TIE_BREAKER], figures).drop(_TIE_BREAKER)
+    return rows.where(~is_hot).withColumns(plain).unionByName(hot)
 
 
-def over_slices(
-    rows: DataFrame, split: DataFrame, key: Sequence[str], order_by: Sequence[str], figures: Mapping[str, Figure]
-) -> DataFrame:
-    """Add ``figures`` to sliced ``rows``. ``split`` holds all rows of the keys that span several slices.
+def over_slices(rows: DataFrame, key: Sequence[str], order_by: Sequence[str], figures: Mapping[str, Figure]) -> DataFrame:
+    """Add ``figures`` slice by slice to ``rows`` that have few keys, or none, and are cheap to read.
 
-    The summary that is broadcast has at most one row for each slice and one more for each such key.
+    The summary that is broadcast has at most one row for each slice and one more for each key.
     """
+    sliced = with_slices(rows, [*key, *order_by])
     group = [*key, SLICE]
     order = F.struct(*order_by)
     slices = Window.partitionBy(*key).orderBy(SLICE)
-    summary = split.groupBy(*group).agg(*(figure.summary(order).alias(name) for name, figure in figures.items()))
+    summary = sliced.groupBy(*group).agg(*(figure.summary(order).alias(name) for name, figure in figures.items()))
     carried = summary.withColumns({name: figure.carry(F.col(name), slices) for name, figure in figures.items()})
 
     window = Window.partitionBy(*group).orderBy(*order_by)
-    own = rows.withColumns({name: figure.within(window) for name, figure in figures.items()})
+    own = sliced.withColumns({name: figure.within(window) for name, figure in figures.items()})
     both = own.alias("own").join(F.broadcast(carried).alias("carried"), same_values("own", "carried", group), "left")
     return both.select(
-        *(f"own.{column}" for column in rows.columns if column != SLICE),
+        *(f"own.{column}" for column in rows.columns),
         *(
             figure.combine(F.col(f"own.{name}"), F.col(f"carried.{name}")).alias(name)
             for name, figure in figures.items()

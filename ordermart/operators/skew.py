@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.session import checkpoint
 from ordermart.settings import HOT_KEY_ROWS, IN_MEMORY_ROWS, SHUFFLE_PARTITIONS, SMALL_INPUT_BYTES
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
@@ -49,7 +50,7 @@ def spread_join(
         return rows.join(lookup, key, how)
     if rows.schema[key].dataType != lookup.schema[key].dataType:
         raise TypeError(f"The join key {key} must have the same type on both sides.")
-    hot = rows.where(is_hot).join(broadcast_if_small(lookup.where(is_hot)), key, how)
+    hot = rows.where(is_hot).join(broadcast_if_small(checkpoint(lookup.where(is_hot))), key, how)
     return rows.where(~is_hot).join(lookup, key, how).unionByName(hot)
 
 

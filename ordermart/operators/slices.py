@@ -21,21 +21,21 @@ _MAX_SLICES = 16_384
 _SAMPLED_ROWS_PER_SLICE = 10
 
 
-def with_slices(rows: DataFrame, order_by: Sequence[str], min_rows: int = 1) -> DataFrame:
+def with_slices(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Add the column ``SLICE``, which never falls as ``order_by`` rises (nulls first).
 
     The cuts come from a sample and are fixed as literals. A row's slice thus depends on its values alone,
-    and a task that is run again after a loss puts it in the same one. If ``order_by`` is unique, every
-    slice but the last has at least ``min_rows`` rows. ``rows`` is read twice, so it should be cheap to read.
+    and a task that is run again after a loss puts it in the same one. Finding the cuts reads ``rows`` twice.
     """
-    cuts, count = sample_cuts(rows, order_by, min_rows)
+    cuts, count = sample_cuts(rows, order_by)
     return with_cuts_below(rows, F.struct(*order_by), cuts, count, SLICE)
 
 
 def sample_cuts(rows: DataFrame, order_by: Sequence[str], min_rows: int = 1) -> tuple[Column, int]:
     """A literal array of ascending, distinct ``order_by`` structs, a few per task, and its length.
 
-    A value that fills a slice on its own is always among them.
+    A value that fills a slice on its own is always among them. If ``order_by`` is unique, every slice but
+    the last has at least ``min_rows`` rows.
     """
     spacing = max(_SAMPLED_ROWS_PER_SLICE, min_rows)
     values = rows.select(*order_by)

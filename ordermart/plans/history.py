@@ -30,7 +30,7 @@ def customer_segments_backfill(
 
     def monthly_segments(orders: DataFrame) -> DataFrame:
         figures = segment_figures(orders, payments, "purchase_month").drop("most_recent_order_date", "first_order_date")
-        return with_segment(figures.join(customer_ids(customers), "customer_id", "left_semi"))
+        return with_segment(figures.join(customer_ids(customers), "customer_id"))
 
     if months is None:
         table.replace(monthly_segments(dated))

@@ -26,7 +26,7 @@ def segment_migration(spark: SparkSession, source: Source) -> DataFrame:
         .where(is_delivered() & F.isnotnull(PURCHASED_AT))
         .groupBy("customer_id", F.trunc(day_of(PURCHASED_AT), "quarter").alias("quarter"))
         .agg(segment_of(F.count_distinct("order_id")).alias("segment"))
-        .join(known, "customer_id", "left_semi")
+        .join(known, "customer_id")
     )
     # An active quarter is the end of one move and the start of the next.
     segment, unknown = F.col("segment"), F.lit(None).cast("string")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import ratio
-from ordermart.models.car_models import car_names, car_orders, names_per_user
-from ordermart.operators.cooccurrence import cooccurrences
+from ordermart.models.car_models import car_names, car_orders, name_sets
+from ordermart.operators.bitsets import cooccurrences
 from ordermart.operators.markov import stationary_shares
 from ordermart.operators.sequence import in_sequence, previous
 from ordermart.operators.skew import spread_join
@@ -21,16 +21,16 @@ def car_model_affinity(spark: SparkSession, source: Source, min_shared_users: in
     A ``lift`` above 1 means that more users share the pair than would by chance.
     """
     orders, cars, models = read_tables(spark, source, "vehicle_orders", "cars", "car_models")
-    baskets = names_per_user(car_orders(orders), car_names(cars, models))
-    counts = checkpoint(cooccurrences(baskets, "names")).toDF("name_a", "name_b", "shared_users")
+    users, catalogue, size = name_sets(car_orders(orders), cars, models)
+    counts = checkpoint(cooccurrences(users, "items", size)).withColumnRenamed("sets", "shared_users")
 
-    everyone = counts.where(F.isnull("name_a")).select("shared_users").scalar()
-    singles = counts.where(F.col("name_a") == F.col("name_b")).select("name_a", "shared_users")
-    pairs = counts.where((F.col("name_a") < F.col("name_b")) & (F.col("shared_users") >= min_shared_users))
+    everyone = counts.where(F.isnull("item_a")).select("shared_users").scalar()
+    singles = counts.where(F.col("item_a") == F.col("item_b")).drop("item_b").toDF("item", "users").join(catalogue, "item")
+    pairs = counts.where((F.col("item_a") < F.col("item_b")) & (F.col("shared_users") >= min_shared_users))
     lift = ratio("shared_users", "users_a") * ratio(everyone, "users_b")
     return (
-        pairs.join(singles.toDF("name_a", "users_a"), "name_a")
-        .join(singles.toDF("name_b", "users_b"), "name_b")
+        pairs.join(singles.toDF("item_a", "users_a", "name_a"), "item_a")
+        .join(singles.toDF("item_b", "users_b", "name_b"), "item_b")
         .select("name_a", "name_b", "shared_users", "users_a", "users_b", lift.alias("lift"))
     )
 

@@ -8,8 +8,9 @@ from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from ordermart.operators import cooccurrence
+from ordermart.operators import bitsets
 from ordermart.operators.components import connected_components
 from ordermart.operators.markov import stationary_shares
 from ordermart.reports.vehicle.preferences import car_model_long_run_share
@@ -27,15 +28,19 @@ def test_components_of_a_long_chain_a_star_and_a_ring(either):
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, [chain, star, ring]))
 
 
-@pytest.mark.parametrize("cells", [100, 4_000_000])
+@pytest.mark.parametrize("cells", [5_000, 1_000_000])
 def test_cooccurrences_equal_counted_pairs(spark, monkeypatch, cells):
-    monkeypatch.setattr(cooccurrence, "_CELLS_IN_MEMORY", cells)
-    rng = random.Random(5)
-    items = ["", "Ａ", "\U0001f699", *"abcdefghijklmnopqrst"]
-    baskets = [rng.sample(items, rng.choice([0, 1, 2, 5, len(items)])) for _ in range(400)]
-    pairs = Counter(pair for basket in baskets for pair in combinations_with_replacement(sorted(basket), 2))
+    monkeypatch.setattr(bitsets, "_CELLS_IN_MEMORY", cells)
+    rng, size = random.Random(5), 128
+    baskets = [sorted(rng.sample(range(size), rng.choice([1, 2, 5, 5, size]))) for _ in range(100)]
+    owners, items = zip(*((owner, item) for owner, basket in enumerate(baskets) for item in basket * 2))
+    parts = frame(spark, owner=owners, item=items).groupBy("owner", F.col("item") % 3).agg(bitsets.set_of("item", size).alias("set"))
+    sets = parts.groupBy("owner").agg(bitsets.union_of("set", size).alias("set"))
+    assert_same_rows(sets.select("owner", bitsets.members("set", size)), enumerate(baskets))
+
+    pairs = Counter(pair for basket in baskets for pair in combinations_with_replacement(basket, 2))
     expected = [(None, None, len(baskets)), *((*pair, count) for pair, count in pairs.items())]
-    assert_same_rows(cooccurrence.cooccurrences(frame(spark, items=baskets), "items"), expected)
+    assert_same_rows(bitsets.cooccurrences(sets, "set", size), expected)
 
 
 def solve_exactly(counts: np.ndarray, damping: float) -> np.ndarray:
