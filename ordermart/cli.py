@@ -55,7 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
             metavar="NAME=PLACE",
             help="read one table from this Parquet path or catalog name instead",
         )
-        command.add_argument("--output", metavar="FOLDER", help="write the result to this new folder instead of showing it")
+        command.add_argument("--output", metavar="FOLDER", help="write the result here instead of showing it")
         _add_job_options(command, job)
     return parser
 

@@ -33,7 +33,8 @@ def customer_change_log(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's row of every load, numbered from 1 for the newest."""
     customers = read_table(spark, source, "customers")
     newest_first = {"load_rank": position_from_end()}
-    return in_sequence(customer_versions(customers), ["customer_id"], ["loaded_at"], newest_first, customer_rows(customers))
+    versions = customer_versions(customers)
+    return in_sequence(versions, ["customer_id"], ["loaded_at"], newest_first, probe=customer_rows(customers))
 
 
 def account_users(spark: SparkSession, source: Source) -> DataFrame:

@@ -17,8 +17,8 @@ def source_freshness(spark: SparkSession, source: Source) -> DataFrame:
     for name in SCHEMAS:
         rows = read_table(spark, source, name)
         loaded = F.col("loaded_at") if "loaded_at" in rows.columns else F.lit(None).cast("timestamp_ntz")
-        figures = [F.count("*").alias("total_rows"), F.min(loaded).alias("first_load"), F.max(loaded).alias("latest_load")]
-        reports.append(rows.agg(F.lit(name).alias("table_name"), *figures))
+        span = [F.min(loaded).alias("first_load"), F.max(loaded).alias("latest_load")]
+        reports.append(rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("total_rows"), *span))
     return stack(*reports)
 
 

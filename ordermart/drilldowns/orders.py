@@ -56,7 +56,8 @@ def order_payment_lines(spark: SparkSession, source: Source) -> DataFrame:
     lines = payments.where(all_present("order_id", "payment_value")).select("order_id", "payment_type", "payment_value")
     # A left join could not split a hot order's payments over several tasks; its two halves can.
     unpaid = placed.join(lines.select("order_id").distinct(), "order_id", "left_anti")
-    return stack(unpaid, spread_join(lines, placed, "order_id")).withColumn("payment_value", money_or_zero("payment_value"))
+    paid = spread_join(lines, placed, "order_id")
+    return stack(unpaid, paid).withColumn("payment_value", money_or_zero("payment_value"))
 
 
 def paid_per_order(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,6 +1,7 @@
 SELECT
     *,
-    lag(order_purchase_timestamp) OVER (PARTITION BY customer_id ORDER BY order_purchase_timestamp, order_id) AS previous_purchase,
+    lag(order_purchase_timestamp) OVER (PARTITION BY customer_id ORDER BY order_purchase_timestamp,
+        order_id) AS previous_purchase,
     (order_purchase_timestamp::DATE - previous_purchase::DATE)::INTEGER AS gap_days
 FROM (
     SELECT customer_id, order_id, min(order_purchase_timestamp) AS order_purchase_timestamp

@@ -1,5 +1,6 @@
 -- The two catalogue tables record no loads.
-SELECT 'vehicle_orders' AS table_name, count(*) AS total_rows, min(loaded_at) AS first_load, max(loaded_at) AS latest_load
+SELECT 'vehicle_orders' AS table_name, count(*) AS total_rows, min(loaded_at) AS first_load,
+    max(loaded_at) AS latest_load
 FROM vehicle_orders
 UNION ALL SELECT 'cars', count(*), NULL, NULL FROM cars
 UNION ALL SELECT 'car_models', count(*), NULL, NULL FROM car_models

@@ -51,7 +51,9 @@ def totals_per_user(spark: SparkSession, source: Source) -> DataFrame:
 def revenue_per_car(spark: SparkSession, source: Source) -> DataFrame:
     """Orders and revenue of each ordered car, known or not. A car whose totals are all null has revenue 0."""
     orders = car_orders(read_table(spark, source, "vehicle_orders"))
-    return orders.groupBy("car_id").agg(F.count("*").alias("count_of_orders"), money_sum("grand_total").alias("revenue"))
+    return orders.groupBy("car_id").agg(
+        F.count("*").alias("count_of_orders"), money_sum("grand_total").alias("revenue")
+    )
 
 
 def fleet_revenue(spark: SparkSession, source: Source) -> DataFrame:

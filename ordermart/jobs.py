@@ -26,4 +26,5 @@ def find_jobs(*packages: str) -> dict[str, Job]:
 
 
 def _is_job(function: Callable) -> bool:
-    return not function.__name__.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
+    parameters = list(inspect.signature(function).parameters)
+    return parameters[:2] == ["spark", "source"] and not function.__name__.startswith("_")

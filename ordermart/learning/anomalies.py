@@ -90,7 +90,8 @@ def _everyone(profiles: DataFrame) -> Column:
         for habit, classes in _HABITS.items()
     ]
     variance = ratio(scatter + 1, orders - F.count("*") + 1)
-    return profiles.select(F.struct(ratio(F.sum("sizes"), orders).alias("size"), variance.alias("variance"), *shares)).scalar()
+    size = ratio(F.sum("sizes"), orders)
+    return profiles.select(F.struct(size.alias("size"), variance.alias("variance"), *shares)).scalar()
 
 
 def _scored(profiled: DataFrame) -> DataFrame:
@@ -98,7 +99,8 @@ def _scored(profiled: DataFrame) -> DataFrame:
     others, sizes, squares = F.col("orders") - 1, F.col("sizes") - size, F.col("squares") - size * size
     usual = (sizes + _LEVEL_PRIOR * F.col("everyone.size")) / (others + _LEVEL_PRIOR)
     scatter = F.greatest(squares - F.try_divide(sizes * sizes, others), F.lit(0.0))
-    variance = (scatter + _SPREAD_PRIOR * F.col("everyone.variance")) / (F.greatest(others - 1, F.lit(0)) + _SPREAD_PRIOR)
+    freedom = F.greatest(others - 1, F.lit(0))
+    variance = (scatter + _SPREAD_PRIOR * F.col("everyone.variance")) / (freedom + _SPREAD_PRIOR)
     # The usual size is itself uncertain, the more so the fewer orders it rests on.
     expected_variance = F.greatest(variance, F.lit(_MIN_VARIANCE)) * (1 + 1 / (others + _LEVEL_PRIOR))
     surprises = {

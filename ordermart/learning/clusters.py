@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -10,12 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.models.lifetime_value import recency_frequency_money, user_orders, user_totals
-from ordermart.session import checkpoint
+from ordermart.session import checkpoint, side_by_side
 from ordermart.sources import Source, read_table
 
 _TRAITS = ["recency_days", "count_of_orders", "life_time_value"]
 _AXES = [f"scaled_{trait}" for trait in _TRAITS]
 _CELLS_PER_DEVIATION = 20
+# A single start of k-means ends in a clearly worse optimum about one time in six.
+_STARTS = 3
 
 
 def user_behavior_clusters(spark: SparkSession, source: Source, clusters: int = 4, seed: int = 0) -> DataFrame:
@@ -56,7 +59,10 @@ def _centres(points: DataFrame, clusters: int, seed: int) -> list[Sequence[float
     first_cells = cells.take(clusters + 1)
     if len(first_cells) <= clusters:
         return [cell.features for cell in first_cells]
-    return KMeans(k=clusters, weightCol="users", seed=seed, maxIter=100, tol=5e-3).fit(cells).clusterCenters()
+    seeds = range(seed, seed + _STARTS)
+    starts = [KMeans(k=clusters, weightCol="users", seed=start, maxIter=100, tol=0.01) for start in seeds]
+    models = side_by_side(points.sparkSession, [partial(start.fit, cells) for start in starts])
+    return min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
 
 
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:

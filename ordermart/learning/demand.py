@@ -8,15 +8,17 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions import count_or_zero, day_of, ratio
+from ordermart.functions import count_or_zero, day_of
 from ordermart.models.car_models import car_names, car_orders, totals_by_name
 from ordermart.session import checkpoint
 from ordermart.sources import Source, read_tables
 
 _BASELINE_DAYS = 28
-_WEEKDAY_DAYS = 364
+_HISTORY_DAYS = 364
 _LEVEL_DAYS = 91
 _SHARE_HALF_LIFE_DAYS = 60
+# No day counts as more than this many median days.
+_PEAK_LIMIT = 3
 
 
 def car_model_demand_forecast(
@@ -30,16 +32,17 @@ def car_model_demand_forecast(
     orders, cars, models = read_tables(spark, source, "vehicle_orders", "cars", "car_models")
     age, placed = F.col("age"), F.col("count_of_orders")
     aged = car_orders(orders).withColumn("age", F.datediff(F.lit(cutoff), day_of("created_at")))
-    daily = checkpoint(totals_by_name(aged.where(age > -horizon_days), car_names(cars, models), "age").drop("life_time_value"))
+    by_name = totals_by_name(aged.where(age > -horizon_days), car_names(cars, models), "age")
+    daily = checkpoint(by_name.select("name_en", age, placed))
     history = daily.where(age > 0)
 
-    last_year = dict(history.where(age <= _WEEKDAY_DAYS).groupBy("age").agg(F.sum(placed)).collect())
-    week = F.lit(_expected_week(last_year))
-    weight = F.sum(placed * F.pow(0.5, age / _SHARE_HALF_LIFE_DAYS))
+    last_year = dict(history.where(age <= _HISTORY_DAYS).groupBy("age").agg(F.sum(placed)).collect())
+    totals = np.array([last_year.get(days, 0) for days in range(1, max(last_year, default=1) + 1)], dtype=float)
+    week, share = F.lit(_expected_week(totals)), F.col("share")
     names = history.groupBy("name_en").agg(
-        weight.alias("weight"), count_or_zero(F.sum(F.when(age <= _BASELINE_DAYS, placed))).alias("recent")
+        F.sum(placed * F.coalesce(F.get(F.lit(_order_weights(totals)), age - 1), F.lit(0.0))).alias("share"),
+        count_or_zero(F.sum(F.when(age <= _BASELINE_DAYS, placed))).alias("recent"),
     )
-    share = F.coalesce(ratio("weight", history.select(weight).scalar()), F.lit(0.0))
     return (
         names.withColumn("age", F.explode(F.sequence(F.lit(1 - horizon_days), F.lit(0))))
         .join(daily.where(age <= 0), ["name_en", "age"], "left")
@@ -53,17 +56,26 @@ def car_model_demand_forecast(
     )
 
 
-def _expected_week(orders_by_age: dict[int, int]) -> list[float]:
-    """All orders to expect on each of the seven days from the cutoff on, given those of the days before it.
+def _expected_week(totals: np.ndarray) -> list[float]:
+    """All orders to expect on each of the seven days from the cutoff on, given the ``totals`` going back from it.
 
     Weekday factors come from up to a year. The level is the median of the last quarter with the weekdays
     evened out, so that a sales peak just before the cutoff is not carried forward.
     """
-    if not orders_by_age:
+    if not totals.any():
         return [0.0] * 7
-    ages = np.arange(1, max(orders_by_age) + 1)
-    totals, weekdays = np.array([orders_by_age.get(age, 0) for age in ages]), -ages % 7
+    totals = np.minimum(totals, _PEAK_LIMIT * np.median(totals[totals > 0]))
+    weekdays = -np.arange(1, len(totals) + 1) % 7
     # One average day is counted in for each weekday, which keeps the factors sane on a short history.
     factors = (np.bincount(weekdays, totals / totals.mean(), 7) + 1) / (np.bincount(weekdays, minlength=7) + 1)
     evened = (totals / factors[weekdays])[:_LEVEL_DAYS]
     return ((np.median(evened) or evened.mean()) * factors).tolist()
+
+
+def _order_weights(totals: np.ndarray) -> list[float]:
+    """What one order of each past day adds to its name's share.
+
+    A day's weight fades with age and is divided among its orders, so a burst counts no more than any day.
+    """
+    days = np.where(totals > 0, 0.5 ** (np.arange(len(totals)) / _SHARE_HALF_LIFE_DAYS), 0.0)
+    return (days / (days.sum() or 1) / np.maximum(totals, 1)).tolist()

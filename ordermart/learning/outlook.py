@@ -23,13 +23,16 @@ from ordermart.sources import Source, read_table
 DEFAULT_CUTOFF = date(2024, 10, 1)
 DEFAULT_HORIZON_DAYS = 92
 
-# An order's weight in a user's pace halves every so many days. A newcomer's pace is damped as if they had
-# been watched for a month longer than they have.
+# A user's pace counts their days with orders, each weighing half as much for every half-life since. A
+# newcomer's is damped as if they had been watched for a month longer than they have.
 _SHORT_HALF_LIFE, _HALF_LIFE = 30, 90
 _NEWCOMER_DAYS = 30
 
 _RISK_BANDS = 20
-_LARGE_ACCOUNT_ORDERS = 100
+# Accounts that are expected to order on this share of all days get a band of their own.
+_REGULAR_SHARE = 0.5
+# The typical day of all users counts as this many of a user's own.
+_PRIOR_DAYS = 0.5
 
 
 def churn_scores(
@@ -47,18 +50,17 @@ def future_value_prediction(
 ) -> DataFrame:
     """Each user's likely spend in the ``horizon_days`` from ``cutoff`` on.
 
-    A user's run rate is their recent pace times their typical order. How much of it comes true is learned
-    for each band of churn risk, and for very large accounts apart. The prediction is a median: it keeps the
-    absolute error small and ignores mistyped amounts, but adds up to less than the expected revenue.
+    A user's run rate is their pace times what they spend on a typical day with orders. How much of it comes
+    true is learned for each band of churn risk. The prediction is a median: it keeps the absolute error
+    small and ignores mistyped amounts and bursts of copies, but adds up to less than the expected revenue.
     """
     users = _with_churn_probability(_user_snapshots(spark, source, cutoff, horizon_days))
     days_watched = _HALF_LIFE / math.log(2) * (1 - _decay(F.col("tenure_days"), _HALF_LIFE)) + _NEWCOMER_DAYS
-    orders = F.col("pace") / days_watched * horizon_days
-    # The typical order is a geometric mean, with the mean of all users counted in as one more order.
-    overall = users.select(F.try_divide(F.sum("log_amounts"), F.sum("amounts"))).scalar()
-    typical = F.exp((F.col("log_amounts") + F.coalesce(overall, F.lit(0.0))) / (F.col("amounts") + 1))
-    band = F.when(orders >= _LARGE_ACCOUNT_ORDERS, -1).otherwise(F.floor(F.col("churn_probability") * _RISK_BANDS))
-    users = users.withColumns({"run_rate": orders * typical, "band": band})
+    active_share = F.col("pace") / days_watched
+    overall = users.select(F.coalesce(F.try_divide(F.sum("log_spend"), F.sum("paid_pace")), F.lit(0.0))).scalar()
+    typical_day = F.exp((F.col("log_spend") + _PRIOR_DAYS * overall) / (F.col("paid_pace") + _PRIOR_DAYS))
+    band = F.when(active_share >= _REGULAR_SHARE, -1).otherwise(F.floor(F.col("churn_probability") * _RISK_BANDS))
+    users = users.withColumns({"run_rate": active_share * horizon_days * typical_day, "band": band})
 
     realised = _realised_shares(users.where("for_training"))
     predicted = F.col("run_rate") * F.coalesce("share", 1 - F.col("churn_probability"))
@@ -85,9 +87,9 @@ def _realised_shares(training: DataFrame) -> DataFrame:
 
 def _with_churn_probability(users: DataFrame) -> DataFrame:
     """Fit a logistic regression to the training rows and apply it to all, as a plain column expression."""
-    rows, recency, tenure = F.col("history_rows"), F.col("recency_days"), F.col("tenure_days")
-    orders_overdue = recency * rows / (tenure - recency + _NEWCOMER_DAYS)
-    signals = [F.log1p(signal) for signal in (rows, recency, tenure, "short_pace", "pace", orders_overdue)]
+    days, recency, tenure = F.col("active_days"), F.col("recency_days"), F.col("tenure_days")
+    visits_overdue = recency * days / (tenure - recency + _NEWCOMER_DAYS)
+    signals = [F.log1p(signal) for signal in (days, recency, tenure, "short_pace", "pace", visits_overdue)]
 
     training = users.where("for_training")
     count, churned = training.agg(F.count("*"), F.count_if("churned")).first()
@@ -97,34 +99,40 @@ def _with_churn_probability(users: DataFrame) -> DataFrame:
     features = {f"signal_{place}": signal for place, signal in enumerate(signals)}
     labelled = training.withColumns({**features, "label": F.col("churned").cast("double")})
     examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(labelled)
-    model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2).fit(examples.select("features", "label"))
-    log_odds = sum((float(weight) * signal for weight, signal in zip(model.coefficients, signals)), F.lit(model.intercept))
+    regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2)
+    model = regression.fit(examples.select("features", "label"))
+    log_odds = model.intercept + sum(float(weight) * signal for weight, signal in zip(model.coefficients, signals))
     return users.withColumn("churn_probability", 1 / (1 + F.exp(-log_odds)))
 
 
 def _user_snapshots(spark: SparkSession, source: Source, cutoff: date, horizon_days: int) -> DataFrame:
     """A training row and a scoring row for each user with history by then, from one pass over the orders."""
     orders = user_orders(read_table(spark, source, "vehicle_orders"))
+    days = orders.groupBy("user_id", day_of("created_at").alias("day")).agg(
+        F.count("*").alias("rows"), F.sum("grand_total").alias("spend")
+    )
     earlier = cutoff - timedelta(days=horizon_days)
     snapshots = F.array(_snapshot(earlier, horizon_days, True), _snapshot(cutoff, horizon_days, False))
-    users = orders.groupBy("user_id").agg(snapshots.alias("snapshots")).select("user_id", F.inline("snapshots"))
+    users = days.groupBy("user_id").agg(snapshots.alias("snapshots")).select("user_id", F.inline("snapshots"))
     return checkpoint(users.where(F.col("history_rows") > 0))
 
 
 def _snapshot(day: date, horizon_days: int, for_training: bool) -> Column:
-    """Aggregates that describe a user's orders before ``day``, and their outcome from then on."""
-    age, amount = F.datediff(F.lit(day), day_of("created_at")), F.col("grand_total")
+    """Aggregates that describe a user's days before ``day``, and their outcome from then on."""
+    age, amount = F.datediff(F.lit(day), "day"), F.col("spend")
     past_age, past_amount = F.when(age > 0, age), F.when(age > 0, amount)
+    weight = _decay(past_age, _HALF_LIFE)
     is_ahead = age.between(1 - horizon_days, 0)
     return F.struct(
         F.lit(for_training).alias("for_training"),
-        F.count(past_age).alias("history_rows"),
+        F.sum(F.when(age > 0, F.col("rows"))).alias("history_rows"),
+        F.count(past_age).alias("active_days"),
         F.min(past_age).alias("recency_days"),
         F.max(past_age).alias("tenure_days"),
         F.sum(_decay(past_age, _SHORT_HALF_LIFE)).alias("short_pace"),
-        F.sum(_decay(past_age, _HALF_LIFE)).alias("pace"),
-        F.count_if(past_amount > 0).alias("amounts"),
-        F.sum(F.coalesce(F.log(past_amount), F.lit(0.0))).alias("log_amounts"),
+        F.sum(weight).alias("pace"),
+        F.sum(F.when(past_amount > 0, weight).otherwise(0.0)).alias("paid_pace"),
+        F.sum(F.when(past_amount > 0, weight * F.log(amount)).otherwise(0.0)).alias("log_spend"),
         money_sum(past_amount).alias("life_time_value"),
         money_sum(F.when(age.between(1, horizon_days), amount)).alias("recent_value"),
         (F.count_if(is_ahead) == 0).alias("churned"),

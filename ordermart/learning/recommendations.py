@@ -63,7 +63,8 @@ def _offers_from_matrix(users: DataFrame, pairs: DataFrame, size: int, offers: i
                 costs = np.where(tried[:, candidates] > 0, np.inf, -(tried @ model.value + popular_first))
                 best = np.argpartition(costs, range(wanted), axis=1)[:, :wanted]
                 user, place = np.nonzero(np.isfinite(np.take_along_axis(costs, best, axis=1)))
-                columns = [batch["user_id"].take(top + user), (place + 1).astype(np.int32), candidates[best[user, place]]]
+                ranks = (place + 1).astype(np.int32)
+                columns = [batch["user_id"].take(top + user), ranks, candidates[best[user, place]]]
                 yield pa.record_batch(columns, ["user_id", "offer_rank", "item"])
 
     return users.mapInArrow(offer, "user_id bigint, offer_rank int, item bigint")

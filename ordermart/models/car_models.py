@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import all_present, money_sum
-from ordermart.operators.audits import Audit
+from ordermart.operators.audits import Audit, require_passed
 from ordermart.operators.bitsets import set_of, union_of
 from ordermart.operators.skew import spread_join
 from ordermart.session import checkpoint
@@ -27,6 +27,11 @@ def named_models(car_models: DataFrame) -> DataFrame:
     return car_models.withColumnRenamed("id", "model_id").where(all_present("model_id", "name_en"))
 
 
+def require_clean_rows(orders: DataFrame, car_models: DataFrame) -> None:
+    """Raise ``AuditError`` if the cleaned orders or models still lack something that the model relies on."""
+    require_passed(CAR_ORDER_AUDIT.check(orders), NAME_AUDIT.check(named_models(car_models)))
+
+
 def car_names(cars: DataFrame, car_models: DataFrame) -> DataFrame:
     """One row per ``car_id`` and ``name_en`` that it reaches.
 

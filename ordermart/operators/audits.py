@@ -40,7 +40,11 @@ class Audit:
     def report(self, counted: DataFrame, *group: str) -> DataFrame:
         """Turn the result of ``counters`` into one verdict per ``group`` and column. Null counts as 0."""
         checks = [
-            F.struct(F.lit(name).alias("column_name"), count_or_zero(name).alias("violations"), F.lit(text).alias("message"))
+            F.struct(
+                F.lit(name).alias("column_name"),
+                count_or_zero(name).alias("violations"),
+                F.lit(text).alias("message"),
+            )
             for name, text in self.messages.items()
         ]
         verdicts = counted.select(*group, count_or_zero(_TOTAL).alias(_TOTAL), F.inline(F.array(*checks)))
@@ -56,7 +60,8 @@ def require_passed(*checks: DataFrame) -> None:
     """Raise ``AuditError`` with the message of every failed verdict in the results of ``Audit.check``."""
     failed = stack(*checks).where(~F.col("passed")).collect()
     if failed:
-        raise AuditError("; ".join(f"{row.message} ({row.violations} nulls in {row.total_rows} rows)" for row in failed))
+        reasons = (f"{row.message} ({row.violations} nulls in {row.total_rows} rows)" for row in failed)
+        raise AuditError("; ".join(reasons))
 
 
 def unsound_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -79,4 +79,5 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parents[root(a)] = root(b)
     if parents:
         nodes = list(parents)
-        yield pa.record_batch([pa.array(nodes, node_type), pa.array(map(root, nodes), node_type)], ["node", "component"])
+        roots = [root(node) for node in nodes]
+        yield pa.record_batch([pa.array(nodes, node_type), pa.array(roots, node_type)], ["node", "component"])

@@ -121,7 +121,9 @@ def in_sequence(
     return rows.where(~is_hot).withColumns(plain).unionByName(hot)
 
 
-def over_slices(rows: DataFrame, key: Sequence[str], order_by: Sequence[str], figures: Mapping[str, Figure]) -> DataFrame:
+def over_slices(
+    rows: DataFrame, key: Sequence[str], order_by: Sequence[str], figures: Mapping[str, Figure]
+) -> DataFrame:
     """Add ``figures`` slice by slice to ``rows`` that have few keys, or none, and are cheap to read.
 
     The summary that is broadcast has at most one row for each slice and one more for each key.

@@ -11,5 +11,6 @@ SELECT
          WHEN count_of_orders = 1 THEN 'Low Value' ELSE 'No Orders' END AS customer_segment
 FROM retail_orders o
 LEFT JOIN order_payments p ON p.order_id = o.order_id AND payment_value NOTNULL
-WHERE order_status = 'delivered' AND order_purchase_timestamp NOTNULL AND customer_id IN (SELECT customer_id FROM customers)
+WHERE order_status = 'delivered' AND order_purchase_timestamp NOTNULL
+    AND customer_id IN (SELECT customer_id FROM customers)
 GROUP BY customer_id, purchase_month

@@ -26,7 +26,8 @@ def customer_segments_backfill(
     """
     customers, orders, payments = read_tables(spark, source, "customers", "retail_orders", "order_payments")
     table = Table(spark, f"{target_folder(spark, target)}/monthly_segments", partition_by="purchase_month")
-    dated = delivered_orders(orders).where(F.isnotnull(PURCHASED_AT)).withColumn("purchase_month", month_of(PURCHASED_AT))
+    dated = delivered_orders(orders).where(F.isnotnull(PURCHASED_AT))
+    dated = dated.withColumn("purchase_month", month_of(PURCHASED_AT))
 
     def monthly_segments(orders: DataFrame) -> DataFrame:
         figures = segment_figures(orders, payments, "purchase_month").drop("most_recent_order_date", "first_order_date")

@@ -1,7 +1,8 @@
 -- After the repair the table equals a full rebuild. Before it, users without recent orders had only the rows
 -- loaded before the interval.
 WITH used AS (
-    SELECT *, loaded_at < TIMESTAMP '2024-12-01' OR max(created_at) OVER (PARTITION BY user_id) >= TIMESTAMP '2024-11-29' AS seen
+    SELECT *, loaded_at < TIMESTAMP '2024-12-01'
+        OR max(created_at) OVER (PARTITION BY user_id) >= TIMESTAMP '2024-11-29' AS seen
     FROM vehicle_orders
     WHERE user_id NOTNULL AND created_at NOTNULL
 )

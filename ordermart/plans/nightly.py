@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions import count_or_zero
-from ordermart.models.car_models import CAR_ORDER_AUDIT, NAME_AUDIT, car_names, car_orders, named_models, number_names, totals_by_name
+from ordermart.models.car_models import car_names, car_orders, number_names, require_clean_rows, totals_by_name
 from ordermart.models.lifetime_value import USER_ORDER_AUDIT, lifetime_value, user_orders, user_totals
 from ordermart.models.order_activity import order_activity
 from ordermart.models.payment_summary import payment_summary
@@ -36,7 +36,7 @@ def car_model_orders(
     """
     orders, cars, models = read_tables(spark, source, "vehicle_orders", "cars", "car_models")
     orders = car_orders(orders)
-    require_passed(CAR_ORDER_AUDIT.check(orders), NAME_AUDIT.check(named_models(models)))
+    require_clean_rows(orders, models)
     tables = ModelTables(spark, target_folder(spark, target), "car_model_orders", "id")
     return tables.replace(number_names(totals_by_name(orders, car_names(cars, models))), run)
 

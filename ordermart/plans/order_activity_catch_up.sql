@@ -4,7 +4,8 @@ runs AS (SELECT unnest(generate_series(DATE '2024-12-25', DATE '2024-12-31', INT
 last_runs AS (
     SELECT customer_id, max(run_day) AS refreshed_for
     FROM placed
-    JOIN runs ON loaded_at < run_day + INTERVAL 26 HOUR AND order_purchase_timestamp::DATE BETWEEN run_day - 5 AND run_day
+    JOIN runs ON loaded_at < run_day + INTERVAL 26 HOUR AND order_purchase_timestamp::DATE BETWEEN run_day - 5
+        AND run_day
     GROUP BY ALL
 ),
 accounts AS (

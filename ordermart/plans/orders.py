@@ -43,11 +43,11 @@ def upsert_retail_orders(
     run = since.isoformat()
     table.upsert(latest_per_key(orders.where(is_new), ["order_id"], _NEWEST_ORDER_ROW), run)
 
-    before, batch = table.read_before(run), table.last_batch()
-    matches = before.join(batch, "order_id", "left_semi").select("order_id", F.lit("updated").alias("merge_action"))
+    stored = table.read()
+    replaced = table.read_before(run).select("order_id", F.lit("updated").alias("merge_action"))
     return stack(
-        batch.join(matches, "order_id", "left").fillna({"merge_action": "inserted"}),
-        before.join(batch, "order_id", "left_anti").withColumn("merge_action", F.lit("kept")),
+        stored.where(is_new).join(replaced, "order_id", "left").fillna({"merge_action": "inserted"}),
+        stored.where(~is_new).withColumn("merge_action", F.lit("kept")),
     )
 
 

@@ -12,7 +12,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.models.lifetime_value import USER_ORDER_AUDIT, VEHICLE_LOOKBACK_DAYS, rank_users, user_orders, user_totals
+from ordermart.models.lifetime_value import (
+    USER_ORDER_AUDIT,
+    VEHICLE_LOOKBACK_DAYS,
+    rank_users,
+    user_orders,
+    user_totals,
+)
 from ordermart.models.payment_summary import payment_figures, payment_summary_by_id
 from ordermart.models.retail import PURCHASED_AT, RETAIL_LOOKBACK_DAYS, customer_ids, valid_orders, with_worth
 from ordermart.models.segments import delivered_orders, segment_figures, with_segment
@@ -83,7 +89,7 @@ def lifetime_value_repair(
     """Refresh the stored user totals from ``first_day`` on, and include the users that the lookback misses.
 
     Those have nothing but old orders, of which some were loaded only now. They are marked ``repaired``.
-    The totals then equal a full rebuild, and the next refresh ranks them.
+    Totals that were complete when ``first_day`` began then equal a full rebuild. The next refresh ranks them.
     """
     orders = user_orders(read_table(spark, source, "vehicle_orders"))
     require_passed(USER_ORDER_AUDIT.check(orders))

@@ -29,6 +29,7 @@ WITH lacking AS (
     FROM order_payments
 )
 SELECT model_name, table_name, null_columns, count(*) AS dropped_rows
-FROM (SELECT unnest(models) AS model_name, table_name, list_aggregate(gaps, 'string_agg', ',') AS null_columns FROM lacking)
+FROM (SELECT unnest(models) AS model_name, table_name, list_aggregate(gaps, 'string_agg', ',') AS null_columns
+    FROM lacking)
 WHERE null_columns NOTNULL
 GROUP BY ALL

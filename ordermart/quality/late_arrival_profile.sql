@@ -8,6 +8,7 @@ WITH delays AS (
     FROM retail_orders
     WHERE order_purchase_timestamp NOTNULL
 )
-SELECT table_name, late::INTEGER AS days_late, count(*) AS row_count, cumulative_share, late <= allowed AS within_lookback
+SELECT table_name, late::INTEGER AS days_late, count(*) AS row_count, cumulative_share,
+    late <= allowed AS within_lookback
 FROM (SELECT *, cume_dist() OVER (PARTITION BY table_name ORDER BY late) AS cumulative_share FROM delays)
 GROUP BY ALL

@@ -56,7 +56,8 @@ def audit_grain(spark: SparkSession, source: Source) -> DataFrame:
 def grain_report(rows: DataFrame, table_name: str, key: list[str]) -> DataFrame:
     """One row on how well ``key`` identifies ``rows``. Rows that differ only in ``loaded_at`` do not conflict."""
     contents = [column for column in rows.columns if column != "loaded_at"]
-    per_key = rows.groupBy(*contents).count().groupBy(*key).agg(F.sum("count").alias("rows"), F.count("*").alias("variants"))
+    variants = rows.groupBy(*contents).count()
+    per_key = variants.groupBy(*key).agg(F.sum("count").alias("rows"), F.count("*").alias("variants"))
     is_null = any_missing(*key)
     is_repeated = ~is_null & (F.col("rows") > 1)
     return per_key.agg(

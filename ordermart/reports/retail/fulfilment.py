@@ -15,6 +15,7 @@ from ordermart.sources import Source, read_table
 
 _STAGE_ENDS = {"approval": "order_approved_at", "delivery": "order_delivered_customer_date"}
 _CALLED_OFF = ["canceled", "unavailable"]
+_BACKLOG_SERIES = ["opened", "open", "overdue"]
 
 
 def delivery_lead_times(spark: SparkSession, source: Source) -> DataFrame:
@@ -34,7 +35,8 @@ def delivery_lead_times(spark: SparkSession, source: Source) -> DataFrame:
         count_or_zero(F.sum(F.when(seconds >= 0, rows))).alias("measured_rows"),
         F.sum(F.when(seconds >= 0, seconds * rows)).alias("all_seconds"),
     )
-    quantiles = exact_quantiles(counts.where(seconds >= 0), key, "seconds", {"median": Fraction(1, 2), "p90": Fraction(9, 10)})
+    shares = {"median": Fraction(1, 2), "p90": Fraction(9, 10)}
+    quantiles = exact_quantiles(counts.where(seconds >= 0), key, "seconds", shares)
     in_seconds = totals.join(quantiles, key, "left").withColumn("mean", ratio("all_seconds", "measured_rows"))
     in_hours = [ratio(name, F.lit(3600)).alias(f"{name}_hours") for name in ("mean", "median", "p90")]
     return in_seconds.select(*key, "negative_rows", "measured_rows", *in_hours)
@@ -66,7 +68,7 @@ def open_order_backlog(spark: SparkSession, source: Source, overdue_days: int =
         spans.select(F.inline(F.array(*steps)))
         .where(F.isnotnull("backlog_date"))
         .groupBy("backlog_date")
-        .agg(*(F.sum(F.when(F.col("series") == name, F.col("change"))).alias(name) for name in ("opened", "open", "overdue")))
+        .agg(*(F.sum(F.when(F.col("series") == name, F.col("change"))).alias(name) for name in _BACKLOG_SERIES))
     )
     last_opening = F.max(F.when(F.isnotnull("opened"), F.col("backlog_date"))).over(Window.partitionBy())
     in_range = changes.withColumn("last_opening", last_opening).where(F.col("backlog_date") <= F.col("last_opening"))

@@ -3,7 +3,8 @@ WITH homes AS (
     SELECT DISTINCT ON (customer_id) *
     FROM customers
     WHERE customer_id NOTNULL
-    ORDER BY loaded_at DESC, customer_unique_id DESC, customer_zip_code_prefix DESC, customer_city DESC, customer_state DESC
+    ORDER BY loaded_at DESC, customer_unique_id DESC, customer_zip_code_prefix DESC, customer_city DESC,
+        customer_state DESC
 ),
 spend AS (
     SELECT customer_id, count(DISTINCT order_id) AS placed, sum(payment_value) AS spent

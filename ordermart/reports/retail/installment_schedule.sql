@@ -1,6 +1,7 @@
 -- One row for every single installment, which the job avoids.
 WITH charges AS (
-    SELECT purchase_month, (payment_value::DECIMAL(30, 2) * 100)::BIGINT AS cents, greatest(payment_installments, 1) AS n
+    SELECT purchase_month, (payment_value::DECIMAL(30, 2) * 100)::BIGINT AS cents,
+        greatest(payment_installments, 1) AS n
     FROM order_payments
     JOIN (
         SELECT order_id, date_trunc('month', min(order_purchase_timestamp))::DATE AS purchase_month

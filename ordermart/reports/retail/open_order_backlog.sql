@@ -1,6 +1,7 @@
 -- Tests every order against every day since it opened, which the job avoids.
 WITH spans AS (
-    SELECT min(order_purchase_timestamp)::DATE AS opens, ifnull(min(order_delivered_customer_date)::DATE, 'infinity') AS closes
+    SELECT min(order_purchase_timestamp)::DATE AS opens,
+        ifnull(min(order_delivered_customer_date)::DATE, 'infinity') AS closes
     FROM retail_orders
     WHERE order_id NOTNULL
     GROUP BY order_id

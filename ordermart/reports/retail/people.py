@@ -84,7 +84,8 @@ def _account_groups(rows: DataFrame) -> DataFrame:
     accounts = checkpoint(
         rows.groupBy("customer_id").agg(F.min(person).alias("node"), (F.min(person) < F.max(person)).alias("merged"))
     )
-    edges = spread_join(rows, accounts.where("merged"), "customer_id").select(F.col("node").alias("a"), person.alias("b"))
+    merged = spread_join(rows, accounts.where("merged"), "customer_id")
+    edges = merged.select(F.col("node").alias("a"), person.alias("b"))
     by_person = F.concat(F.lit("person "), F.coalesce("component", "node"))
     alone = F.concat(F.lit("account "), "customer_id")
     labelled = spread_join(accounts, connected_components(edges), "node", "left")

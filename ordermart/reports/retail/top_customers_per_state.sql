@@ -2,7 +2,8 @@
 WITH homes AS (
     SELECT DISTINCT ON (customer_id) customer_id, customer_state
     FROM customers
-    ORDER BY loaded_at DESC, customer_unique_id DESC, customer_zip_code_prefix DESC, customer_city DESC, customer_state DESC
+    ORDER BY loaded_at DESC, customer_unique_id DESC, customer_zip_code_prefix DESC, customer_city DESC,
+        customer_state DESC
 ),
 buyers AS (
     SELECT customer_id, customer_state, count(DISTINCT order_id) AS placed, sum(ifnull(payment_value, 0)) AS spent

@@ -8,7 +8,8 @@ WITH named AS (
     GROUP BY ALL
 ),
 moves AS (
-    SELECT user_id, name_en AS from_name, lead(name_en) OVER (PARTITION BY user_id ORDER BY created_at, id, car_id) AS to_name
+    SELECT user_id, name_en AS from_name, lead(name_en) OVER (PARTITION BY user_id ORDER BY created_at, id,
+        car_id) AS to_name
     FROM named
 )
 SELECT

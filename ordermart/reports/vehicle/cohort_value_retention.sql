@@ -1,11 +1,13 @@
 -- Orders are joined to a full grid of cohorts and months.
 WITH used AS (
-    SELECT *, date_trunc('month', created_at)::DATE AS order_month, min(order_month) OVER (PARTITION BY user_id) AS cohort_month
+    SELECT *, date_trunc('month', created_at)::DATE AS order_month,
+        min(order_month) OVER (PARTITION BY user_id) AS cohort_month
     FROM vehicle_orders
     WHERE user_id NOTNULL AND created_at NOTNULL
 ),
 grid AS (
-    SELECT *, unnest(generate_series(cohort_month, (SELECT max(order_month) FROM used), INTERVAL 1 MONTH))::DATE AS order_month
+    SELECT *, unnest(generate_series(cohort_month, (SELECT max(order_month) FROM used),
+        INTERVAL 1 MONTH))::DATE AS order_month
     FROM (SELECT cohort_month, count(DISTINCT user_id) AS cohort_size FROM used GROUP BY ALL)
 ),
 cells AS (

@@ -15,7 +15,8 @@ def car_model_monthly_top(spark: SparkSession, source: Source, top: int = 10) ->
     """The best-earning model names of each month, with revenue share and the rank of the month before."""
     orders, cars, models = read_tables(spark, source, "vehicle_orders", "cars", "car_models")
     dated = car_orders(orders).where(F.isnotnull("created_at")).withColumn("order_month", month_of("created_at"))
-    totals = totals_by_name(dated, car_names(cars, models), "order_month").withColumnRenamed("life_time_value", "revenue")
+    totals = totals_by_name(dated, car_names(cars, models), "order_month")
+    totals = totals.withColumnRenamed("life_time_value", "revenue")
 
     # A month has at most one row per name in the model catalogue, and a name one row per month.
     month = Window.partitionBy("order_month")

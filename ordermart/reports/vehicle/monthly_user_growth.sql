@@ -17,6 +17,7 @@ SELECT
     count(is_first) FILTER (was_active) AS retained_users,
     count(*) FILTER (NOT is_first AND was_active ISNULL) AS returning_users,
     count(was_active) FILTER (is_first ISNULL) AS lapsed_users
-FROM (SELECT unnest(generate_series(min(order_month), max(order_month), INTERVAL 1 MONTH))::DATE AS order_month FROM active)
+FROM (SELECT unnest(generate_series(min(order_month), max(order_month), INTERVAL 1 MONTH))::DATE AS order_month
+    FROM active)
 LEFT JOIN matched USING (order_month)
 GROUP BY ALL

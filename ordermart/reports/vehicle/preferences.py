@@ -25,7 +25,8 @@ def car_model_affinity(spark: SparkSession, source: Source, min_shared_users: in
     counts = checkpoint(cooccurrences(users, "items", size)).withColumnRenamed("sets", "shared_users")
 
     everyone = counts.where(F.isnull("item_a")).select("shared_users").scalar()
-    singles = counts.where(F.col("item_a") == F.col("item_b")).drop("item_b").toDF("item", "users").join(catalogue, "item")
+    diagonal = counts.where(F.col("item_a") == F.col("item_b")).drop("item_b")
+    singles = diagonal.toDF("item", "users").join(catalogue, "item")
     pairs = counts.where((F.col("item_a") < F.col("item_b")) & (F.col("shared_users") >= min_shared_users))
     lift = ratio("shared_users", "users_a") * ratio(everyone, "users_b")
     return (
@@ -51,7 +52,8 @@ def car_model_long_run_share(spark: SparkSession, source: Source, damping: float
 
     A user follows the observed moves with probability ``damping`` and otherwise picks any model.
     """
-    counts = checkpoint(_successive_names(spark, source).groupBy("from_name", "to_name").agg(F.count("*").alias("move_count")))
+    sequence = _successive_names(spark, source)
+    counts = checkpoint(sequence.groupBy("from_name", "to_name").agg(F.count("*").alias("move_count")))
     moves = _with_move_share(counts.where(F.isnotnull("from_name"))).drop("move_count")
     all_orders = counts.select(F.sum("move_count")).scalar()
     names = counts.groupBy(F.col("to_name").alias("state")).agg(F.sum("move_count").alias("orders"))

@@ -1,6 +1,7 @@
 -- The plain window per user. Places are fixed first, so that all figures agree on the order of ties.
 WITH placed AS (
-    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY created_at, id NULLS FIRST, grand_total NULLS FIRST) AS place
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY created_at, id NULLS FIRST,
+        grand_total NULLS FIRST) AS place
     FROM vehicle_orders
     WHERE user_id NOTNULL AND created_at NOTNULL
 )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -52,9 +53,9 @@ def rfm_scores(spark: SparkSession, source: Source, levels: int = 5) -> DataFram
     stacked = users.unpivot([], [merit.cast(MONEY).alias(name) for name, merit in merits.items()], "score", "merit")
     shares = {f"bar_{level}": Fraction(level, levels) for level in range(1, levels)}
     quantiles = exact_quantiles(value_counts(stacked, ["score"], "merit"), ["score"], "merit", shares)
-    bars = {name: values for name, *values in quantiles.collect()}
+    bars = defaultdict(list, {name: values for name, *values in quantiles.collect()})
     return users.withColumns(
-        {name: sum(((merit > bar).cast("int") for bar in bars.get(name, ())), F.lit(1)) for name, merit in merits.items()}
+        {name: F.lit(1) + sum((merit > bar).cast("int") for bar in bars[name]) for name, merit in merits.items()}
     )
 
 
@@ -77,7 +78,8 @@ def value_concentration(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     total = F.sum("total_value")
-    return bands.withColumn("cumulative_share", ratio(total.over(Window.orderBy("top_percent")), total.over(Window.partitionBy())))
+    share = ratio(total.over(Window.orderBy("top_percent")), total.over(Window.partitionBy()))
+    return bands.withColumn("cumulative_share", share)
 
 
 def _user_totals(spark: SparkSession, source: Source) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordermart.files import Location
-from ordermart.sources.schemas import conform
+from ordermart.sources.schemas import SCHEMAS, conform
 from ordermart.sources.tables import Source, is_path, locate, read_table, stored_schema
 
 # A stream that starts on a full folder works through it in about this many batches, so that a stop loses
@@ -16,6 +16,9 @@ from ordermart.sources.tables import Source, is_path, locate, read_table, stored
 _BACKLOG_BATCHES = 3
 _MAX_BATCH_BYTES = 1 << 40
 
+# By default Spark skips files whose modification time is a week behind, as that of a copied file can be.
+_ANY_AGE = "36500d"
+
 
 def read_stream(spark: SparkSession, source: Source, name: str, folder: str) -> DataFrame:
     """One source table as a stream with its declared schema.
@@ -31,16 +34,23 @@ def read_stream(spark: SparkSession, source: Source, name: str, folder: str) ->
     elif not is_path(place):
         return conform(spark.readStream.table(place), name)
     elif not Location(spark, place).is_file():
-        return conform(_watch(spark, place, stored_schema(spark, place)), name)
+        return conform(_watch(spark, place, _folder_schema(spark, place, name)), name)
     export = read_table(spark, source, name)
     return _watch(spark, _inbox(export, f"{folder}/inbox/{name}"), export.schema)
 
 
-def _watch(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def _watch(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     # A batch takes whole files and stays below the limit, so the limit lies a little above an even share.
     batch_bytes = int(Location(spark, path).size() / (_BACKLOG_BATCHES - 0.5))
     limit = min(max(1, batch_bytes), _MAX_BATCH_BYTES)
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(path)
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=limit, maxFileAge=_ANY_AGE).parquet(path)
+
+
+def _folder_schema(spark: SparkSession, path: str, name: str) -> StructType | str:
+    """The schema of the files, so that it can be held against the declared one; that one while there are none."""
+    if Location(spark, path).last_name("[!._]*") is None:
+        return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[name].items())
+    return stored_schema(spark, path)
 
 
 def _inbox(export: DataFrame, folder: str) -> str:

@@ -152,7 +152,8 @@ def stream_unpaid_orders(
 
 
 def _order_and_payment_streams(spark: SparkSession, source: Source, folder: str) -> list[DataFrame]:
-    return side_by_side(spark, [partial(read_stream, spark, source, name, folder) for name in ("retail_orders", "order_payments")])
+    names = ("retail_orders", "order_payments")
+    return side_by_side(spark, [partial(read_stream, spark, source, name, folder) for name in names])
 
 
 def _customer_tables(spark: SparkSession, path: str) -> tuple[Table, Table]:

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions import day_of, money_sum, month_of
-from ordermart.models.car_models import CAR_ORDER_AUDIT, NAME_AUDIT, car_names, car_orders, named_models, number_names, totals_by_name
+from ordermart.models.car_models import car_names, car_orders, number_names, require_clean_rows, totals_by_name
 from ordermart.models.lifetime_value import VEHICLE_LOOKBACK_DAYS, rank_users, user_orders, user_totals
-from ordermart.operators.audits import require_passed
 from ordermart.operators.stacking import stack
 from ordermart.session import checkpoint, side_by_side, target_folder
 from ordermart.sinks import Table
@@ -32,11 +31,14 @@ def stream_car_model_orders(spark: SparkSession, source: Source, target: str | N
     def add_batch(batch: DataFrame, label: str) -> None:
         if table.label() == label:
             return
-        require_passed(CAR_ORDER_AUDIT.check(batch), NAME_AUDIT.check(named_models(models)))
+        require_clean_rows(batch, models)
         totals = (
             stack(totals_by_name(batch, names), table.read())
             .groupBy("name_en")
-            .agg(F.sum("count_of_orders").alias("count_of_orders"), money_sum("life_time_value").alias("life_time_value"))
+            .agg(
+                F.sum("count_of_orders").alias("count_of_orders"),
+                money_sum("life_time_value").alias("life_time_value"),
+            )
         )
         table.replace(number_names(totals), label)
 
@@ -103,5 +105,6 @@ def stream_order_dedup(spark: SparkSession, source: Source, target: str | None =
         table.append(batch.distinct().subtract(landed), label)
 
     quarantine = Table(spark, f"{folder}/orders_without_id")
-    side_by_side(spark, [lambda: drain(records, table, land), lambda: append_stream(orders.where(F.isnull("id")), quarantine)])
+    without_id = orders.where(F.isnull("id"))
+    side_by_side(spark, [lambda: drain(records, table, land), lambda: append_stream(without_id, quarantine)])
     return table.read().drop("order_month")

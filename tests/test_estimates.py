@@ -35,7 +35,8 @@ def test_percent_rank_is_within_a_point_and_keeps_the_order(spark, source):
 def test_active_users_are_within_five_percent(spark, source):
     by_day = dict(rows_of(query(source, f"SELECT created_at::DATE, list(user_id) {USED} GROUP BY ALL")))
     result = rows_of(approx_active_users(spark, source))
-    assert [row[0] for row in result] == [min(by_day) + timedelta(n) for n in range((max(by_day) - min(by_day)).days + 1)]
+    span = (max(by_day) - min(by_day)).days + 1
+    assert [row[0] for row in result] == [min(by_day) + timedelta(days) for days in range(span)]
     for day, order_rows, *estimates in result:
         assert order_rows == len(by_day.get(day, []))
         for estimate, days in zip(estimates, (1, 30)):
@@ -70,7 +71,8 @@ def test_heavy_users_right_at_the_bar_among_many_light_ones(spark):
 def check_quantiles(spark, source: str) -> None:
     sql = """SELECT payment_type, list_sort(list(payment_value)) FROM order_payments
              WHERE order_id NOTNULL AND payment_value NOTNULL GROUP BY ALL"""
-    for (kind, values), row in zip(rows_of(query(source, sql)), rows_of(approx_payment_quantiles(spark, source)), strict=True):
+    result = rows_of(approx_payment_quantiles(spark, source))
+    for (kind, values), row in zip(rows_of(query(source, sql)), result, strict=True):
         assert (*row[:3], row[-1]) == (kind, len(values), values[0], values[-1])
         for share, estimate in zip((0.5, 0.9, 0.99), row[3:6]):
             assert estimate in values

@@ -23,7 +23,8 @@ def test_components_of_a_long_chain_a_star_and_a_ring(either):
     ring = ["", "x", "y"]
     edges = [*pairwise(chain), *((leaf, star[0]) for leaf in star), *pairwise(ring * 2), ("loop", "loop"), ("x", None)]
     groups = {}
-    for node, component in connected_components(frame(either, a=(a for a, _ in edges), b=(b for _, b in edges))).collect():
+    starts, ends = zip(*edges)
+    for node, component in connected_components(frame(either, a=starts, b=ends)).collect():
         groups.setdefault(component, []).append(node)
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, [chain, star, ring]))
 
@@ -34,7 +35,8 @@ def test_cooccurrences_equal_counted_pairs(spark, monkeypatch, cells):
     rng, size = random.Random(5), 128
     baskets = [sorted(rng.sample(range(size), rng.choice([1, 2, 5, 5, size]))) for _ in range(100)]
     owners, items = zip(*((owner, item) for owner, basket in enumerate(baskets) for item in basket * 2))
-    parts = frame(spark, owner=owners, item=items).groupBy("owner", F.col("item") % 3).agg(bitsets.set_of("item", size).alias("set"))
+    rows = frame(spark, owner=owners, item=items)
+    parts = rows.groupBy("owner", F.col("item") % 3).agg(bitsets.set_of("item", size).alias("set"))
     sets = parts.groupBy("owner").agg(bitsets.union_of("set", size).alias("set"))
     assert_same_rows(sets.select("owner", bitsets.members("set", size)), enumerate(baskets))
 
@@ -53,7 +55,8 @@ def solve_exactly(counts: np.ndarray, damping: float) -> np.ndarray:
 def test_stationary_shares_with_a_dead_end_and_an_unreached_state(either):
     counts = np.array([[1, 2, 1, 0, 0], [3, 1, 0, 4, 0], [1, 1, 1, 1, 0], [0, 0, 0, 0, 0], [0, 0, 0, 0, 0]], float)
     origins, states = np.nonzero(counts)
-    moves = frame(either, origin=origins, state=states, probability=counts[origins, states] / counts.sum(axis=1)[origins])
+    probabilities = counts[origins, states] / counts.sum(axis=1)[origins]
+    moves = frame(either, origin=origins, state=states, probability=probabilities)
     result = stationary_shares(frame(either, state=range(5)), moves, damping=0.2, tolerance=1e-10)
     assert_same_rows(result, enumerate(solve_exactly(counts, 0.2).tolist()))
 

@@ -29,7 +29,8 @@ USERS = """
            ifnull(sum(grand_total) FILTER (past), 0) AS life_time_value,
            ifnull(sum(grand_total) FILTER (past AND created_at >= '2024-07-01'), 0) AS recent_value,
            ifnull(sum(grand_total) FILTER (ahead), 0) AS actual_value
-    FROM (SELECT *, created_at < '2024-10-01' AS past, NOT past AND created_at < '2025-01-01' AS ahead FROM vehicle_orders)
+    FROM (SELECT *, created_at < '2024-10-01' AS past, NOT past AND created_at < '2025-01-01' AS ahead
+          FROM vehicle_orders)
     WHERE user_id NOTNULL GROUP BY user_id HAVING history_rows > 0"""
 NAMED = """
     SELECT user_id, name_en, created_at
@@ -60,13 +61,25 @@ def test_users_are_scored_even_from_a_handful_of_orders(spark, tmp_path, job, da
 
 def test_churn_beats_recency_alone_and_the_best_constant(spark, medium):
     users = churn_scores(spark, medium).toArrow().to_pandas()
-    assert area_under_curve(users.churn_probability, users.churned) >= area_under_curve(users.recency_days, users.churned)
+    learned, baseline = (area_under_curve(users[name], users.churned) for name in ("churn_probability", "recency_days"))
+    assert learned >= baseline
     assert ((users.churn_probability - users.churned) ** 2).mean() < 0.7 * users.churned.var(ddof=0)
 
 
-def test_predicted_value_beats_last_quarter_and_zero(spark, medium):
-    users = future_value_prediction(spark, medium).toArrow().to_pandas().astype(float)
-    learned, *baselines = ((users.actual_value - guess).abs().mean() for guess in (users.predicted_value, users.recent_value, 0))
+def with_copies(spark, folder: str, copies: int) -> dict:
+    """The sources, with one order from the middle of August repeated."""
+    source = {name: read_table(spark, folder, name) for name in SCHEMAS}
+    orders = source["vehicle_orders"]
+    one = orders.dropna().where(F.col("created_at") >= "2024-08-15").where("user_id > 1e9").orderBy("id").limit(1)
+    burst = one.withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies))).drop("copy")
+    return source | {"vehicle_orders": orders.union(burst)}
+
+
+@pytest.mark.parametrize("copies", [0, 12_000])
+def test_predicted_value_beats_last_quarter_and_zero(spark, medium, copies):
+    users = future_value_prediction(spark, with_copies(spark, medium, copies)).toArrow().to_pandas().astype(float)
+    guesses = (users.predicted_value, users.recent_value, 0)
+    learned, *baselines = ((users.actual_value - guess).abs().mean() for guess in guesses)
     assert learned < 0.9 * min(baselines)
 
 
@@ -148,10 +161,12 @@ def test_the_forecast_covers_every_name_and_day(spread, messy):
     assert result["forecast_orders"].to_pandas().between(0, 1e6).all()
 
 
-@pytest.mark.parametrize("cutoff", [date(2024, 12, 1), date(2024, 9, 1)])
-def test_the_forecast_beats_the_recent_mean(spark, data_dir, cutoff):
-    days = car_model_demand_forecast(spark, str(data_dir / "sf0.1"), cutoff).toArrow().to_pandas()
-    learned, baseline = (((days.actual_orders - guess) ** 2).sum() for guess in (days.forecast_orders, days.baseline_orders))
+@pytest.mark.parametrize(("month", "copies"), [(12, 0), (9, 0), (12, 120_000)])
+def test_the_forecast_beats_the_recent_mean(spark, data_dir, month, copies):
+    source = with_copies(spark, str(data_dir / "sf0.1"), copies)
+    days = car_model_demand_forecast(spark, source, date(2024, month, 1)).toArrow().to_pandas()
+    guesses = (days.forecast_orders, days.baseline_orders)
+    learned, baseline = (((days.actual_orders - guess) ** 2).sum() for guess in guesses)
     assert learned < baseline
 
 
@@ -160,8 +175,8 @@ def test_orders_are_judged_by_their_own_customer(spark, tmp_path):
     rng = random.Random(4)
     habits = [("voucher", 1, 20), ("credit_card", 10, 2000)]
     payments = {
-        (f"c{customer}", f"o{customer}-{number}"): (*habits[customer % 2][:2], habits[customer % 2][2] * rng.randint(8, 12))
-        for customer in range(20)
+        (f"c{customer}", f"o{customer}-{number}"): (kind, installments, price * rng.randint(8, 12))
+        for customer, (kind, installments, price) in enumerate(habits * 10)
         for number in range(30)
     }
     payments["c0", "amount"] = ("voucher", 1, 20_000)

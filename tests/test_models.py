@@ -67,7 +67,12 @@ def test_models_that_share_a_name_merge_and_unordered_ones_vanish(spark, source)
 
 def test_lifetime_value_shares_ranks_and_breaks_time_ties_by_user(spark, source):
     result = lifetime_value(user_totals(user_orders(read_table(spark, source, "vehicle_orders"))))
-    expected = [(101, 0, 1, 0.0, 0.0), (100, 150, 2, 2 / 3, 75.0), (102, 150, 1, 2 / 3, 100.0), (104, 60, 1, 1 / 3, 90.0)]
+    expected = [
+        (101, 0, 1, 0.0, 0.0),
+        (100, 150, 2, 2 / 3, 75.0),
+        (102, 150, 1, 2 / 3, 100.0),
+        (104, 60, 1, 1 / 3, 90.0),
+    ]
     assert_same_rows(result, [(*row, None, None) for row in expected])
 
 
@@ -109,7 +114,8 @@ def test_segments_average_per_payment_line_and_end_at_midnight(spark, source):
 
 
 def test_segment_thresholds(spark):
-    expected = {None: "No Orders", 0: "No Orders", 1: "Low Value", 2: "Medium Value", 4: "Medium Value", 5: "High Value"}
+    names = ["No Orders", "No Orders", "Low Value", "Medium Value", "Medium Value", "High Value"]
+    expected = dict(zip([None, 0, 1, 2, 4, 5], names))
     assert_same_rows(frame(spark, orders=expected).withColumn("segment", segment_of("orders")), expected.items())
 
 

@@ -32,7 +32,7 @@ def test_segments_push_their_filters_and_read_only_their_columns(retail):
     plan = plan_of(segments(*retail, DEFAULT_START, DEFAULT_END))
     pushed = " ".join(re.findall(r"PushedFilters: \[.*?\]", plan))
     assert "EqualTo(order_status,delivered)" in pushed
-    assert "GreaterThanOrEqual(order_purchase_timestamp" in pushed and "LessThanOrEqual(order_purchase_timestamp" in pushed
+    assert all(f"{bound}ThanOrEqual(order_purchase_timestamp" in pushed for bound in ("Greater", "Less"))
     assert "order_approved_at" not in plan and "loaded_at" not in plan
     assert "Expand" not in plan and "Python" not in plan
 
@@ -45,7 +45,7 @@ def test_each_retail_input_is_shuffled_once_and_the_order_totals_once_more(retai
 
 def test_users_are_ranked_and_averaged_within_slices(spark, medium):
     totals = checkpoint(user_totals(user_orders(read_table(spark, medium, "vehicle_orders"))))
-    windows = [line for line in plan_of(lifetime_value(totals)).splitlines() if re.search(r"Window \[.*life_time", line)]
+    windows = re.findall(r"Window \[.*life_time.*", plan_of(lifetime_value(totals)))
     assert len(windows) == 2 and all("windowspecdefinition(_slice" in line for line in windows)
 
 

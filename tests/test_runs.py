@@ -26,14 +26,16 @@ def versions(target: str, name: str) -> int:
 def test_all_rows_of_a_repeated_customer_are_held_back(spread, messy, target):
     built = nightly.customer_segments(spread, messy, target)
     marked = built.withColumn("repeated", F.count("*").over(Window.partitionBy("customer_id")) > 1)
-    assert_same_rows(Table(spread, f"{target}/customer_segments_held").read(), marked.where("repeated").drop("repeated"))
+    held = Table(spread, f"{target}/customer_segments_held").read()
+    assert_same_rows(held, marked.where("repeated").drop("repeated"))
     assert_same_rows(Table(spread, f"{target}/customer_segments").read(), marked.where("NOT repeated").drop("repeated"))
 
 
 def test_a_customer_who_is_held_back_keeps_the_published_row(spark, tmp_path, target):
     orders = [("o1", "c1"), ("o2", "c2")]
     first = write_tables(tmp_path / "first", customers=[("c1", "u1"), ("c2", "u2")], retail_orders=orders)
-    second = write_tables(tmp_path / "second", customers=[("c1", "u3"), ("c1", "u4"), ("c2", "u5")], retail_orders=orders)
+    changed = [("c1", "u3"), ("c1", "u4"), ("c2", "u5")]
+    second = write_tables(tmp_path / "second", customers=changed, retail_orders=orders)
     for source in (first, second):
         nightly.customer_order_activity(spark, source, target)
     published = Table(spark, f"{target}/customer_order_activity").read()
@@ -95,7 +97,8 @@ def test_a_refresh_can_be_stopped_and_repeated(spark, messy, target, job, table,
 
 def test_the_lookback_catches_some_late_orders_and_the_repair_the_rest(spark, tmp_path, target):
     old, now = at("01-01"), at("01-10 09:00")
-    orders = [(1, 1, 1, 10, old, old), (2, 2, 1, 10, old, old), (3, 1, 1, 5, at("01-08"), now), (4, 2, 1, 5, at("01-07"), now)]
+    orders = [(1, 1, 1, 10, old, old), (2, 2, 1, 10, old, old)]
+    orders += [(3, 1, 1, 5, at("01-08"), now), (4, 2, 1, 5, at("01-07"), now)]
     source, day = write_tables(tmp_path, vehicle_orders=orders), date(2024, 1, 10)
     refreshed = refresh.lifetime_value_refresh(spark, source, target, first_day=day, last_day=day)
     assert_same_rows(refreshed.select("user_id", "life_time_value", "refreshed"), [(1, 15, True), (2, 10, False)])

@@ -24,7 +24,8 @@ def rows(spark):
     session.conf.set(settings.SMALL_INPUT_BYTES.name, "0")
     session.conf.set(settings.HOT_KEY_ROWS.name, "1000")
     session.conf.set(settings.MIN_SLICE_ROWS.name, "10")
-    return session.range(ROWS, numPartitions=16).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    return session.range(ROWS, numPartitions=16).withColumn("key", key)
 
 
 def busiest_share(result, figure: str) -> float:
@@ -67,7 +68,7 @@ def test_a_hot_key_is_joined_in_many_tasks(rows):
 @pytest.mark.parametrize(
     "operator",
     [
-        lambda rows: in_sequence(rows.drop("id").withColumn("time", F.col("key")), ["key"], ["time"], {"x": position()}),
+        lambda rows: in_sequence(rows.selectExpr("key", "key AS time"), ["key"], ["time"], {"x": position()}),
         lambda rows: with_percent_rank(rows, "key", "x", "id"),
         lambda rows: with_moving_average(rows, "id", ["key", "id"], 30, "x"),
     ],

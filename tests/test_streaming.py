@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pytest
@@ -58,7 +59,8 @@ def test_rows_are_set_aside_whole_and_once(spark, messy, target, job, table, con
 def test_a_timely_payment_that_arrives_later_takes_its_order_off_the_list(spark, tmp_path, target):
     source = deliver_files(tmp_path, retail_orders=[("timely",), ("late",), ("never",)])
     assert retail.stream_unpaid_orders(spark, source, target).count() == 3
-    deliver_files(tmp_path, order_payments=[("timely", 1, "", 1, 5, at("01-06")), ("late", 1, "", 1, 5, at("01-06 00:01"))])
+    payments = [("timely", 1, "", 1, 5, at("01-06")), ("late", 1, "", 1, 5, at("01-06 00:01"))]
+    deliver_files(tmp_path, order_payments=payments)
     for _ in range(2):
         states = retail.stream_unpaid_orders(spark, source, target).select("order_id", "payment_state")
         assert_same_rows(states, [("late", "paid_late"), ("never", "unpaid")])
@@ -68,3 +70,13 @@ def test_a_catalog_table_is_streamed_by_name(spark, messy, tmp_path):
     read_table(spark, messy, "customers").repartition(2).write.saveAsTable("customer_feed", path=str(tmp_path / "feed"))
     result = retail.stream_current_customers(spark, {"customers": "default.customer_feed"})
     assert_matches_sql(result, retail.stream_current_customers, messy)
+
+
+def test_a_stream_may_start_on_an_empty_folder_and_takes_files_of_any_age(spark, tmp_path, target):
+    files = tmp_path / "customers.parquet"
+    files.mkdir()
+    assert retail.stream_current_customers(spark, str(tmp_path), target).isEmpty()
+    retail.stream_current_customers(spark, deliver_files(tmp_path, customers=[("new",)]), target)
+    source = deliver_files(tmp_path, customers=[("restored",)])
+    os.utime(files / "1.parquet", (86_400, 86_400))
+    assert retail.stream_current_customers(spark, source, target).count() == 2

@@ -112,13 +112,15 @@ def test_exact_quantiles(rows):
     groups = {}
     for key, value in rows_of(values):
         groups.setdefault(key, []).append(value)
-    expected = [(key, *(group[math.ceil(q * len(group)) - 1] for q in shares.values())) for key, group in groups.items()]
+    expected = [
+        (key, *(group[math.ceil(share * len(group)) - 1] for share in shares.values())) for key, group in groups.items()
+    ]
     assert_same_rows(exact_quantiles(value_counts(values, ["key"], "value"), ["key"], "value", shares), expected)
 
 
 def test_as_of_join_takes_the_version_valid_at_the_very_time(either):
     events = frame(either, key=["a"] * 200 + ["b", "c", None], time=[*range(200), 5, 5, 5])
-    versions = frame(either, key=["a", "a", "a", "b", None], since=[10, 50, 150, None, 0], state=["x", None, "y", "z", "n"])
+    versions = frame(either, key=[*"aaab", None], since=[10, 50, 150, None, 0], state=["x", None, "y", "z", "n"])
     expected = [("a", time, "x" if time < 50 else None if time < 150 else "y") for time in range(10, 200)]
     assert_same_rows(as_of_join(events, versions, "key", "time", "since"), [*expected, ("b", 5, "z")])
 
