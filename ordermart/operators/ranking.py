@@ -61,10 +61,11 @@ def with_percent_rank(
 def with_moving_average(
     rows: DataFrame, value: str, order_by: Sequence[str], frame_rows: int, name: str, probe: DataFrame | None = None
 ) -> DataFrame:
-    """Add the mean ``value`` of each row and the ``frame_rows - 1`` before it. ``order_by`` must be unique.
+    """Add the mean ``value`` of each row and the ``frame_rows - 1`` before it.
 
-    Every slice borrows the last rows of the slice before it and drops them again afterwards. ``probe`` is
-    a cheaper frame with the same ``value`` and ``order_by`` columns from which to take cuts and loans.
+    ``order_by`` must be unique, and ``value`` a decimal or a whole number. Every slice borrows the last rows
+    of the slice before it and drops them again afterwards. ``probe`` is a cheaper frame with the same
+    ``value`` and ``order_by`` columns, from which to take the cuts and the borrowed rows.
     """
     if frame_rows < 1:
         raise ValueError("frame_rows must be at least 1.")
@@ -79,11 +80,15 @@ def with_moving_average(
         .where(F.col("_borrowed") < frame_rows)
         .withColumn(SLICE, F.col(SLICE) + 1)
     )
-    frame = Window.partitionBy(SLICE).orderBy(*order_by).rowsBetween(1 - frame_rows, Window.currentRow)
+    # What has entered the frame, less what has left it. A sliding frame would add up all its rows each time.
+    in_slice = Window.partitionBy(SLICE).orderBy(*order_by)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total, present = (measure(value).over(so_far) - measure("_leaving").over(so_far) for measure in (F.sum, F.count))
     return (
         with_cuts_below(rows, order, cuts, count, SLICE)
         .unionByName(borrowed, allowMissingColumns=True)
-        .withColumn(name, ratio(F.sum(value).over(frame), F.count(value).over(frame)))
+        .withColumn("_leaving", F.lag(value, frame_rows).over(in_slice))
+        .withColumn(name, ratio(F.coalesce(total, F.sum(value).over(so_far)), present))
         .where(F.isnull("_borrowed"))
-        .drop(SLICE, "_borrowed")
+        .drop(SLICE, "_borrowed", "_leaving")
     )

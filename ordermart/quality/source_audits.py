@@ -55,9 +55,8 @@ def audit_grain(spark: SparkSession, source: Source) -> DataFrame:
 
 def grain_report(rows: DataFrame, table_name: str, key: list[str]) -> DataFrame:
     """One row on how well ``key`` identifies ``rows``. Rows that differ only in ``loaded_at`` do not conflict."""
-    contents = [column for column in rows.columns if column != "loaded_at"]
-    variants = rows.groupBy(*contents).count()
-    per_key = variants.groupBy(*key).agg(F.sum("count").alias("rows"), F.count("*").alias("variants"))
+    content = F.struct(*rows.drop(*key, "loaded_at").columns)
+    per_key = rows.groupBy(*key).agg(F.count("*").alias("rows"), (F.min(content) != F.max(content)).alias("differs"))
     is_null = any_missing(*key)
     is_repeated = ~is_null & (F.col("rows") > 1)
     return per_key.agg(
@@ -66,7 +65,7 @@ def grain_report(rows: DataFrame, table_name: str, key: list[str]) -> DataFrame:
         _rows_where(is_null).alias("null_key_rows"),
         F.count_if(is_repeated).alias("repeated_keys"),
         _rows_where(is_repeated).alias("repeated_key_rows"),
-        F.count_if(is_repeated & (F.col("variants") > 1)).alias("conflicting_keys"),
+        F.count_if(is_repeated & F.col("differs")).alias("conflicting_keys"),
         _rows_where(is_null | is_repeated).alias("violations"),
     ).withColumn("passed", F.col("violations") == 0)
 

@@ -16,13 +16,17 @@ Result = TypeVar("Result")
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Recording a Python call site for every column expression triples the time taken to build a plan.
+    # Batches and catch-up days repeat the same plans, which hold more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # These apply unless the cluster or the caller has chosen otherwise.
 _PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # A join whose partitions turn out this small is done by hashing, which spares both sides a sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Stream state has an entry per user, customer or order. The default store would keep it all on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -188,9 +188,9 @@ class Table:
     def _scan(self, folders: Sequence[str], schema: dict) -> DataFrame:
         columns = StructType([field for field in StructType.fromJson(schema) if field.name != _REMOVED])
         columns.add(_REMOVED, "boolean").add(_WRITE, "string")
-        reader = self.spark.read.schema(columns)
-        if folders:
-            reader = reader.option("basePath", f"{self.path}/data")
+        if not folders:
+            return self.spark.range(0).to(columns.toNullable())
+        reader = self.spark.read.schema(columns).option("basePath", f"{self.path}/data")
         return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders)).select(*columns.names)
 
     @staticmethod

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +25,8 @@ def read_stream(spark: SparkSession, source: Source, name: str, folder: str) ->
     """One source table as a stream with its declared schema.
 
     A folder of Parquet files is watched where it is. A single file is an export that will not grow: it is
-    dealt once, by load time, into an inbox below ``folder``. A catalog table is streamed by name, and a
-    streaming DataFrame is taken as it is.
+    split once, with its rows unchanged, into several files in an inbox below ``folder``. A catalog table is
+    streamed by name, and a streaming DataFrame is taken as it is.
     """
     place = locate(source, name)
     if isinstance(place, DataFrame):
@@ -58,6 +59,7 @@ def _inbox(export: DataFrame, folder: str) -> str:
     record = Location(export.sparkSession, f"{folder}/complete")
     if not record.is_file():
         name = uuid.uuid4().hex
-        export.repartitionByRange(_BACKLOG_BATCHES, "loaded_at").write.parquet(f"{folder}/{name}")
+        file_rows = math.ceil(export.count() / _BACKLOG_BATCHES)
+        export.write.option("maxRecordsPerFile", file_rows).parquet(f"{folder}/{name}")
         record.create_text(name)
     return f"{folder}/{record.read_text()}"
