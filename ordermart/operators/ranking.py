@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ordermart.functions import ratio, same_values
 from ordermart.operators.sequence import over_slices, position
 from ordermart.operators.skew import broadcast_if_small
-from ordermart.operators.slices import SLICE, sample_cuts, with_cuts_below
+from ordermart.operators.slices import SLICE, Cuts
 from ordermart.session import checkpoint
 
 
@@ -25,16 +25,16 @@ def with_row_number(rows: DataFrame, order_by: Sequence[str], name: str) -> Data
 def with_percent_rank(
     rows: DataFrame, value: str, name: str, row_id: str, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the share of the other rows that have a strictly smaller ``value``; 0 for a lone row.
+    """Add the share of the other rows that have a strictly smaller numeric ``value``; 0 for a lone row.
 
     With ``within``, only rows that agree in those columns are compared. Rows that equal a cut get a slice
     of their own. They all have one rank and need no sorting, so ``row_id`` scatters them over the tasks,
     and a value that a third of the rows share costs no more than any other.
     """
     order = F.struct(*within, value)
-    cuts, count = sample_cuts(rows, [*within, value])
-    on_cut = F.get(cuts, F.col(SLICE)).eqNullSafe(order)
-    sliced = with_cuts_below(rows, order, cuts, count, SLICE).withColumns(
+    cuts = Cuts.sampled(rows, [*within, value])
+    on_cut = F.get(cuts.values, F.col(SLICE)).eqNullSafe(order)
+    sliced = rows.withColumn(SLICE, cuts.below(order)).withColumns(
         {SLICE: F.col(SLICE) * 2 + on_cut.cast("int"), "_salt": F.when(on_cut, F.hash(row_id))}
     )
 
@@ -49,7 +49,9 @@ def with_percent_rank(
     # There are at most two slices per cut, but any number of groups.
     offsets = broadcast_if_small(checkpoint(offsets)) if within else F.broadcast(offsets)
 
-    ranked = sliced.withColumn("_smaller", F.rank().over(Window.partitionBy(*group, "_salt").orderBy(value)) - 1)
+    # Wide decimals are slow to compare, so the sort looks at them only where their doubles are equal.
+    in_slice = Window.partitionBy(*group, "_salt").orderBy(F.col(value).cast("double"), value)
+    ranked = sliced.withColumn("_smaller", F.rank().over(in_slice) - 1)
     share = F.coalesce(ratio(F.col("_before") + F.col("_smaller"), "_others"), F.lit(0.0))
     return (
         ranked.alias("ranked")
@@ -71,11 +73,11 @@ def with_moving_average(
         raise ValueError("frame_rows must be at least 1.")
     probe = (rows if probe is None else probe).select(*dict.fromkeys([*order_by, value]))
     order = F.struct(*order_by)
-    cuts, count = sample_cuts(probe, order_by, min_rows=frame_rows)
+    cuts = Cuts.sampled(probe, order_by, min_rows=frame_rows)
 
     from_end = F.row_number().over(Window.partitionBy(SLICE).orderBy(*map(F.desc, order_by)))
     borrowed = (
-        with_cuts_below(probe, order, cuts, count, SLICE)
+        probe.withColumn(SLICE, cuts.below(order))
         .withColumn("_borrowed", from_end)
         .where(F.col("_borrowed") < frame_rows)
         .withColumn(SLICE, F.col(SLICE) + 1)
@@ -85,7 +87,7 @@ def with_moving_average(
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     total, present = (measure(value).over(so_far) - measure("_leaving").over(so_far) for measure in (F.sum, F.count))
     return (
-        with_cuts_below(rows, order, cuts, count, SLICE)
+        rows.withColumn(SLICE, cuts.below(order))
         .unionByName(borrowed, allowMissingColumns=True)
         .withColumn("_leaving", F.lag(value, frame_rows).over(in_slice))
         .withColumn(name, ratio(F.coalesce(total, F.sum(value).over(so_far)), present))

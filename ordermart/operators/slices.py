@@ -5,61 +5,80 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from ordermart.settings import MIN_SLICE_ROWS, SHUFFLE_PARTITIONS
 
 SLICE = "_slice"
 
-# Slices reach the tasks by hash, so it takes several per task to load them evenly. Their number bounds the
-# sample, the literal cuts and every summary that has a row per slice.
+# Slices reach the tasks by hash, so it takes several per task to load them evenly.
 _SLICES_PER_TASK = 8
-_MAX_SLICES = 16_384
 _SAMPLED_ROWS_PER_SLICE = 10
+# This bounds the sample, and with it the cuts and every summary that has a row per slice.
+_MAX_SAMPLED_ROWS = 250_000
 
 
-def with_slices(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Add the column ``SLICE``, which never falls as ``order_by`` rises (nulls first).
+class Cuts(NamedTuple):
+    """Ascending values as an array literal.
 
-    The cuts come from a sample and are fixed as literals. A row's slice thus depends on its values alone,
-    and a task that is run again after a loss puts it in the same one. Finding the cuts reads ``rows`` twice.
+    Because they are fixed, a row's slice depends on its values alone, and a task that is run again after a
+    loss puts it in the same one.
     """
-    cuts, count = sample_cuts(rows, order_by)
-    return with_cuts_below(rows, F.struct(*order_by), cuts, count, SLICE)
-
 
-def sample_cuts(rows: DataFrame, order_by: Sequence[str], min_rows: int = 1) -> tuple[Column, int]:
-    """A literal array of ascending, distinct ``order_by`` structs, a few per task, and its length.
-
-    A value that fills a slice on its own is always among them. If ``order_by`` is unique, every slice but
-    the last has at least ``min_rows`` rows.
-    """
-    spacing = max(_SAMPLED_ROWS_PER_SLICE, min_rows)
-    values = rows.select(*order_by)
-    total = values.count()
-    slices = min(_SLICES_PER_TASK * SHUFFLE_PARTITIONS.of(rows), _MAX_SLICES, total // MIN_SLICE_ROWS.of(rows))
-    sample = values.sample(min(1.0, slices * spacing / total), seed=0).collect() if slices else []
-    sample.sort(key=lambda row: [_sort_key(value) for value in row])
-    # A small table gets one cut of nulls. With none, the slice would be a constant and no join key.
-    cuts = [cut.asDict() for cut in dict.fromkeys(sample[spacing - 1 :: spacing])] or [{}]
-    return F.from_json(F.lit(json.dumps(cuts, default=str)), ArrayType(values.schema)), len(cuts)
+    values: Column
+    length: int
+
+    @classmethod
+    def of(cls, values: Sequence, element_type: DataType) -> Cuts:
+        """Going through JSON takes one call to the JVM instead of one for each value."""
+        return cls(F.from_json(F.lit(json.dumps(values, default=str)), ArrayType(element_type)), len(values))
+
+    @classmethod
+    def sampled(cls, rows: DataFrame, order_by: Sequence[str], min_rows: int = 1) -> Cuts:
+        """Distinct ``order_by`` structs that divide ``rows`` into a few slices per task. Reads ``rows`` twice.
+
+        A value that fills a slice on its own is always among them. If ``order_by`` is unique, every slice
+        between two cuts has at least ``min_rows`` rows.
+        """
+        spacing = max(_SAMPLED_ROWS_PER_SLICE, min_rows)
+        values = rows.select(*order_by)
+        total = values.count()
+        slices = min(
+            _SLICES_PER_TASK * SHUFFLE_PARTITIONS.of(rows),
+            total // MIN_SLICE_ROWS.of(rows),
+            _MAX_SAMPLED_ROWS // spacing,
+        )
+        sample = values.sample(min(1.0, slices * spacing / total), seed=0).collect() if slices else []
+        sample.sort(key=lambda row: [_sort_key(value) for value in row])
+        cuts = [cut.asDict() for cut in dict.fromkeys(sample[spacing - 1 :: spacing])]
+        # A small table gets one cut of nulls. With none, the slice would be a constant and no join key.
+        return cls.of(cuts or [{}], values.schema)
+
+    def below(self, value: Column) -> Column:
+        """How many cuts lie strictly below ``value``, by binary search.
+
+        The search is a fold over the step sizes. Written out step by step, it would be inlined by the
+        optimizer into an expression whose size is exponential in the number of steps.
+        """
+        steps = F.lit([1 << power for power in reversed(range(max(1, self.length.bit_length())))])
+
+        def search(sought: Column) -> Column:
+            def advance(found: Column, step: Column) -> Column:
+                return F.when(F.get(self.values, found + step - 1) < sought, found + step).otherwise(found)
+
+            return F.aggregate(steps, F.lit(0), advance)
+
+        # The array of one has ``value`` evaluated once, not at every step.
+        return F.transform(F.array(value), search)[0]
 
 
-def with_cuts_below(rows: DataFrame, value: Column, cuts: Column, count: int, name: str) -> DataFrame:
-    """Add how many of the ``count`` ascending ``cuts`` lie strictly below ``value``.
-
-    This is a binary search with one projection per step, which keeps it inside generated code.
-    """
-    rows = rows.withColumns({"_sought": value, name: F.lit(0)})
-    found, sought = F.col(name), F.col("_sought")
-    for power in reversed(range(count.bit_length())):
-        step = 1 << power
-        passes = F.get(cuts, found + (step - 1)) < sought
-        rows = rows.withColumn(name, F.when(passes, found + step).otherwise(found))
-    return rows.drop("_sought")
+def with_slices(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Add the column ``SLICE``, which never falls as ``order_by`` rises (nulls first)."""
+    return rows.withColumn(SLICE, Cuts.sampled(rows, order_by).below(F.struct(*order_by)))
 
 
 def _sort_key(value: object) -> tuple:

@@ -11,6 +11,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from ordermart.operators import sequence
 from ordermart.operators.as_of import as_of_join
@@ -18,8 +19,8 @@ from ordermart.operators.calendar import fill_days, fill_months
 from ordermart.operators.latest import latest_per_key
 from ordermart.operators.quantiles import exact_quantiles, value_counts
 from ordermart.operators.ranking import with_moving_average, with_percent_rank, with_row_number
-from ordermart.operators.slices import SLICE, with_slices
-from tests.support import assert_same_rows, frame, rows_of
+from ordermart.operators.slices import SLICE, Cuts, with_slices
+from tests.support import assert_same_rows, frame, plan_of, rows_of
 
 ROWS = 1500
 
@@ -106,6 +107,14 @@ def test_slices_survive_not_a_number(spread):
     assert slices == sorted(slices) and len(set(slices)) > 8
 
 
+def test_the_search_among_very_many_cuts_stays_one_small_expression(spark):
+    cuts = Cuts.of(list(range(0, 50_000, 2)), LongType())
+    placed = spark.range(-1, 50_002).withColumn("below", cuts.below(F.col("id")))
+    joined = placed.join(spark.range(30_000).toDF("below"), "below")
+    assert plan_of(joined).count("CASE WHEN") <= 2
+    assert_same_rows(joined, [(min(25_000, (value + 1) // 2), value) for value in range(-1, 50_002)])
+
+
 def test_exact_quantiles(rows):
     values = rows.dropna(subset="value").select("key", "value")
     shares = {"low": Fraction(1, 100), "median": Fraction(1, 2), "p90": Fraction(9, 10), "top": Fraction(1)}
