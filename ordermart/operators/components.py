@@ -10,7 +10,9 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,19 +67,16 @@ def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents, node_type = {}, None
-
-    def root(node):
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        node_type = batch["a"].type
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parents[root(a)] = root(b)
-    if parents:
-        nodes = list(parents)
-        roots = [root(node) for node in nodes]
-        yield pa.record_batch([pa.array(nodes, node_type), pa.array(roots, node_type)], ["node", "component"])
+    """Hang the greater root of every edge under the smaller, and flatten the trees, until no edge joins two."""
+    batches = list(batches)
+    if not batches:
+        return
+    edges = pa.Table.from_batches(batches)
+    nodes = pc.unique(pa.chunked_array(edges["a"].chunks + edges["b"].chunks))
+    a, b = (pc.index_in(edges[end], nodes).to_numpy() for end in ("a", "b"))
+    roots = np.arange(len(nodes))
+    while (roots[a] != roots[b]).any():
+        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    yield pa.record_batch([nodes, nodes.take(roots)], ["node", "component"])

@@ -36,6 +36,7 @@ def payment_sequence_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
 
     mask = F.col("mask")
+    # Adding 1 flips every bit up to and including the lowest zero.
     lowest_zero = F.bit_count(mask.bitwiseXOR(mask + 1))
     first_absent = F.when(lowest_zero <= _BLOCK, F.col("block") * _BLOCK + lowest_zero)
     orders = blocks.groupBy("order_id").agg(

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,27 +29,43 @@ _PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A join whose partitions turn out this small is done by hashing, which spares both sides a sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Stream state has an entry per user, customer or order. The default store would keep it all on the heap.
+}
+
+# Stream state has an entry per user, customer or order. The default store would keep it all on the heap.
+DISK_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting_stream = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session suited to these jobs. Without ``master``, the one from ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("ordermart").config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    preferred = dict(_PREFERRED_SETTINGS)
-    if _is_local(spark):
-        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for name, value in preferred.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    _set_where_unset(spark, _PREFERRED_SETTINGS | (_one_task_per_core(spark) if _is_local(spark) else {}))
     return spark
 
 
+@contextmanager
+def stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Defaults for the state of streams that are started inside the block; the session keeps its own.
+
+    On a cluster, state goes to disk. A local session gets one state partition per core instead of Spark's
+    200, since state partitions are never merged at run time.
+    """
+    with _starting_stream:
+        added = _set_where_unset(spark, _one_task_per_core(spark) if _is_local(spark) else DISK_STATE_SETTINGS)
+        try:
+            yield
+        finally:
+            for name in added:
+                spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named in ``spark.checkpoint.dir``.
 
@@ -87,3 +105,14 @@ def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Result]]) ->
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _one_task_per_core(spark: SparkSession) -> dict[str, str]:
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

@@ -13,19 +13,20 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.lookback import history_of
 from ordermart.operators.stacking import stack
-from ordermart.session import checkpoint
+from ordermart.session import checkpoint, stream_settings
 from ordermart.sinks import Table
 
 
 def drain(stream: DataFrame, table: Table, deliver: Callable[[DataFrame, str], None], mode: str = "append") -> None:
     """Call ``deliver(batch, label)`` for all that has arrived, then stop. Progress is kept beside ``table``."""
-    query = (
+    writer = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{table.path}/stream")
         .trigger(availableNow=True)
         .foreachBatch(lambda batch, number: deliver(batch, f"batch {number}"))
-        .start()
     )
+    with stream_settings(stream.sparkSession):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -63,7 +64,7 @@ def fold_stream(
     out their figures without and with the new facts, and adds the difference to the stored row. No key's
     whole history is ever recomputed. ``merges`` has ``(stored, new)`` rules for columns that do not add up.
     """
-    ledger = Table(table.spark, f"{table.path}_ledger")
+    ledger = Table(table.spark, f"{table.path}/ledger")
     ledger.create(facts.schema)
     if not table.exists():
         table.create(figures_of(ledger.read()).schema)

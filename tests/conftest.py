@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from ordermart import settings
-from ordermart.session import build_session
+from ordermart.session import DISK_STATE_SETTINGS, build_session
 from tests.messy import messy_tables
 from tests.support import write_tables
 
@@ -35,6 +35,8 @@ def spread(spark):
     session.conf.set(settings.HOT_KEY_ROWS.name, "10")
     session.conf.set(settings.MIN_SLICE_ROWS.name, "1")
     session.conf.set(settings.IN_MEMORY_ROWS.name, "10")
+    for name, value in DISK_STATE_SETTINGS.items():
+        session.conf.set(name, value)
     return session
 
 

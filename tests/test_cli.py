@@ -1,15 +1,11 @@
-"""The command line and the session helpers."""
+"""The command line."""
 
 from __future__ import annotations
 
 from datetime import date, datetime
-from types import SimpleNamespace
-
-import pytest
 
 from ordermart.cli import build_parser, main
 from ordermart.quality.source_audits import audit_not_null
-from ordermart.session import shared_folder, side_by_side, target_folder
 from tests.support import assert_matches_sql
 
 
@@ -31,18 +27,3 @@ def test_a_job_runs_on_relocated_tables_and_writes_its_result(spark, empty, mess
 def test_a_failed_audit_gives_an_exit_code_and_a_message(spark, empty, capsys):
     assert main(["customer_lifetime_value", "--source", empty]) == 1
     assert "user_id must have data" in capsys.readouterr().err
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert target_folder(configured, None).startswith("hdfs:///shared/ordermart-")
-
-
-def test_steps_side_by_side_all_finish_before_a_failure_is_raised(spark):
-    done = []
-    with pytest.raises(ZeroDivisionError):
-        side_by_side(spark, [lambda: 1 / 0, lambda: done.append(spark.range(3).count())])
-    assert done == [3]

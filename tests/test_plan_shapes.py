@@ -45,8 +45,10 @@ def test_each_retail_input_is_shuffled_once_and_the_order_totals_once_more(retai
 
 def test_users_are_ranked_and_averaged_within_slices(spark, medium):
     totals = checkpoint(user_totals(user_orders(read_table(spark, medium, "vehicle_orders"))))
-    windows = re.findall(r"Window \[.*life_time.*", plan_of(lifetime_value(totals)))
-    assert len(windows) == 2 and all("windowspecdefinition(_slice" in line for line in windows)
+    plan = plan_of(lifetime_value(totals))
+    running_sums, leaving_rows, ranks = re.findall(r"Window \[.*life_time.*", plan)
+    assert all("windowspecdefinition(_slice" in window for window in (running_sums, leaving_rows, ranks))
+    assert len(re.findall(r"Sort \[_slice.*last_order_date#\d+ ASC", plan)) == 1
 
 
 def test_the_latest_order_is_picked_before_the_shuffle(spark, medium):

@@ -24,7 +24,7 @@ from tests.support import assert_matches_sql, assert_same_rows, at, deliver_file
         (retail.stream_current_customers, "current_customers"),
         (retail.stream_order_activity, "live_order_activity_figures"),
         (retail.stream_payment_summary, "live_payment_summary_figures"),
-        (retail.stream_segment_promotions, "live_segment_promotions_figures_ledger"),
+        (retail.stream_segment_promotions, "live_segment_promotions_figures/ledger"),
         (retail.stream_unpaid_orders, "unpaid_orders"),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
