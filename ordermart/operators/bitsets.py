@@ -24,9 +24,14 @@ _BATCHES_PER_SUM = 50
 _CELLS_IN_MEMORY = 1_000_000
 
 
+def single_bit(place: Column) -> Column:
+    """A word in which only the bit at ``place``, from 0 to 63, is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))
+
+
 def set_of(item: str, size: int) -> Column:
     """An aggregate: the set of the numbers in column ``item``, out of a catalogue of ``size``."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col(item) % _WORD).cast("int"))
+    bit = single_bit(F.col(item) % _WORD)
     in_word = [F.when(F.floor(F.col(item) / _WORD) == word, bit).otherwise(0) for word in _words(size)]
     return F.array(*map(F.bit_or, in_word))
 
@@ -42,6 +47,17 @@ def members(sets: str, size: int) -> Column:
     return F.filter(catalogue, lambda item: F.bit_get(F.col(sets)[(item / _WORD).cast("int")], item % _WORD) == 1)
 
 
+def likely_members(rows: DataFrame, keys: DataFrame, key: str, words: int) -> DataFrame:
+    """All ``rows`` whose key is among ``keys``, and a few others, without shuffling any.
+
+    The keys are hashed into a bitmap. What is broadcast has at most ``words`` rows, however many keys there are.
+    """
+    fingerprint = F.xxhash64(key)
+    word, place = F.pmod(F.shiftright(fingerprint, 6), F.lit(words)), F.pmod(fingerprint, F.lit(_WORD))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(single_bit(place)).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.bit_get("_bits", place) == 1), "left_semi")
+
+
 def cooccurrences(rows: DataFrame, sets: str, size: int) -> DataFrame:
     """In how many ``sets`` each ``item_a`` occurs together with each greater ``item_b``.
 

@@ -8,13 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions import day_of, instant
-from ordermart.operators.skew import fits_in_memory, has_small_input, spread_join
+from ordermart.operators.bitsets import likely_members
+from ordermart.operators.skew import has_small_input, spread_join
 from ordermart.operators.stacking import stack
 from ordermart.session import checkpoint
+from ordermart.settings import IN_MEMORY_ROWS
 
 # The run for a day starts at this hour on the day after, and sees what has been loaded until then.
 RUN_HOUR = 2
 
+# With more keys than this per 64-bit word, a bitmap lets through too many other rows to be worth it.
+_KEYS_PER_WORD = 32
+
 
 def loaded_before(rows: DataFrame, moment: date) -> DataFrame:
     """A source table as it stood at ``moment``."""
@@ -48,7 +53,7 @@ def keys_to_recompute(key: str, known: DataFrame, stored: DataFrame, active: Dat
 
 
 def history_of(facts: DataFrame, keys: DataFrame) -> DataFrame:
-    """All facts, however old, of the distinct keys in the one column of ``keys``.
+    """All facts, however old, of the distinct ``keys``: one column, named and typed as in ``facts``.
 
     Recomputing a key from its whole history, instead of adding to its stored figures, is what makes
     overlapping lookbacks and reruns harmless.
@@ -58,6 +63,8 @@ def history_of(facts: DataFrame, keys: DataFrame) -> DataFrame:
         return facts.join(keys, key, "left_semi")
     # Left to itself, Spark would shuffle all facts before it finds out that the keys are few.
     keys = checkpoint(keys)
-    if fits_in_memory(keys):
+    count, limit = keys.count(), IN_MEMORY_ROWS.of(keys)
+    if count <= limit:
         return facts.join(F.broadcast(keys), key, "left_semi")
-    return spread_join(facts, keys, key, "left_semi")
+    candidates = likely_members(facts, keys, key, words=limit) if count <= _KEYS_PER_WORD * limit else facts
+    return spread_join(candidates, keys, key, "left_semi", probe=facts)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions import all_present, count_or_zero
+from ordermart.operators.bitsets import single_bit
 from ordermart.operators.quantiles import exact_quantiles, value_counts
 from ordermart.operators.skew import spread_join
 from ordermart.session import checkpoint
@@ -28,7 +29,7 @@ def payment_sequence_audit(spark: SparkSession, source: Source) -> DataFrame:
     # The last number of a block also calls up the next block, so that a gap at its very start is seen.
     entries = payments.withColumn("block", F.explode_outer(F.sequence(own_block, next_block)))
     is_own = F.col("block").eqNullSafe(own_block)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), ((number - 1) % _BLOCK).cast("int"))
+    bit = single_bit((number - 1) % _BLOCK)
     blocks = entries.groupBy("order_id", "block").agg(
         F.count_if(is_own).alias("rows"),
         F.max(number).alias("greatest"),

@@ -1,6 +1,6 @@
 """Small tables, made up for the tests, that break every expectation but "loaded_at is never null".
 
-One key holds a third of each table, rows repeat, references point nowhere, and times sit on the edges of the
+One key holds a third of each table, rows repeat, links point nowhere, and times sit on the edges of the
 default run intervals and inside a daylight-saving gap.
 """
 

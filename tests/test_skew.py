@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from ordermart import settings
+from ordermart.operators import lookback
+from ordermart.operators.bitsets import likely_members
 from ordermart.operators.ranking import with_moving_average, with_percent_rank
 from ordermart.operators.sequence import in_sequence, position
 from ordermart.operators.skew import broadcast_if_small, hot_key_condition, spread_join
@@ -59,6 +63,18 @@ def test_spread_join_refuses_keys_that_would_hash_differently(rows):
         spread_join(rows, lookup_for(rows).withColumn("key", F.col("key").cast("int")), "key")
 
 
+@pytest.mark.parametrize("in_memory_rows", [5, 100, 1000], ids=["join", "bitmap and join", "broadcast"])
+def test_the_history_of_some_keys_is_exact_however_it_is_picked(rows, monkeypatch, in_memory_rows):
+    monkeypatch.setattr(lookback, "IN_MEMORY_ROWS", replace(settings.IN_MEMORY_ROWS, default=in_memory_rows))
+    keys = rows.sparkSession.range(0, ROWS, 50).toDF("key")
+    assert_same_rows(lookback.history_of(rows, keys), rows.join(keys, "key", "left_semi"))
+
+
+def test_a_bitmap_keeps_most_other_rows_out_of_the_shuffle(rows):
+    keys = rows.sparkSession.range(0, ROWS, 50)
+    assert keys.count() <= likely_members(rows, keys, "id", words=100).count() < 0.15 * ROWS
+
+
 def test_a_hot_key_is_joined_in_many_tasks(rows):
     lookup = lookup_for(rows)
     assert busiest_share(rows.join(lookup, "key"), "label") > 1 / 3
@@ -78,6 +94,20 @@ def test_no_window_task_gets_all_rows_of_a_hot_value(rows, operator):
     assert busiest_share(operator(rows), "x") < 0.2
 
 
+def test_a_sliced_result_is_rebuilt_alike_after_its_executor_loses_everything(rows):
+    """Copies are told apart by an arbitrary tie-breaker, which must not be drawn a second time."""
+    shuffled = rows.repartition(5).withColumn("time", F.col("key"))
+    result = in_sequence(shuffled, ["key"], ["time"], {"place": position()})
+    first = result.collect()
+
+    context = rows.sparkSession.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_rows(result.collect(), first)
+
+
 def test_only_few_rows_are_broadcast(spread):
     def is_broadcast(count: int) -> bool:
         return "Broadcast" in plan_of(spread.range(100).join(broadcast_if_small(spread.range(count)), "id"))
