@@ -42,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ordermart", description="Customer and order analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in sorted(find_jobs().items()):
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -67,6 +67,9 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         if isinstance(kind, types.UnionType):
             kind = typing.get_args(kind)[0]
         settings = {"default": parameter.default, "help": f"default: {parameter.default}"}
+        if isinstance(parameter.default, date):
+            # A scheduled call that forgot its dates must not quietly run for some other period.
+            settings = {"required": True, "help": "in ISO format"}
         if typing.get_origin(kind) is list:
             (kind,), settings["nargs"] = typing.get_args(kind), "+"
         if kind is bool:

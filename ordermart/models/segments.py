@@ -39,6 +39,8 @@ def delivered_orders(retail_orders: DataFrame) -> DataFrame:
 
 def delivered_between(retail_orders: DataFrame, start: date, end: date) -> DataFrame:
     """Delivered orders bought between two instants, both included. A bare date means its midnight."""
+    if datetime.fromisoformat(end.isoformat()) < datetime.fromisoformat(start.isoformat()):
+        raise ValueError("A window cannot end before it starts.")
     return delivered_orders(retail_orders).where(F.col(PURCHASED_AT).between(instant(start), instant(end)))
 
 

@@ -17,19 +17,13 @@ def value_counts(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     return checkpoint(rows.groupBy(*key, value).count())
 
 
-def exact_quantiles(
-    counts: DataFrame,
-    key: Sequence[str],
-    value: str,
-    quantiles: Mapping[str, Fraction],
-    probe: DataFrame | None = None,
-) -> DataFrame:
+def exact_quantiles(counts: DataFrame, key: Sequence[str], value: str, quantiles: Mapping[str, Fraction]) -> DataFrame:
     """One row per key of ``value_counts``, with a column for each quantile.
 
     Quantile q of n values is the one at position q * n, rounded up, in ascending order counted from 1.
     """
     figures = {"_reached": running_sum("count"), "_total": key_total("count")}
-    placed = in_sequence(counts, key, [value], figures, probe)
+    placed = in_sequence(counts, key, [value], figures)
     reached, total = F.col("_reached"), F.col("_total")
     return placed.groupBy(*key).agg(
         *(

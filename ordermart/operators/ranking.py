@@ -22,9 +22,7 @@ def with_row_number(rows: DataFrame, order_by: Sequence[str], name: str) -> Data
     return over_slices(rows, [], order_by, {name: position()})
 
 
-def with_percent_rank(
-    rows: DataFrame, value: str, name: str, row_id: str, within: Sequence[str] = ()
-) -> DataFrame:
+def with_percent_rank(rows: DataFrame, value: str, name: str, row_id: str, within: Sequence[str] = ()) -> DataFrame:
     """Add the share of the other rows that have a strictly smaller numeric ``value``; 0 for a lone row.
 
     With ``within``, only rows that agree in those columns are compared. Rows that equal a cut get a slice

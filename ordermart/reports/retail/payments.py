@@ -34,6 +34,7 @@ def payment_mix_by_month(spark: SparkSession, source: Source) -> DataFrame:
         F.count_if("in_installments").alias("installment_orders"),
         money_sum("value").alias("payment_total"),
     )
+    # A month has one row per payment type here.
     month_total = F.sum("payment_total").over(Window.partitionBy("purchase_month"))
     return mix.withColumn("value_share", ratio("payment_total", month_total))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import uuid
 
@@ -56,10 +57,12 @@ def _folder_schema(spark: SparkSession, path: str, name: str) -> StructType | st
 
 def _inbox(export: DataFrame, folder: str) -> str:
     """The folder with the export's files. It is recorded only when complete, and reused after a restart."""
-    record = Location(export.sparkSession, f"{folder}/complete")
+    record, rows = Location(export.sparkSession, f"{folder}/complete.json"), export.count()
     if not record.is_file():
         name = uuid.uuid4().hex
-        file_rows = math.ceil(export.count() / _BACKLOG_BATCHES)
-        export.write.option("maxRecordsPerFile", file_rows).parquet(f"{folder}/{name}")
-        record.create_text(name)
-    return f"{folder}/{record.read_text()}"
+        export.write.option("maxRecordsPerFile", math.ceil(rows / _BACKLOG_BATCHES)).parquet(f"{folder}/{name}")
+        record.create_text(json.dumps({"name": name, "rows": rows}))
+    inbox = json.loads(record.read_text())
+    if inbox["rows"] != rows:
+        raise ValueError(f"The export behind {folder} has changed. A source that grows must be a folder of files.")
+    return f"{folder}/{inbox['name']}"

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+import pytest
+
 from ordermart.cli import build_parser, main
 from ordermart.quality.source_audits import audit_not_null
 from tests.support import assert_matches_sql
@@ -11,11 +13,17 @@ from tests.support import assert_matches_sql
 
 def test_job_parameters_become_typed_options():
     parse = build_parser().parse_args
-    nightly = parse(["nightly_run", "--source", "in", "--target", "out", "--end", "2024-02-01T12:00", "--no-resume"])
+    nightly = parse("nightly_run --target out --start 2024-01-01 --end 2024-02-01T12:00 --no-resume".split())
     assert (nightly.target, nightly.end, nightly.resume) == ("out", datetime(2024, 2, 1, 12), False)
     backfill = parse(["customer_segments_backfill", "--months", "2024-01-01", "2024-02-01"])
     assert backfill.months == [date(2024, 1, 1), date(2024, 2, 1)]
-    assert parse(["lifetime_value_refresh", "--lookback-days", "7"]).lookback_days == 7
+    assert parse(["lifetime_value_refresh", "--first-day", "2025-01-01", "--lookback-days", "7"]).lookback_days == 7
+
+
+def test_run_dates_must_be_given(capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["nightly_run", "--source", "in"])
+    assert "--start, --end" in capsys.readouterr().err
 
 
 def test_a_job_runs_on_relocated_tables_and_writes_its_result(spark, empty, messy, target):

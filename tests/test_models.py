@@ -113,6 +113,11 @@ def test_segments_average_per_payment_line_and_end_at_midnight(spark, source):
     assert_same_rows(result.drop(*CUSTOMER_COLUMNS[1:]), expected)
 
 
+def test_a_backward_window_is_refused_rather_than_resetting_every_segment(spark, source):
+    with pytest.raises(ValueError, match="end before"):
+        segments(*read_tables(spark, source, *RETAIL), at("01-31 10:00"), date(2024, 1, 31))
+
+
 def test_segment_thresholds(spark):
     names = ["No Orders", "No Orders", "Low Value", "Medium Value", "Medium Value", "High Value"]
     expected = dict(zip([None, 0, 1, 2, 4, 5], names))

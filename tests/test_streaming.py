@@ -8,10 +8,10 @@ from pathlib import Path
 import pytest
 
 from ordermart.sinks import Table
-from ordermart.sources import read_table
+from ordermart.sources import read_stream, read_table
 from ordermart.streaming import retail, vehicle
 from tests.messy import messy_tables
-from tests.support import assert_matches_sql, assert_same_rows, at, deliver_files, query, stopping
+from tests.support import assert_matches_sql, assert_same_rows, at, deliver_files, query, stopping, write_tables
 
 
 @pytest.mark.parametrize(
@@ -80,3 +80,9 @@ def test_a_stream_may_start_on_an_empty_folder_and_takes_files_of_any_age(spark,
     source = deliver_files(tmp_path, customers=[("restored",)])
     os.utime(files / "1.parquet", (86_400, 86_400))
     assert retail.stream_current_customers(spark, source, target).count() == 2
+
+
+def test_an_export_that_has_grown_is_not_passed_over_in_silence(spark, tmp_path, target):
+    read_stream(spark, write_tables(tmp_path, customers=[("a",)]), "customers", target)
+    with pytest.raises(ValueError, match="has changed"):
+        read_stream(spark, write_tables(tmp_path, customers=[("a",), ("b",)]), "customers", target)
