@@ -40,6 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One command per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="ordermart", description="Customer and order analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(find_jobs().items()):
@@ -67,9 +68,11 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         if isinstance(kind, types.UnionType):
             kind = typing.get_args(kind)[0]
         settings = {"default": parameter.default, "help": f"default: {parameter.default}"}
+        # A scheduled call that forgot these must not quietly run for another period, or into a scratch folder.
         if isinstance(parameter.default, date):
-            # A scheduled call that forgot its dates must not quietly run for some other period.
             settings = {"required": True, "help": "in ISO format"}
+        elif name == "target":
+            settings = {"required": True, "help": "the folder in which the job keeps its tables"}
         if typing.get_origin(kind) is list:
             (kind,), settings["nargs"] = typing.get_args(kind), "+"
         if kind is bool:

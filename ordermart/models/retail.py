@@ -38,6 +38,7 @@ def customer_rows(customers: DataFrame) -> DataFrame:
 
 
 def customer_ids(customers: DataFrame) -> DataFrame:
+    """Each account id once."""
     return customer_rows(customers).select("customer_id").distinct()
 
 

@@ -22,10 +22,11 @@ def locate(source: Source, name: str) -> str | DataFrame:
         return f"{str(source).rstrip('/')}/{name}.parquet"
     if name not in source:
         raise SchemaError(f"No location is given for source table {name}.")
-    return source[name]
+    return source[name] if isinstance(source[name], DataFrame) else str(source[name])
 
 
 def is_path(place: str) -> bool:
+    """Tell a path from a catalog name."""
     return "/" in place
 
 

@@ -46,6 +46,7 @@ def append_stream(rows: DataFrame, table: Table) -> None:
 
 
 def append_once(table: Table, rows: DataFrame, label: str) -> None:
+    """Append a batch, unless it is the one that the table took last."""
     if table.label() != label:
         table.append(rows, label)
 

@@ -15,15 +15,16 @@ def test_job_parameters_become_typed_options():
     parse = build_parser().parse_args
     nightly = parse("nightly_run --target out --start 2024-01-01 --end 2024-02-01T12:00 --no-resume".split())
     assert (nightly.target, nightly.end, nightly.resume) == ("out", datetime(2024, 2, 1, 12), False)
-    backfill = parse(["customer_segments_backfill", "--months", "2024-01-01", "2024-02-01"])
+    backfill = parse("customer_segments_backfill --target out --months 2024-01-01 2024-02-01".split())
     assert backfill.months == [date(2024, 1, 1), date(2024, 2, 1)]
-    assert parse(["lifetime_value_refresh", "--first-day", "2025-01-01", "--lookback-days", "7"]).lookback_days == 7
+    refresh = parse("lifetime_value_refresh --target out --first-day 2025-01-01 --lookback-days 7".split())
+    assert (refresh.lookback_days, refresh.last_day) == (7, None)
 
 
-def test_run_dates_must_be_given(capsys):
+def test_target_and_run_dates_must_be_given(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["nightly_run", "--source", "in"])
-    assert "--start, --end" in capsys.readouterr().err
+    assert "--target, --start, --end" in capsys.readouterr().err
 
 
 def test_a_job_runs_on_relocated_tables_and_writes_its_result(spark, empty, messy, target):
@@ -32,6 +33,6 @@ def test_a_job_runs_on_relocated_tables_and_writes_its_result(spark, empty, mess
     assert_matches_sql(spark.read.parquet(target), audit_not_null, messy)
 
 
-def test_a_failed_audit_gives_an_exit_code_and_a_message(spark, empty, capsys):
-    assert main(["customer_lifetime_value", "--source", empty]) == 1
+def test_a_failed_audit_gives_an_exit_code_and_a_message(spark, empty, target, capsys):
+    assert main(["customer_lifetime_value", "--source", empty, "--target", target]) == 1
     assert "user_id must have data" in capsys.readouterr().err
