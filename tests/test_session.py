@@ -32,3 +32,12 @@ def test_streams_on_a_cluster_keep_state_on_disk_unless_the_session_says_otherwi
     with stream_settings(session):
         assert "RocksDB" in session.conf.get(store) and session.conf.get(changelog) == "false"
     assert session.conf.get(store, None) is None and session.conf.get(changelog) == "false"
+
+
+def test_only_a_local_session_gets_a_temporary_folder():
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    assert [shared_folder(SimpleNamespace(sparkContext=context, conf={}))] == chosen
+    context.master = "local-cluster[2,1,1024]"
+    with pytest.raises(RuntimeError):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

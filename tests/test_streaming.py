@@ -6,6 +6,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermart.sinks import Table
 from ordermart.sources import read_stream, read_table
@@ -86,3 +87,14 @@ def test_an_export_that_has_grown_is_not_passed_over_in_silence(spark, tmp_path,
     read_stream(spark, write_tables(tmp_path, customers=[("a",)]), "customers", target)
     with pytest.raises(ValueError, match="has changed"):
         read_stream(spark, write_tables(tmp_path, customers=[("a",), ("b",)]), "customers", target)
+
+
+@pytest.mark.parametrize("as_stream", [False, True], ids=["path", "streaming frame"])
+def test_a_partitioned_folder_is_streamed_in_place(spark, messy, tmp_path, target, as_stream):
+    feed = str(tmp_path / "feed")
+    customers = read_table(spark, messy, "customers").withColumn("load_year", F.year("loaded_at"))
+    customers.write.partitionBy("load_year").parquet(feed)
+    place = spark.readStream.schema(customers.schema).parquet(feed) if as_stream else feed
+    result = retail.stream_current_customers(spark, {"customers": place}, target)
+    assert_matches_sql(result, retail.stream_current_customers, messy)
+    assert not Path(target, "inbox").exists()

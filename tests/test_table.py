@@ -119,3 +119,10 @@ def test_a_version_file_is_never_overwritten(spark, target):
     with pytest.raises(FileExistsError):
         file.create_text("twee")
     assert file.read_text() == "één"
+
+
+def test_a_table_may_be_addressed_by_uri_and_have_spaces_in_its_path(spark, tmp_path):
+    table = Table(spark, f"file://{tmp_path}/sales marts/letters", ["key"])
+    for value in (1, 2, 3):
+        table.upsert(frame(spark, key=["a", str(value)], value=[value, 0]))
+    assert_same_rows(table.read(), [("a", 3), ("1", 0), ("2", 0), ("3", 0)])
