@@ -7,42 +7,29 @@ where handing labels from neighbour to neighbour would take as many passes as th
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.skew import fits_in_memory, spread_join
 from ordermart.session import checkpoint
 
-# The task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the edges (``a``, ``b``) a ``component``: some node that it is connected to.
 
-    Nodes whose only edges lead to themselves are left out. Contraction stops once a count shows that the
-    remaining edges fit in memory; one task settles those sooner than further passes would.
+    Nodes whose only edges lead to themselves are left out. Both sides of every join come straight from a shuffle,
+    so Spark splits the partition of a node that has very many edges.
     """
     passes = []
     edges = checkpoint(_simplified(edges))
-    while not fits_in_memory(edges):
-        leaders = checkpoint(_leaders(edges, seed=len(passes)))
-        passes.append(leaders)
-        edges = checkpoint(_simplified(_contracted(edges, leaders)))
+    while not edges.isEmpty():
+        passes.append(checkpoint(_leaders(edges, seed=len(passes))))
+        edges = checkpoint(_simplified(_contracted(edges, passes[-1])))
 
-    node_type = edges.schema["a"].dataType.simpleString()
-    components = checkpoint(edges.coalesce(1).mapInArrow(_union_find, f"node {node_type}, component {node_type}"))
+    components = (passes.pop() if passes else edges).toDF("node", "component")
     for leaders in reversed(passes):
-        settled = spread_join(leaders, components.withColumnRenamed("node", "leader"), "leader", "left")
-        components = checkpoint(settled.select("node", F.coalesce("component", "leader").alias("component")))
-    return components
+        settled = leaders.join(components.toDF("leader", "component"), "leader", "left")
+        components = settled.select("node", F.coalesce("component", "leader").alias("component"))
+    return checkpoint(components)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -61,22 +48,5 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    half = spread_join(edges, leaders.toDF("a", "leader_a"), "a")
-    both = spread_join(half, leaders.toDF("b", "leader_b"), "b", probe=edges)
+    both = edges.join(leaders.toDF("a", "leader_a"), "a").join(leaders.toDF("b", "leader_b"), "b")
     return both.select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b"))
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hang the greater root of every edge under the smaller, and flatten the trees, until no edge joins two."""
-    batches = list(batches)
-    if not batches:
-        return
-    edges = pa.Table.from_batches(batches)
-    nodes = pc.unique(pa.chunked_array(edges["a"].chunks + edges["b"].chunks))
-    a, b = (pc.index_in(edges[end], nodes).to_numpy() for end in ("a", "b"))
-    roots = np.arange(len(nodes))
-    while (roots[a] != roots[b]).any():
-        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    yield pa.record_batch([nodes, nodes.take(roots)], ["node", "component"])
