@@ -15,6 +15,10 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full address, with scheme and authority."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
