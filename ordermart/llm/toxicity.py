@@ -5,9 +5,9 @@ hardly differ, and in a long window the few bytes saved would drown in noise. So
 on what sets its class apart, and the window that slides over a text is one term with the spaces around it. Partial
 matches still shorten unseen spellings and compounds.
 
-A window's gain is its compressed length under the ordinary dictionary less that under the toxic one. How many of a
-text's windows reach each threshold of gain is turned into a probability by a logistic fit, which is calibrated on
-documents that the dictionaries were not trained on.
+A window is a hit if the toxic dictionary compresses it to a few bytes and the ordinary one needs more. A text's hits
+at several such thresholds are turned into a probability by a logistic fit, which is calibrated on documents that the
+dictionaries were not trained on.
 """
 
 from __future__ import annotations
@@ -33,9 +33,11 @@ _FOLDS = 4
 _DICTIONARY_BYTES = 64 << 10
 _PORTION_BYTES = 14 << 20
 _COMPRESSED_AT_ONCE = 20_000
-_GAIN_THRESHOLDS = range(1, 8)
 _PENALTY = 0.3
 
+# The most bytes that a hit takes with the toxic dictionary, and the fewest that the ordinary one needs on top.
+_THRESHOLDS = np.array([(1, 2), (2, 2), (2, 3), (2, 4), (4, 2), (4, 4)])
+
 # A term or stem marks toxic text if it is seen this often there, and is this many times rarer in ordinary text.
 _MIN_SIGHTINGS = 3
 _MIN_CONTRAST = 40
@@ -52,17 +54,21 @@ class Dictionaries(NamedTuple):
     toxic: bytes
     ordinary: bytes
 
-    def gains(self, terms: Sequence[bytes]) -> np.ndarray:
-        """The bytes by which each window is shorter with the toxic dictionary."""
-        return _compressed_lengths(terms, self.ordinary) - _compressed_lengths(terms, self.toxic)
+    def hits(self, terms: np.ndarray) -> np.ndarray:
+        """Which of the thresholds each window reaches."""
+        most_bytes, least_gain = _THRESHOLDS.T
+        toxic = _compressed_lengths(terms, self.toxic)
+        gains, is_short = np.zeros_like(toxic), toxic <= most_bytes.max()
+        gains[is_short] = _compressed_lengths(terms[is_short], self.ordinary) - toxic[is_short]
+        return (toxic[:, None] <= most_bytes) & (gains[:, None] >= least_gain)
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """For each text a constant, its length, and the number and share of windows at each threshold of gain."""
+        """For each text a constant, its length, and the number and share of its hits at each threshold."""
         terms = Words.of(texts).terms()
-        gains = self.gains(terms.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
-        gaining = np.flatnonzero((gains >= _GAIN_THRESHOLDS[0])[terms.ids])
-        gains, owners = gains[terms.ids[gaining]], terms.owners[gaining]
-        hits = np.column_stack([np.bincount(owners[gains >= least], minlength=len(texts)) for least in _GAIN_THRESHOLDS])
+        reached = self.hits(terms.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
+        places = np.flatnonzero(reached.any(axis=1)[terms.ids])
+        hits = np.zeros((len(texts), len(_THRESHOLDS)))
+        np.add.at(hits, terms.owners[places], reached[terms.ids[places]])
         per_hundred = 100 * hits / (terms.counts[:, None] + 50)
         return np.column_stack([np.ones(len(texts)), np.log1p(terms.counts), np.log1p(hits), np.sqrt(per_hundred)])
 
@@ -94,7 +100,7 @@ def train_toxicity_model(
     others = [np.arange(_FOLDS) != fold for fold in range(_FOLDS)]
     trials = [_train_dictionaries(terms, counts[:, folds].sum(axis=1), sizes[folds].sum(axis=0)) for folds in others]
     held_out = sample.mapInArrow(partial(_held_out_evidence, trials=trials), "evidence array<double>").toArrow()
-    rows = pc.list_flatten(held_out["evidence"]).to_numpy().reshape(-1, 3 + 2 * len(_GAIN_THRESHOLDS))
+    rows = pc.list_flatten(held_out["evidence"]).to_numpy().reshape(-1, 3 + 2 * len(_THRESHOLDS))
     rows = rows[np.lexsort(rows.T)]
     dictionaries = _train_dictionaries(terms, counts.sum(axis=1), sizes.sum(axis=0))
     return ToxicityModel(dictionaries, _calibrated(rows[:, 1:], rows[:, 0]))
@@ -138,7 +144,7 @@ def _term_counts(sample: DataFrame, class_sizes: np.ndarray, max_terms: int) ->
 
 
 def _train_dictionaries(terms: pa.Array, counts: np.ndarray, class_sizes: np.ndarray) -> Dictionaries:
-    """The toxic one gets the terms that mark toxic text. The other gets their harmless look-alikes, then common terms."""
+    """One gets the terms that mark toxic text, the other the common terms and harmless look-alikes of those."""
     ordinary, toxic = counts.T
 
     def marks(in_toxic: np.ndarray, in_ordinary: np.ndarray) -> np.ndarray:
@@ -155,7 +161,7 @@ def _train_dictionaries(terms: pa.Array, counts: np.ndarray, class_sizes: np.nda
     toxic_content = _content(texts[np.argsort(-strength, kind="stable")[: np.count_nonzero(strength)]])
     by_frequency = np.argsort(-ordinary, kind="stable")
     harmless = texts[by_frequency[((strength == 0) & (ordinary > 0))[by_frequency]]]
-    looks_toxic = Dictionaries(toxic_content, _content(harmless)).gains(harmless) > 1
+    looks_toxic = Dictionaries(toxic_content, _content(harmless)).hits(harmless).any(axis=1)
     return Dictionaries(toxic_content, _content(harmless) + _content(harmless[looks_toxic]))
 
 
@@ -166,9 +172,10 @@ def _content(terms: Sequence[bytes]) -> bytes:
 
 
 def _compressed_lengths(terms: Sequence[bytes], content: bytes) -> np.ndarray:
+    """The bytes that each window takes with a dictionary, beyond those of an empty frame."""
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     settings = zstandard.ZstdCompressionParameters.from_level(
-        6, source_size=128, dict_size=_DICTIONARY_BYTES, write_content_size=False
+        6, source_size=128, dict_size=_DICTIONARY_BYTES, search_log=5, write_content_size=False
     )
     dictionary.precompute_compress(compression_params=settings)
     compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
@@ -176,7 +183,7 @@ def _compressed_lengths(terms: Sequence[bytes], content: bytes) -> np.ndarray:
     for some in batched(terms, _COMPRESSED_AT_ONCE):
         frames = compressor.multi_compress_to_buffer([b"%b %b %b" % (_PADDING, term, _PADDING) for term in some])
         lengths += [len(frames[index]) for index in range(len(some))]
-    return np.array(lengths, np.int64)
+    return np.array(lengths, np.int64) - len(compressor.compress(_PADDING + b" " + _PADDING))
 
 
 def _texts_by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
