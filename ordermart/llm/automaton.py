@@ -34,9 +34,8 @@ class Automaton(NamedTuple):
             words += [*text.split(), _BETWEEN_PASSAGES]
             numbers.append(number)
             offsets.append(len(words))
-        size = len(words)
-        prefixes = range(size + 1)
-        automaton = cls(numbers, offsets, [*words, None], [None] * (size + 1), [-1] + [0] * size, [*prefixes], [*prefixes])
+        prefixes, links = range(len(words) + 1), [-1] + [0] * len(words)
+        automaton = cls(numbers, offsets, [*words, None], [None] * len(prefixes), links, [*prefixes], [*prefixes])
         for position, word in enumerate(words):
             automaton._extend(position, word)
         return automaton

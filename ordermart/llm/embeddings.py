@@ -51,7 +51,9 @@ def similar_vector_groups(
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     is_usable = F.isnotnull("label") & is_finite & F.exists("embedding", lambda value: value != 0)
     rows = vectors.select("vec_id", "embedding", "label", F.coalesce(is_usable, F.lit(False)).alias("usable"))
-    copies = rows.where("usable").groupBy("label", "embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
+    copies = rows.where("usable").groupBy("label", "embedding").agg(
+        F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
+    )
     nodes = stored(copies.withColumn("node", F.monotonically_increasing_id()))
 
     index = LatticeHash.designed(min_cosine, recall, nodes.count(), probes, seed)
@@ -137,7 +139,8 @@ def _tile_links(tile: pa.RecordBatch, min_cosine: float) -> list[list[int]]:
     one, other = seekers[one], hosts[other]
 
     # A pair counts only in the first table in which it meets, and there in one direction.
-    *earlier, own = tile["cells"].flatten().to_numpy().reshape(len(tile), tile["table"][0].as_py() + 1, -1).swapaxes(0, 1)
+    tables = tile["table"][0].as_py() + 1
+    *earlier, own = tile["cells"].flatten().to_numpy().reshape(len(tile), tables, -1).swapaxes(0, 1)
     counts = (nodes[one] < nodes[other]) | ~reaches(own[other], own[one])
     one, other = one[counts], other[counts]
     while len(one) and earlier:

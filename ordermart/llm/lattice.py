@@ -30,8 +30,7 @@ def nearest_points(coordinates: np.ndarray) -> np.ndarray:
 
 def shortest_vectors() -> np.ndarray:
     """The 240 steps from an E8 point to its neighbours."""
-    axes = np.eye(8)
-    whole = [one * axes[i] + other * axes[j] for i, j in combinations(range(8), 2) for one in (1, -1) for other in (1, -1)]
+    whole = [np.dot(signs, axes) for axes in combinations(np.eye(8), 2) for signs in product((1, -1), repeat=2)]
     return np.array(whole + [signs for signs in product((0.5, -0.5), repeat=8) if sum(signs) % 2 == 0])
 
 

@@ -85,12 +85,13 @@ def _drawn(
     """The rows as the struct ``doc``, beside their results. Only small columns are shuffled, never the texts."""
     if share < 0 or max_copies < 1:
         raise ValueError("share must not be negative, and max_copies must be at least 1.")
+    preference = F.lit(None) if preference is None else F.greatest(preference, F.lit(0))
     rows = stored(
         docs.select(
             F.struct("*").alias("doc"),
             "source",
             F.greatest(word_count("text") if size is None else size, F.lit(0)).cast("bigint").alias("size"),
-            (F.lit(None) if preference is None else F.greatest(preference, F.lit(0))).cast("double").alias("preference"),
+            preference.cast("double").alias("preference"),
             ((F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / 2.0**52).alias("uniform"),
             F.monotonically_increasing_id().alias("row"),
         )
@@ -136,7 +137,8 @@ def _with_quotas(strata: DataFrame, weights: DataFrame, share: float, max_copies
         return F.struct((owed - quota * mean).alias("owed"), F.array_append(so_far["quotas"], quota).alias("quotas"))
 
     start = F.struct(F.lit(0.0).alias("owed"), F.array().cast("array<bigint>").alias("quotas"))
-    allotted = sources.withColumns({"target": target, "whole": F.floor(rate), "quota": F.aggregate("strata", start, allot)["quotas"]})
+    quotas = F.aggregate("strata", start, allot)["quotas"]
+    allotted = sources.withColumns({"target": target, "whole": F.floor(rate), "quota": quotas})
     totals = ("source_size", "target", "whole")
     return allotted.select(*totals, F.inline(F.arrays_zip("strata", "quota"))).select(*totals, "strata.*", "quota")
 
@@ -159,7 +161,8 @@ def _cutoffs(ranked: DataFrame) -> DataFrame:
     before = F.sum("count").over(Window.partitionBy("stratum").orderBy("bin")) - F.col("count")
     bins = binned.groupBy("stratum", "quota", "bin").count().withColumn("wanted", F.col("quota") - before)
     edges = checkpoint(bins.where(F.col("wanted").between(1, F.col("count"))).select("stratum", "bin", "wanted"))
-    near = checkpoint(binned.join(broadcast_if_small(edges), ["stratum", "bin"]).select("stratum.*", "rank.*", "wanted"))
+    near = binned.join(broadcast_if_small(edges), ["stratum", "bin"])
+    near = checkpoint(near.select("stratum.*", "rank.*", "wanted"))
     key, order = ranked.select("stratum.*").columns, ranked.select("rank.*").columns
     last = in_sequence(near, key, order, {"place": position()}).where(F.col("place") == F.col("wanted"))
     return last.select(F.struct(*key).alias("stratum"), F.struct(*order).alias("cutoff"))

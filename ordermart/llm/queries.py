@@ -33,7 +33,8 @@ TOXIC_FROM = 0.7
 def repeated_word_report(spark: SparkSession, source: Source) -> DataFrame:
     """How many words of each document repeat 20 earlier ones, and a digest of the others joined by spaces."""
     cut = remove_repeated_words(read_corpus_table(spark, source, "documents").select("doc_id", "text"))
-    kept = cut.select("doc_id", _covered().alias("n_removed"), F.regexp_extract_all("kept_text", F.lit(WORD), 0).alias("words"))
+    words = F.regexp_extract_all("kept_text", F.lit(WORD), 0)
+    kept = cut.select("doc_id", _covered().alias("n_removed"), words.alias("words"))
     return kept.select(
         "doc_id",
         (F.coalesce(F.array_size("words"), F.lit(0)) + F.col("n_removed")).alias("n_words"),

@@ -77,7 +77,8 @@ def linked_fingerprints(distinct: DataFrame, max_distance: int, bucket_size: int
 
     few = shared.where(~is_crowded).select("key", "fingerprint")
     pairs = few.toDF("key", "a").join(few.toDF("key", "b"), "key").where(F.col("a") < F.col("b")).select("a", "b")
-    candidates = pairs.union(_through_midpoints(shared.where(is_crowded).select("fingerprint").distinct(), max_distance))
+    crowded = shared.where(is_crowded).select("fingerprint").distinct()
+    candidates = pairs.union(_through_midpoints(crowded, max_distance))
     return candidates.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
 
 
@@ -114,7 +115,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, bucket_size
     groups = linked.join(stored(leaders), "component").unionByName(
         alone.withColumns({"leader": F.col("first"), "component_id": F.col("doc_id")})
     )
-    return prints, groups.select("fingerprint", "first", "component_id", (F.col("first") == F.col("leader")).alias("leads"))
+    return prints, groups.withColumn("leads", F.col("first") == F.col("leader")).drop("doc_id")
 
 
 def _through_midpoints(distinct: DataFrame, max_distance: int) -> DataFrame:
