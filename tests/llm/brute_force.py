@@ -9,6 +9,9 @@ from collections.abc import Sequence
 
 import numpy as np
 import xxhash
+from tokenizers import Tokenizer
+
+from ordermart.llm.tokens import tokenizer_file
 
 Texts = Sequence[str | None]
 
@@ -49,6 +52,16 @@ def runs_of(flags: Sequence[bool]) -> list[tuple[int, int]]:
     return [found.span() for found in re.finditer(b"\x01+", bytes(flags))]
 
 
+def without(items: Sequence, flags: Sequence[bool]) -> list:
+    return [item for item, is_gone in zip(items, flags) if not is_gone]
+
+
+def token_ids(texts: Texts, name: str = "byte_bpe_50k.json") -> list[list[int]]:
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    tokenizer.encode_special_tokens = True
+    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
 def simhash(text: str | None, shingle_words: int = 3) -> int:
     words = words_of(re.sub("[A-Z]", lambda found: found[0].lower(), text or ""))
     starts = range(max(len(words) - shingle_words + 1, min(len(words), 1)))
