@@ -2,43 +2,29 @@
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions import all_present, same_values
-from ordermart.operators.quantiles import exact_quantiles, value_counts
-from ordermart.session import checkpoint
+from ordermart.functions import all_present
 from ordermart.sources import Source, read_table
 
-_QUANTILES = {"p50_value": Fraction(1, 2), "p90_value": Fraction(9, 10), "p99_value": Fraction(99, 100)}
-
-# The sketch holds doubles, which keep every cent of an amount below this.
-_SKETCH_LIMIT = 10**13
+_QUANTILES = {"p50_value": 0.5, "p90_value": 0.9, "p99_value": 0.99}
 
 
-def approx_payment_quantiles(spark: SparkSession, source: Source, accuracy: int = 2000) -> DataFrame:
+def approx_payment_quantiles(spark: SparkSession, source: Source, accuracy: int = 8000) -> DataFrame:
     """Typical and extreme payment sizes per payment type, which a mean hides.
 
-    Each quantile is a real payment whose rank is off by at most one ``accuracy``-th of the type's rows.
-    Counts and extremes are exact. If an amount is too large for the sketch, the quantiles are computed exactly.
+    The quantiles come from a KLL sketch of whole cents, so each is a real payment however large. Its rank is
+    rarely off by more than three ``accuracy``-ths of the type's rows. Counts and extremes are exact.
     """
     payments = read_table(spark, source, "order_payments").where(all_present("order_id", "payment_value"))
-    key, value = ["payment_type"], F.col("payment_value")
-    sketchable = F.when(F.abs(value) < _SKETCH_LIMIT, value)
-    estimates = F.percentile_approx(sketchable, [float(share) for share in _QUANTILES.values()], accuracy)
-    sketched = checkpoint(
-        payments.groupBy(*key).agg(
-            F.count("*").alias("payment_rows"),
-            F.min(value).alias("min_value"),
-            *(estimates[place].alias(name) for place, name in enumerate(_QUANTILES)),
-            F.max(value).alias("max_value"),
-        )
+    value = F.col("payment_value")
+    sketch = F.kll_sketch_agg_bigint((value * 100).cast("bigint"), accuracy)
+    cents = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(_QUANTILES.values())))
+    amounts = F.transform(cents, lambda amount: (amount.cast("decimal(18)") / 100).cast("decimal(18,2)"))
+    return payments.groupBy("payment_type").agg(
+        F.count("*").alias("payment_rows"),
+        F.min(value).alias("min_value"),
+        *(amounts[place].alias(name) for place, name in enumerate(_QUANTILES)),
+        F.max(value).alias("max_value"),
     )
-    if sketched.where(F.greatest(-F.col("min_value"), "max_value") >= _SKETCH_LIMIT).isEmpty():
-        return sketched
-
-    exact = exact_quantiles(value_counts(payments, key, "payment_value"), key, "payment_value", _QUANTILES)
-    both = sketched.drop(*_QUANTILES).alias("types").join(exact.alias("exact"), same_values("types", "exact", key))
-    return both.select("types.payment_type", *sketched.columns[1:])

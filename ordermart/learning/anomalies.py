@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 from ordermart.functions import all_present, money_sum, ratio
 from ordermart.models.retail import customer_ids, valid_orders
 from ordermart.operators.ranking import with_row_number
-from ordermart.operators.skew import spread_join
+from ordermart.operators.skew import broadcast_if_small, spread_join
 from ordermart.session import checkpoint
 from ordermart.sources import Source, read_tables
 
-_KNOWN_TYPES = ["credit_card", "voucher", "bank_slip", "debit_card", "wallet"]
+# Plans are compared in classes that end at these numbers of installments; the last class takes all longer ones.
 _PLAN_LIMITS = [1, 3, 6]
-
-# Each habit with its number of classes. The last class takes unknown types and the longest plans.
-_HABITS = {"type": len(_KNOWN_TYPES) + 1, "installment": len(_PLAN_LIMITS) + 1}
+_HABITS = ("type", "installment")
 
 # What is usual for everyone counts as this many orders of the customer's own: for their level of spending,
 # for its spread, and for their habits.
@@ -32,28 +30,26 @@ def payment_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     usual for everyone to the extent that those are few.
     """
     customers, orders, payments = read_tables(spark, source, "customers", "retail_orders", "order_payments")
-    paid = checkpoint(_paid_orders(orders, payments))
-    profiles = checkpoint(_profiles(paid).join(customer_ids(customers), "customer_id"))
+    paid = spread_join(_paid_orders(orders, payments), customer_ids(customers), "customer_id", "left_semi", orders)
+    paid = checkpoint(paid)
+    profiles = checkpoint(_profiles(paid))
     profiled = spread_join(paid, profiles, "customer_id", probe=orders).withColumn("everyone", _everyone(profiles))
+    for habit in _HABITS:
+        profiled = _with_habit_counts(profiled, paid, habit)
     scored = checkpoint(_scored(profiled)).withColumn("worst_first", -F.col("anomaly_score"))
     return with_row_number(scored, ["worst_first", "order_id", "customer_id"], "review_rank").drop("worst_first")
 
 
 def _paid_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per order and customer: its value, the type of its largest payment and its longest plan."""
-    type_class = F.coalesce(
-        *(F.when(F.col("payment_type") == name, place) for place, name in enumerate(_KNOWN_TYPES)),
-        F.lit(len(_KNOWN_TYPES)),
-    )
-    amount = F.col("payment_value").cast("double")
-    largest = [F.max(F.when(F.col("type") == place, amount)) for place in range(_HABITS["type"])]
+    largest = F.max(F.struct("payment_value", "payment_type"))
     per_order = (
         payments.where(all_present("order_id", "payment_value"))
-        .withColumn("type", type_class)
         .groupBy("order_id")
         .agg(
             money_sum("payment_value").alias("order_value"),
-            (F.array_position(F.array(*largest), F.greatest(*largest)) - 1).cast("int").alias("type"),
+            # As a struct, a null type joins like any other.
+            F.struct(largest["payment_type"].alias("name")).alias("type"),
             F.greatest(F.max("payment_installments"), F.lit(1)).alias("installments"),
         )
     )
@@ -68,30 +64,29 @@ def _paid_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def _profiles(paid: DataFrame) -> DataFrame:
-    """One row of a fixed size per customer: sums for the amounts, and counts for each class of each habit."""
+    """Per customer, the number of orders and the sums for the mean and spread of their sizes."""
     size = F.col("size").cast("decimal(9,4)")
     return paid.groupBy("customer_id").agg(
         F.count("*").alias("orders"),
         F.sum(size).alias("sizes"),
         F.sum(size * size).alias("squares"),
-        *(
-            F.array(*(F.count_if(F.col(habit) == place) for place in range(classes))).alias(f"{habit}_counts")
-            for habit, classes in _HABITS.items()
-        ),
     )
 
 
+def _with_habit_counts(rows: DataFrame, paid: DataFrame, habit: str) -> DataFrame:
+    """Add how many orders of the customer, and of everyone, have the row's class. The classes are what occurs."""
+    own = checkpoint(paid.groupBy("customer_id", habit).agg(F.count("*").alias(f"{habit}_own")))
+    overall = checkpoint(own.groupBy(habit).agg(F.sum(f"{habit}_own").alias(f"{habit}_overall")))
+    return rows.join(own, ["customer_id", habit]).join(broadcast_if_small(overall), habit)
+
+
 def _everyone(profiles: DataFrame) -> Column:
-    """A struct of the mean size, the variance of sizes within a customer, and the share of each habit."""
+    """A struct of the number of orders, their mean size, and the variance of sizes within a customer."""
     orders = F.sum("orders")
     scatter = F.sum((F.col("squares") - F.pow("sizes", 2) / F.col("orders")).cast("decimal(28,6)"))
-    shares = [
-        F.array(*(ratio(F.sum(F.col(f"{habit}_counts")[place]), orders) for place in range(classes))).alias(habit)
-        for habit, classes in _HABITS.items()
-    ]
     variance = ratio(scatter + 1, orders - F.count("*") + 1)
     size = ratio(F.sum("sizes"), orders)
-    return profiles.select(F.struct(size.alias("size"), variance.alias("variance"), *shares)).scalar()
+    return profiles.select(F.struct(size.alias("size"), variance.alias("variance"), orders.alias("orders"))).scalar()
 
 
 def _scored(profiled: DataFrame) -> DataFrame:
@@ -111,7 +106,7 @@ def _scored(profiled: DataFrame) -> DataFrame:
         "order_id",
         "customer_id",
         "order_value",
-        F.lit([*_KNOWN_TYPES, "other"])[F.col("type")].alias("main_payment_type"),
+        F.col("type.name").alias("main_payment_type"),
         "installments",
         others.alias("other_orders"),
         (F.signum(usual) * F.expm1(F.abs(usual))).alias("usual_value"),
@@ -120,6 +115,5 @@ def _scored(profiled: DataFrame) -> DataFrame:
 
 
 def _habit_surprise(habit: str, others: Column) -> Column:
-    own_class = F.col(habit)
-    alike = F.col(f"{habit}_counts")[own_class] - 1 + _HABIT_PRIOR * F.col(f"everyone.{habit}")[own_class]
+    alike = F.col(f"{habit}_own") - 1 + _HABIT_PRIOR * ratio(f"{habit}_overall", "everyone.orders")
     return F.log((others + _HABIT_PRIOR) / alike)

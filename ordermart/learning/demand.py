@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 import numpy as np
@@ -14,11 +15,14 @@ from ordermart.session import checkpoint
 from ordermart.sources import Source, read_tables
 
 _BASELINE_DAYS = 28
-_HISTORY_DAYS = 364
-_LEVEL_DAYS = 91
 _SHARE_HALF_LIFE_DAYS = 60
-# No day counts as more than this many median days.
-_PEAK_LIMIT = 3
+_FIT_HALF_LIFE_DAYS = 365
+_YEAR_DAYS = 365.25
+_SEASON_WAVES = 2
+# Trend, weekday and season are each drawn towards none as if this many days had shown none.
+_PRIOR_DAYS = 2.0
+# A day that misses the fit by this many typical misses counts half, and one far beyond hardly at all.
+_OUTLIER_MISSES = 3.5
 
 
 def car_model_demand_forecast(
@@ -27,7 +31,8 @@ def car_model_demand_forecast(
     """Forecast each model name's daily orders from ``cutoff`` on, beside the outcome and a 28-day mean.
 
     Most names have too few orders for a model of their own. So the orders of all names together are
-    forecast, and divided among them by their recent shares.
+    forecast from trend, weekday and season, and divided among them by their shares. Every day of the history
+    informs both, with a weight that fades with age.
     """
     orders, cars, models = read_tables(spark, source, "vehicle_orders", "cars", "car_models")
     age, placed = F.col("age"), F.col("count_of_orders")
@@ -36,11 +41,14 @@ def car_model_demand_forecast(
     daily = checkpoint(by_name.select("name_en", age, placed))
     history = daily.where(age > 0)
 
-    last_year = dict(history.where(age <= _HISTORY_DAYS).groupBy("age").agg(F.sum(placed)).collect())
-    totals = np.array([last_year.get(days, 0) for days in range(1, max(last_year, default=1) + 1)], dtype=float)
-    week, share = F.lit(_expected_week(totals)), F.col("share")
-    names = history.groupBy("name_en").agg(
-        F.sum(placed * F.coalesce(F.get(F.lit(_order_weights(totals)), age - 1), F.lit(0.0))).alias("share"),
+    days = history.groupBy("age").agg(F.sum(placed).alias("all_names"))
+    totals = dict(days.collect())
+    # A day's weight is divided among its orders, so a burst counts no more than any other day.
+    newest = min(totals, default=1)
+    weight = F.pow(0.5, (age - newest) / _SHARE_HALF_LIFE_DAYS) / F.col("all_names")
+    all_weights = sum(0.5 ** ((days_back - newest) / _SHARE_HALF_LIFE_DAYS) for days_back in sorted(totals)) or 1
+    names = history.join(F.broadcast(days), "age").groupBy("name_en").agg(
+        (F.sum(placed * weight) / all_weights).alias("share"),
         count_or_zero(F.sum(F.when(age <= _BASELINE_DAYS, placed))).alias("recent"),
     )
     return (
@@ -51,31 +59,38 @@ def car_model_demand_forecast(
             F.date_sub(F.lit(cutoff), age).alias("forecast_date"),
             count_or_zero(placed).alias("actual_orders"),
             (F.col("recent") / _BASELINE_DAYS).alias("baseline_orders"),
-            (share * week[-age % 7]).alias("forecast_orders"),
+            (F.col("share") * F.lit(_expected_orders(totals, horizon_days))[-age]).alias("forecast_orders"),
         )
     )
 
 
-def _expected_week(totals: np.ndarray) -> list[float]:
-    """All orders to expect on each of the seven days from the cutoff on, given the ``totals`` going back from it.
+def _expected_orders(totals: Mapping[int, int], horizon_days: int) -> list[float]:
+    """All orders to expect on each day from the cutoff on, given the ``totals`` by days before it.
 
-    Weekday factors come from up to a year. The level is the median of the last quarter with the weekdays
-    evened out, so that a sales peak just before the cutoff is not carried forward.
+    This is a Poisson regression, fitted by reweighted least squares. Cauchy weights keep sales peaks and bursts of
+    copies from being carried forward.
     """
-    if not totals.any():
-        return [0.0] * 7
-    totals = np.minimum(totals, _PEAK_LIMIT * np.median(totals[totals > 0]))
-    weekdays = -np.arange(1, len(totals) + 1) % 7
-    # One average day is counted in for each weekday, which keeps the factors sane on a short history.
-    factors = (np.bincount(weekdays, totals / totals.mean(), 7) + 1) / (np.bincount(weekdays, minlength=7) + 1)
-    evened = (totals / factors[weekdays])[:_LEVEL_DAYS]
-    return ((np.median(evened) or evened.mean()) * factors).tolist()
+    if not totals:
+        return [0.0] * horizon_days
+    ages = np.arange(1, max(totals) + 1)
+    counts = np.bincount(list(totals), list(totals.values()))[1:]
+    signals, fading = _calendar_signals(-ages), 0.5 ** (ages / _FIT_HALF_LIFE_DAYS)
+    typical = max(np.median(counts), np.mean(counts > 0))
+    penalty = np.diag([1e-6] + [_PRIOR_DAYS * max(typical, 1)] * (signals.shape[1] - 1))
+    effects = np.log(typical) * np.eye(signals.shape[1])[0]
+    for _ in range(50):
+        expected = np.exp(signals @ effects)
+        misses = np.abs(np.sqrt(counts) - np.sqrt(expected))
+        weights = fading / (1 + (misses / (_OUTLIER_MISSES * max(np.median(misses), 1 / 3))) ** 2)
+        slope = signals.T @ (weights * (counts - expected)) - penalty @ effects
+        step = np.linalg.solve((signals.T * (weights * expected)) @ signals + penalty, slope)
+        effects += step / max(1, np.abs(step).max())
+    return np.exp(_calendar_signals(np.arange(horizon_days)) @ effects).tolist()
 
 
-def _order_weights(totals: np.ndarray) -> list[float]:
-    """What one order of each past day adds to its name's share.
-
-    A day's weight fades with age and is divided among its orders, so a burst counts no more than any day.
-    """
-    days = np.where(totals > 0, 0.5 ** (np.arange(len(totals)) / _SHARE_HALF_LIFE_DAYS), 0.0)
-    return (days / (days.sum() or 1) / np.maximum(totals, 1)).tolist()
+def _calendar_signals(days: np.ndarray) -> np.ndarray:
+    """For days counted from the cutoff: a constant, a curved trend that stops there, the weekday and the season."""
+    past_years = np.minimum(days, 0) / _YEAR_DAYS
+    trend = np.arcsinh(past_years), np.arcsinh(past_years) ** 2, np.expm1(4 * past_years)
+    angles = 2 * np.pi * np.outer(days / _YEAR_DAYS, np.arange(1, _SEASON_WAVES + 1))
+    return np.column_stack([np.ones(len(days)), *trend, np.eye(7)[days % 7], np.sin(angles), np.cos(angles)])

@@ -74,11 +74,11 @@ def future_value_prediction(
 def _realised_shares(training: DataFrame) -> DataFrame:
     """One row per band with the ``share`` of the run rate that makes the absolute error least.
 
-    That is the median of outcome over run rate, weighted by run rate. It is found on a grid of hundredths
-    from 0 to 10, so the windows see at most a thousand rows per band.
+    That is the median of outcome over run rate, weighted by run rate. It is found on a logarithmic grid without an
+    upper end, on which the windows see 230 rows per band for each power of ten.
     """
     outcome = F.try_divide(F.col("actual_value").cast("double"), "run_rate")
-    share = F.round(F.least(F.greatest(outcome, F.lit(0.0)), F.lit(10.0)), 2)
+    share = F.expm1(F.round(F.log1p(F.greatest(outcome, F.lit(0.0))), 2))
     grid = training.groupBy("band", share.alias("share")).agg(F.sum("run_rate").alias("weight"))
     band = Window.partitionBy("band")
     past_half = 2 * F.sum("weight").over(band.orderBy("share")) >= F.sum("weight").over(band)

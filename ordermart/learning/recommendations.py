@@ -2,24 +2,19 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions import instant
 from ordermart.learning.outlook import DEFAULT_CUTOFF
 from ordermart.models.car_models import car_orders, name_sets
-from ordermart.operators.bitsets import cooccurrences, matrix_blocks, members
-from ordermart.operators.latest import top_per_key
-from ordermart.operators.skew import spread_join
-from ordermart.operators.stacking import stack
+from ordermart.operators.bitsets import cooccurrences, matrix_blocks
 from ordermart.session import checkpoint
-from ordermart.settings import IN_MEMORY_ROWS
 from ordermart.sources import Source, read_tables
 
 # Similarities are whole millionths, so their sums, and with them the offers, do not depend on row order.
@@ -32,21 +27,18 @@ def car_model_recommendations(
     """Offer each user the untried model names that are most like the ones they have ordered.
 
     Two names are alike if the same users order them (cosine similarity), and a name's score is its summed
-    similarity to the user's own. Ties, also at 0, go to the more popular name. If the matrix of
-    similarities fits in memory it is broadcast to the tasks; otherwise joins give the same offers.
+    similarity to the user's own. Ties, also at 0, go to the more popular name. The matrix of
+    similarities is bounded by the model catalogue, and every task scores its own users against it.
     """
     orders, cars, models = read_tables(spark, source, "vehicle_orders", "cars", "car_models")
     users, catalogue, size = name_sets(car_orders(orders).where(F.col("created_at") < instant(cutoff)), cars, models)
     users = checkpoint(users)
     pairs = cooccurrences(users, "items", size).dropna()
-    if math.comb(size + 1, 2) <= IN_MEMORY_ROWS.of(pairs):
-        named = _offers_from_matrix(users, pairs, size, offers).join(F.broadcast(catalogue), "item")
-    else:
-        named = spread_join(checkpoint(_offers_from_joins(users, checkpoint(pairs), size, offers)), catalogue, "item")
+    named = _offers(users, pairs, size, offers).join(F.broadcast(catalogue), "item")
     return named.select("user_id", "offer_rank", "name_en")
 
 
-def _offers_from_matrix(users: DataFrame, pairs: DataFrame, size: int, offers: int) -> DataFrame:
+def _offers(users: DataFrame, pairs: DataFrame, size: int, offers: int) -> DataFrame:
     first, second, shared = (column.to_numpy() for column in pairs.toArrow().columns)
     popularity = np.bincount(first[first == second], shared[first == second], size)
     similarity = np.zeros((size, size))
@@ -68,28 +60,3 @@ def _offers_from_matrix(users: DataFrame, pairs: DataFrame, size: int, offers: i
                 yield pa.record_batch(columns, ["user_id", "offer_rank", "item"])
 
     return users.mapInArrow(offer, "user_id bigint, offer_rank int, item bigint")
-
-
-def _offers_from_joins(users: DataFrame, pairs: DataFrame, size: int, offers: int) -> DataFrame:
-    popularity = pairs.where(F.col("item_a") == F.col("item_b")).drop("item_b").toDF("item", "users")
-    placed = popularity.withColumn("place", F.row_number().over(Window.orderBy(F.desc("users"), "item")))
-    cosine = F.col("shared") / F.sqrt(F.col("users").cast("double") * F.col("tried_users"))
-    alike = (
-        stack(pairs.toDF("tried", "item", "shared"), pairs.toDF("item", "tried", "shared"))
-        .join(placed, "item")
-        .join(popularity.toDF("tried", "tried_users"), "tried")
-        .select("tried", "item", "place", F.floor(cosine * _SCALE).alias("similarity"))
-    )
-    own = members("items", size).cast("array<bigint>")
-    similar = spread_join(users.select("user_id", F.explode(own).alias("tried")), alike, "tried")
-    # Enough of the most popular names to fill the offers, even if the user's own are all among them.
-    places = F.explode(F.sequence(F.lit(1), F.size(own) + offers))
-    popular = spread_join(users.select("user_id", places.alias("place")), placed, "place")
-    untried = (
-        stack(similar, popular.withColumn("similarity", F.lit(0)))
-        .groupBy("user_id", "item", "place")
-        .agg(F.sum("similarity").alias("score"), F.count_if(F.col("tried") == F.col("item")).alias("own"))
-        .where(F.col("own") == 0)
-    )
-    best = top_per_key(untried, ["user_id"], [F.desc("score"), "place"], offers, "offer_rank")
-    return best.select("user_id", "offer_rank", "item")

@@ -8,11 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ordermart.operators.skew import fits_in_memory, spread_join
 from ordermart.operators.stacking import stack
-from ordermart.session import checkpoint
 
 
 def stationary_shares(states: DataFrame, moves: DataFrame, damping: float, tolerance: float = 1e-13) -> DataFrame:
@@ -20,18 +17,12 @@ def stationary_shares(states: DataFrame, moves: DataFrame, damping: float, toler
 
     With probability ``1 - damping``, and always from a state without moves, the chain restarts at any state.
     Restarts add the same amount to every state, so it is enough to solve x = 1 + damping * P'x and scale x
-    to a sum of 1. A chain that a count shows to fit in memory is solved there, a larger one with a join
-    per step.
+    to a sum of 1. The equation is solved in memory, so the states must come from a catalogue, not from the facts.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie strictly between 0 and 1.")
     steps = math.ceil(math.log(tolerance * (1 - damping), damping))
     chain = stack(moves.select("origin", "state", "probability"), states.select("state"))
-    solve = _solve_in_memory if fits_in_memory(chain) else _solve_with_joins
-    return solve(chain, damping, steps)
-
-
-def _solve_in_memory(chain: DataFrame, damping: float, steps: int) -> DataFrame:
     rows = chain.toArrow().sort_by([("state", "ascending"), ("origin", "ascending")])
     states, moves = rows.filter(pc.is_null(rows["origin"]))["state"], rows.drop_null()
     origins, targets = (pc.index_in(moves[end], states).to_numpy() for end in ("origin", "state"))
@@ -40,13 +31,3 @@ def _solve_in_memory(chain: DataFrame, damping: float, steps: int) -> DataFrame:
     for _ in range(steps):
         weights = 1 + damping * np.bincount(targets, weights[origins] * probabilities, len(states))
     return chain.sparkSession.createDataFrame(pa.table({"state": states, "share": weights / weights.sum()}))
-
-
-def _solve_with_joins(chain: DataFrame, damping: float, steps: int) -> DataFrame:
-    moves = checkpoint(chain.where(F.isnotnull("origin")))
-    weights = restarts = checkpoint(chain.where(F.isnull("origin")).select("state", F.lit(1.0).alias("weight")))
-    for _ in range(steps):
-        flows = spread_join(moves, weights.withColumnRenamed("state", "origin"), "origin")
-        flows = flows.select("state", (damping * F.col("weight") * F.col("probability")).alias("weight"))
-        weights = checkpoint(stack(restarts, flows).groupBy("state").agg(F.sum("weight").alias("weight")))
-    return weights.select("state", (F.col("weight") / weights.select(F.sum("weight")).scalar()).alias("share"))

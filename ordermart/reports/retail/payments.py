@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions import all_present, money_sum, month_of, ratio
 from ordermart.models.retail import PURCHASED_AT, has_installments, is_credit_card, is_delivered
 from ordermart.operators.skew import spread_join
+from ordermart.session import checkpoint
 from ordermart.sources import Source, read_tables
 
 _CENT = Decimal("0.01")
@@ -34,9 +35,11 @@ def payment_mix_by_month(spark: SparkSession, source: Source) -> DataFrame:
         F.count_if("in_installments").alias("installment_orders"),
         money_sum("value").alias("payment_total"),
     )
-    # A month has one row per payment type here.
-    month_total = F.sum("payment_total").over(Window.partitionBy("purchase_month"))
-    return mix.withColumn("value_share", ratio("payment_total", month_total))
+    # The type is free text, so a month may have any number of rows here.
+    mix = checkpoint(mix)
+    months = mix.groupBy("purchase_month").agg(F.sum("payment_total").alias("month_total"))
+    shares = mix.join(F.broadcast(months), "purchase_month")
+    return shares.withColumn("value_share", ratio("payment_total", "month_total")).drop("month_total")
 
 
 def installment_schedule(spark: SparkSession, source: Source) -> DataFrame:

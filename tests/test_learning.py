@@ -144,10 +144,18 @@ def test_offers_are_taken_up_more_often_than_the_most_popular_names(spark, mediu
     assert hits[0] > 1.2 * hits[1]
 
 
-def test_joins_give_the_same_offers_as_the_matrix(spark, spread, messy):
-    from_matrix, from_joins = (car_model_recommendations(session, messy).toArrow() for session in (spark, spread))
-    checked_offers(from_matrix, names_by_user(messy, "created_at < '2024-10-01'"))
-    assert_same_rows(from_joins, from_matrix)
+def test_offers_are_untried_names_whatever_the_plan(spark, spread, messy):
+    plain, spread_out = (car_model_recommendations(session, messy).toArrow() for session in (spark, spread))
+    checked_offers(plain, names_by_user(messy, "created_at < '2024-10-01'"))
+    assert_same_rows(spread_out, plain)
+
+
+def test_orders_over_a_year_old_move_the_forecast(spark, small):
+    recent = {name: read_table(spark, small, name) for name in SCHEMAS}
+    recent["vehicle_orders"] = recent["vehicle_orders"].where(F.col("created_at") >= "2023-11-01")
+    forecasts = (car_model_demand_forecast(spark, source) for source in (small, recent))
+    whole, cut = (forecast.agg(F.sum("forecast_orders")).first()[0] for forecast in forecasts)
+    assert abs(whole - cut) > 0.001 * whole
 
 
 def test_the_forecast_covers_every_name_and_day(spread, messy):
@@ -173,15 +181,15 @@ def test_the_forecast_beats_the_recent_mean(spark, data_dir, month, copies):
 def test_orders_are_judged_by_their_own_customer(spark, tmp_path):
     """Each planted order would be perfectly ordinary for the other half of the customers."""
     rng = random.Random(4)
-    habits = [("voucher", 1, 20), ("credit_card", 10, 2000)]
+    habits = [("store credit", 1, 20), ("invoice", 10, 2000)]
     payments = {
         (f"c{customer}", f"o{customer}-{number}"): (kind, installments, price * rng.randint(8, 12))
         for customer, (kind, installments, price) in enumerate(habits * 10)
         for number in range(30)
     }
-    payments["c0", "amount"] = ("voucher", 1, 20_000)
-    payments["c2", "type"] = ("credit_card", 1, 200)
-    payments["c4", "installment"] = ("voucher", 10, 200)
+    payments["c0", "amount"] = ("store credit", 1, 20_000)
+    payments["c2", "type"] = ("invoice", 1, 200)
+    payments["c4", "installment"] = ("store credit", 10, 200)
     source = write_tables(
         tmp_path,
         customers=[(customer,) for customer, _ in payments],
