@@ -1,19 +1,21 @@
 """Exact row numbers, percent ranks and moving averages over a whole table, without a single-task sort.
 
-Each function reads its input several times, so hand it a table or a checkpoint.
+Each function reads its input several times, so hand it a table or a checkpoint. Functions that are applied to
+the same rows can share one ``sample`` of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import MAX_PREC, localcontext
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import ratio, same_values
 from ordermart.operators.sequence import over_slices, position
 from ordermart.operators.skew import broadcast_if_small
-from ordermart.operators.slices import SLICE, Cuts
+from ordermart.operators.slices import SLICE, Cuts, Sample
 from ordermart.session import checkpoint
 
 
@@ -22,7 +24,9 @@ def with_row_number(rows: DataFrame, order_by: Sequence[str], name: str) -> Data
     return over_slices(rows, [], order_by, {name: position()})
 
 
-def with_percent_rank(rows: DataFrame, value: str, name: str, row_id: str, within: Sequence[str] = ()) -> DataFrame:
+def with_percent_rank(
+    rows: DataFrame, value: str, name: str, row_id: str, within: Sequence[str] = (), sample: Sample | None = None
+) -> DataFrame:
     """Add the share of the other rows that have a strictly smaller numeric ``value``; 0 for a lone row.
 
     With ``within``, only rows that agree in those columns are compared. Rows that equal a cut get a slice
@@ -30,7 +34,7 @@ def with_percent_rank(rows: DataFrame, value: str, name: str, row_id: str, withi
     and a value that a third of the rows share costs no more than any other.
     """
     order = F.struct(*within, value)
-    cuts = Cuts.sampled(rows, [*within, value])
+    cuts = (sample or Sample.of(rows, [*within, value])).cuts([*within, value])
     on_cut = F.get(cuts.values, F.col(SLICE)).eqNullSafe(order)
     sliced = rows.withColumn(SLICE, cuts.below(order)).withColumns(
         {SLICE: F.col(SLICE) * 2 + on_cut.cast("int"), "_salt": F.when(on_cut, F.hash(row_id))}
@@ -59,36 +63,62 @@ def with_percent_rank(rows: DataFrame, value: str, name: str, row_id: str, withi
 
 
 def with_moving_average(
-    rows: DataFrame, value: str, order_by: Sequence[str], frame_rows: int, name: str, probe: DataFrame | None = None
+    rows: DataFrame,
+    value: str,
+    order_by: Sequence[str],
+    frame_rows: int,
+    name: str,
+    probe: DataFrame | None = None,
+    sample: Sample | None = None,
 ) -> DataFrame:
     """Add the mean ``value`` of each row and the ``frame_rows - 1`` before it.
 
-    ``order_by`` must be unique, and ``value`` a decimal or a whole number. Every slice borrows the last rows
-    of the slice before it and drops them again afterwards. ``probe`` is a cheaper frame with the same
-    ``value`` and ``order_by`` columns, from which to take the cuts and the borrowed rows.
+    ``order_by`` must be unique, and ``value`` a decimal or a whole number. A frame's sum is the running total at its
+    row less that ``frame_rows`` earlier. A row whose total is needed beyond its own slice is lent to the one slice
+    that needs it, so the slices do not depend on the frame, however wide. ``probe`` is a cheaper frame with the same
+    ``value`` and ``order_by`` columns, from which to take the cuts and the lent rows.
     """
     if frame_rows < 1:
         raise ValueError("frame_rows must be at least 1.")
     probe = (rows if probe is None else probe).select(*dict.fromkeys([*order_by, value]))
-    order = F.struct(*order_by)
-    cuts = Cuts.sampled(probe, order_by, min_rows=frame_rows)
-
-    from_end = F.row_number().over(Window.partitionBy(SLICE).orderBy(*map(F.desc, order_by)))
-    borrowed = (
-        probe.withColumn(SLICE, cuts.below(order))
-        .withColumn("_borrowed", from_end)
-        .where(F.col("_borrowed") < frame_rows)
-        .withColumn(SLICE, F.col(SLICE) + 1)
+    slice_of_row = (sample or Sample.of(probe, order_by)).cuts(order_by).below(F.struct(*order_by))
+    steps = {"_rows": F.lit(1), "_present": F.isnotnull(value).cast("int"), "_sum": F.coalesce(value, F.lit(0))}
+    rows, probe = (frame.withColumns({SLICE: slice_of_row, **steps}) for frame in (rows, probe))
+    openings = _opening_totals(probe, list(steps))
+
+    backwards = Window.partitionBy(SLICE).orderBy(*map(F.desc, order_by))
+    closing, from_here = F.get(openings.values, F.col(SLICE) + 1), backwards.rowsBetween(Window.unboundedPreceding, 0)
+    lent = (
+        probe.withColumn("_lent", F.row_number().over(backwards))
+        .where(F.col("_lent") <= frame_rows)
+        .select(*((closing[step] - F.sum(step).over(from_here) + F.col(step)).alias(f"{step}_lent") for step in steps))
+        .withColumn(SLICE, Cuts(openings.values["_rows"], openings.length).below(F.col("_rows_lent") + frame_rows) - 1)
+        .where(F.col("_rows_lent") + frame_rows <= F.element_at(openings.values, -1)["_rows"])
     )
-    # What has entered the frame, less what has left it. A sliding frame would add up all its rows each time.
-    in_slice = Window.partitionBy(SLICE).orderBy(*order_by)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total, present = (measure(value).over(so_far) - measure("_leaving").over(so_far) for measure in (F.sum, F.count))
+
+    opening = F.get(openings.values, F.col(SLICE))
+    so_far = Window.partitionBy(SLICE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {step: F.coalesce(f"{step}_lent", opening[step] + F.sum(step).over(so_far)) for step in steps}
+    left = Window.partitionBy(SLICE).orderBy("_rows").rangeBetween(Window.unboundedPreceding, -frame_rows)
+
+    def in_frame(step: str) -> Column:
+        return F.col(step) - F.coalesce(F.last(step).over(left), F.lit(0))
+
     return (
-        rows.withColumn(SLICE, cuts.below(order))
-        .unionByName(borrowed, allowMissingColumns=True)
-        .withColumn("_leaving", F.lag(value, frame_rows).over(in_slice))
-        .withColumn(name, ratio(F.coalesce(total, F.sum(value).over(so_far)), present))
-        .where(F.isnull("_borrowed"))
-        .drop(SLICE, "_borrowed", "_leaving")
+        rows.unionByName(lent, allowMissingColumns=True)
+        .withColumns(totals)
+        .withColumn(name, ratio(in_frame("_sum"), in_frame("_present")))
+        .where(F.isnull("_rows_lent"))
+        .drop(*steps, *lent.columns)
     )
+
+
+def _opening_totals(sliced: DataFrame, columns: Sequence[str]) -> Cuts:
+    """For each slice, and for one after the last, the sums of ``columns`` over all slices before it."""
+    summary = sliced.groupBy(SLICE).agg(*(F.sum(column).alias(column) for column in columns))
+    sums = {row[SLICE]: row for row in summary.collect()}
+    totals = [dict.fromkeys(columns, 0)]
+    with localcontext(prec=MAX_PREC):
+        for number in range(max(sums, default=0) + 1):
+            totals.append({column: totals[-1][column] + sums.get(number, totals[0])[column] for column in columns})
+    return Cuts.of(totals, summary.drop(SLICE).schema)

@@ -7,9 +7,9 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from ordermart.settings import MIN_SLICE_ROWS, SHUFFLE_PARTITIONS
 
@@ -37,27 +37,6 @@ class Cuts(NamedTuple):
         """Going through JSON takes one call to the JVM instead of one for each value."""
         return cls(F.from_json(F.lit(json.dumps(values, default=str)), ArrayType(element_type)), len(values))
 
-    @classmethod
-    def sampled(cls, rows: DataFrame, order_by: Sequence[str], min_rows: int = 1) -> Cuts:
-        """Distinct ``order_by`` structs that divide ``rows`` into a few slices per task. Reads ``rows`` twice.
-
-        A value that fills a slice on its own is always among them. If ``order_by`` is unique, every slice
-        between two cuts has at least ``min_rows`` rows.
-        """
-        spacing = max(_SAMPLED_ROWS_PER_SLICE, min_rows)
-        values = rows.select(*order_by)
-        total = values.count()
-        slices = min(
-            _SLICES_PER_TASK * SHUFFLE_PARTITIONS.of(rows),
-            total // MIN_SLICE_ROWS.of(rows),
-            _MAX_SAMPLED_ROWS // spacing,
-        )
-        sample = values.sample(min(1.0, slices * spacing / total), seed=0).collect() if slices else []
-        sample.sort(key=lambda row: [_sort_key(value) for value in row])
-        cuts = [cut.asDict() for cut in dict.fromkeys(sample[spacing - 1 :: spacing])]
-        # A small table gets one cut of nulls. With none, the slice would be a constant and no join key.
-        return cls.of(cuts or [{}], values.schema)
-
     def below(self, value: Column) -> Column:
         """How many cuts lie strictly below ``value``, by binary search.
 
@@ -76,9 +55,34 @@ class Cuts(NamedTuple):
         return F.transform(F.array(value), search)[0]
 
 
+class Sample(NamedTuple):
+    """A few rows for each slice that a table is to be cut into. One sample serves any ordering of its columns."""
+
+    rows: list[Row]
+    schema: StructType
+
+    @classmethod
+    def of(cls, rows: DataFrame, columns: Sequence[str]) -> Sample:
+        """Reads ``rows`` twice."""
+        values = rows.select(*columns)
+        total = values.count()
+        slices = min(_SLICES_PER_TASK * SHUFFLE_PARTITIONS.of(rows), total // MIN_SLICE_ROWS.of(rows))
+        wanted = min(slices * _SAMPLED_ROWS_PER_SLICE, _MAX_SAMPLED_ROWS, total)
+        return cls(values.sample(wanted / total, seed=0).collect() if wanted else [], values.schema)
+
+    def cuts(self, order_by: Sequence[str]) -> Cuts:
+        """Distinct ``order_by`` structs between slices. A value that fills a slice on its own is always among them."""
+        values = [tuple(row[column] for column in order_by) for row in self.rows]
+        values.sort(key=lambda row: [_sort_key(value) for value in row])
+        chosen = dict.fromkeys(values[_SAMPLED_ROWS_PER_SLICE - 1 :: _SAMPLED_ROWS_PER_SLICE])
+        cuts = [dict(zip(order_by, cut)) for cut in chosen]
+        # A small table gets one cut of nulls. With none, the slice would be a constant and no join key.
+        return Cuts.of(cuts or [{}], StructType([self.schema[column] for column in order_by]))
+
+
 def with_slices(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Add the column ``SLICE``, which never falls as ``order_by`` rises (nulls first)."""
-    return rows.withColumn(SLICE, Cuts.sampled(rows, order_by).below(F.struct(*order_by)))
+    return rows.withColumn(SLICE, Sample.of(rows, order_by).cuts(order_by).below(F.struct(*order_by)))
 
 
 def _sort_key(value: object) -> tuple:
