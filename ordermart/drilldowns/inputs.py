@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermart.functions import month_of
 from ordermart.models.retail import CUSTOMER_COLUMNS, customer_rows
 from ordermart.operators.stacking import stack
-from ordermart.sources import SCHEMAS, Source, read_table, register_views
+from ordermart.sources import SCHEMAS, Source, read_table, register_tables
 
 
 def source_freshness(spark: SparkSession, source: Source) -> DataFrame:
@@ -25,10 +25,10 @@ def source_freshness(spark: SparkSession, source: Source) -> DataFrame:
 def order_status_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Retail order rows per spelling of their status. Only the exact text "delivered" counts for the segments.
 
-    The orders are left registered as a view under a qualified name, for follow-up questions in SQL.
+    The orders are entered in the catalog as ``catalog.schema.table`` and left there, for follow-up questions in SQL.
     """
-    views = register_views(spark, source, "retail_orders")
-    return read_table(spark, views, "retail_orders").groupBy("order_status").agg(F.count("*").alias("order_rows"))
+    named = register_tables(spark, source, "retail_orders")
+    return read_table(spark, named, "retail_orders").groupBy("order_status").agg(F.count("*").alias("order_rows"))
 
 
 def column_completeness(spark: SparkSession, source: Source, table: str = "vehicle_orders") -> DataFrame:

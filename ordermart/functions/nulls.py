@@ -23,6 +23,11 @@ def missing_names(*columns: str) -> Column:
     return F.concat_ws(",", *(F.when(F.isnull(column), column) for column in columns))
 
 
+def row_hash(*columns: str) -> Column:
+    """A 64-bit hash of ``columns``. Spark's own skips nulls, and so cannot tell in which column a value stands."""
+    return F.expr(f"xxhash64({', '.join(f'`{column}`, `{column}` IS NULL' for column in columns)})")
+
+
 def same_values(left: str, right: str, columns: Sequence[str]) -> Column:
     """A join condition between two aliased frames under which null matches null."""
     return reduce(and_, (F.equal_null(f"{left}.{column}", f"{right}.{column}") for column in columns))

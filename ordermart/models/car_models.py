@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import all_present, money_sum
@@ -27,9 +28,13 @@ def named_models(car_models: DataFrame) -> DataFrame:
     return car_models.withColumnRenamed("id", "model_id").where(all_present("model_id", "name_en"))
 
 
-def require_clean_rows(orders: DataFrame, car_models: DataFrame) -> None:
-    """Raise ``AuditError`` if the cleaned orders or models still lack something that the model relies on."""
-    require_passed(CAR_ORDER_AUDIT.check(orders), NAME_AUDIT.check(named_models(car_models)))
+def audited_totals(per_car: DataFrame, cars: DataFrame, car_models: DataFrame) -> DataFrame:
+    """The model from ``car_totals`` that carry the audit's tally.
+
+    Raises ``AuditError`` if the cleaned orders or models still lack something that the model relies on.
+    """
+    require_passed(CAR_ORDER_AUDIT.check_tallies(per_car), NAME_AUDIT.check(named_models(car_models)))
+    return number_names(_by_name(per_car, car_names(cars, car_models)))
 
 
 def car_names(cars: DataFrame, car_models: DataFrame) -> DataFrame:
@@ -43,12 +48,21 @@ def car_names(cars: DataFrame, car_models: DataFrame) -> DataFrame:
     return named_cars.groupBy("car_id", "name_en").agg(F.sum("count").alias("weight"))
 
 
+def car_totals(orders: DataFrame, *more: Column, periods: Sequence[str] = ()) -> DataFrame:
+    """Order count, value and ``more`` aggregates per car, and per ``periods`` columns if any."""
+    figures = F.count("*").alias("orders"), F.sum("grand_total").alias("value")
+    return orders.groupBy("car_id", *periods).agg(*figures, *more)
+
+
 def totals_by_name(orders: DataFrame, names: DataFrame, *periods: str) -> DataFrame:
     """Order count and value per name, and per ``periods`` columns if any.
 
     Orders are added up per car before they meet the names, so the join sees no hot car.
     """
-    per_car = orders.groupBy("car_id", *periods).agg(F.count("*").alias("orders"), F.sum("grand_total").alias("value"))
+    return _by_name(car_totals(orders, periods=periods), names, *periods)
+
+
+def _by_name(per_car: DataFrame, names: DataFrame, *periods: str) -> DataFrame:
     return (
         per_car.join(names, "car_id")
         .groupBy("name_en", *periods)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions import MONEY, all_present, day_of, money_sum
-from ordermart.operators.audits import Audit
+from ordermart.operators.audits import TALLY, Audit
 from ordermart.operators.ranking import with_moving_average, with_percent_rank
+from ordermart.operators.slices import Sample
 
 USER_ORDER_AUDIT = Audit.has_data("user_id", "created_at")
 VEHICLE_LOOKBACK_DAYS = 2
@@ -19,23 +20,25 @@ def user_orders(vehicle_orders: DataFrame) -> DataFrame:
     return vehicle_orders.withColumnRenamed("id", "order_id").where(all_present("user_id", "created_at"))
 
 
-def user_totals(orders: DataFrame) -> DataFrame:
+def user_totals(orders: DataFrame, *more: Column) -> DataFrame:
     """Value, order count and latest order time per user. An order without id adds value but is not counted."""
     return orders.groupBy("user_id").agg(
         money_sum("grand_total").alias("life_time_value"),
         F.count("order_id").alias("count_of_orders"),
         F.max("created_at").alias("last_order_date"),
+        *more,
     )
 
 
 def rank_users(totals: DataFrame, frame_rows: int = MOVING_AVERAGE_USERS) -> DataFrame:
     """Add each user's percent rank by value, and the mean value of the users who last ordered before them.
 
-    The mean spans ``frame_rows`` users, not days. ``totals`` is read several times: pass a checkpoint.
+    The mean spans ``frame_rows`` users, not days. ``totals`` is read several times: pass a table or a checkpoint.
     """
-    ranked = with_percent_rank(totals, "life_time_value", "life_time_value_percent_rank", row_id="user_id")
-    by_recency = ["last_order_date", "user_id"]
-    return with_moving_average(ranked, "life_time_value", by_recency, frame_rows, "life_time_value_moving_avg", totals)
+    value, by_recency = "life_time_value", ["last_order_date", "user_id"]
+    sample = Sample.of(totals, [value, *by_recency])
+    ranked = with_percent_rank(totals.drop(TALLY), value, f"{value}_percent_rank", "user_id", sample=sample)
+    return with_moving_average(ranked, value, by_recency, frame_rows, f"{value}_moving_avg", totals, sample)
 
 
 def lifetime_value(totals: DataFrame, frame_rows: int = MOVING_AVERAGE_USERS) -> DataFrame:

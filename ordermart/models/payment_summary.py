@@ -27,10 +27,10 @@ def payment_summary(customers: DataFrame, retail_orders: DataFrame, order_paymen
     )
 
 
-def payment_summary_by_id(customer_ids: DataFrame, figures: DataFrame) -> DataFrame:
-    """The summary once for each of the distinct ``customer_ids``, from their ``payment_figures``."""
-    summary = customer_ids.join(figures, "customer_id", "left")
-    return summary.select("customer_id", *_measures(), "first_order_date", "last_order_date")
+def payment_summary_by_id(customers: DataFrame, figures: DataFrame) -> DataFrame:
+    """The summary for ``customers``, who have one row per id, from their ``payment_figures``."""
+    summary = customers.join(figures, "customer_id", "left")
+    return summary.select(*customers.columns, *_measures(), "first_order_date", "last_order_date")
 
 
 def payment_figures(orders_with_worth: DataFrame) -> DataFrame:

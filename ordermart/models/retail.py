@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions import all_present, money_or_zero
 from ordermart.operators.latest import latest_per_key
+from ordermart.operators.membership import likely_members
 from ordermart.operators.skew import spread_join
 
 RETAIL_LOOKBACK_DAYS = 5
@@ -14,6 +15,9 @@ PURCHASED_AT = "order_purchase_timestamp"
 ADDRESS_COLUMNS = ["customer_zip_code_prefix", "customer_city", "customer_state"]
 CUSTOMER_COLUMNS = ["customer_id", "customer_unique_id", *ADDRESS_COLUMNS]
 
+# Of several rows of one order, the one loaded last wins, and then the one that has come furthest.
+NEWEST_ORDER_ROW = ["loaded_at", "order_delivered_customer_date", "order_approved_at", PURCHASED_AT, "order_status"]
+
 
 def is_delivered() -> Column:
     return F.col("order_status") == "delivered"
@@ -63,6 +67,11 @@ def valid_orders(retail_orders: DataFrame) -> DataFrame:
     return retail_orders.where(all_present("order_id", "customer_id"))
 
 
+def payments_of(orders: DataFrame, order_payments: DataFrame) -> DataFrame:
+    """All payments of ``orders`` and few others, picked before any shuffle. Payments have no time to filter on."""
+    return likely_members(order_payments, orders.select("order_id"))
+
+
 def paid_totals(order_payments: DataFrame) -> DataFrame:
     """The sum of all payments per order, as ``payment_value``."""
     payments = order_payments.where(F.isnotnull("order_id"))

@@ -15,6 +15,7 @@ from ordermart.models.retail import (
     has_installments,
     is_credit_card,
     is_delivered,
+    payments_of,
 )
 from ordermart.operators.skew import spread_join
 
@@ -65,7 +66,7 @@ def segment_figures(
     into plain ones, which spares Spark from copying every row once for each.
     """
     per_order = (
-        spread_join(orders, payment_lines(order_payments), "order_id", "left", probe)
+        spread_join(orders, payment_lines(payments_of(orders, order_payments)), "order_id", "left", probe)
         .groupBy("order_id", "customer_id", *periods, "by_card", "in_installments")
         .agg(
             F.sum(F.coalesce("lines", F.lit(1))).alias("lines"),

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from ordermart.functions import any_missing, count_or_zero
 from ordermart.operators.stacking import stack
 
+TALLY = "audit_tally"
+
 _TOTAL = "total_rows"
 
 
@@ -55,6 +57,14 @@ class Audit:
         """One verdict per column for all of ``rows``. It reads only the audited columns and shuffles no rows."""
         return self.report(rows.agg(*self.counters()))
 
+    def tally(self) -> Column:
+        """All ``counters`` as the one aggregate ``TALLY``. Within a model's own grouping, it spares a second scan."""
+        return F.struct(*self.counters()).alias(TALLY)
+
+    def check_tallies(self, groups: DataFrame) -> DataFrame:
+        """Like ``check``, for the rows behind ``groups`` that have a ``tally``."""
+        return self.report(groups.agg(*(F.sum(f"{TALLY}.{name}").alias(name) for name in (_TOTAL, *self.messages))))
+
 
 def require_passed(*checks: DataFrame) -> None:
     """Raise ``AuditError`` with the message of every failed verdict in the results of ``Audit.check``."""

@@ -41,23 +41,6 @@ def union_of(sets: str, size: int) -> Column:
     return F.array(*(F.bit_or(F.col(sets)[word]) for word in _words(size)))
 
 
-def members(sets: str, size: int) -> Column:
-    """The item numbers in a set, as an array."""
-    catalogue = F.sequence(F.lit(0), F.lit(size - 1))
-    return F.filter(catalogue, lambda item: F.bit_get(F.col(sets)[(item / _WORD).cast("int")], item % _WORD) == 1)
-
-
-def likely_members(rows: DataFrame, keys: DataFrame, key: str, words: int) -> DataFrame:
-    """All ``rows`` whose key is among ``keys``, and a few others, without shuffling any.
-
-    The keys are hashed into a bitmap. What is broadcast has at most ``words`` rows, however many keys there are.
-    """
-    fingerprint = F.xxhash64(key)
-    word, place = F.pmod(F.shiftright(fingerprint, 6), F.lit(words)), F.pmod(fingerprint, F.lit(_WORD))
-    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(single_bit(place)).alias("_bits"))
-    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.bit_get("_bits", place) == 1), "left_semi")
-
-
 def cooccurrences(rows: DataFrame, sets: str, size: int) -> DataFrame:
     """In how many ``sets`` each ``item_a`` occurs together with each greater ``item_b``.
 

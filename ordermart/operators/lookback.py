@@ -1,24 +1,29 @@
-"""Run intervals, arrival times, and the keys that an incremental run has to recompute."""
+"""Run intervals, arrival times, and the keys that an incremental run has to recompute.
+
+Such a run recomputes each of its keys from that key's whole history. Unlike adding to the stored figures, that
+makes overlapping lookbacks and reruns harmless.
+"""
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from collections.abc import Mapping
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions import day_of, instant
-from ordermart.operators.bitsets import likely_members
-from ordermart.operators.skew import has_small_input, spread_join
 from ordermart.operators.stacking import stack
 from ordermart.session import checkpoint
-from ordermart.settings import IN_MEMORY_ROWS
+from ordermart.sources.schemas import SCHEMAS
 
 # The run for a day starts at this hour on the day after, and sees what has been loaded until then.
 RUN_HOUR = 2
 
-# With more keys than this per 64-bit word, a bitmap lets through too many other rows to be worth it.
-_KEYS_PER_WORD = 32
+
+def run_start(day: date) -> datetime:
+    """When the nightly run for ``day`` starts."""
+    return datetime.combine(day + timedelta(days=1), time(RUN_HOUR))
 
 
 def loaded_before(rows: DataFrame, moment: date) -> DataFrame:
@@ -26,22 +31,33 @@ def loaded_before(rows: DataFrame, moment: date) -> DataFrame:
     return rows.where(F.col("loaded_at") < instant(moment))
 
 
+def sources_at(sources: Mapping[str, DataFrame], moment: date) -> dict[str, DataFrame]:
+    """Source tables as they stood at ``moment``. Those that record no loads count whole."""
+    dated = {name: loaded_before(rows, moment) for name, rows in sources.items() if "loaded_at" in SCHEMAS[name]}
+    return {**sources, **dated}
+
+
+def loaded_since(moment: date) -> Column:
+    """Whether a row is one that ``loaded_before`` leaves out."""
+    return F.col("loaded_at") >= instant(moment)
+
+
 def first_run_day() -> Column:
     """The earliest day whose nightly run sees a row."""
     return day_of(F.col("loaded_at") - F.lit(timedelta(hours=RUN_HOUR)))
 
 
-def in_interval(time: str, first_day: date, last_day: date | None, lookback_days: int = 0) -> Column:
-    """Whether ``time`` falls on one of the days, or in the lookback before them. The end may be left open."""
+def in_interval(column: str, first_day: date, last_day: date | None, lookback_days: int = 0) -> Column:
+    """Whether ``column`` falls on one of the days, or in the lookback before them. The end may be left open."""
     if lookback_days < 0 or (last_day is not None and last_day < first_day):
         raise ValueError("An interval cannot end before it starts, nor have a negative lookback.")
-    started = F.col(time) >= instant(first_day - timedelta(days=lookback_days))
-    return started if last_day is None else started & (F.col(time) < instant(last_day + timedelta(days=1)))
+    started = F.col(column) >= instant(first_day - timedelta(days=lookback_days))
+    return started if last_day is None else started & (F.col(column) < instant(last_day + timedelta(days=1)))
 
 
 def touched_keys(facts: DataFrame, key: str, is_recent: Column) -> DataFrame:
-    """The distinct keys of the recent facts."""
-    return facts.where(is_recent & F.isnotnull(key)).select(key).distinct()
+    """The distinct keys of the recent facts, computed once and kept."""
+    return checkpoint(facts.where(is_recent & F.isnotnull(key)).select(key).distinct())
 
 
 def keys_to_recompute(key: str, known: DataFrame, stored: DataFrame, active: DataFrame) -> DataFrame:
@@ -50,21 +66,3 @@ def keys_to_recompute(key: str, known: DataFrame, stored: DataFrame, active: Dat
     signs = stack(*(rows.select(key, F.lit(True).alias(name)) for name, rows in frames.items()))
     is_due = (F.count("known") > 0) & ((F.count("active") > 0) | (F.count("stored") == 0))
     return signs.where(F.isnotnull(key)).groupBy(key).agg(is_due.alias("due")).where("due").select(key)
-
-
-def history_of(facts: DataFrame, keys: DataFrame) -> DataFrame:
-    """All facts, however old, of the distinct ``keys``: one column, named and typed as in ``facts``.
-
-    Recomputing a key from its whole history, instead of adding to its stored figures, is what makes
-    overlapping lookbacks and reruns harmless.
-    """
-    (key,) = keys.columns
-    if has_small_input(facts):
-        return facts.join(keys, key, "left_semi")
-    # Left to itself, Spark would shuffle all facts before it finds out that the keys are few.
-    keys = checkpoint(keys)
-    count, limit = keys.count(), IN_MEMORY_ROWS.of(keys)
-    if count <= limit:
-        return facts.join(F.broadcast(keys), key, "left_semi")
-    candidates = likely_members(facts, keys, key, words=limit) if count <= _KEYS_PER_WORD * limit else facts
-    return spread_join(candidates, keys, key, "left_semi", probe=facts)

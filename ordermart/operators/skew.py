@@ -7,33 +7,41 @@ chooses the plan: the result is the same whichever keys are found.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.session import checkpoint
-from ordermart.settings import HOT_KEY_ROWS, IN_MEMORY_ROWS, SHUFFLE_PARTITIONS, SMALL_INPUT_BYTES
+from ordermart.settings import HOT_KEY_ROWS, IN_MEMORY_ROWS, SHUFFLE_PARTITIONS
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_REMEMBERED_SECONDS = 3600
+
+
+@dataclass(frozen=True)
+class _Probe:
+    """Key columns to sample. Probes are equal if their plans and settings are, for as long as a run may last."""
+
+    keys: DataFrame = field(compare=False)
+    plan: int
+    tasks: int
+    hot_rows: int
+    period: float
 
 
 def hot_key_condition(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A condition that holds for the rows of hot keys, or None if there are none.
 
     A key, null included, is hot if it alone has more than a task's fair share of the rows. There are
-    therefore never more hot keys than shuffle partitions.
+    therefore never more hot keys than shuffle partitions. Jobs that ask about the same rows share one sample.
     """
-    if has_small_input(rows):
-        return None
-    tasks, hot_rows = SHUFFLE_PARTITIONS.of(rows), HOT_KEY_ROWS.of(rows)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    fingerprint = F.xxhash64(*key)
-    sample = rows.select(*key).sample(fraction, seed=0).select(fingerprint.alias("fingerprint"))
-    counts = dict(sample.rollup("fingerprint").count().orderBy(F.desc("count")).take(tasks + 1))
-    sampled_rows = counts.pop(None, 0)
-    hot = [value for value, count in counts.items() if count >= max(hot_rows * fraction, sampled_rows / tasks)]
-    return fingerprint.isin(hot) if hot else None
+    keys, period = rows.select(*key), time.monotonic() // _REMEMBERED_SECONDS
+    hot = _hot_hashes(_Probe(keys, keys.semanticHash(), SHUFFLE_PARTITIONS.of(rows), HOT_KEY_ROWS.of(rows), period))
+    return F.xxhash64(*key).isin(hot) if hot else None
 
 
 def spread_join(
@@ -64,8 +72,10 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_in_memory(rows) else rows
 
 
-def has_small_input(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` reads is known to be small. This asks the plan and runs no job."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
-    return sum(sizes) < SMALL_INPUT_BYTES.of(rows)
+@lru_cache(maxsize=32)
+def _hot_hashes(probe: _Probe) -> list[int]:
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / probe.hot_rows)
+    sample = probe.keys.sample(fraction, seed=0).select(F.xxhash64(*probe.keys.columns).alias("hash"))
+    counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(probe.tasks + 1))
+    least = max(probe.hot_rows * fraction, counts.pop(None, 0) / probe.tasks)
+    return [value for value, count in counts.items() if count >= least]

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ordermart.functions import day_of
 from ordermart.models.order_activity import activity_figures
 from ordermart.models.retail import PURCHASED_AT, RETAIL_LOOKBACK_DAYS, current_user_ids, valid_orders
-from ordermart.operators.lookback import first_run_day, in_interval
+from ordermart.operators.lookback import first_run_day, in_interval, loaded_before, run_start, touched_keys
+from ordermart.operators.membership import likely_members
 from ordermart.operators.stacking import stack
 from ordermart.session import target_folder
 from ordermart.sinks import Table
@@ -28,8 +29,8 @@ def order_activity_catch_up(
     """Apply the order activity refresh of each day in turn, exactly as it would have run that night.
 
     Each day's upsert is labelled with the day, so after a stop the job goes on with the first unfinished
-    one. That includes any days between the table's last one and ``first_day``. The sources are read once
-    for the whole range, not once per day.
+    one. That includes any days between the table's last one and ``first_day``. The batches of all days are
+    worked out together, and only from the rows of the customers who are due on one of them.
     """
     customers, orders = read_tables(spark, source, "customers", "retail_orders")
     folder = target_folder(spark, target)
@@ -39,23 +40,25 @@ def order_activity_catch_up(
     if not days:
         return table.read()
 
-    figures = _figures_by_run(valid_orders(orders), finished, last_day, lookback_days)
-    by_day = Table(spark, f"{folder}/order_activity_batches", partition_by="refreshed_for")
-    by_day.replace(current_user_ids(customers).join(figures, "customer_id"))
-    batches, day = by_day.read(), F.col("refreshed_for")
-
+    orders = valid_orders(orders)
     if not table.exists():
-        starting = batches.where(day == finished).withColumn("refreshed_for", F.lit(None).cast("date"))
-        table.replace(starting, finished.isoformat())
-    for run_day in days:
-        table.upsert(batches.where(day == run_day), run_day.isoformat(), check_key=False)
+        figures = activity_figures(loaded_before(orders, run_start(finished)))
+        starting = current_user_ids(customers).join(figures, "customer_id")
+        table.replace(starting.withColumn("refreshed_for", F.lit(None).cast("date")), finished.isoformat())
+
+    due = touched_keys(orders, "customer_id", in_interval(PURCHASED_AT, days[0], last_day, lookback_days))
+    figures = _figures_by_run(likely_members(orders, due), finished, last_day, lookback_days)
+    by_day = Table(spark, f"{folder}/order_activity_batches", partition_by="refreshed_for")
+    by_day.replace(current_user_ids(likely_members(customers, due)).join(figures, "customer_id"))
+    for day in days:
+        table.upsert(by_day.read().where(F.col("refreshed_for") == day), day.isoformat(), unique=False)
     return table.read()
 
 
 def _figures_by_run(orders: DataFrame, finished: date, last_day: date, lookback_days: int) -> DataFrame:
     """A row per customer and day whose run recomputes them, with the figures that this run sees.
 
-    The day ``finished`` stands for everything before the range, and has a row for every ordering customer.
+    The day ``finished`` stands for everything before the range.
     """
     first_day = finished + timedelta(days=1)
     seen = orders.withColumn("refreshed_for", F.greatest(first_run_day(), F.lit(finished)))
@@ -82,4 +85,4 @@ def _figures_by_run(orders: DataFrame, finished: date, last_day: date, lookback_
         "refreshed_for",
         "due",
     )
-    return running.where(F.col("due") | (F.col("refreshed_for") == finished)).drop("due")
+    return running.where("due").drop("due")

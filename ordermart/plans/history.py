@@ -22,7 +22,8 @@ def customer_segments_backfill(
 ) -> DataFrame:
     """Store the segment figures of every customer and purchase month, in a table divided by month.
 
-    With ``months`` (any day in each), only those months are read and replaced, all at once or not at all.
+    With ``months`` (any day in each), only those months are replaced, all at once or not at all. Only their orders
+    are read; the payments are scanned whole, but cut down to those orders before they are shuffled.
     """
     customers, orders, payments = read_tables(spark, source, "customers", "retail_orders", "order_payments")
     table = Table(spark, f"{target_folder(spark, target)}/monthly_segments", partition_by="purchase_month")

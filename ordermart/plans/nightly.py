@@ -1,7 +1,7 @@
 """The nightly jobs: build each model from all its sources, check it and publish it.
 
-``nightly_run`` is the call for the scheduler. The jobs for single models return the rows that they built,
-and record ``run``, if given, with what they publish.
+``nightly_run`` is the full rebuild; ``nightly_incremental_run`` keeps the same tables current in between. The jobs
+for single models return the rows that they built, and record ``run``, if given, with what they publish.
 """
 
 from __future__ import annotations
@@ -10,20 +10,19 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ordermart.functions import count_or_zero
-from ordermart.models.car_models import car_names, car_orders, number_names, require_clean_rows, totals_by_name
-from ordermart.models.lifetime_value import USER_ORDER_AUDIT, lifetime_value, user_orders, user_totals
+from ordermart.models.car_models import CAR_ORDER_AUDIT, audited_totals, car_orders, car_totals
+from ordermart.models.lifetime_value import lifetime_value, user_orders
 from ordermart.models.order_activity import order_activity
 from ordermart.models.payment_summary import payment_summary
 from ordermart.models.placeholder import placeholder
+from ordermart.models.retail import customer_rows
 from ordermart.models.segments import DEFAULT_END, DEFAULT_START, segments
-from ordermart.operators.audits import require_passed
 from ordermart.operators.stacking import stack
-from ordermart.plans.publishing import ModelTables
+from ordermart.plans.publishing import ModelTables, name_models
+from ordermart.plans.user_totals import published_user_totals, upsert_user_totals
 from ordermart.session import checkpoint, side_by_side, target_folder
-from ordermart.sources import SCHEMAS, Source, read_table, read_tables
+from ordermart.sources import SCHEMAS, Source, read_table, read_tables, source_state
 
 
 def car_model_orders(
@@ -35,10 +34,9 @@ def car_model_orders(
     stale last row, so the table is replaced instead.
     """
     orders, cars, models = read_tables(spark, source, "vehicle_orders", "cars", "car_models")
-    orders = car_orders(orders)
-    require_clean_rows(orders, models)
-    tables = ModelTables(spark, target_folder(spark, target), "car_model_orders", "id")
-    return tables.replace(number_names(totals_by_name(orders, car_names(cars, models))), run)
+    per_car = checkpoint(car_totals(car_orders(orders), CAR_ORDER_AUDIT.tally()))
+    tables = ModelTables(spark, target_folder(spark, target), "car_model_orders")
+    return tables.replace(audited_totals(per_car, cars, models), run)
 
 
 def customer_lifetime_value(
@@ -46,27 +44,27 @@ def customer_lifetime_value(
 ) -> DataFrame:
     """Publish each user's lifetime value and order count, ranked and averaged across all users."""
     orders = user_orders(read_table(spark, source, "vehicle_orders"))
-    require_passed(USER_ORDER_AUDIT.check(orders))
-    tables = ModelTables(spark, target_folder(spark, target), "customer_lifetime_value", "user_id")
-    return tables.upsert(lifetime_value(checkpoint(user_totals(orders))), run)
+    folder = target_folder(spark, target)
+    totals = upsert_user_totals(published_user_totals(spark, folder), orders, run)
+    return ModelTables(spark, folder, "customer_lifetime_value").upsert(lifetime_value(totals), run)
 
 
 def customer_payment_summary(
     spark: SparkSession, source: Source, target: str | None = None, run: str | None = None
 ) -> DataFrame:
     """Publish payment total, order count, mean order value and purchase dates of every customer."""
-    built = payment_summary(*read_tables(spark, source, "customers", "retail_orders", "order_payments"))
-    tables = ModelTables(spark, target_folder(spark, target), "customer_payment_summary", "customer_id")
-    return tables.upsert(built, run)
+    customers, orders, payments = read_tables(spark, source, "customers", "retail_orders", "order_payments")
+    tables = ModelTables(spark, target_folder(spark, target), "customer_payment_summary")
+    return tables.upsert_sound(payment_summary(customers, orders, payments), run, customer_rows(customers))
 
 
 def customer_order_activity(
     spark: SparkSession, source: Source, target: str | None = None, run: str | None = None
 ) -> DataFrame:
     """Publish user id, order count and first and last purchase of each customer who has ordered."""
-    built = order_activity(*read_tables(spark, source, "customers", "retail_orders"))
-    tables = ModelTables(spark, target_folder(spark, target), "customer_order_activity", "customer_id")
-    return tables.upsert(built, run)
+    customers, orders = read_tables(spark, source, "customers", "retail_orders")
+    tables = ModelTables(spark, target_folder(spark, target), "customer_order_activity")
+    return tables.upsert_sound(order_activity(customers, orders), run, customer_rows(customers))
 
 
 def customer_segments(
@@ -78,9 +76,9 @@ def customer_segments(
     end: datetime = DEFAULT_END,
 ) -> DataFrame:
     """Publish every customer's delivered-order figures and value segment for the window ``start`` to ``end``."""
-    built = segments(*read_tables(spark, source, "customers", "retail_orders", "order_payments"), start, end)
-    tables = ModelTables(spark, target_folder(spark, target), "customer_segments", "customer_id")
-    return tables.upsert(built, run)
+    customers, orders, payments = read_tables(spark, source, "customers", "retail_orders", "order_payments")
+    tables = ModelTables(spark, target_folder(spark, target), "customer_segments")
+    return tables.upsert_sound(segments(customers, orders, payments, start, end), run, customer_rows(customers))
 
 
 def empty_model(spark: SparkSession, source: Source, target: str | None = None, run: str | None = None) -> DataFrame:
@@ -88,6 +86,16 @@ def empty_model(spark: SparkSession, source: Source, target: str | None = None,
     return ModelTables(spark, target_folder(spark, target), "empty_model").replace(placeholder(spark), run)
 
 
+MODEL_JOBS = {
+    "car_model_orders": car_model_orders,
+    "customer_lifetime_value": customer_lifetime_value,
+    "customer_payment_summary": customer_payment_summary,
+    "customer_order_activity": customer_order_activity,
+    "customer_segments": customer_segments,
+    "empty_model": empty_model,
+}
+
+
 def nightly_run(
     spark: SparkSession,
     source: Source,
@@ -95,44 +103,22 @@ def nightly_run(
     start: datetime = DEFAULT_START,
     end: datetime = DEFAULT_END,
     resume: bool = True,
+    schema: str | None = None,
 ) -> DataFrame:
     """Build, audit and publish all six models, and report the rows built, held back and published.
 
     The models do not depend on each other and run side by side. One that fails keeps its table as it was
-    and does not stop the others; its error is raised at the end. Calling again for the same interval builds
-    only what is still missing, unless ``resume`` is off.
+    and does not stop the others; its error is raised at the end. Calling again for the same window and unchanged
+    sources builds only what is still missing, unless ``resume`` is off. With ``schema``, written as
+    ``catalog.schema``, each table can from then on be read there under its model's name.
     """
     sources = {name: read_table(spark, source, name) for name in SCHEMAS}
     folder = target_folder(spark, target)
-    run = f"{start.isoformat()}/{end.isoformat()}"
-    jobs = {
-        "car_model_orders": car_model_orders,
-        "customer_lifetime_value": customer_lifetime_value,
-        "customer_payment_summary": customer_payment_summary,
-        "customer_order_activity": customer_order_activity,
-        "customer_segments": partial(customer_segments, start=start, end=end),
-        "empty_model": empty_model,
-    }
+    run = f"{start.isoformat()}/{end.isoformat()}/{source_state(spark, source, *SCHEMAS)}" if resume else None
+    jobs = MODEL_JOBS | {"customer_segments": partial(customer_segments, start=start, end=end)}
     models = [ModelTables(spark, folder, name) for name in jobs]
     pending = [model.name for model in models if not resume or model.published.label() != run]
     side_by_side(spark, [partial(jobs[name], spark, sources, folder, run) for name in pending])
-    return stack(*map(_report, models))
-
-
-def _report(model: ModelTables) -> DataFrame:
-    """One row about a model's latest run, taken from its tables so that a resumed run reports the same."""
-    one = F.lit(1)
-    published = model.published.read()
-    orders = F.col("count_of_orders") if "count_of_orders" in published.columns else F.lit(0)
-    rows = stack(
-        model.published.last_batch().select(one.alias("built")),
-        model.held.read().select(one.alias("built"), one.alias("held")),
-        published.select(one.alias("published"), orders.alias("orders")),
-    )
-    return rows.agg(
-        F.lit(model.name).alias("model_name"),
-        F.count("built").alias("built_rows"),
-        F.count("held").alias("held_rows"),
-        F.count("published").alias("published_rows"),
-        count_or_zero(F.sum("orders")).alias("published_orders"),
-    )
+    if schema:
+        name_models(spark, folder, schema)
+    return stack(*(model.report() for model in models)).drop("published_value")

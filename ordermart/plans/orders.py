@@ -8,24 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions import count_or_zero, instant, money_or_zero, month_of
-from ordermart.models.retail import PURCHASED_AT, valid_orders
+from ordermart.models.retail import NEWEST_ORDER_ROW, PURCHASED_AT, valid_orders
 from ordermart.operators.latest import latest_per_key
+from ordermart.operators.membership import likely_members
 from ordermart.operators.skew import spread_join
 from ordermart.operators.stacking import stack
 from ordermart.session import target_folder
 from ordermart.sinks import Table
 from ordermart.sources import Source, read_table, read_tables
 
-# Of several rows of one order, the one loaded last wins, and then the one that has come furthest.
-_NEWEST_ORDER_ROW = [
-    "loaded_at",
-    "order_delivered_customer_date",
-    "order_approved_at",
-    PURCHASED_AT,
-    "order_status",
-    "customer_id",
-]
-
 
 def upsert_retail_orders(
     spark: SparkSession, source: Source, target: str | None = None, since: datetime = datetime(2024, 12, 1)
@@ -39,12 +30,13 @@ def upsert_retail_orders(
     is_new = F.col("loaded_at") >= instant(since)
     table = Table(spark, f"{target_folder(spark, target)}/retail_orders", ["order_id"])
     if not table.exists():
-        table.replace(latest_per_key(orders.where(~is_new), ["order_id"], _NEWEST_ORDER_ROW))
+        table.replace(latest_per_key(orders.where(~is_new), ["order_id"], NEWEST_ORDER_ROW))
     run = since.isoformat()
-    table.upsert(latest_per_key(orders.where(is_new), ["order_id"], _NEWEST_ORDER_ROW), run)
+    table.upsert(latest_per_key(orders.where(is_new), ["order_id"], NEWEST_ORDER_ROW), run)
 
     stored = table.read()
-    replaced = table.read_before(run).select("order_id", F.lit("updated").alias("merge_action"))
+    earlier = likely_members(table.read_before(run), stored.where(is_new).select("order_id"))
+    replaced = earlier.select("order_id", F.lit("updated").alias("merge_action"))
     return stack(
         stored.where(is_new).join(replaced, "order_id", "left").fillna({"merge_action": "inserted"}),
         stored.where(~is_new).withColumn("merge_action", F.lit("kept")),

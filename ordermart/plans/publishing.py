@@ -3,56 +3,114 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators.audits import unsound_keys
-from ordermart.operators.skew import broadcast_if_small, spread_join
-from ordermart.session import checkpoint, side_by_side
+from ordermart.files import Location
+from ordermart.functions import count_or_zero, money_sum
+from ordermart.operators.audits import require_unique_key
+from ordermart.operators.sequence import in_sequence, key_total
+from ordermart.operators.stacking import stack
 from ordermart.sinks import Staged, Table
 
 log = logging.getLogger(__name__)
 
+# Each model with its unique key.
+MODEL_KEYS = {
+    "car_model_orders": "id",
+    "customer_lifetime_value": "user_id",
+    "customer_payment_summary": "customer_id",
+    "customer_order_activity": "customer_id",
+    "customer_segments": "customer_id",
+    "empty_model": None,
+}
+
+
+def name_models(spark: SparkSession, target: str, schema: str) -> None:
+    """Name the models published in ``target`` in ``schema``. A new session gets its names back the same way."""
+    for name in MODEL_KEYS:
+        Table(spark, f"{target}/{name}").give_name(f"{schema}.{name}")
+
 
 class ModelTables:
     """A model's ``published`` table, and beside it the rows that its latest run ``held`` back."""
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, key: str | None = None) -> None:
-        self.name = name
-        self.key = key
-        self.published = Table(spark, f"{folder}/{name}", [key] if key else [])
+    def __init__(self, spark: SparkSession, folder: str, name: str) -> None:
+        self.spark, self.folder, self.name, self.key = spark, folder, name, MODEL_KEYS[name]
+        self.published = Table(spark, f"{folder}/{name}", [self.key] if self.key else [])
         self.held = Table(spark, f"{folder}/{name}_held")
 
-    def upsert(self, rows: DataFrame, run: str | None = None) -> DataFrame:
-        """Upsert the rows with a sound key, hold back the others, and return all of them."""
-        built = self.published.stage(rows)
-        self.published.upsert(self._hold_back(built, run), run, check_key=False)
+    def upsert_sound(self, rows: DataFrame, run: str | None, probe: DataFrame) -> DataFrame:
+        """Upsert the rows with a sound key, hold back the others, and return all of them.
+
+        ``probe`` is a cheap frame in which every key occurs at least as often as in ``rows``.
+        """
+        sound, held = self._divided(rows, run, probe)
+        self.published.upsert(sound, run, unique=False)
+        return sound.rows.union(held.rows)
+
+    def upsert(self, rows: DataFrame, run: str | None) -> DataFrame:
+        """Upsert and return the rows of a model that cannot repeat a key. If it does, ``AuditError`` is raised."""
+        built = self._checked(rows)
+        self.published.upsert(built, run, unique=False)
         return built.rows
 
-    def replace(self, rows: DataFrame, run: str | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, run: str | None) -> DataFrame:
         """Like ``upsert``, but leave no row of an earlier run behind."""
-        built = self.published.stage(rows)
-        self.published.replace(self._hold_back(built, run), run)
+        built = self._checked(rows)
+        self.published.replace(built, run)
         return built.rows
 
-    def _hold_back(self, built: Staged, run: str | None) -> Staged:
-        """Set aside all rows whose key is null or repeated, since no one of them is the right one to keep."""
-        unsound = checkpoint(unsound_keys(built.rows, [self.key])) if self.key else None
-        if unsound is None or unsound.isEmpty():
-            self.held.clear(built.rows.schema, run)
-            return built
-
-        repeats = broadcast_if_small(unsound.withColumnRenamed("count", "_repeats"))
-        marked = spread_join(built.rows, repeats, self.key, "left")
-        is_held = F.isnull(self.key) | F.isnotnull("_repeats")
-        held, sound = side_by_side(
-            marked.sparkSession,
-            [
-                lambda: self.held.stage(marked.where(is_held).select(*built.rows.columns)),
-                lambda: self.published.stage(marked.where(~is_held).select(*built.rows.columns)),
-            ],
+    def report(self, rebuilt: DataFrame | None = None) -> DataFrame:
+        """One row about the latest run, taken from the tables so that a resumed run reports the same.
+
+        ``rebuilt`` has the sound rows that the run built, if those are not all that it published.
+        """
+        published = self.published.read()
+        orders = "count_of_orders" if "count_of_orders" in published.columns else "0"
+        value = next((name for name in ("life_time_value", "sum_of_orders") if name in published.columns), "0")
+        rows = stack(
+            (self.published.last_batch() if rebuilt is None else rebuilt).selectExpr("1 AS built"),
+            self.held.read().selectExpr("1 AS built", "1 AS held"),
+            published.selectExpr("1 AS published", f"{orders} AS orders", f"{value} AS value"),
+        )
+        return rows.agg(
+            F.lit(self.name).alias("model_name"),
+            *(F.count(kind).alias(f"{kind}_rows") for kind in ("built", "held", "published")),
+            count_or_zero(F.sum("orders")).alias("published_orders"),
+            money_sum("value").alias("published_value"),
+        )
+
+    def _checked(self, rows: DataFrame) -> Staged:
+        folder = f"{self._new_build()}/held=false"
+        rows.write.parquet(f"{self.folder}/{folder}")
+        built = self._staged([folder], rows)
+        if self.key:
+            require_unique_key(built.rows, [self.key])
+        self.held.create(rows.schema)
+        return built
+
+    def _divided(self, rows: DataFrame, run: str | None, probe: DataFrame) -> tuple[Staged, Staged]:
+        """Write ``rows`` once, into a folder for each table. No row of a repeated key is the right one to keep."""
+        counted = in_sequence(rows, [self.key], [], {"_copies": key_total(F.lit(1))}, probe)
+        is_held = F.isnull(self.key) | (F.col("_copies") > 1)
+        build = self._new_build()
+        counted.select(*rows.columns, is_held.alias("held")).write.parquet(f"{self.folder}/{build}", partitionBy="held")
+        written = Location(self.spark, f"{self.folder}/{build}")
+        sound, held = (
+            self._staged([f"{build}/{name}" for name in written.names(f"held={flag}")], rows)
+            for flag in ("false", "true")
         )
         self.held.replace(held, run)
-        log.warning("%s: rows with a null or repeated %s are held back in %s", self.name, self.key, self.held.path)
-        return sound
+        if held.paths:
+            log.warning("%s: rows with a null or repeated %s are held back in %s", self.name, self.key, self.held.path)
+        return sound, held
+
+    def _new_build(self) -> str:
+        """Rows are written outside both tables, and belong to one only once its version names their folder."""
+        return f"{self.name}_builds/{uuid.uuid4().hex}"
+
+    def _staged(self, paths: list[str], like: DataFrame) -> Staged:
+        return Staged(paths, self.spark.read.schema(like.schema).parquet(*(f"{self.folder}/{path}" for path in paths)))

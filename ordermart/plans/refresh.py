@@ -9,23 +9,25 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.models.lifetime_value import (
-    USER_ORDER_AUDIT,
-    VEHICLE_LOOKBACK_DAYS,
-    rank_users,
-    user_orders,
-    user_totals,
-)
+from ordermart.models.lifetime_value import VEHICLE_LOOKBACK_DAYS, rank_users, user_orders
 from ordermart.models.payment_summary import payment_figures, payment_summary_by_id
-from ordermart.models.retail import PURCHASED_AT, RETAIL_LOOKBACK_DAYS, customer_ids, valid_orders, with_worth
+from ordermart.models.retail import (
+    PURCHASED_AT,
+    RETAIL_LOOKBACK_DAYS,
+    customer_ids,
+    payments_of,
+    valid_orders,
+    with_worth,
+)
 from ordermart.models.segments import delivered_orders, segment_figures, with_segment
-from ordermart.operators.audits import require_passed
-from ordermart.operators.lookback import history_of, in_interval, keys_to_recompute, loaded_before, touched_keys
+from ordermart.operators.lookback import in_interval, keys_to_recompute, loaded_before, loaded_since, touched_keys
+from ordermart.operators.membership import with_keys
 from ordermart.operators.stacking import stack
 from ordermart.plans.nightly import car_model_orders
+from ordermart.plans.user_totals import upsert_user_totals
 from ordermart.session import checkpoint, target_folder
 from ordermart.sinks import Table
 from ordermart.sources import Source, read_table, read_tables
@@ -68,14 +70,13 @@ def lifetime_value_refresh(
     and ``lifetime_value_repair`` puts them right.
     """
     orders = user_orders(read_table(spark, source, "vehicle_orders"))
-    require_passed(USER_ORDER_AUDIT.check(orders))
     folder = target_folder(spark, target)
     totals = _stored_user_totals(orders, folder, first_day)
     recent_users = touched_keys(orders, "user_id", in_interval("created_at", first_day, last_day, lookback_days))
-    _upsert_user_totals(totals, history_of(orders, recent_users), first_day)
+    upsert_user_totals(totals, with_keys(orders, recent_users), first_day.isoformat(), _stamp(first_day), orders)
 
     ranked = Table(spark, f"{folder}/ranked_users", ["user_id"])
-    ranked.replace(_flag_refreshed(rank_users(checkpoint(totals.read())), first_day))
+    ranked.replace(_flag_refreshed(rank_users(totals.read()), first_day))
     return ranked.read()
 
 
@@ -86,19 +87,25 @@ def lifetime_value_repair(
     first_day: date = DEFAULT_FIRST_DAY,
     lookback_days: int = VEHICLE_LOOKBACK_DAYS,
 ) -> DataFrame:
-    """Refresh the stored user totals from ``first_day`` on, and include the users that the lookback misses.
+    """Refresh the stored lifetime values from ``first_day`` on, including the users that the lookback misses.
 
-    Those have nothing but old orders, of which some were loaded only now. They are marked ``repaired``.
-    Totals that were complete when ``first_day`` began then equal a full rebuild. The next refresh ranks them.
+    Those have nothing but old orders, of which some were loaded only now. Values that were complete when
+    ``first_day`` began then equal a full rebuild. Each user has their ``previous_value`` and a ``refresh_reason``:
+    "lookback", "late" or "kept".
     """
     orders = user_orders(read_table(spark, source, "vehicle_orders"))
-    require_passed(USER_ORDER_AUDIT.check(orders))
-    totals = _stored_user_totals(orders, target_folder(spark, target), first_day)
-    is_recent = in_interval("created_at", first_day, None, lookback_days)
-    news = orders.where(is_recent | in_interval("loaded_at", first_day, None))
-    users = checkpoint(news.groupBy("user_id").agg((~F.bool_or(is_recent)).alias("repaired")))
-    _upsert_user_totals(totals, history_of(orders, users.select("user_id")), first_day)
-    return totals.read().drop("refreshed_for").join(users, "user_id", "left").fillna({"repaired": False})
+    folder, run = target_folder(spark, target), f"repair {first_day}"
+    totals = _stored_user_totals(orders, folder, first_day)
+    is_news = in_interval("created_at", first_day, None, lookback_days) | loaded_since(first_day)
+    due_orders = with_keys(orders, touched_keys(orders, "user_id", is_news))
+    upsert_user_totals(totals, due_orders, run, _stamp(first_day), orders)
+
+    ranked = Table(spark, f"{folder}/ranked_users", ["user_id"])
+    ranked.replace(_flag_refreshed(rank_users(totals.read()), first_day))
+    previous = totals.read_before(run).select("user_id", F.col("life_time_value").alias("previous_value"))
+    is_recent = in_interval("last_order_date", first_day, None, lookback_days)
+    reason = F.when(is_recent, "lookback").when(F.col("refreshed"), "late").otherwise("kept")
+    return ranked.read().join(previous, "user_id", "left").withColumn("refresh_reason", reason).drop("refreshed")
 
 
 def payment_summary_refresh(
@@ -117,18 +124,19 @@ def payment_summary_refresh(
     table = Table(spark, f"{target_folder(spark, target)}/payment_summary", ["customer_id"])
     if not table.exists():
         customers, orders, payments = (loaded_before(rows, first_day) for rows in sources)
-        figures = payment_figures(with_worth(valid_orders(orders), payments))
-        table.replace(_stamped(payment_summary_by_id(customer_ids(customers), figures), None))
+        figures = payment_figures(with_worth(valid_orders(orders), payments, probe=valid_orders(sources[1])))
+        table.replace(payment_summary_by_id(customer_ids(customers), figures).withColumns(_stamp(None)))
 
     customers, orders, payments = sources
     orders = valid_orders(orders)
     newly_paid = touched_keys(payments, "order_id", in_interval("loaded_at", first_day, last_day))
     is_recent = in_interval(PURCHASED_AT, first_day, last_day, lookback_days)
-    active = stack(orders.where(is_recent), history_of(orders, newly_paid))
+    active = stack(orders.where(is_recent), with_keys(orders, newly_paid))
     touched = checkpoint(keys_to_recompute("customer_id", customers, table.read(), active))
 
-    figures = payment_figures(with_worth(history_of(orders, touched), payments, probe=orders))
-    table.upsert(_stamped(payment_summary_by_id(touched, figures), first_day), first_day.isoformat())
+    history = checkpoint(with_keys(orders.select("order_id", "customer_id", PURCHASED_AT), touched))
+    figures = payment_figures(with_worth(history, payments_of(history, payments), probe=orders))
+    table.upsert(payment_summary_by_id(touched, figures).withColumns(_stamp(first_day)), first_day.isoformat())
     return _flag_refreshed(table.read(), first_day)
 
 
@@ -167,17 +175,13 @@ def customer_segments_refresh(
 def _stored_user_totals(orders: DataFrame, folder: str, first_day: date) -> Table:
     totals = Table(orders.sparkSession, f"{folder}/user_totals", ["user_id"])
     if not totals.exists():
-        _upsert_user_totals(totals, loaded_before(orders, first_day), None)
+        upsert_user_totals(totals, loaded_before(orders, first_day), None, _stamp(None), orders)
     return totals
 
 
-def _upsert_user_totals(totals: Table, orders: DataFrame, day: date | None) -> None:
-    totals.upsert(_stamped(user_totals(orders), day), check_key=False)
-
-
-def _stamped(rows: DataFrame, day: date | None) -> DataFrame:
+def _stamp(day: date | None) -> dict[str, Column]:
     """Record on each row the first day of the interval for which it was recomputed."""
-    return rows.withColumn("refreshed_for", F.lit(day).cast("date"))
+    return {"refreshed_for": F.lit(day).cast("date")}
 
 
 def _flag_refreshed(rows: DataFrame, day: date) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions import any_missing, day_of, missing_names, money_sum
@@ -64,26 +64,25 @@ def _dropped_rows(rows: DataFrame, table_name: str) -> DataFrame:
 def audited_load_publish(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Publish each load of vehicle orders that passes the audits, hold the others back whole, report by day.
 
-    A load is all rows with one ``loaded_at``. Loads found in either table are settled and left alone, so a
-    rerun, also after a stop between the two writes, adds only what is missing.
+    A load is all rows with one ``loaded_at``. One that lies whole in the right table is left alone, so a rerun, also
+    after a stop between the two writes, adds only what is missing. One that has grown since is judged and written
+    again, and withdrawn from the published table if it now fails.
     """
     orders = read_table(spark, source, "vehicle_orders")
     folder = target_folder(spark, target)
-    published, held = Table(spark, f"{folder}/published_loads"), Table(spark, f"{folder}/held_loads")
+    published, held = (Table(spark, f"{folder}/{name}_loads", ["loaded_at"]) for name in ("published", "held"))
+    verdicts, passed = checkpoint(_failed_audits_per_load(orders)), F.size("failed_audits") == 0
 
-    verdicts = _failed_audits_per_load(orders)
-    for table in (published, held):
+    def settle(table: Table, belongs: Column, *notes: str) -> None:
+        due, misplaced = verdicts.where(belongs), None
         if table.exists():
-            verdicts = verdicts.join(table.read().select("loaded_at").distinct(), "loaded_at", "left_anti")
-    judged = spread_join(orders, checkpoint(verdicts), "loaded_at").select(*orders.columns, "failed_audits")
-    passed = F.size("failed_audits") == 0
-    side_by_side(
-        spark,
-        [
-            lambda: published.append(judged.where(passed).drop("failed_audits")),
-            lambda: held.append(judged.where(~passed)),
-        ],
-    )
+            stored = checkpoint(table.read().groupBy("loaded_at").agg(F.count("*").alias("rows")))
+            due = due.join(stored, ["loaded_at", "rows"], "left_anti")
+            misplaced = verdicts.where(~belongs).join(stored, "loaded_at", "left_semi")
+        rows = spread_join(orders, due, "loaded_at").select(*orders.columns, *notes)
+        table.upsert(rows, remove=misplaced, unique=False)
+
+    side_by_side(spark, [lambda: settle(published, passed), lambda: settle(held, ~passed, "failed_audits")])
     return _loads_by_day(published.read(), held.read())
 
 
@@ -91,7 +90,7 @@ def _failed_audits_per_load(orders: DataFrame) -> DataFrame:
     messages = {**USER_ORDER_AUDIT.messages, **CAR_ORDER_AUDIT.messages}
     failures = [F.when(F.bool_or(F.isnull(column)), message) for column, message in messages.items()]
     loads = orders.withColumnRenamed("id", "order_id").groupBy("loaded_at")
-    return loads.agg(F.array_compact(F.array(*failures)).alias("failed_audits"))
+    return loads.agg(F.count("*").alias("rows"), F.array_compact(F.array(*failures)).alias("failed_audits"))
 
 
 def _loads_by_day(published: DataFrame, held: DataFrame) -> DataFrame:

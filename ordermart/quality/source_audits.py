@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions import any_missing, count_or_zero, day_of
+from ordermart.functions import any_missing, count_or_zero, day_of, row_hash
 from ordermart.models.car_models import CAR_ORDER_AUDIT, NAME_AUDIT
 from ordermart.models.lifetime_value import USER_ORDER_AUDIT
 from ordermart.operators.calendar import fill_days
@@ -54,8 +54,11 @@ def audit_grain(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def grain_report(rows: DataFrame, table_name: str, key: list[str]) -> DataFrame:
-    """One row on how well ``key`` identifies ``rows``. Rows that differ only in ``loaded_at`` do not conflict."""
-    content = F.struct(*rows.drop(*key, "loaded_at").columns)
+    """One row on how well ``key`` identifies ``rows``. Rows that differ only in ``loaded_at`` do not conflict.
+
+    Contents are compared by a 64-bit hash, so this is a hash aggregate that shuffles nothing but keys and numbers.
+    """
+    content = row_hash(*rows.drop(*key, "loaded_at").columns)
     per_key = rows.groupBy(*key).agg(F.count("*").alias("rows"), (F.min(content) != F.max(content)).alias("differs"))
     is_null = any_missing(*key)
     is_repeated = ~is_null & (F.col("rows") > 1)

@@ -24,9 +24,6 @@ SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 # A key with fewer rows is never treated as hot.
 HOT_KEY_ROWS = Setting("spark.ordermart.hotKeyRows", 100_000)
 
-# An input below this size is not examined before planning, since one task gets through it in a moment.
-SMALL_INPUT_BYTES = Setting("spark.ordermart.smallInputBytes", 16 << 20)
-
 # An ordering is not cut into slices of fewer rows.
 MIN_SLICE_ROWS = Setting("spark.ordermart.minSliceRows", 1_000)
 

@@ -1,43 +1,40 @@
-"""A published table: Parquet folders written by Spark, and a small file that says which of them count.
+"""A published table: Parquet files written by Spark, and a small file that says which of them count.
 
-    <path>/data/table_write=<version>-<id>/    one folder per write, never changed afterwards
-    <path>/versions/<version>.json             the folders that make up the table from then on
+    <path>/data/table_write=<id>/      one folder per write, never changed afterwards
+    <path>/versions/<version>.json     the folders and files that make up the table from then on
 
-Spark cannot overwrite Parquet atomically, nor while reading it. So every change goes to a new folder and
-takes effect when its version file appears. A job that stops before that leaves the table as it was. A table
-has one writer at a time, and nothing is ever deleted here: see ``Table.unused_folders``.
+Spark cannot overwrite Parquet atomically, nor while reading it. So every change goes to a new folder and takes
+effect when its version file appears; a job that stops before that leaves the table as it was. The listed files hold
+exactly the table's rows, so every read is a plain scan. A table has one writer at a time, and nothing is deleted.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
+from itertools import dropwhile, takewhile
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermart.catalog import name_files
 from ordermart.files import Location
 from ordermart.operators.audits import require_unique_key
-from ordermart.operators.latest import top_per_key
+from ordermart.operators.membership import with_keys, without_keys
 from ordermart.sources.schemas import SchemaError
 
 _WRITE = "table_write"
-_REMOVED = "_removed"
-
-# Upserted batches are merged into one folder once there are more than this many, or once they outweigh
-# both the rows they amend and this many bytes.
-MAX_BATCHES = 16
-MIN_MERGE_BYTES = 1 << 30
 
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows that are written but not yet part of their table, so that they can be checked first."""
+    """Rows that are written but not yet part of a table. ``paths`` lie three levels below the table's parent."""
 
-    folder: str
+    paths: list[str]
     rows: DataFrame
 
 
@@ -46,13 +43,13 @@ class _Version:
     number: int
     label: str | None
     schema: dict
-    key: list[str]
-    folders: list[str]
+    partition_by: str | None
+    paths: list[str]
     batch: list[str]
 
 
 class Table:
-    """The table at ``path``. Writers give its unique ``key`` or the column to ``partition_by``, if any.
+    """The table at ``path``. Writers give its ``key`` or the column to ``partition_by``, if any.
 
     Each change may carry a ``label`` that names the run or batch behind it. Label and rows take effect
     together, which lets a restarted job see exactly how far it had come.
@@ -61,185 +58,161 @@ class Table:
     def __init__(
         self, spark: SparkSession, path: str, key: Sequence[str] = (), partition_by: str | None = None
     ) -> None:
-        self.spark = spark
-        self.path = path
-        self.key = list(key)
-        self.partition_by = partition_by
+        self.spark, self.path, self.key, self.partition_by = spark, path, list(key), partition_by
+        self._parent, _, self._name = path.rpartition("/")
 
     def exists(self) -> bool:
-        return self._latest_number() > 0
+        return any(self._history())
 
     def label(self) -> str | None:
         """The label of the latest change."""
-        version = self._latest()
-        return version.label if version else None
+        return next((version.label for version in self._history()), None)
 
     def read(self) -> DataFrame:
         """The rows as of now. Later changes do not affect the returned frame."""
-        return self._read(self._required())
+        latest = self._latest()
+        return self._scan(latest.paths, latest.schema, latest.partition_by)
 
     def read_before(self, label: str) -> DataFrame | None:
         """The rows as they were before the latest changes that carry ``label``; None if there were none."""
-        version = self._latest()
-        while version and version.label == label:
-            version = self._version(version.number - 1)
-        return self._read(version) if version else None
+        version = next(dropwhile(lambda version: version.label == label, self._history()), None)
+        return version and self._scan(version.paths, version.schema, version.partition_by)
 
     def last_batch(self) -> DataFrame:
         """The rows that the latest change brought."""
-        version = self._required()
-        return self._visible(self._scan(version.batch, version.schema))
-
-    def unused_folders(self, keep_versions: int = 2) -> list[str]:
-        """The data folders that the latest versions do not need, for a retention job to clear."""
-        latest = self._latest_number()
-        versions = [self._version(number) for number in range(max(1, latest - keep_versions + 1), latest + 1)]
-        used = {folder.split("/")[0] for version in versions for folder in version.folders + version.batch}
-        under_way = f"{_WRITE}={latest + 1:010d}"
-        names = self._data("").names(f"{_WRITE}=*")
-        return [f"{self.path}/data/{name}" for name in names if name not in used and name < under_way]
+        latest = self._latest()
+        return self._scan(latest.batch, latest.schema, latest.partition_by)
+
+    def batches_since(self, label: str | None) -> DataFrame:
+        """The rows that all changes after the latest one with ``label`` brought."""
+        latest, since = self._latest(), takewhile(lambda version: version.label != label, self._history())
+        return self._scan([path for version in since for path in version.batch], latest.schema, latest.partition_by)
+
+    def read_appends(self) -> DataFrame:
+        """All that has been appended, as a stream. Writes that never took effect are left out."""
+        latest, data = self._latest(), f"{self.path}/data"
+        appended = {path.rpartition("/")[2] for path in latest.paths}
+        abandoned = [name.partition("=")[2] for name in Location(self.spark, data).names() if name not in appended]
+        stream = self.spark.readStream.schema(StructType.fromJson(latest.schema).add(_WRITE, "string")).parquet(data)
+        return stream.where(~F.col(_WRITE).isin(abandoned)).drop(_WRITE)
+
+    def give_name(self, name: str) -> None:
+        """Let plain SQL read the table as ``catalog.schema.table``, now and after every later change."""
+        if not (record := Location(self.spark, f"{self.path}/names/{name}.name")).is_file():
+            record.create_text(name)
+        self._point_names_at(self._latest())
 
     def create(self, schema: StructType) -> None:
-        """Publish the table without rows, unless it exists."""
+        """Publish the table without rows, unless it exists. This takes no Spark job."""
         if not self.exists():
-            self.clear(schema)
-
-    def clear(self, schema: StructType, label: str | None = None) -> None:
-        """Publish a version without rows. This takes no Spark job."""
-        self._commit(_Version(self._latest_number() + 1, label, schema.jsonValue(), self.key, [], []))
+            self._commit(_Version(1, None, schema.jsonValue(), self.partition_by, [], []))
 
     def stage(self, rows: DataFrame | Staged) -> Staged:
         """Write ``rows`` to a new folder of this table without publishing them."""
         if isinstance(rows, Staged):
             return rows
-        folder = f"{_WRITE}={self._latest_number() + 1:010d}-{uuid.uuid4().hex}"
+        folder, writer = f"{self._name}/data/{_WRITE}={uuid.uuid4().hex}", rows.write
         if self.partition_by:
             # Rebalancing merges small partitions into few files and still splits a large one over many tasks.
             writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        else:
-            writer = rows.write
-        writer.parquet(f"{self.path}/data/{folder}")
-        return Staged(folder, self._scan([folder], rows.schema.jsonValue()).select(*rows.columns))
+        writer.parquet(f"{self._parent}/{folder}")
+        return Staged([folder], self._scan([folder], rows.schema.jsonValue(), self.partition_by))
 
     def replace(self, rows: DataFrame | Staged, label: str | None = None) -> None:
         """Make ``rows`` the whole table."""
         batch = self.stage(rows)
-        self._publish(self._latest(), batch, [batch.folder], label)
+        self._publish(batch, batch.paths, label)
 
     def append(self, rows: DataFrame | Staged, label: str | None = None) -> None:
         """Add ``rows`` to a table without key."""
         if self.key:
             raise ValueError("A table with a key takes upserts, not appends.")
         batch = self.stage(rows)
-        stored = self._matching_version(batch)
-        self._publish(stored, batch, [*(stored.folders if stored else []), batch.folder], label)
+        self._publish(batch, self._paths_that_fit(batch) + batch.paths, label)
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[object], label: str | None = None) -> None:
         """Replace the partitions named by ``values`` (dates or numbers), even with nothing, and keep the rest."""
-        batch = self.stage(rows)
-        stored = self._matching_version(batch)
-        replaced = {f"{self.partition_by}={value}" for value in values}
-        written = self._partitions([batch.folder])
-        if any(folder.split("/")[1] not in replaced for folder in written):
+        batch, replaced = self.stage(rows), tuple(f"/{self.partition_by}={value}" for value in values)
+        old, new = self._partitions(self._paths_that_fit(batch)), self._partitions(batch.paths)
+        if not all(path.endswith(replaced) for path in new):
             raise ValueError("The rows reach beyond the partitions that they are to replace.")
-        old = self._partitions(stored.folders if stored else [])
-        kept = [folder for folder in old if folder.split("/")[1] not in replaced]
-        self._publish(stored, batch, kept + written, label)
+        self._publish(batch, [path for path in old if not path.endswith(replaced)] + new, label)
 
     def upsert(
-        self,
-        rows: DataFrame | Staged,
-        label: str | None = None,
-        remove_where: Column | None = None,
-        check_key: bool = True,
+        self, rows: DataFrame | Staged, label: str | None = None, remove: DataFrame | None = None, unique: bool = True
     ) -> None:
-        """Let each row replace the stored row with its key, or be inserted; other rows stay.
+        """Let ``rows`` take the place of the stored rows with their keys, and drop those with the keys in ``remove``.
 
-        A null or repeated key raises ``AuditError`` and changes nothing; callers that have just grouped by
-        the key may turn ``check_key`` off. Rows that meet ``remove_where`` remove their key instead. Only
-        the batch is written, so the cost follows the batch and not the table.
+        With ``unique``, a null or repeated key raises ``AuditError`` and changes nothing. Only the files that hold
+        one of the keys are written again, and only rows that are likely to go are shuffled.
         """
-        if not self.key:
-            raise ValueError("An upsert needs a table with a key.")
-        batch = self.stage(rows if remove_where is None else rows.withColumn(_REMOVED, remove_where))
-        if check_key:
+        if not self.key or self.partition_by:
+            raise ValueError("An upsert needs a table with a key and without partitions.")
+        batch = self.stage(rows)
+        if unique:
             require_unique_key(batch.rows, self.key)
-        stored = self._matching_version(batch)
-        folders = [*(stored.folders if stored else []), batch.folder]
-        if stored and self._is_due_for_merge(folders):
-            folders = [self.stage(self._overlay(folders, stored.schema, self.key)).folder]
-        self._publish(stored, batch, folders, label)
-
-    def _is_due_for_merge(self, folders: Sequence[str]) -> bool:
-        base, *batches = (self._data(folder).size() for folder in folders)
-        return len(batches) > MAX_BATCHES or sum(batches) > max(base, MIN_MERGE_BYTES)
-
-    def _read(self, version: _Version) -> DataFrame:
-        if version.key and len(version.folders) > 1:
-            return self._overlay(version.folders, version.schema, version.key)
-        return self._visible(self._scan(version.folders, version.schema))
-
-    def _overlay(self, folders: Sequence[str], schema: dict, key: list[str]) -> DataFrame:
-        """The first folder's rows, with the newest row per key from the later folders laid over them."""
-        base, batches = self._scan(folders[:1], schema), self._scan(folders[1:], schema)
-        newest = top_per_key(batches, key, [F.desc(_WRITE)], 1, "_rank").drop("_rank") if folders[2:] else batches
-        return self._visible(newest.unionByName(base.join(batches, key, "left_anti")))
-
-    def _scan(self, folders: Sequence[str], schema: dict) -> DataFrame:
-        columns = StructType([field for field in StructType.fromJson(schema) if field.name != _REMOVED])
-        columns.add(_REMOVED, "boolean").add(_WRITE, "string")
-        if not folders:
+        paths, schema = self._paths_that_fit(batch), batch.rows.schema.jsonValue()
+        if paths:
+            keys, stored = batch.rows.select(*self.key), self._scan(paths, schema)
+            keys = keys if remove is None else keys.union(remove.select(*self.key))
+            hit = with_keys(stored.select(*self.key, "_metadata.file_path"), keys).select("file_path").distinct()
+            if outdated := {_relative(file) for (file,) in hit.collect()}:
+                remaining = self.stage(without_keys(self._scan(sorted(outdated), schema), keys))
+                paths = sorted(set(map(_relative, stored.inputFiles())) - outdated) + remaining.paths
+        self._publish(batch, paths + batch.paths, label)
+
+    def _scan(self, paths: Sequence[str], schema: dict, partition_by: str | None = None) -> DataFrame:
+        columns, places = StructType.fromJson(schema), [f"{self._parent}/{path}" for path in paths]
+        if not paths:
             return self.spark.range(0).to(columns.toNullable())
-        reader = self.spark.read.schema(columns).option("basePath", f"{self.path}/data")
-        return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders)).select(*columns.names)
-
-    @staticmethod
-    def _visible(scanned: DataFrame) -> DataFrame:
-        return scanned.where(f"{_REMOVED} IS NOT TRUE").drop(_REMOVED, _WRITE)
-
-    def _partitions(self, folders: Sequence[str]) -> list[str]:
-        """``folders`` with each whole write replaced by the partition folders inside it."""
-        writes = [folder for folder in folders if "/" not in folder]
-        inside = [f"{write}/{name}" for write in writes for name in self._data(write).names(f"{self.partition_by}=*")]
-        return [folder for folder in folders if "/" in folder] + inside
-
-    def _matching_version(self, batch: Staged) -> _Version | None:
-        """The latest version, after making sure that ``batch`` has its columns."""
-        stored = self._latest()
-        offered = batch.rows.drop(_REMOVED).schema
-        if stored and _types(StructType.fromJson(stored.schema)) != _types(offered):
-            raise SchemaError(f"Rows of {offered.simpleString()} do not fit the table at {self.path}.")
-        return stored
-
-    def _publish(self, stored: _Version | None, batch: Staged, folders: list[str], label: str | None) -> None:
-        number = stored.number + 1 if stored else 1
-        schema = batch.rows.drop(_REMOVED).schema.jsonValue()
-        self._commit(_Version(number, label, schema, self.key, folders, [batch.folder]))
+        if not partition_by:
+            return self.spark.read.schema(columns).parquet(*places)
+        reader = self.spark.read.schema(StructType([*columns]).add(_WRITE, "string"))
+        return reader.option("basePath", f"{self.path}/data").parquet(*places).select(*columns.names)
+
+    def _partitions(self, paths: Sequence[str]) -> list[str]:
+        """``paths`` with each whole write replaced by the partition folders inside it."""
+        writes = [path for path in paths if path.rpartition("/")[2].startswith(_WRITE)]
+        inside = {write: Location(self.spark, f"{self._parent}/{write}").names("*=*") for write in writes}
+        return [path for path in paths if path not in inside] + [f"{at}/{name}" for at in inside for name in inside[at]]
+
+    def _paths_that_fit(self, batch: Staged) -> list[str]:
+        """What the table consists of, after making sure that ``batch`` has its columns."""
+        stored = next(self._history(), None)
+        if stored and _types(StructType.fromJson(stored.schema)) != _types(batch.rows.schema):
+            raise SchemaError(f"Rows of {batch.rows.schema.simpleString()} do not fit the table at {self.path}.")
+        return stored.paths if stored else []
+
+    def _publish(self, batch: Staged, paths: list[str], label: str | None) -> None:
+        number = next((version.number for version in self._history()), 0) + 1
+        self._commit(_Version(number, label, batch.rows.schema.jsonValue(), self.partition_by, paths, batch.paths))
 
     def _commit(self, version: _Version) -> None:
         self._version_file(version.number).create_text(json.dumps(asdict(version), indent=1))
+        self._point_names_at(version)
 
-    def _required(self) -> _Version:
-        version = self._latest()
-        if version is None:
+    def _point_names_at(self, version: _Version) -> None:
+        for record in Location(self.spark, f"{self.path}/names").names("*.name"):
+            schema = StructType.fromJson(version.schema)
+            name_files(self.spark, record.removesuffix(".name"), self._parent, version.paths, schema)
+
+    def _latest(self) -> _Version:
+        if not (version := next(self._history(), None)):
             raise FileNotFoundError(f"No table has been published at {self.path}.")
         return version
 
-    def _latest(self) -> _Version | None:
-        return self._version(self._latest_number())
-
-    def _latest_number(self) -> int:
-        name = Location(self.spark, f"{self.path}/versions").last_name("*.json")
-        return int(name.removesuffix(".json")) if name else 0
-
-    def _version(self, number: int) -> _Version | None:
-        return _Version(**json.loads(self._version_file(number).read_text())) if number else None
+    def _history(self) -> Iterator[_Version]:
+        """The versions from the latest backwards, each read when it is asked for."""
+        latest = Location(self.spark, f"{self.path}/versions").last_name("*.json") or "0"
+        for number in range(int(latest.removesuffix(".json")), 0, -1):
+            yield _Version(**json.loads(self._version_file(number).read_text()))
 
     def _version_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/versions/{number:010d}.json")
 
-    def _data(self, folder: str) -> Location:
-        return Location(self.spark, f"{self.path}/data/{folder}")
+
+def _relative(file_uri: str) -> str:
+    return "/".join(unquote(file_uri).split("/")[-4:])
 
 
 def _types(schema: StructType) -> dict[str, str]:

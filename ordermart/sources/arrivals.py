@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from ordermart.files import Location
 from ordermart.sources.schemas import SCHEMAS, conform
-from ordermart.sources.tables import Source, is_path, locate, read_table, stored_schema
+from ordermart.sources.tables import Source, is_path, locate, read_table, row_digest, stored_schema
 
 # A stream that starts on a full folder works through it in about this many batches, so that a stop loses
 # only part of the work. No batch is larger than the given bytes.
@@ -57,12 +57,12 @@ def _folder_schema(spark: SparkSession, path: str, name: str) -> StructType | st
 
 def _inbox(export: DataFrame, folder: str) -> str:
     """The folder with the export's files. It is recorded only when complete, and reused after a restart."""
-    record, rows = Location(export.sparkSession, f"{folder}/complete.json"), export.count()
+    record, (rows, digest) = Location(export.sparkSession, f"{folder}/complete.json"), row_digest(export).first()
     if not record.is_file():
         name = uuid.uuid4().hex
         export.write.option("maxRecordsPerFile", math.ceil(rows / _BACKLOG_BATCHES)).parquet(f"{folder}/{name}")
-        record.create_text(json.dumps({"name": name, "rows": rows}))
+        record.create_text(json.dumps({"name": name, "digest": digest}))
     inbox = json.loads(record.read_text())
-    if inbox["rows"] != rows:
+    if inbox["digest"] != digest:
         raise ValueError(f"The export behind {folder} has changed. A source that grows must be a folder of files.")
     return f"{folder}/{inbox['name']}"

@@ -6,9 +6,13 @@ from collections.abc import Mapping
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermart.catalog import name_folder, schema_for
 from ordermart.files import Location
+from ordermart.functions import row_hash
+from ordermart.operators.stacking import stack
 from ordermart.sources.schemas import SCHEMAS, SchemaError, conform
 
 # Where the tables are: a folder that holds ``<name>.parquet`` for each, or a mapping from each name to a
@@ -55,10 +59,36 @@ def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFr
     return [read_table(spark, source, name) for name in names]
 
 
-def register_views(spark: SparkSession, source: Source, *names: str) -> dict[str, str]:
-    """Offer source tables (by default all) to Spark SQL as global views, and return their qualified names."""
-    database = spark.conf.get("spark.sql.globalTempDatabase")
-    views = {name: f"ordermart_{name}" for name in names or SCHEMAS}
-    for name, view in views.items():
-        read_table(spark, source, name).createOrReplaceGlobalTempView(view)
-    return {name: f"{database}.{view}" for name, view in views.items()}
+def register_tables(
+    spark: SparkSession, source: Source, *names: str, schema: str | None = None
+) -> dict[str, str | DataFrame]:
+    """Enter the Parquet sources (by default all) in a catalog, and return a source that reads them by those names.
+
+    ``schema`` is written as ``catalog.schema``. By default each path gets one of its own in the session catalog.
+    """
+    places = {name: locate(source, name) for name in names or SCHEMAS}
+    for name, place in places.items():
+        if isinstance(place, str) and is_path(place):
+            places[name] = f"{schema or schema_for(place)}.{name}"
+            name_folder(spark, places[name], place)
+    return places
+
+
+def source_state(spark: SparkSession, source: Source, *names: str) -> str:
+    """A digest that changes whenever one of the tables does. Paths are judged by their files, without reading them."""
+
+    def evidence(name: str) -> DataFrame:
+        place = locate(source, name)
+        if isinstance(place, DataFrame) or not is_path(place):
+            return read_table(spark, source, name)
+        return spark.read.load(place, "binaryFile", recursiveFileLookup=True).drop("content")
+
+    tables = {name: evidence(name) for name in names}
+    hashes = (rows.select(F.lit(name), row_hash(*rows.columns)).toDF("name", "hash") for name, rows in tables.items())
+    return row_digest(stack(*hashes)).first().digest
+
+
+def row_digest(rows: DataFrame) -> DataFrame:
+    """One row: the number of ``rows``, and a ``digest`` of their contents that ignores their order."""
+    total = F.coalesce(F.sum(row_hash(*rows.columns).cast("decimal(20)")), F.lit(0))
+    return rows.agg(F.count("*").alias("rows"), total.cast("string").alias("digest"))

@@ -1,21 +1,24 @@
 """Deliver a stream to published tables exactly once.
 
-Spark may hand over a batch a second time after a stop. An upsert of totals from Spark's state store can
-simply be repeated. Any other change is labelled with its batch, and skipped if the table has that label.
+A batch works on Spark's state store and appends what it changed, so it costs what it holds however long the
+history is. The keyed tables take those changes once per call. Spark may hand over a batch a second time after a
+stop, so every change is labelled with its batch, and skipped if the table has that label.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.lookback import history_of
-from ordermart.operators.stacking import stack
+from ordermart.operators.latest import top_per_key
+from ordermart.operators.membership import likely_members
 from ordermart.session import checkpoint, stream_settings
 from ordermart.sinks import Table
 
+_BATCH_TIME = "batch_time"
+
 
 def drain(stream: DataFrame, table: Table, deliver: Callable[[DataFrame, str], None], mode: str = "append") -> None:
     """Call ``deliver(batch, label)`` for all that has arrived, then stop. Progress is kept beside ``table``."""
@@ -33,72 +36,105 @@ def drain(stream: DataFrame, table: Table, deliver: Callable[[DataFrame, str], N
         query.stop()
 
 
-def upsert_stream(totals: DataFrame, table: Table, remove_where: Column | None = None) -> None:
-    """Keep ``table`` equal to a streaming aggregate over its key. A batch writes only the keys it changed."""
-    table.create(totals.schema)
-    drain(totals, table, lambda batch, label: table.upsert(batch, label, remove_where, check_key=False), "update")
+def append_stream(
+    rows: DataFrame, table: Table, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch, mode: str = "append"
+) -> None:
+    """Append each batch of a stream, as ``prepare`` makes it, to ``table`` once."""
 
+    def append(batch: DataFrame, label: str) -> None:
+        if table.label() != label:
+            table.append(prepare(batch), label)
+        else:
+            _only_update_state(batch)
 
-def append_stream(rows: DataFrame, table: Table) -> None:
-    """Append each row of a stream to ``table`` once."""
-    table.create(rows.schema)
-    drain(rows, table, lambda batch, label: append_once(table, batch, label))
+    table.create(prepare(rows).schema)
+    drain(rows, table, append, mode)
 
 
-def append_once(table: Table, rows: DataFrame, label: str) -> None:
-    """Append a batch, unless it is the one that the table took last."""
-    if table.label() != label:
-        table.append(rows, label)
+def append_distinct(rows: DataFrame, table: Table) -> None:
+    """Append each distinct row of a stream once. Unlike ``dropDuplicates``, this merges copies before the shuffle."""
+    is_first_seen = F.min(_BATCH_TIME) == F.max(_BATCH_TIME)
+    seen = _with_batch_time(rows).groupBy(*rows.columns).agg(is_first_seen.alias("is_new"))
+    append_stream(seen.where("is_new").drop("is_new"), table, mode="update")
+
+
+def upsert_stream(totals: DataFrame, table: Table, remove_where: Column | None = None) -> None:
+    """Keep ``table`` equal to a streaming aggregate over its key, less the rows that meet ``remove_where``."""
+    changes = Table(table.spark, f"{table.path}/changes")
+    table.create(totals.schema)
+    append_stream(_with_batch_time(totals), changes, mode="update")
+    if table.label() == changes.label():
+        return
+    newest = top_per_key(changes.batches_since(table.label()), table.key, [F.desc(_BATCH_TIME)], 1, "_rank")
+    newest, removed = newest.select(*totals.columns), None
+    if remove_where is not None:
+        newest = checkpoint(newest)
+        newest, removed = newest.where(~remove_where.eqNullSafe(True)), newest.where(remove_where)
+    table.upsert(newest, changes.label(), removed, unique=False)
 
 
 def fold_stream(
     facts: DataFrame,
     table: Table,
-    unit: str,
+    unit: Sequence[Column | str],
+    condense: Callable[[DataFrame], DataFrame],
     figures_of: Callable[[DataFrame], DataFrame],
     merges: Mapping[str, Callable[[Column, Column], Column]],
 ) -> None:
-    """Keep ``table`` equal to ``figures_of`` all facts, where no streaming aggregate could express that.
+    """Keep ``table`` equal to ``figures_of`` all condensed facts, where no streaming aggregate could express that.
 
-    It suits figures that add up over a ``unit``, as a customer's distinct orders and paid total add up over
-    orders. The facts are kept in a ledger. A batch takes from it only the facts of its own units, works
-    out their figures without and with the new facts, and adds the difference to the stored row. No key's
-    whole history is ever recomputed. ``merges`` has ``(stored, new)`` rules for columns that do not add up.
+    It suits figures that add up over a ``unit``, as a customer's distinct orders and paid total add up over orders.
+    A first stream condenses each batch, so that copies become counts. A second keeps the condensed facts of each unit
+    in the state store and hands over only the units with news. Their figures are worked out without and with the
+    news, and the difference is added to the stored row. ``merges`` has ``(stored, new)`` rules for columns that do
+    not add up.
     """
-    ledger = Table(table.spark, f"{table.path}/ledger")
-    ledger.create(facts.schema)
+    condensed = Table(table.spark, f"{table.path}/condensed")
+    append_stream(facts, condensed, condense)
     if not table.exists():
-        table.create(figures_of(ledger.read()).schema)
+        table.create(figures_of(condensed.read()).schema)
 
     def fold(batch: DataFrame, label: str) -> None:
-        append_once(ledger, batch, label)
         if table.label() == label:
+            _only_update_state(batch)
             return
-        new = ledger.last_batch()
-        earlier = checkpoint(history_of(ledger.read_before(label), new.select(unit).distinct()))
-        folded = _with_difference(table, figures_of(earlier), figures_of(stack(new, earlier)), merges)
-        table.upsert(folded, label, check_key=False)
+        now = F.array_max(f"facts.{_BATCH_TIME}")
+        known = checkpoint(batch.select(now.alias("now"), "facts").select("now", F.inline("facts")))
+        before, after = figures_of(known.where(F.col(_BATCH_TIME) < F.col("now"))), figures_of(known)
+        stored = likely_members(table.read(), known.select(*table.key))
+        table.upsert(_with_difference(stored, before, after, table.key, merges), label, unique=False)
+
+    if condensed.label():
+        units = _with_batch_time(condensed.read_appends()).groupBy(*unit)
+        drain(units.agg(F.collect_list(F.struct("*")).alias("facts")), table, fold, "update")
 
-    drain(facts, table, fold)
 
+def _with_batch_time(stream: DataFrame) -> DataFrame:
+    """Spark fixes this time for each batch, and keeps it when the batch is run again."""
+    return stream.withColumn(_BATCH_TIME, F.current_timestamp())
 
-def upsert_changes(table: Table, rows: DataFrame) -> None:
-    """Upsert those of ``rows``, one per key, that the table does not already hold as they are."""
-    table.upsert(rows.subtract(table.read()) if table.exists() else rows, check_key=False)
+
+def _only_update_state(batch: DataFrame) -> None:
+    """A batch that a table has taken already must still be computed, or its state would not be saved."""
+    batch.write.format("noop").mode("append").save()
 
 
 def _with_difference(
-    table: Table, before: DataFrame, after: DataFrame, merges: Mapping[str, Callable[[Column, Column], Column]]
+    stored: DataFrame,
+    before: DataFrame,
+    after: DataFrame,
+    key: list[str],
+    merges: Mapping[str, Callable[[Column, Column], Column]],
 ) -> DataFrame:
     def folded(column: str) -> Column:
-        stored, old, new = (F.col(f"{side}.{column}") for side in ("stored", "before", "after"))
+        kept, old, new = (F.col(f"{side}.{column}") for side in ("stored", "before", "after"))
         if column in merges:
-            return merges[column](stored, new)
-        return F.coalesce(stored, F.lit(0)) + new - F.coalesce(old, F.lit(0))
+            return merges[column](kept, new)
+        return F.coalesce(kept, F.lit(0)) + new - F.coalesce(old, F.lit(0))
 
     return (
         after.alias("after")
-        .join(before.alias("before"), table.key, "left")
-        .join(table.read().alias("stored"), table.key, "left")
-        .select(*table.key, *(folded(name).cast(kind).alias(name) for name, kind in after.drop(*table.key).dtypes))
+        .join(before.alias("before"), key, "left")
+        .join(stored.alias("stored"), key, "left")
+        .select(*key, *(folded(name).cast(kind).alias(name) for name, kind in after.drop(*key).dtypes))
     )

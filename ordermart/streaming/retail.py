@@ -1,8 +1,8 @@
 """Tables kept current from the streams of retail customers, orders and payments.
 
-A customer's row may be loaded after their first order. So the jobs per customer keep, batch by batch, a
-table of figures for every customer id on the orders. Those meet the customers once per call, and the rows
-that have changed are upserted into the published table.
+A customer's row may be loaded after their first order. So the jobs per customer keep a table of figures for every
+customer id on the orders. Once per call, the customers with new figures or new rows are upserted from that into the
+published table.
 """
 
 from __future__ import annotations
@@ -11,29 +11,32 @@ from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermart.functions import SEGMENT_TIERS, all_present, count_or_zero, segment_of
+from ordermart.functions import SEGMENT_TIERS, all_present, count_or_zero, money_sum, row_hash, segment_of
 from ordermart.models.order_activity import activity_figures
-from ordermart.models.payment_summary import payment_figures, payment_summary_by_id
+from ordermart.models.payment_summary import payment_summary_by_id
 from ordermart.models.retail import (
+    CUSTOMER_COLUMNS,
     PURCHASED_AT,
     RETAIL_LOOKBACK_DAYS,
     current_user_ids,
     customer_ids,
+    has_installments,
+    is_credit_card,
     is_delivered,
     newest_customer_rows,
     valid_orders,
-    with_worth,
 )
-from ordermart.models.segments import DEFAULT_END, DEFAULT_START, delivered_between, segment_figures, with_segment
+from ordermart.models.segments import DEFAULT_END, DEFAULT_START, delivered_between, with_segment
 from ordermart.operators.latest import top_per_key
+from ordermart.operators.membership import likely_members, with_keys
 from ordermart.operators.stacking import stack
-from ordermart.session import side_by_side, target_folder
+from ordermart.session import checkpoint, side_by_side, target_folder
 from ordermart.sinks import Table
 from ordermart.sources import Source, read_stream, read_table
-from ordermart.streaming.delivery import fold_stream, upsert_changes, upsert_stream
+from ordermart.streaming.delivery import fold_stream, upsert_stream
 
 _TIER_COLUMNS = {"low_since": "Low Value", "medium_since": "Medium Value", "high_since": "High Value"}
 _ORDERS_TO_TOP_TIER = max(SEGMENT_TIERS.values())
@@ -52,8 +55,7 @@ def stream_order_activity(spark: SparkSession, source: Source, target: str | Non
     folder = target_folder(spark, target)
     figures, table = _customer_tables(spark, f"{folder}/live_order_activity")
     upsert_stream(activity_figures(valid_orders(read_stream(spark, source, "retail_orders", folder))), figures)
-    upsert_changes(table, current_user_ids(read_table(spark, source, "customers")).join(figures.read(), "customer_id"))
-    return table.read()
+    return _publish(source, figures, table, lambda customers, own: current_user_ids(customers).join(own, "customer_id"))
 
 
 def stream_payment_summary(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -61,15 +63,8 @@ def stream_payment_summary(spark: SparkSession, source: Source, target: str | No
     folder = target_folder(spark, target)
     figures, table = _customer_tables(spark, f"{folder}/live_payment_summary")
     orders, payments = _order_and_payment_streams(spark, source, folder)
-    _fold_orders_and_payments(
-        valid_orders(orders),
-        payments.select("order_id", "payment_value"),
-        figures,
-        lambda orders, payments: payment_figures(with_worth(orders, payments)),
-        merges={"first_order_date": F.least, "last_order_date": F.greatest},
-    )
-    upsert_changes(table, payment_summary_by_id(customer_ids(read_table(spark, source, "customers")), figures.read()))
-    return table.read()
+    _fold_orders_and_payments(valid_orders(orders), payments, figures)
+    return _publish(source, figures, table, lambda customers, own: payment_summary_by_id(_current(customers), own))
 
 
 def stream_customer_segments(
@@ -86,16 +81,13 @@ def stream_customer_segments(
     folder = target_folder(spark, target)
     figures, table = _customer_tables(spark, f"{folder}/live_segments_{start:%Y%m%dT%H%M%S}_{end:%Y%m%dT%H%M%S}")
     orders, payments = _order_and_payment_streams(spark, source, folder)
-    _fold_orders_and_payments(
-        delivered_between(orders, start, end),
-        payments.select("order_id", "payment_value", "payment_type", "payment_installments"),
-        figures,
-        segment_figures,
-        merges={"first_order_date": F.least, "most_recent_order_date": F.greatest},
-    )
-    known = customer_ids(read_table(spark, source, "customers"))
-    upsert_changes(table, with_segment(known.join(figures.read(), "customer_id", "left")))
-    return table.read()
+    _fold_orders_and_payments(delivered_between(orders, start, end), payments, figures)
+
+    def segments(customers: DataFrame, own: DataFrame) -> DataFrame:
+        own = own.drop("order_rows").withColumnRenamed("last_order_date", "most_recent_order_date")
+        return with_segment(_current(customers).join(own, "customer_id", "left"))
+
+    return _publish(source, figures, table, segments)
 
 
 def stream_segment_promotions(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -106,22 +98,19 @@ def stream_segment_promotions(spark: SparkSession, source: Source, target: str |
     folder = target_folder(spark, target)
     figures, table = _customer_tables(spark, f"{folder}/live_segment_promotions")
     orders = valid_orders(read_stream(spark, source, "retail_orders", folder))
-    facts = orders.where(is_delivered() & F.isnotnull(PURCHASED_AT)).select("customer_id", "order_id", PURCHASED_AT)
-    fold_stream(facts, figures, "order_id", _earliest_orders, merges={"earliest": _merge_earliest})
-
-    times = F.col("earliest.time")
-    promotions = (
-        customer_ids(read_table(spark, source, "customers"))
-        .join(figures.read(), "customer_id", "left")
-        .select(
+    facts = orders.where(is_delivered() & F.isnotnull(PURCHASED_AT)).withColumnRenamed(PURCHASED_AT, "time")
+    unit = ["customer_id", "order_id"]
+    fold_stream(facts, figures, unit, _first_times, _earliest_orders, merges={"earliest": _merge_earliest})
+
+    def promotions(customers: DataFrame, own: DataFrame) -> DataFrame:
+        return customer_ids(customers).join(own, "customer_id", "left").select(
             "customer_id",
             count_or_zero("orders").alias("count_of_orders"),
             segment_of("orders").alias("customer_segment"),
-            *(F.get(times, SEGMENT_TIERS[tier] - 1).alias(column) for column, tier in _TIER_COLUMNS.items()),
+            *(F.get("earliest.time", SEGMENT_TIERS[tier] - 1).alias(column) for column, tier in _TIER_COLUMNS.items()),
         )
-    )
-    upsert_changes(table, promotions)
-    return table.read()
+
+    return _publish(source, figures, table, promotions)
 
 
 def stream_unpaid_orders(
@@ -161,29 +150,83 @@ def _customer_tables(spark: SparkSession, path: str) -> tuple[Table, Table]:
     return Table(spark, f"{path}_figures", ["customer_id"]), Table(spark, path, ["customer_id"])
 
 
-def _fold_orders_and_payments(
-    orders: DataFrame,
-    payments: DataFrame,
-    table: Table,
-    figures_of: Callable[[DataFrame, DataFrame], DataFrame],
-    merges: dict[str, Callable[[Column, Column], Column]],
-) -> None:
-    """Run both streams as one, in which only orders have a customer and only payments have a value."""
-    orders = orders.select("order_id", "customer_id", PURCHASED_AT)
-
-    def figures_of_facts(facts: DataFrame) -> DataFrame:
-        return figures_of(
-            facts.where(F.isnotnull("customer_id")).select(*orders.columns),
-            facts.where(F.isnotnull("payment_value")).select(*payments.columns),
-        )
+def _current(customers: DataFrame) -> DataFrame:
+    return newest_customer_rows(customers).select(*CUSTOMER_COLUMNS)
+
+
+def _publish(
+    source: Source, figures: Table, table: Table, build: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Upsert ``build(customers, figures)`` for the customers of whom either has changed since the last call.
+
+    Customer rows may turn up in any order, so changed ones are told by a digest of each load, not by a latest time.
+    """
+    customers, own = read_table(table.spark, source, "customers"), figures.read()
+    seen = Table(table.spark, f"{table.path}/customer_loads")
+    digest = F.sum(row_hash(*CUSTOMER_COLUMNS).cast("decimal(20)"))
+    loads = seen.stage(customers.groupBy("loaded_at").agg(digest.alias("digest")))
+    if seen.exists():
+        changed = checkpoint(loads.rows.subtract(seen.read()).select("loaded_at"))
+        news = with_keys(customers, changed), figures.batches_since(table.label())
+        due = checkpoint(customer_ids(stack(*(rows.select("customer_id") for rows in news))))
+        customers, own = with_keys(customers, due), likely_members(own, due)
+    table.upsert(build(customers, own), figures.label(), unique=False)
+    seen.replace(loads)
+    return table.read()
 
+
+def _fold_orders_and_payments(orders: DataFrame, payments: DataFrame, table: Table) -> None:
+    """Run both streams as one, in which only orders have a customer and only payments have a value.
+
+    Orders without id meet no payment, so each customer's are a unit of their own instead of one hot key.
+    """
     facts = stack(orders, payments.where(all_present("order_id", "payment_value")))
-    fold_stream(facts, table, "order_id", figures_of_facts, merges)
+    facts = facts.withColumn("unit", F.when(F.isnull("order_id"), F.col("customer_id")))
+    merges = {"first_order_date": F.least, "last_order_date": F.greatest}
+    fold_stream(facts, table, ["order_id", "unit"], _condensed, _order_figures, merges)
+
+
+def _condensed(facts: DataFrame) -> DataFrame:
+    return facts.groupBy("order_id", "unit", "customer_id").agg(
+        F.count("*").alias("rows"),
+        F.min(PURCHASED_AT).alias("earliest"),
+        F.max(PURCHASED_AT).alias("latest"),
+        F.count("payment_value").alias("lines"),
+        F.sum("payment_value").alias("value"),
+        F.count_if(is_credit_card()).alias("by_card"),
+        F.count_if(has_installments()).alias("in_installments"),
+    )
+
+
+def _order_figures(condensed: DataFrame) -> DataFrame:
+    """What the payment summary and the segments need per customer. Every order row takes all its order's payments."""
+    order = Window.partitionBy("order_id", "unit")
+    paid = {name: F.sum(name).over(order) for name in ("lines", "value", "by_card", "in_installments")}
+    per_order = (
+        condensed.withColumns(paid)
+        .where(F.isnotnull("customer_id"))
+        .groupBy("order_id", "unit", "customer_id", *paid)
+        .agg(F.sum("rows").alias("rows"), F.min("earliest").alias("earliest"), F.max("latest").alias("latest"))
+    )
+    return per_order.groupBy("customer_id").agg(
+        F.count("order_id").alias("count_of_orders"),
+        money_sum(F.col("rows") * F.col("value")).alias("sum_of_orders"),
+        F.sum(F.col("rows") * F.greatest("lines", F.lit(1))).alias("lines"),
+        F.max("latest").alias("last_order_date"),
+        F.min("earliest").alias("first_order_date"),
+        F.count_if(F.col("by_card") > 0).alias("credit_card_orders"),
+        F.count_if(F.col("in_installments") > 0).alias("installment_orders"),
+        F.sum("rows").alias("order_rows"),
+    )
+
+
+def _first_times(facts: DataFrame) -> DataFrame:
+    return facts.groupBy("customer_id", "order_id").agg(F.min("time").alias("time"))
 
 
 def _earliest_orders(facts: DataFrame) -> DataFrame:
     """Per customer, the number of distinct orders and the few earliest that decide the tiers."""
-    orders = facts.groupBy("customer_id", "order_id").agg(F.min(PURCHASED_AT).alias("time"))
+    orders = _first_times(facts)
     earliest = (
         top_per_key(orders, ["customer_id"], ["time", "order_id"], _ORDERS_TO_TOP_TIER, "place")
         .groupBy("customer_id")

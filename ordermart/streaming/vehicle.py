@@ -6,50 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.functions import day_of, money_sum, month_of
-from ordermart.models.car_models import car_names, car_orders, number_names, require_clean_rows, totals_by_name
+from ordermart.models.car_models import CAR_ORDER_AUDIT, audited_totals, car_orders, car_totals
 from ordermart.models.lifetime_value import VEHICLE_LOOKBACK_DAYS, rank_users, user_orders, user_totals
-from ordermart.operators.stacking import stack
-from ordermart.session import checkpoint, side_by_side, target_folder
+from ordermart.session import side_by_side, target_folder
 from ordermart.sinks import Table
 from ordermart.sources import Source, read_stream, read_tables
-from ordermart.streaming.delivery import append_stream, drain, upsert_stream
+from ordermart.streaming.delivery import append_distinct, append_stream, upsert_stream
 
 
 def stream_car_model_orders(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Keep orders and revenue per car model name current. Orders take the names that their cars have on arrival.
+    """Keep orders and revenue per car model name current.
 
-    The published table is all the state there is: each audited batch is added to it, and the names are
-    numbered again.
+    The stream keeps totals per car, known or not. They meet the names once per call, behind the audits, so an
+    order that arrives before its car counts as soon as the car is there.
     """
     folder = target_folder(spark, target)
-    cars, models = read_tables(spark, source, "cars", "car_models")
-    names = checkpoint(car_names(cars, models))
+    per_car = Table(spark, f"{folder}/live_car_totals", ["car_id"])
     orders = car_orders(read_stream(spark, source, "vehicle_orders", folder))
+    upsert_stream(car_totals(orders, CAR_ORDER_AUDIT.tally()), per_car)
+
     table = Table(spark, f"{folder}/live_car_model_orders", ["id"])
-    table.create(number_names(totals_by_name(orders, names)).schema)
-
-    def add_batch(batch: DataFrame, label: str) -> None:
-        if table.label() == label:
-            return
-        require_clean_rows(batch, models)
-        totals = (
-            stack(totals_by_name(batch, names), table.read())
-            .groupBy("name_en")
-            .agg(
-                F.sum("count_of_orders").alias("count_of_orders"),
-                money_sum("life_time_value").alias("life_time_value"),
-            )
-        )
-        table.replace(number_names(totals), label)
-
-    drain(orders.select("order_id", "user_id", "car_id", "grand_total"), table, add_batch)
+    table.replace(audited_totals(per_car.read(), *read_tables(spark, source, "cars", "car_models")), per_car.label())
     return table.read()
 
 
 def stream_lifetime_value(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Keep the lifetime value, percent rank and moving average of all users current.
 
-    Each batch upserts the totals of its own users. One new order can move everyone's rank, so the ranks
+    Each batch changes the totals of its own users. One new order can move everyone's rank, so the ranks
     are computed once per call, after the last batch.
     """
     folder = target_folder(spark, target)
@@ -58,7 +42,7 @@ def stream_lifetime_value(spark: SparkSession, source: Source, target: str | Non
 
     ranked = Table(spark, f"{folder}/live_lifetime_value", ["user_id"])
     if not ranked.exists() or ranked.label() != totals.label():
-        ranked.upsert(rank_users(checkpoint(totals.read())), totals.label(), check_key=False)
+        ranked.replace(rank_users(totals.read()), totals.label())
     return ranked.read()
 
 
@@ -87,24 +71,14 @@ def stream_daily_revenue(
 def stream_order_dedup(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Land each vehicle order record once, however often and late it is redelivered. Corrections all stay.
 
-    Rows without id go to a quarantine. A state store would have to hold a second copy of every order for
-    ever, so new records are told from old ones by the landed table itself, of which a batch reads only the
-    months that it has orders for.
+    Rows without id go to a quarantine. The state store knows the records seen so far, so a batch never reads the
+    landed table.
     """
     folder = target_folder(spark, target)
     orders = read_stream(spark, source, "vehicle_orders", folder)
     records = orders.where(F.isnotnull("id")).drop("loaded_at").withColumn("order_month", month_of("created_at"))
     table = Table(spark, f"{folder}/landed_orders", partition_by="order_month")
-    table.create(records.schema)
-
-    def land(batch: DataFrame, label: str) -> None:
-        if table.label() == label:
-            return
-        months = [month for (month,) in batch.select("order_month").distinct().collect()]
-        landed = table.read().where(F.col("order_month").isin(months) | F.isnull("order_month"))
-        table.append(batch.distinct().subtract(landed), label)
-
     quarantine = Table(spark, f"{folder}/orders_without_id")
     without_id = orders.where(F.isnull("id"))
-    side_by_side(spark, [lambda: drain(records, table, land), lambda: append_stream(without_id, quarantine)])
+    side_by_side(spark, [lambda: append_distinct(records, table), lambda: append_stream(without_id, quarantine)])
     return table.read().drop("order_month")

@@ -31,7 +31,6 @@ def spread(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set(settings.SMALL_INPUT_BYTES.name, "0")
     session.conf.set(settings.HOT_KEY_ROWS.name, "10")
     session.conf.set(settings.MIN_SLICE_ROWS.name, "1")
     session.conf.set(settings.IN_MEMORY_ROWS.name, "10")

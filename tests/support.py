@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
@@ -124,3 +126,22 @@ def stopping(table_name: str, label: str | None = None, after_commit: bool = Fal
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(Table, "_commit", commit_and_stop)
         yield
+
+
+@contextmanager
+def counting_work(spark) -> Iterator[Counter]:
+    """After the block, the counter has the rows that its stages ``read`` from files and ``shuffled``."""
+    context, work = spark.sparkContext, Counter()
+
+    def newest_stage() -> int:
+        context.setJobGroup(group := uuid.uuid4().hex, "marker")
+        spark.range(1).collect()
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        (job,) = context.statusTracker().getJobIdsForGroup(group)
+        return max(context.statusTracker().getJobInfo(job).stageIds)
+
+    first = newest_stage() + 1
+    yield work
+    for number in filter(context.statusTracker().getStageInfo, range(first, newest_stage())):
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())

@@ -10,7 +10,7 @@ from ordermart.quality.source_audits import grain_report
 from ordermart.quality.suspect_rows import payment_sequence_audit
 from ordermart.sinks import Table
 from ordermart.sources import read_table
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, stopping, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, at, deliver_files, frame, stopping, write_tables
 
 
 def test_not_null_fails_on_nulls_but_not_on_no_rows(spark):
@@ -75,3 +75,14 @@ def test_no_load_lands_twice_after_a_stop(spark, messy, target, unfinished):
         assert_matches_sql(audited_load_publish(spark, messy, target), audited_load_publish, messy)
     published, held = (Table(spark, f"{target}/{name}_loads").read() for name in ("published", "held"))
     assert_same_rows(published.union(held.drop("failed_audits")), read_table(spark, messy, "vehicle_orders"))
+
+
+@pytest.mark.parametrize("last_user", [1, None], ids=["passes", "fails in the end"])
+def test_a_load_that_lands_in_two_files_is_judged_whole(spark, tmp_path, target, last_user):
+    day = at("01-01")
+    source = deliver_files(tmp_path, vehicle_orders=[(1, 1, 1, 5, day), (9, 1, 1, 5, day, at("01-02"))])
+    audited_load_publish(spark, source, target)
+    deliver_files(tmp_path, vehicle_orders=[(2, 1, 1, 5, day), (3, last_user, 1, 5, day)])
+    assert_matches_sql(audited_load_publish(spark, source, target), audited_load_publish, source)
+    published, held = (Table(spark, f"{target}/{name}_loads").read() for name in ("published", "held"))
+    assert (published.count(), held.count()) == ((4, 0) if last_user else (1, 3))

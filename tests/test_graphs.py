@@ -38,7 +38,8 @@ def test_cooccurrences_equal_counted_pairs(spark, monkeypatch, cells):
     rows = frame(spark, owner=owners, item=items)
     parts = rows.groupBy("owner", F.col("item") % 3).agg(bitsets.set_of("item", size).alias("set"))
     sets = parts.groupBy("owner").agg(bitsets.union_of("set", size).alias("set"))
-    assert_same_rows(sets.select("owner", bitsets.members("set", size)), enumerate(baskets))
+    blocks = bitsets.matrix_blocks(sets.orderBy("owner").toArrow()["set"].combine_chunks(), size)
+    assert [np.flatnonzero(row).tolist() for _, block in blocks for row in block] == baskets
 
     pairs = Counter(pair for basket in baskets for pair in combinations_with_replacement(basket, 2))
     expected = [(None, None, len(baskets)), *((*pair, count) for pair, count in pairs.items())]

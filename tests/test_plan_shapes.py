@@ -10,6 +10,7 @@ from ordermart.models.lifetime_value import lifetime_value, user_orders, user_to
 from ordermart.models.order_activity import order_activity
 from ordermart.models.payment_summary import payment_summary
 from ordermart.models.segments import DEFAULT_END, DEFAULT_START, segments
+from ordermart.quality.source_audits import audit_grain
 from ordermart.reports.vehicle.orders import latest_order_per_user, user_order_sequence
 from ordermart.session import checkpoint
 from ordermart.sources import read_table, read_tables
@@ -25,7 +26,8 @@ def retail(spark, medium):
 
 
 def shuffles(result) -> int:
-    return plan_of(result).count("Exchange hashpartitioning")
+    """The shuffles of table rows, which leaves out that of a bitmap's words."""
+    return len(re.findall(r"Exchange hashpartitioning\((?!_groupingexpression)", plan_of(result)))
 
 
 def test_segments_push_their_filters_and_read_only_their_columns(retail):
@@ -46,8 +48,8 @@ def test_each_retail_input_is_shuffled_once_and_the_order_totals_once_more(retai
 def test_users_are_ranked_and_averaged_within_slices(spark, medium):
     totals = checkpoint(user_totals(user_orders(read_table(spark, medium, "vehicle_orders"))))
     plan = plan_of(lifetime_value(totals))
-    running_sums, leaving_rows, ranks = re.findall(r"Window \[.*life_time.*", plan)
-    assert all("windowspecdefinition(_slice" in window for window in (running_sums, leaving_rows, ranks))
+    windows = re.findall(r"Window \[.*(?:life_time|_sum).*", plan)
+    assert len(windows) >= 3 and all("windowspecdefinition(_slice" in window for window in windows)
     assert len(re.findall(r"Sort \[_slice.*last_order_date#\d+ ASC", plan)) == 1
 
 
@@ -58,3 +60,15 @@ def test_the_latest_order_is_picked_before_the_shuffle(spark, medium):
 def test_the_order_sequence_takes_one_shuffle_and_one_sort(spark, medium):
     result = user_order_sequence(spark, medium)
     assert shuffles(result) == 1 and plan_of(result).count("Sort [") == 1
+
+
+def test_payments_are_cut_down_to_the_window_below_their_exchange(retail):
+    lines = plan_of(segments(*retail, DEFAULT_START, DEFAULT_END)).splitlines()
+    scan = next(number for number, line in enumerate(lines) if "FileScan" in line and "payment_value" in line)
+    exchange = max(number for number, line in enumerate(lines[:scan]) if "Exchange" in line)
+    assert any("BroadcastHashJoin" in line and "LeftSemi" in line for line in lines[exchange:scan])
+
+
+def test_the_grain_audit_scans_each_table_once_and_sorts_none(spark, medium):
+    plan = plan_of(audit_grain(spark, medium))
+    assert plan.count("FileScan") == 6 and "Sort" not in plan

@@ -16,7 +16,7 @@ from ordermart.plans.history import customer_segments_backfill
 from ordermart.plans.orders import upsert_retail_orders
 from ordermart.sinks import Table
 from ordermart.sources import SCHEMAS, SchemaError, read_table
-from tests.support import assert_matches_sql, assert_same_rows, at, rows_of, stopping, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, at, counting_work, rows_of, stopping, write_tables
 
 
 def versions(target: str, name: str) -> int:
@@ -82,6 +82,7 @@ def test_nightly_run_publishes_nothing_if_a_column_is_missing(spark, messy, targ
     [
         (refresh.car_model_orders_refresh, "car_model_orders", "2024-12-01"),
         (refresh.lifetime_value_refresh, "ranked_users", None),
+        (refresh.lifetime_value_repair, "ranked_users", None),
         (refresh.payment_summary_refresh, "payment_summary", "2024-12-01"),
         (refresh.customer_segments_refresh, "window_segments", "2024-12-01/2024-12-31"),
         (upsert_retail_orders, "retail_orders", "2024-12-01T00:00:00"),
@@ -103,7 +104,8 @@ def test_the_lookback_catches_some_late_orders_and_the_repair_the_rest(spark, tm
     refreshed = refresh.lifetime_value_refresh(spark, source, target, first_day=day, last_day=day)
     assert_same_rows(refreshed.select("user_id", "life_time_value", "refreshed"), [(1, 15, True), (2, 10, False)])
     repaired = refresh.lifetime_value_repair(spark, source, target, first_day=day)
-    assert_same_rows(repaired.select("user_id", "life_time_value", "repaired"), [(1, 15, False), (2, 15, True)])
+    expected = [(1, 15, 15, "lookback"), (2, 15, 10, "late")]
+    assert_same_rows(repaired.select("user_id", "life_time_value", "previous_value", "refresh_reason"), expected)
 
 
 def test_catch_up_goes_on_with_the_first_unfinished_day(spark, messy, target):
@@ -131,3 +133,30 @@ def test_a_backfill_of_some_months_replaces_only_those(spark, tmp_path, target):
     assert orders_by_month() == [(1, 1), (2, 1), (3, 1)]
     customer_segments_backfill(spark, new, target, months)
     assert orders_by_month() == [(2, 1), (3, 2)]
+
+
+def test_a_second_night_with_the_same_window_takes_in_the_new_orders(spark, tmp_path, target):
+    fleet = {"cars": [(1, 1)], "car_models": [(1, "A")], "customers": [("c1",)]}
+    nightly.nightly_run(spark, write_tables(tmp_path, vehicle_orders=[(1, 1, 1, 5, at("01-01"))], **fleet), target)
+    orders = [(number, number, 1, 5, at("01-01")) for number in (1, 2)]
+    source = write_tables(tmp_path, vehicle_orders=orders, retail_orders=[("o1", "c1")], **fleet)
+    assert_matches_sql(nightly.nightly_run(spark, source, target), nightly.nightly_run, source)
+
+
+def test_a_resumed_catch_up_recomputes_only_its_due_customers(spark, tmp_path, target):
+    customers = [(f"c{number}",) for number in range(3000)]
+    orders = [(f"o{customer}", customer, "", at("01-01")) for (customer,) in customers] + [("o", "c7", "", at("02-02"))]
+    source, day = write_tables(tmp_path, customers=customers, retail_orders=orders), date(2024, 2, 1)
+    order_activity_catch_up(spark, source, target, day, day)
+    with counting_work(spark) as work:
+        order_activity_catch_up(spark, source, target, day, date(2024, 2, 2))
+    assert_same_rows(Table(spark, f"{target}/order_activity_batches").read().select("customer_id"), [("c7",)])
+    assert work["shuffled"] < 100
+
+
+@pytest.mark.parametrize("job", [nightly.car_model_orders, nightly.customer_lifetime_value])
+def test_the_audits_take_no_second_scan_of_the_orders(spark, tmp_path, target, job):
+    source = write_tables(tmp_path, vehicle_orders=[(number, 1, 1, 5, at("01-01")) for number in range(5000)])
+    with counting_work(spark) as work:
+        job(spark, source, target)
+    assert 5000 <= work["read"] < 5100

@@ -8,8 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart import settings
-from ordermart.operators import lookback
-from ordermart.operators.bitsets import likely_members
+from ordermart.operators import membership
 from ordermart.operators.ranking import with_moving_average, with_percent_rank
 from ordermart.operators.sequence import in_sequence, position
 from ordermart.operators.skew import broadcast_if_small, hot_key_condition, spread_join
@@ -25,7 +24,6 @@ def rows(spark):
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set(settings.SHUFFLE_PARTITIONS.name, "16")
-    session.conf.set(settings.SMALL_INPUT_BYTES.name, "0")
     session.conf.set(settings.HOT_KEY_ROWS.name, "1000")
     session.conf.set(settings.MIN_SLICE_ROWS.name, "10")
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
@@ -46,9 +44,10 @@ def test_only_the_hot_key_is_found(rows):
     assert hot_key_condition(rows, ["id"]) is None
 
 
-def test_small_inputs_are_not_examined(spark):
-    failing = spark.range(10).withColumn("key", F.raise_error("was read"))
-    assert hot_key_condition(failing, ["key"]) is None
+def test_the_same_rows_are_sampled_only_once(rows, monkeypatch):
+    first = hot_key_condition(rows, ["key"])
+    monkeypatch.setattr(type(rows), "sample", None)
+    assert str(hot_key_condition(rows, ["key"])) == str(first)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -63,16 +62,18 @@ def test_spread_join_refuses_keys_that_would_hash_differently(rows):
         spread_join(rows, lookup_for(rows).withColumn("key", F.col("key").cast("int")), "key")
 
 
-@pytest.mark.parametrize("in_memory_rows", [5, 100, 1000], ids=["join", "bitmap and join", "broadcast"])
-def test_the_history_of_some_keys_is_exact_however_it_is_picked(rows, monkeypatch, in_memory_rows):
-    monkeypatch.setattr(lookback, "IN_MEMORY_ROWS", replace(settings.IN_MEMORY_ROWS, default=in_memory_rows))
+@pytest.mark.parametrize("words", [1, 100, 100_000], ids=["full bitmap", "tight bitmap", "sparse bitmap"])
+def test_the_rows_of_some_keys_are_exact_however_full_the_bitmap(rows, monkeypatch, words):
+    monkeypatch.setattr(membership, "IN_MEMORY_ROWS", replace(settings.IN_MEMORY_ROWS, default=words))
     keys = rows.sparkSession.range(0, ROWS, 50).toDF("key")
-    assert_same_rows(lookback.history_of(rows, keys), rows.join(keys, "key", "left_semi"))
+    assert_same_rows(membership.with_keys(rows, keys), rows.where("key % 50 = 0"))
+    assert_same_rows(membership.without_keys(rows, keys), rows.where("key % 50 != 0"))
 
 
-def test_a_bitmap_keeps_most_other_rows_out_of_the_shuffle(rows):
+def test_a_bitmap_keeps_most_other_rows_out_of_the_shuffle(rows, monkeypatch):
+    monkeypatch.setattr(membership, "IN_MEMORY_ROWS", replace(settings.IN_MEMORY_ROWS, default=100))
     keys = rows.sparkSession.range(0, ROWS, 50)
-    assert keys.count() <= likely_members(rows, keys, "id", words=100).count() < 0.15 * ROWS
+    assert keys.count() <= membership.likely_members(rows, keys).count() < 0.15 * ROWS
 
 
 def test_a_hot_key_is_joined_in_many_tasks(rows):
@@ -87,8 +88,10 @@ def test_a_hot_key_is_joined_in_many_tasks(rows):
         lambda rows: in_sequence(rows.selectExpr("key", "key AS time"), ["key"], ["time"], {"x": position()}),
         lambda rows: with_percent_rank(rows, "key", "x", "id"),
         lambda rows: with_moving_average(rows, "id", ["key", "id"], 30, "x"),
+        lambda rows: with_moving_average(rows, "id", ["key", "id"], ROWS // 2, "x"),
+        lambda rows: with_moving_average(rows, "id", ["key", "id"], 1_000_000, "x"),
     ],
-    ids=["sequence", "percent rank", "moving average"],
+    ids=["sequence", "percent rank", "moving average", "wide frame", "very wide frame"],
 )
 def test_no_window_task_gets_all_rows_of_a_hot_value(rows, operator):
     assert busiest_share(operator(rows), "x") < 0.2

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from ordermart.plans.nightly import customer_order_activity
-from ordermart.sources import SCHEMAS, SchemaError, read_table, register_views
+from ordermart.sources import SCHEMAS, SchemaError, read_table, register_tables
 from tests.support import assert_matches_sql, assert_same_rows, at, frame
 
 
@@ -19,10 +19,11 @@ def test_sources_by_three_part_name(spark, small, tmp_path):
     assert_matches_sql(customer_order_activity(spark, source), customer_order_activity, small)
 
 
-def test_registered_views_serve_sql(spark, small):
-    views = register_views(spark, small)
-    assert views.keys() == SCHEMAS.keys()
-    assert_same_rows(spark.sql(f"SELECT * FROM {views['cars']}"), read_table(spark, small, "cars"))
+def test_registered_tables_serve_sql(spark, small):
+    names = register_tables(spark, small)
+    assert names.keys() == SCHEMAS.keys() and names["cars"].count(".") == 2
+    assert spark.catalog.getTable(names["cars"]).tableType == "EXTERNAL"
+    assert_same_rows(spark.sql(f"SELECT * FROM {names['cars']}"), read_table(spark, small, "cars"))
 
 
 def test_columns_are_ordered_typed_and_trimmed(spark):

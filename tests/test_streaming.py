@@ -12,32 +12,41 @@ from ordermart.sinks import Table
 from ordermart.sources import read_stream, read_table
 from ordermart.streaming import retail, vehicle
 from tests.messy import messy_tables
-from tests.support import assert_matches_sql, assert_same_rows, at, deliver_files, query, stopping, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    counting_work,
+    deliver_files,
+    query,
+    stopping,
+    write_tables,
+)
 
 
 @pytest.mark.parametrize(
     ("job", "stopped_at"),
     [
-        (vehicle.stream_car_model_orders, "live_car_model_orders"),
+        (vehicle.stream_car_model_orders, "live_car_totals/changes"),
         (vehicle.stream_lifetime_value, "live_user_totals"),
-        (vehicle.stream_daily_revenue, "live_daily_revenue"),
+        (vehicle.stream_daily_revenue, "live_daily_revenue/changes"),
         (vehicle.stream_order_dedup, "landed_orders"),
-        (retail.stream_current_customers, "current_customers"),
-        (retail.stream_order_activity, "live_order_activity_figures"),
+        (retail.stream_current_customers, "current_customers/changes"),
+        (retail.stream_order_activity, "live_order_activity"),
         (retail.stream_payment_summary, "live_payment_summary_figures"),
-        (retail.stream_segment_promotions, "live_segment_promotions_figures/ledger"),
-        (retail.stream_unpaid_orders, "unpaid_orders"),
+        (retail.stream_customer_segments, "live_segments_20240101T000000_20240630T000000_figures"),
+        (retail.stream_segment_promotions, "live_segment_promotions_figures/condensed"),
+        (retail.stream_unpaid_orders, "unpaid_orders/changes"),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_a_batch_that_is_delivered_twice_counts_once(spark, tmp_path, target, job, stopped_at):
-    """The stop comes after the table has taken the batch and before Spark has recorded that."""
+    """The stop comes after a table has taken the batch and before the next step has recorded that."""
     tables = messy_tables()
-    first = {name: rows if name.startswith("car") else rows[::2] for name, rows in tables.items()}
-    source = deliver_files(tmp_path, **first)
+    source = deliver_files(tmp_path, **{name: rows[::2] for name, rows in tables.items()})
     with stopping(stopped_at, "batch 0", after_commit=True):
         job(spark, source, target)
-    deliver_files(tmp_path, **{name: rows[1::2] for name, rows in tables.items() if not name.startswith("car")})
+    deliver_files(tmp_path, **{name: rows[1::2] for name, rows in tables.items()})
     assert_matches_sql(job(spark, source, target), job, source)
 
 
@@ -83,10 +92,45 @@ def test_a_stream_may_start_on_an_empty_folder_and_takes_files_of_any_age(spark,
     assert retail.stream_current_customers(spark, source, target).count() == 2
 
 
-def test_an_export_that_has_grown_is_not_passed_over_in_silence(spark, tmp_path, target):
+@pytest.mark.parametrize("replaced", [[("a",), ("b",)], [("b",)], [(None, "a")]], ids=["grown", "other", "shifted"])
+def test_a_replaced_export_is_not_passed_over_in_silence(spark, tmp_path, target, replaced):
     read_stream(spark, write_tables(tmp_path, customers=[("a",)]), "customers", target)
     with pytest.raises(ValueError, match="has changed"):
-        read_stream(spark, write_tables(tmp_path, customers=[("a",), ("b",)]), "customers", target)
+        read_stream(spark, write_tables(tmp_path, customers=replaced), "customers", target)
+
+
+def test_an_order_that_arrives_before_its_car_counts_once_the_car_is_there(spark, tmp_path, target):
+    source = deliver_files(tmp_path, vehicle_orders=[(1, 1, 1, 5), (2, 1, 2, 20)], cars=[(1, 1)], car_models=[(1, "A")])
+    assert_same_rows(vehicle.stream_car_model_orders(spark, source, target), [(1, "A", 1, 5)])
+    deliver_files(tmp_path, cars=[(2, 1)])
+    assert_same_rows(vehicle.stream_car_model_orders(spark, source, target), [(1, "A", 2, 25)])
+
+
+def test_a_condensed_batch_that_never_took_effect_is_not_folded_in(spark, messy, target):
+    with stopping("live_payment_summary_figures/condensed", "batch 1"):
+        retail.stream_payment_summary(spark, messy, target)
+    assert_matches_sql(retail.stream_payment_summary(spark, messy, target), retail.stream_payment_summary, messy)
+
+
+@pytest.mark.parametrize("job", [retail.stream_payment_summary, vehicle.stream_order_dedup])
+def test_a_small_batch_shuffles_no_more_after_ten_times_the_history(spark, tmp_path, job):
+    def deliver(folder: Path, numbers: range) -> str:
+        return deliver_files(
+            folder,
+            customers=[(f"c{number}", None, None, None, None, at(f"01-0{numbers.step}")) for number in numbers],
+            retail_orders=[(f"o{number}", f"c{number}") for number in numbers],
+            order_payments=[(f"o{number}", 1, "", 1, 5) for number in numbers],
+            vehicle_orders=[(number, 1, 1, 5, at("01-01")) for number in numbers],
+        )
+
+    def shuffled_after(history: int) -> int:
+        folder = tmp_path / str(history)
+        job(spark, deliver(folder, range(history)), f"{folder}/target")
+        with counting_work(spark) as work:
+            job(spark, deliver(folder, range(-10, 10, 2)), f"{folder}/target")
+        return work["shuffled"]
+
+    assert shuffled_after(20_000) <= 1.2 * shuffled_after(2_000) < 1_000
 
 
 @pytest.mark.parametrize("as_stream", [False, True], ids=["path", "streaming frame"])

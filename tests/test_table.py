@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from ordermart.files import Location
 from ordermart.operators.audits import AuditError
 from ordermart.sinks import Table
-from ordermart.sinks import table as table_module
 from ordermart.sources import SchemaError
-from tests.support import assert_same_rows, frame, stopping
+from tests.support import assert_same_rows, frame, plan_of, stopping
 
 STORED = [("a", 1), ("b", 2)]
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
@@ -39,7 +38,7 @@ def test_upsert_replaces_inserts_keeps_and_can_be_repeated(spark, table):
     assert table.label() == "second"
 
 
-def test_upsert_writes_only_the_batch(spark, table):
+def test_an_upsert_of_new_keys_writes_only_the_batch(spark, table):
     before = data_files(table)
     table.upsert(frame(spark, key="c", value=[3]))
     assert_same_rows(spark.read.parquet(*map(str, data_files(table) - before)), [("c", 3)])
@@ -70,18 +69,36 @@ def test_a_failed_write_or_a_stop_leaves_the_old_table(spark, table):
     assert_same_rows(table.read(), batch)
 
 
-def test_upserts_and_removals_match_a_dictionary_across_merges(spark, table, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_BATCHES", 2)
+def test_upserts_and_removals_match_a_dictionary_and_leave_a_plain_scan(spark, table):
     rng, expected = random.Random(2), dict(STORED)
     for _ in range(7):
         batch = {key: rng.randrange(-2, 6) for key in rng.sample("abcdefg", 3)}
-        table.upsert(frame(spark, key=batch, value=batch.values()), remove_where=F.col("value") < 0)
+        rows = frame(spark, key=batch, value=batch.values())
+        table.upsert(rows.where("value >= 0"), remove=rows.where("value < 0"))
         expected = {key: value for key, value in (expected | batch).items() if value >= 0}
         assert_same_rows(table.read(), expected.items())
+    assert_same_rows(spark.read.parquet(*table.read().inputFiles()), expected.items())
+    assert "Exchange" not in plan_of(table.read()) and "Join" not in plan_of(table.read())
 
-    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
-    unused = {Path(folder).name for folder in table.unused_folders(keep_versions=1)}
-    assert len(in_use) <= 3 and unused and not unused & in_use
+
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, target):
+    table = Table(spark, target, ["id"])
+    table.replace(spark.range(0, 400, numPartitions=4))
+    before = set(table.read().inputFiles())
+    table.upsert(spark.range(5, 7))
+    assert len(before & set(table.read().inputFiles())) == 3
+    assert_same_rows(table.read(), spark.range(400))
+
+
+def test_a_name_follows_every_change_and_no_stopped_one(spark, table):
+    table.give_name("spark_catalog.alphabet.letters")
+    with stopping("letters"):
+        table.upsert(frame(spark, key="a", value=[0]))
+    assert_same_rows(spark.sql("SELECT * FROM alphabet.letters"), STORED)
+    Table(spark, table.path, ["key"]).upsert(frame(spark, key="bc", value=[5, 6]))
+    named = spark.newSession().table("spark_catalog.alphabet.letters")
+    assert_same_rows(named, [("a", 1), ("b", 5), ("c", 6)])
+    assert "Exchange" not in plan_of(named)
 
 
 def test_appends_add_up(spark, target):
@@ -126,3 +143,5 @@ def test_a_table_may_be_addressed_by_uri_and_have_spaces_in_its_path(spark, tmp_
     for value in (1, 2, 3):
         table.upsert(frame(spark, key=["a", str(value)], value=[value, 0]))
     assert_same_rows(table.read(), [("a", 3), ("1", 0), ("2", 0), ("3", 0)])
+    table.give_name("marts.letters")
+    assert_same_rows(spark.table("marts.letters"), table.read())
