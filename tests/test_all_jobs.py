@@ -13,7 +13,10 @@ from tests.support import assert_matches_sql, plan_of
 
 JOBS = find_jobs()
 WITH_SQL = [name for name, job in JOBS.items() if plain_sql(job)]
-NEED_ROWS = {"customer_lifetime_value", "lifetime_value_refresh", "lifetime_value_repair", "nightly_run"}
+NEED_ROWS = {
+    *("customer_lifetime_value", "lifetime_value_refresh", "lifetime_value_repair"),
+    *("nightly_run", "nightly_incremental_run", "published_model_catalog", "model_change_feed"),
+}
 
 
 @pytest.fixture(scope="module")
