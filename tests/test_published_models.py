@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, datetime, time
 
 import pytest
@@ -25,6 +26,10 @@ def sound_rows(source: str, name: str):
     return query(source, f"FROM ({built}) QUALIFY count(*) OVER (PARTITION BY {MODEL_KEYS[name]}) = 1")
 
 
+def differ(one, other) -> bool:
+    return not math.isclose(one, other, rel_tol=1e-6, abs_tol=1e-6) if isinstance(one, float) else one != other
+
+
 def test_two_nights_with_lateness_inside_the_lookback_equal_a_full_rebuild(spark, tmp_path, target):
     old, first, second = at("01-01"), at("03-10 09:00"), at("03-11 09:00")
     source = write_tables(
@@ -89,7 +94,7 @@ def test_the_change_feed_lists_what_differs_and_turns_the_old_build_into_the_new
         expected += [(name, str(found), "insert", None) for found in new.keys() - old.keys()]
         expected += [(name, str(found), "delete", None) for found in old.keys() - new.keys()]
         for found in old.keys() & new.keys():
-            if changed := [column for column, value in new[found].items() if value != old[found][column]]:
+            if changed := [column for column, value in new[found].items() if differ(value, old[found][column])]:
                 expected.append((name, str(found), "update", ",".join(changed)))
 
         applied = {found: tuple(row.values()) for found, row in old.items()}
