@@ -3,17 +3,23 @@
 Exact copies are collapsed first. Cells are then counted on keys alone, and a vector travels only to the cells in
 which it has company. A crowded cell is cut into tiles of bounded size. Pairs never leave a task: it reports how
 many links each vector has, and one link per vector that preserves what is connected.
+
+A huge group of near copies would still take quadratic time. But all vectors within half the threshold angle of one
+centre link with each other, by the triangle inequality. So the centres of crowded cells define cliques, whose inner
+links are counted from their size. Only their links to other vectors are searched for.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -24,6 +30,7 @@ from ordermart.operators.components import connected_components
 from ordermart.settings import SHUFFLE_PARTITIONS
 
 _HASHED_AT_ONCE = 1024
+_MAX_CLIQUES = 1024
 _TILE = ("cell", "tile", "table", "label", "dimensions")
 _LINK_ROWS = pa.schema(dict.fromkeys(["node", "links", "root"], pa.int64()))
 
@@ -57,9 +64,12 @@ def similar_vector_groups(
     nodes = stored(copies.withColumn("node", F.monotonically_increasing_id()))
 
     index = LatticeHash.designed(min_cosine, recall, nodes.count(), probes, seed)
-    tiles = _tiles(nodes, index, tile_size).repartition(SHUFFLE_PARTITIONS.of(rows), "cell", "tile")
+    clique = _clique_of(_crowded_centres(nodes, index, tile_size), min_cosine)
+    hashed = stored(nodes.withColumns({"cells": _per_vector(index.cells), "clique": clique}))
+    tiles = _tiles(hashed, probes + 1, tile_size).repartition(SHUFFLE_PARTITIONS.of(rows), "cell", "tile")
     verify = partial(_verified, min_cosine=min_cosine)
-    found = stored(tiles.sortWithinPartitions(*_TILE).mapInArrow(verify, from_arrow_schema(_LINK_ROWS)))
+    searched = tiles.sortWithinPartitions(*_TILE).mapInArrow(verify, from_arrow_schema(_LINK_ROWS))
+    found = stored(searched.unionByName(_clique_links(hashed)))
 
     components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -78,50 +88,102 @@ def similar_vector_groups(
     )
 
 
-def _tiles(nodes: DataFrame, index: LatticeHash, tile_size: int) -> DataFrame:
-    """Each vector once for every tile in which it ``seeks``, ``hosts`` or does both.
-
-    All visitors of a cell seek, and those at home there host. Seekers are dealt into rows and hosts into columns,
-    so that every seeker meets every host in exactly one tile.
-    """
+def _per_vector(compute: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """The whole numbers that ``compute`` gives each ``embedding``. It gets unit vectors of one length at a time."""
 
     @F.arrow_udf("array<bigint>")
-    def cells(embeddings: pa.Array) -> pa.Array:
-        keys = np.empty((len(embeddings), index.tables, index.probes + 1), np.int64)
+    def apply(embeddings: pa.Array) -> pa.Array:
         lengths = pc.list_value_length(embeddings).to_numpy()
-        for length in np.unique(lengths):
-            alike = np.flatnonzero(lengths == length)
-            for chosen in np.split(alike, range(_HASHED_AT_ONCE, len(alike), _HASHED_AT_ONCE)):
-                keys[chosen] = index.cells(_units(embeddings.take(chosen)))
-        return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * keys[0].size, keys.ravel())
-
-    width = index.probes + 1
-    hashed = stored(nodes.withColumn("cells", cells("embedding")))
-    visits = hashed.select("node", "label", F.posexplode("cells").alias("slot", "key")).select(
-        "node", "slot", F.xxhash64("label", "key").alias("cell"), (F.col("slot") % width == 0).alias("is_home")
-    )
-    crowds = visits.groupBy("cell").agg(F.count("*").alias("seekers"), F.count_if("is_home").alias("hosts"))
-    grids = crowds.where((F.col("seekers") > 1) & (F.col("hosts") > 0)).select(
-        "cell", F.ceil(F.col("seekers") / tile_size).alias("rows"), F.ceil(F.col("hosts") / tile_size).alias("columns")
-    )
+        order = np.argsort(lengths, kind="stable")
+        cuts = {*(np.flatnonzero(np.diff(lengths[order])) + 1), *range(_HASHED_AT_ONCE, len(order), _HASHED_AT_ONCE)}
+        parts = [compute(_units(embeddings.take(chosen))) for chosen in np.split(order, sorted(cuts))]
+        found = np.concatenate(parts)[np.argsort(order)]
+        return pa.ListArray.from_arrays(np.arange(len(found) + 1) * found[0].size, found.ravel())
+
+    return apply("embedding")
+
+
+def _crowded_centres(nodes: DataFrame, index: LatticeHash, min_size: int) -> list[np.ndarray]:
+    """The mean directions of the fullest home cells in the first table, fullest first. Any others are just searched."""
+    home = F.xxhash64("label", F.size("embedding"), _per_vector(replace(index, tables=1, probes=0).cells))
+    homes = nodes.select(home.alias("cell"), "embedding")
+    crowded = homes.groupBy("cell").count().where(F.col("count") > min_size).orderBy(F.desc("count"), "cell")
+    means = {cell: [] for cell, _ in crowded.take(_MAX_CLIQUES)}
+    values = homes.where(F.col("cell").isin(*means)).select("cell", F.posexplode("embedding").alias("place", "value"))
+    for cell, _, mean in sorted(values.groupBy("cell", "place").agg(F.avg("value").cast("float")).collect()):
+        means[cell].append(mean)
+    return [np.divide(mean, norm) for mean in means.values() if 0 < (norm := np.linalg.norm(mean)) < np.inf]
+
 
-    rows, columns = F.col("rows"), F.col("columns")
-    row, column = F.pmod(F.xxhash64("node"), rows), F.pmod(F.xxhash64("node"), columns)
-    across = F.sequence(row * columns, (row + 1) * columns - 1)
-    down = F.sequence(column, rows * columns - 1, columns)
+def _clique_of(centres: list[np.ndarray], min_cosine: float) -> Column:
+    """The number of the first centre within half the threshold angle, or null. The margin is against rounding."""
+    half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + 1e-9
+
+    def first_close(units: np.ndarray) -> np.ndarray:
+        numbers = [number for number, centre in enumerate(centres) if len(centre) == units.shape[1]]
+        fitting = np.reshape([centres[number] for number in numbers], (-1, units.shape[1]))
+        is_close = units @ fitting.T >= half_angle_cosine
+        return np.array([*numbers, -1])[np.column_stack([is_close, np.ones(len(units), bool)]).argmax(axis=1)]
+
+    return F.get(F.array_remove(_per_vector(first_close), -1), 0)
+
+
+def _clique_links(hashed: DataFrame) -> DataFrame:
+    members = hashed.where(F.isnotnull("clique"))
+    cliques = stored(members.groupBy("label", "clique").agg(F.sum("copies").alias("size"), F.min("node").alias("root")))
+    links = F.col("size") - F.col("copies")
+    return members.join(cliques, ["label", "clique"]).select("node", links.alias("links"), "root")
+
+
+def _tiles(hashed: DataFrame, width: int, tile_size: int) -> DataFrame:
+    """Each vector once for every tile in which it ``seeks``, ``hosts`` or does both. A table has ``width`` cells.
+
+    All visitors of a cell seek, and those at home there host. Seekers are dealt into rows and hosts into columns,
+    so that every seeker meets every host in exactly one tile. The members of the cell's first clique get rows and
+    columns of their own, numbered below 0, and those do not meet.
+    """
+    visits = hashed.select("node", "clique", "label", F.posexplode("cells").alias("slot", "key")).select(
+        "node", "clique", "slot", F.xxhash64("label", "key").alias("cell"), F.expr(f"slot % {width} = 0 AS is_home")
+    )
+    parties = visits.groupBy("cell", "clique").agg(F.count("*").alias("rows"), F.count_if("is_home").alias("columns"))
+    sizes = [F.min("clique").alias("first"), F.sum("rows").alias("visitors")]
+    for side in ("rows", "columns"):
+        inside = F.coalesce(F.min_by(side, "clique"), F.lit(0))
+        sizes.append(F.ceil(inside / tile_size).alias(f"clique_{side}"))
+        sizes.append(F.ceil((F.sum(side) - inside) / tile_size).alias(side))
+    grids = parties.groupBy("cell").agg(*sizes).where("visitors > 1 AND rows > 0 AND columns + clique_columns > 0")
+
+    is_inside = F.coalesce(F.col("clique") == F.col("first"), F.lit(False))
+
+    def own(side: str) -> Column:
+        dealt = F.pmod(F.xxhash64("node"), F.when(is_inside, F.col(f"clique_{side}")).otherwise(F.col(side)))
+        return F.when(is_inside, -1 - dealt).otherwise(dealt)
+
+    def facing(side: str) -> Column:
+        lines = F.sequence(F.when(is_inside, 0).otherwise(-F.col(f"clique_{side}")), F.col(side))
+        return F.array_remove(lines, F.col(side))
+
+    def tile(row: Column, column: Column) -> Column:
+        return F.shiftleft(row, 32) + column
+
+    across = F.transform(facing("columns"), lambda column: tile(F.col("row"), column))
+    down = F.transform(facing("rows"), lambda row: tile(row, F.col("column")))
+    tile_row = F.shiftright(F.col("tile") + 2**31, 32)
     table = F.floor(F.col("slot") / width).cast("int")
     return (
         visits.join(stored(grids), "cell")
-        .join(hashed, "node")
+        .join(hashed.drop("clique"), "node")
+        .withColumns({"row": own("rows"), "column": F.when(F.col("is_home"), own("columns"))})
         .withColumn("tile", F.explode(F.when(F.col("is_home"), F.array_union(across, down)).otherwise(across)))
         .select(
             *("cell", "tile", "node", "copies", "embedding"),
+            F.coalesce("clique", -1 - F.col("node")).alias("clique"),
             table.alias("table"),
             F.col("label").cast("string"),
             F.size("embedding").alias("dimensions"),
             F.slice("cells", 1, (table + 1) * width).alias("cells"),
-            (F.floor(F.col("tile") / columns) == row).alias("seeks"),
-            (F.col("is_home") & (F.col("tile") % columns == column)).alias("hosts"),
+            (tile_row == F.col("row")).alias("seeks"),
+            tile(tile_row, F.col("column")).eqNullSafe(F.col("tile")).alias("hosts"),
         )
     )
 
@@ -141,7 +203,8 @@ def _tile_links(tile: pa.RecordBatch, min_cosine: float) -> list[list[int]]:
     # A pair counts only in the first table in which it meets, and there in one direction.
     tables = tile["table"][0].as_py() + 1
     *earlier, own = tile["cells"].flatten().to_numpy().reshape(len(tile), tables, -1).swapaxes(0, 1)
-    counts = (nodes[one] < nodes[other]) | ~reaches(own[other], own[one])
+    cliques = tile["clique"].to_numpy()
+    counts = (cliques[one] != cliques[other]) & ((nodes[one] < nodes[other]) | ~reaches(own[other], own[one]))
     one, other = one[counts], other[counts]
     while len(one) and earlier:
         cells = earlier.pop()

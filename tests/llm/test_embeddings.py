@@ -8,7 +8,7 @@ from ordermart.llm.embeddings import similar_vector_groups
 from ordermart.llm.lattice import nearest_points, shortest_vectors
 from tests.llm.brute_force import close_vectors, smallest_reachable
 from tests.llm.corpora import table, with_clashing_columns
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, counting_work, rows_of
 
 SCHEMA = "vec_id bigint, embedding array<float>, label int"
 
@@ -40,7 +40,11 @@ def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark):
 
 def test_a_crowded_cell_is_counted_exactly_across_tiles(scattered):
     rng = np.random.default_rng(3)
-    crowd = at_cosine(rng, np.repeat(rng.normal(size=(1, 32)), 90, axis=0), 0.995)
+    centres = rng.normal(size=(2, 32))
+    centres = np.vstack([centres, at_cosine(rng, centres[:1], 0.94)])
+    # Two tight crowds side by side, a fringe around the first, and one that is too loose for a clique.
+    crowds = [([0] * 90, 0.998), ([2] * 90, 0.998), ([0] * 60, 0.96), ([1] * 150, 0.975)]
+    crowd = np.vstack([at_cosine(rng, centres[chosen], cosine) for chosen, cosine in crowds])
     chain = [rng.normal(size=(1, 32))]
     for _ in range(8):
         chain.append(at_cosine(rng, chain[-1], 0.955))
@@ -50,7 +54,16 @@ def test_a_crowded_cell_is_counted_exactly_across_tiles(scattered):
     firsts = smallest_reachable(linked)
     expected = [(number, links, firsts[number], firsts[number] == number) for number, links in enumerate(linked.sum(1))]
     rows = table(scattered, zip(range(len(vectors)), vectors.tolist(), labels.tolist()), SCHEMA)
-    assert_same_rows(similar_vector_groups(rows, recall=0.9999, tile_size=25), expected)
+    assert_same_rows(similar_vector_groups(rows, recall=1 - 1e-7, tile_size=25), expected)
+
+
+def test_a_huge_group_of_near_copies_is_counted_without_comparing_its_pairs(spark):
+    rng = np.random.default_rng(4)
+    crowd = at_cosine(rng, np.repeat(rng.normal(size=(1, 16)), 20_000, axis=0), 0.995)
+    rows = table(spark, ((number, vector, 0) for number, vector in enumerate(crowd.tolist())), SCHEMA)
+    with counting_work(spark) as work:
+        assert_same_rows(similar_vector_groups(rows).groupBy("n_links", "component_id").count(), [(19_999, 0, 20_000)])
+    assert work["shuffled"] < 100 * len(crowd)
 
 
 def test_unusable_vectors_stand_alone_and_repeated_rows_link(spark):
