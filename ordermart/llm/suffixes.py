@@ -90,10 +90,13 @@ class Layout:
         block = self.window - self.core + 1
         for portion in portions(texts, _HASHED_AT_ONCE):
             data, bounds = text_bytes(texts[portion])
-            found = anchor_windows(rolling_hashes(data.astype(np.uint32), self.core), bounds, self.window, self.core)
-            positions, data = found.anchors - bounds[found.owners], data.tobytes()
-            for owner, anchor, start, end, position in zip(*(column.tolist() for column in (*found, positions))):
-                yield (data[anchor:end], data[start:anchor], block), portion.start + owner, position
+            for offset in range(0, len(data) - self.window + 1, 2 * _HASHED_AT_ONCE):
+                part = data[offset : offset + 2 * _HASHED_AT_ONCE + self.window - 1]
+                hashes = rolling_hashes(part.astype(np.uint32), self.core)
+                found = anchor_windows(hashes, bounds - offset, self.window, self.core)
+                positions, part = offset + found.anchors - bounds[found.owners], part.tobytes()
+                for owner, anchor, start, end, position in zip(*(column.tolist() for column in (*found, positions))):
+                    yield (part[anchor:end], part[start:anchor], block), portion.start + owner, position
 
     def core_of(self, bundle: Bundle) -> bytes:
         return bundle[0][: self.window - bundle[2] + 1]

@@ -74,7 +74,7 @@ def texts_with_a_hot_passage(count: int) -> list[str]:
 @pytest.mark.parametrize("window", [400, 16])
 def test_exactly_the_bytes_of_repeated_windows_go(scattered, window):
     rng = random.Random(4)
-    original, long, edge = prose(rng, 600), prose(rng, 30_000), rng.randbytes(200).hex()
+    original, long, edge = prose(rng, 600), prose(rng, 45_000), rng.randbytes(200).hex()
     texts = texts_with_a_hot_passage(40) + [original] * 15
     texts += [original.replace(word, "édité") for word in rng.sample(original.split(), 10)]
     texts += [f"<{edge}>", f"[{edge}]", f"({edge[::-1][:399]})", f"/{edge[::-1][:399]}/", edge[:200], edge[200:]]
