@@ -5,12 +5,14 @@ from __future__ import annotations
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from ordermart.llm import queries
+from ordermart.plain_sql import plain_sql
 from tests.llm import brute_force as plain
 from tests.llm.corpora import ODD_TEXTS
 from tests.support import assert_same_rows, plan_of, rows_of
@@ -35,7 +37,11 @@ def tables(small) -> dict[str, pa.Table]:
     found = {name: pq.read_table(f"{small}/{name}.parquet") for name in ("documents", "labels", "pages", "embeddings")}
     docs = found["documents"].sort_by("doc_id")
     odd = [{"doc_id": number, "text": text} for number, text in enumerate(ODD_TEXTS, len(docs))]
-    return found | {"documents": pa.concat_tables([docs, pa.Table.from_pylist(odd, docs.schema)])}
+    copies = [{**page, "page_id": -1 - page["page_id"]} for page in found["pages"][:3].to_pylist()] + [{"page_id": -9}]
+    return found | {
+        "documents": pa.concat_tables([docs, pa.Table.from_pylist(odd, docs.schema)]),
+        "pages": pa.concat_tables([found["pages"], pa.Table.from_pylist(copies, found["pages"].schema)]),
+    }
 
 
 @pytest.fixture(scope="module")
@@ -97,10 +103,12 @@ def test_pieces(results, texts):
     assert [row[:5] for row in results(queries.packing_report)] == expected
 
 
-def test_archived_pages(results, tables):
-    pages = rows_of(tables["pages"].select(["page_id", "html"]))
-    expected = [(page_id, len(html.encode()), plain.sha256(html)) for page_id, html in pages]
-    assert [row[:3] for row in results(queries.archive_report)] == expected
+@pytest.mark.parametrize("report", [queries.repeated_word_report, queries.archive_report])
+def test_report_returns_what_its_sql_states(results, tables, report):
+    with duckdb.connect() as connection:
+        for name, table in tables.items():
+            connection.register(name, table)
+        assert_same_rows(results(report), connection.sql(plain_sql(report)).to_arrow_table())
 
 
 def test_vector_links(results, tables):
