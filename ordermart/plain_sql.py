@@ -12,5 +12,5 @@ from importlib import resources
 
 def plain_sql(job: Callable) -> str | None:
     """The statement that belongs to ``job``, or None if it has none."""
-    file = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    file = resources.files(job.__module__) / f"{job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
