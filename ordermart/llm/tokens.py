@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import batched, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
@@ -17,10 +18,11 @@ from ordermart.llm.batches import portions, text_bytes
 
 _PORTION_BYTES = 4 << 20
 _REMEMBERED_CHUNKS = 600_000
-_ENCODED_AT_ONCE = 2048
+_ENCODED_AT_ONCE = 256
 
-# The first UTF-8 bytes of the white space characters beyond ASCII.
-_WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# By byte: whether it surely begins something else than white space, which beyond ASCII begins with one of four bytes.
+_BEGINS_TEXT = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -58,8 +60,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end
 class Encoder:
     """Gives the ids that a tokenizer gives, but asks it about each distinct word only once.
 
-    A plain byte-level tokenizer never lets a token reach across the start of a space that precedes other text.
-    Texts are cut into chunks there, and the ids of recent chunks are remembered. Other tokenizers get whole texts.
+    A plain byte-level tokenizer never lets a token reach across the start of a space or line break that precedes
+    other text, nor from an ASCII letter into a full stop or comma. Texts are cut into chunks at those places, and
+    the ids of recent chunks are remembered. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -73,9 +76,14 @@ class Encoder:
         self._cuts_words = (
             isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
+            and not splitter.add_prefix_space
             and tokenizer.normalizer is None
             and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
         )
+        # In a byte-level vocabulary, each character of a token stands for one byte.
+        vocabulary = tokenizer.get_vocab()
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+        self._cuts_words &= vocabulary.keys() >= set(pre_tokenizers.ByteLevel.alphabet())
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -83,8 +91,10 @@ class Encoder:
         data, bounds = text_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._cuts_words:
-            spaces = np.flatnonzero(data[:-1] == 0x20)
-            is_cut[spaces] = (data[spaces + 1] > 0x20) & ~np.isin(data[spaces + 1], _WIDE_SPACE_LEADS)
+            spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+            is_cut[spaces] = _BEGINS_TEXT[data[spaces + 1]]
+            stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+            is_cut[stops + 1] = _IS_LETTER[data[stops]]
             is_cut[bounds - 1] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
@@ -98,16 +108,27 @@ class Encoder:
             self._forget()
         chunks = distinct.to_numpy(zero_copy_only=False)
         places = np.fromiter(map(self._places.get, chunks, repeat(-1)), np.int64, len(chunks))
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._ids) + np.arange(len(unknown))
-        self._places.update(zip(chunks[unknown], places[unknown].tolist()))
+        is_word = np.asarray(pc.match_substring_regex(distinct, r"^[ \n]\pL")) & self._cuts_words
         learned = [self._ids]
-        for some in batched(chunks[unknown], _ENCODED_AT_ONCE):
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            learned.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
+        for chosen, encode in ((is_word, self._encode_together), (~is_word, self._encode_singly)):
+            unknown = np.flatnonzero(chosen & (places < 0))
+            places[unknown] = len(self._places) + np.arange(len(unknown))
+            self._places.update(zip(chunks[unknown], places[unknown].tolist()))
+            learned += map(encode, batched(chunks[unknown], _ENCODED_AT_ONCE))
         self._ids = pa.concat_arrays(learned)
         return self._ids.take(places)
 
+    def _encode_singly(self, chunks: Sequence[str]) -> pa.LargeListArray:
+        encodings = self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], self._ids.type)
+
+    def _encode_together(self, words: Sequence[str]) -> pa.LargeListArray:
+        """Words with their leading space can follow anything, so many go in one text, which is twice as fast."""
+        ids = self._encode_singly(["".join(words)]).values
+        token_ends = np.cumsum(self._token_bytes[ids.to_numpy()])
+        bounds = np.cumsum([0, *map(len, map(str.encode, words))])
+        return pa.LargeListArray.from_arrays(np.searchsorted(token_ends, bounds, "right"), ids)
+
     def _forget(self) -> None:
         self._places: dict[str, int] = {}
         self._ids = pa.array([], pa.large_list(pa.uint32()))
