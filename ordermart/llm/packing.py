@@ -6,9 +6,11 @@ Pieces of equal length are interchangeable. So the plan is made from the histogr
 
 from __future__ import annotations
 
+import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from ordermart.llm.complements import Pattern, plan_sequences
 from ordermart.llm.tables import stored
 from ordermart.settings import SHUFFLE_PARTITIONS
 
-_SLOT_ROWS = pa.schema(dict.fromkeys(["size", "first", "stop", "each", "sequence", "place"], pa.int64()))
+_HANDS_PER_TASK = 8
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -27,20 +29,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     A row whose length is null, below 1 or above ``capacity`` gets nulls. No rows give no rows.
     """
     size = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0).cast("bigint")
-    # Dealing rows in turn spreads even a length that most pieces have. The table fixes each row's turn.
     rows = stored(
         pieces.select(F.struct("*").alias("piece"), size.alias("size"), F.monotonically_increasing_id().alias("turn"))
-    ).withColumn("hand", F.pmod(F.xxhash64("turn"), 4 * SHUFFLE_PARTITIONS.of(pieces)))
-    hands = rows.groupBy("size", "hand").count()
-    before = F.sum("count").over(Window.partitionBy("size").orderBy("hand")) - F.col("count")
-    hands = stored(hands.withColumn("before", before))
-    histogram = dict(hands.where(F.col("size") > 0).groupBy("size").sum("count").collect())
-
-    slots = [dict(zip(_SLOT_ROWS.names, slot)) for slot in _slots(plan_sequences(histogram, capacity))]
-    slots = pieces.sparkSession.createDataFrame(pa.Table.from_pylist(slots, _SLOT_ROWS))
-    number = F.col("before") + F.row_number().over(Window.partitionBy("size", "hand").orderBy("turn")) - 1
-    numbered = rows.join(hands, ["size", "hand"]).select("piece", F.col("size").alias("length"), number.alias("number"))
-    placed = numbered.join(F.broadcast(slots), F.expr("length = size AND first <= number AND number < stop"), "left")
+    )
+    histogram = dict(rows.groupBy("size").count().collect())
+    patterns = plan_sequences({size: count for size, count in histogram.items() if size}, capacity)
+    slots = _small_table(pieces, _slots(patterns), "size", "first", "stop", "each", "sequence", "place")
+    numbered = _numbered(rows, histogram).select("piece", F.col("size").alias("length"), "number")
+    placed = numbered.join(slots, F.expr("length = size AND first <= number AND number < stop"), "left")
     piece = F.col("piece").withField("sequence_id", F.expr("sequence + (number - first) DIV each"))
     piece = piece.withField("offset", F.expr("place + (number - first) % each * size"))
     return placed.select(piece.alias("piece")).select("piece.*")
@@ -54,6 +50,30 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", ids.alias("ids"), F.col("parts.offset").alias("offsets"))
 
 
+def _numbered(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Add each row's ``number``, from 0, among those of its size.
+
+    A frequent size is dealt into as many hands as it takes to keep each well below a task's share of the rows.
+    """
+    hand_rows = sum(histogram.values()) / (_HANDS_PER_TASK * SHUFFLE_PARTITIONS.of(rows))
+    hands = ((size, math.ceil(count / hand_rows)) for size, count in histogram.items())
+    dealt = rows.join(_small_table(rows, hands, "size", "hands"), "size")
+    dealt = dealt.withColumn("hand", F.pmod(F.xxhash64("turn"), F.col("hands")))
+    offsets, before = [], Counter()
+    for size, hand, count in sorted(dealt.groupBy("size", "hand").count().collect()):
+        offsets.append((size, hand, before[size]))
+        before[size] += count
+    number = F.col("before") + F.row_number().over(Window.partitionBy("size", "hand").orderBy("turn")) - 1
+    dealt = dealt.join(_small_table(rows, offsets, "size", "hand", "before"), ["size", "hand"])
+    return dealt.withColumn("number", number)
+
+
+def _small_table(beside: DataFrame, rows: Iterable[tuple[int, ...]], *names: str) -> DataFrame:
+    """Whole numbers to broadcast. All such tables here are bounded by the capacity and the number of tasks."""
+    columns = np.array(list(rows), np.int64).reshape(-1, len(names)).T
+    return F.broadcast(beside.sparkSession.createDataFrame(pa.table(dict(zip(names, columns)))))
+
+
 def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
     """For each length of each pattern: which of its pieces go there, how many to a sequence, and from where on."""
     used, sequence = Counter(), 0
