@@ -36,7 +36,7 @@ def with_percent_rank(
     order = F.struct(*within, value)
     cuts = (sample or Sample.of(rows, [*within, value])).cuts([*within, value])
     on_cut = F.get(cuts.values, F.col(SLICE)).eqNullSafe(order)
-    sliced = rows.withColumn(SLICE, cuts.below(order)).withColumns(
+    sliced = cuts.with_place(rows, order).withColumns(
         {SLICE: F.col(SLICE) * 2 + on_cut.cast("int"), "_salt": F.when(on_cut, F.hash(row_id))}
     )
 
@@ -81,9 +81,9 @@ def with_moving_average(
     if frame_rows < 1:
         raise ValueError("frame_rows must be at least 1.")
     probe = (rows if probe is None else probe).select(*dict.fromkeys([*order_by, value]))
-    slice_of_row = (sample or Sample.of(probe, order_by)).cuts(order_by).below(F.struct(*order_by))
+    cuts = (sample or Sample.of(probe, order_by)).cuts(order_by)
     steps = {"_rows": F.lit(1), "_present": F.isnotnull(value).cast("int"), "_sum": F.coalesce(value, F.lit(0))}
-    rows, probe = (frame.withColumns({SLICE: slice_of_row, **steps}) for frame in (rows, probe))
+    rows, probe = (cuts.with_place(frame, F.struct(*order_by)).withColumns(steps) for frame in (rows, probe))
     openings = _opening_totals(probe, list(steps))
 
     backwards = Window.partitionBy(SLICE).orderBy(*map(F.desc, order_by))
@@ -92,9 +92,10 @@ def with_moving_average(
         probe.withColumn("_lent", F.row_number().over(backwards))
         .where(F.col("_lent") <= frame_rows)
         .select(*((closing[step] - F.sum(step).over(from_here) + F.col(step)).alias(f"{step}_lent") for step in steps))
-        .withColumn(SLICE, Cuts(openings.values["_rows"], openings.length).below(F.col("_rows_lent") + frame_rows) - 1)
-        .where(F.col("_rows_lent") + frame_rows <= F.element_at(openings.values, -1)["_rows"])
     )
+    needed_at = F.col("_rows_lent") + frame_rows
+    slice_ends = Cuts(F.slice(openings.values["_rows"], 2, openings.length), openings.length - 1)
+    lent = slice_ends.with_place(lent.where(needed_at <= F.element_at(slice_ends.values, -1)), needed_at)
 
     opening = F.get(openings.values, F.col(SLICE))
     so_far = Window.partitionBy(SLICE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)

@@ -37,22 +37,19 @@ class Cuts(NamedTuple):
         """Going through JSON takes one call to the JVM instead of one for each value."""
         return cls(F.from_json(F.lit(json.dumps(values, default=str)), ArrayType(element_type)), len(values))
 
-    def below(self, value: Column) -> Column:
-        """How many cuts lie strictly below ``value``, by binary search.
+    def with_place(self, rows: DataFrame, value: Column, name: str = SLICE) -> DataFrame:
+        """Add the column ``name``: how many cuts lie strictly below ``value``.
 
-        The search is a fold over the step sizes. Written out step by step, it would be inlined by the
-        optimizer into an expression whose size is exponential in the number of steps.
+        This is a binary search with one small projection per step, which Spark compiles. The result leaves through
+        ``explode``, past which no filter is pushed; inlining the steps into one would take exponential space.
         """
-        steps = F.lit([1 << power for power in reversed(range(max(1, self.length.bit_length())))])
-
-        def search(sought: Column) -> Column:
-            def advance(found: Column, step: Column) -> Column:
-                return F.when(F.get(self.values, found + step - 1) < sought, found + step).otherwise(found)
-
-            return F.aggregate(steps, F.lit(0), advance)
-
-        # The array of one has ``value`` evaluated once, not at every step.
-        return F.transform(F.array(value), search)[0]
+        powers = range(max(1, self.length.bit_length()))
+        steps = [f"0 AS _found_{len(powers)}"]
+        for power in reversed(powers):
+            found, step = f"_found_{power + 1}", 1 << power
+            steps.append(f"{found} + IF(get(_cuts, {found} + {step - 1}) < _sought, {step}, 0) AS _found_{power}")
+        searched = rows.withColumns({"_cuts": self.values, "_sought": value}).selectExpr("*", *steps)
+        return searched.selectExpr(*(f"`{column}`" for column in rows.columns), f"explode(array(_found_0)) AS {name}")
 
 
 class Sample(NamedTuple):
@@ -82,7 +79,7 @@ class Sample(NamedTuple):
 
 def with_slices(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Add the column ``SLICE``, which never falls as ``order_by`` rises (nulls first)."""
-    return rows.withColumn(SLICE, Sample.of(rows, order_by).cuts(order_by).below(F.struct(*order_by)))
+    return Sample.of(rows, order_by).cuts(order_by).with_place(rows, F.struct(*order_by))
 
 
 def _sort_key(value: object) -> tuple:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from datetime import date, datetime, time
 
-import pytest
 from pyspark.sql import functions as F
 
 from ordermart.plain_sql import plain_sql

@@ -107,11 +107,11 @@ def test_slices_survive_not_a_number(spread):
     assert slices == sorted(slices) and len(set(slices)) > 8
 
 
-def test_the_search_among_very_many_cuts_stays_one_small_expression(spark):
+def test_the_search_among_very_many_cuts_is_compiled_and_stays_small(spark):
     cuts = Cuts.of(list(range(0, 50_000, 2)), LongType())
-    placed = spark.range(-1, 50_002).withColumn("below", cuts.below(F.col("id")))
+    placed = cuts.with_place(spark.range(-1, 50_002), F.col("id"), "below").where("below >= 0")
     joined = placed.join(spark.range(30_000).toDF("below"), "below")
-    assert plan_of(joined).count("CASE WHEN") <= 2
+    assert plan_of(joined).count("if (") <= 2 * 15 and "lambda" not in plan_of(joined)
     assert_same_rows(joined, [(min(25_000, (value + 1) // 2), value) for value in range(-1, 50_002)])
 
 
