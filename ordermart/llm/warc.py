@@ -76,7 +76,8 @@ def write_archive(
 
     # Each notice sorts just before its page, so payloads are shuffled once and take part in no join.
     rows = pages.unionByName(_revisit_notices(index, min_revisit_bytes), allowMissingColumns=True)
-    rows = rows.select(cuts.below(F.struct(*_ORDER)).alias("shard"), *_ORDER, "digest", "original", "url", "payload")
+    rows = cuts.with_place(rows, F.struct(*_ORDER), "shard")
+    rows = rows.select("shard", *_ORDER, "digest", "original", "url", "payload")
     ordered = rows.repartitionById(cuts.length + 1, "shard").sortWithinPartitions(
         *_ORDER, F.isnull("digest"), "url", "payload"
     )
