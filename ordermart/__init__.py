@@ -4,4 +4,4 @@ Every job is a function ``job(spark, source, ...)`` that returns a DataFrame. ``
 them all, and ``python -m ordermart`` runs any of them from a shell or a scheduler.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
