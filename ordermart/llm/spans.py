@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ordermart.llm.tables import spare_name, stored
+from ordermart.operators.membership import likely_members
 
 KEY = ("doc_id", "text_hash")
 SPAN_ROWS = pa.schema(dict.fromkeys([*KEY, "start", "end"], pa.int64()))
@@ -36,7 +37,10 @@ def merged(spans: Iterable[tuple[int, int]]) -> list[list[int]]:
 
 
 def with_spans(docs: DataFrame, spans: DataFrame, name: str) -> DataFrame:
-    """Add the maximal runs that ``spans`` cover in each document, as an ordered array of (start, end)."""
+    """Add the maximal runs that ``spans`` cover in each document, as an ordered array of (start, end).
+
+    Most documents have none, and those stay where they are.
+    """
     in_order = Window.partitionBy(*KEY).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     runs = (
@@ -47,7 +51,10 @@ def with_spans(docs: DataFrame, spans: DataFrame, name: str) -> DataFrame:
     )
     key, found = spare_name("key"), spare_name("spans")
     listed = runs.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(found))
-    # With both sides coming from tables, Spark can split the join where one row is repeated very often.
+    # With both sides coming from tables, Spark can split the join where one row is repeated very often. The arrays
+    # take far more memory than their files suggest, so it must not choose to broadcast them.
     listed = stored(listed).select(F.struct(*KEY).alias(key), found)
-    joined = docs.withColumn(key, F.struct(*document_key())).join(listed, key, "left")
+    docs = docs.withColumn(key, F.struct(*document_key()))
+    affected, others = (likely_members(docs, listed.select(key), how) for how in ("left_semi", "left_anti"))
+    joined = affected.join(listed.hint("merge"), key, "left").unionByName(others, allowMissingColumns=True)
     return joined.withColumn(name, F.coalesce(found, F.array())).drop(key, found)
