@@ -15,6 +15,10 @@ def schema_for(folder: str) -> str:
     return f"spark_catalog.ordermart_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
 
 
+def is_qualified(name: str) -> bool:
+    return bool(re.fullmatch(r"\w+(\.\w+)+", name))
+
+
 def name_folder(spark: SparkSession, name: str, path: str) -> None:
     """Make ``name`` an external table over the Parquet file or folder at ``path``, unless it is one already."""
     _create_schema_of(spark, name)
@@ -38,6 +42,6 @@ def name_files(spark: SparkSession, name: str, folder: str, paths: Sequence[str]
 
 
 def _create_schema_of(spark: SparkSession, name: str) -> None:
-    if not re.fullmatch(r"\w+(\.\w+)+", name):
+    if not is_qualified(name):
         raise ValueError(f"{name!r} is not a qualified name such as catalog.schema.table.")
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.rpartition('.')[0]}")

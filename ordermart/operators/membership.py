@@ -20,7 +20,8 @@ def likely_members(rows: DataFrame, keys: DataFrame, how: str = "left_semi") ->
     fingerprint = f"xxhash64({', '.join(keys.columns)})"
     word, place = f"pmod(shiftright({fingerprint}, 6), {IN_MEMORY_ROWS.of(rows)})", f"int(pmod({fingerprint}, 64))"
     bitmap = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or(shiftleft(1L, {place})) AS _bits"))
-    return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND bit_get(_bits, {place}) = 1"), how)
+    is_set = (F.expr(word) == bitmap["_word"]) & (F.bit_get(bitmap["_bits"], F.expr(place)) == 1)
+    return rows.join(F.broadcast(bitmap), is_set, how)
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

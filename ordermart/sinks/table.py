@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermart.catalog import name_files
+from ordermart.catalog import is_qualified, name_files
 from ordermart.files import Location
 from ordermart.operators.audits import require_unique_key
 from ordermart.operators.membership import with_keys, without_keys
@@ -98,6 +98,8 @@ class Table:
 
     def give_name(self, name: str) -> None:
         """Let plain SQL read the table as ``catalog.schema.table``, now and after every later change."""
+        if self._latest().partition_by or not is_qualified(name):
+            raise ValueError("Only a table without partitions can be named, and only as catalog.schema.table.")
         if not (record := Location(self.spark, f"{self.path}/names/{name}.name")).is_file():
             record.create_text(name)
         self._point_names_at(self._latest())

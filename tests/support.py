@@ -145,3 +145,12 @@ def counting_work(spark) -> Iterator[Counter]:
     for number in filter(context.statusTracker().getStageInfo, range(first, newest_stage())):
         stage = context._jsc.sc().statusStore().lastStageAttempt(number)
         work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
+def lose_executor(spark) -> None:
+    """Drop all shuffle output and cached rows, as the loss of the one local executor would."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)

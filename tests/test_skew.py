@@ -12,7 +12,7 @@ from ordermart.operators import membership
 from ordermart.operators.ranking import with_moving_average, with_percent_rank
 from ordermart.operators.sequence import in_sequence, position
 from ordermart.operators.skew import broadcast_if_small, hot_key_condition, spread_join
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, lose_executor, plan_of
 
 ROWS = 30_000
 
@@ -102,12 +102,7 @@ def test_a_sliced_result_is_rebuilt_alike_after_its_executor_loses_everything(ro
     shuffled = rows.repartition(5).withColumn("time", F.col("key"))
     result = in_sequence(shuffled, ["key"], ["time"], {"place": position()})
     first = result.collect()
-
-    context = rows.sparkSession.sparkContext._jsc
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in context.getPersistentRDDs().values():
-        cached.unpersist(True)
+    lose_executor(rows.sparkSession)
     assert_same_rows(result.collect(), first)
 
 
