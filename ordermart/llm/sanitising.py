@@ -28,11 +28,10 @@ from ordermart.llm.identifiers import entity_name, find_identifiers
 from ordermart.llm.spans import merged
 from ordermart.llm.tables import spare_name, stored
 from ordermart.llm.words import WORD, Words, as_terms
-from ordermart.operators.skew import broadcast_if_small
 
 GENERALISED, REMOVED = "generalised", "removed"
 
-_PORTION_BYTES = 14 << 20
+_PORTION_BYTES = 5 << 20
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _MENTION_ROWS = pa.schema(
     {"term": pa.string(), "start": pa.int64(), "end": pa.int64(), "entity": pa.string(), "row": pa.int64()}
@@ -95,10 +94,8 @@ def disclosures(docs: DataFrame, mentions: DataFrame, min_support: int) -> DataF
     pairs = stored(pairs.where(F.col("with_both") >= min_support))
     entities = stored(mentions.groupBy("entity").agg(documents.alias("with_entity")))
     frequencies = docs.select("text").mapInArrow(_term_frequencies, "term string, documents bigint")
-    # Terms can be of any length, so it is their hashes that a count shows to be small enough to broadcast.
-    wanted = broadcast_if_small(pairs.select(F.xxhash64("term").alias("hash")).distinct())
-    judged = frequencies.join(wanted, F.xxhash64("term") == F.col("hash"), "left_semi")
-    terms = stored(judged.groupBy("term").agg(F.sum("documents").alias("with_term")))
+    terms = frequencies.groupBy("term").agg(F.sum("documents").alias("with_term"))
+    terms = stored(terms.join(pairs.select("term").distinct(), "term"))
 
     information = F.log(docs.count() / F.col("with_entity"))
     mutual_information = F.log(F.col("with_both") / F.col("with_term")) + information
