@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 INSULTS = ["grubwick", "snarfle", "pockmire", "dungleby", "flitchet"]
 ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "no\xa0break here\x1c", "É ß 𝒳 \x00 🚙 İ"]
 # Names that the operators use for columns of their own.
-CLASHING = ("key", "start", "end", "row", "count", "text_hash", "size", "number", "fingerprint", "doc", "rank", "label")
+CLASHING = "key start end row count text_hash size number fingerprint doc rank label _word _bits".split()
 
 _SYLLABLES = ["ta", "ren", "mo", "lis", "ke", "dun", "sa", "vel", "ori", "né", "bu", "the"]
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ordermart.llm.mixing import mix_sources, rotating_weights, with_mix_copies
 from tests.llm.brute_force import mix_targets
 from tests.llm.corpora import keeps_clashing_columns, table, with_clashing_columns
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, lose_executor, plan_of, rows_of
 
 WEIGHTS = "source string, weight double"
 
@@ -35,6 +35,7 @@ def test_every_source_comes_near_its_capped_target_and_reruns_agree(spark, scatt
     result = mixed(spark, rows)
     assert not any(sign in plan_of(result) for sign in ("Python", "Arrow", "Pandas"))
     assert_same_rows(mixed(scattered, rows[::-1]), result)
+    lose_executor(spark)
     result = result.collect()
     sizes = {source: sum(size for _, found, size in rows if found == source) for source in weights}
     targets = mix_targets(sizes, weights)

@@ -20,6 +20,7 @@ from ordermart.llm.packing import assemble_sequences, pack_pieces
 from ordermart.llm.tokens import Encoder, token_pieces, tokenizer_file
 from tests.llm.brute_force import token_ids
 from tests.llm.corpora import ODD_TEXTS, documents, keeps_clashing_columns, prose, table, with_clashing_columns
+from tests.support import lose_executor
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -60,6 +61,8 @@ def test_documents_can_be_put_together_again_from_their_sequences(scattered):
     texts += [" a" * length for length in (capacity - 1, capacity, 2 * capacity - 1)]
     packed = pack_pieces(token_pieces(documents(scattered, texts), tokenizer_file(), capacity), capacity)
     sequences = {number: np.frombuffer(ids, "<u4").tolist() for number, ids, _ in assemble_sequences(packed).collect()}
+    # The slots must come out the same when they are computed a second time.
+    lose_executor(scattered)
     restored = [[] for _ in texts]
     for row in sorted(packed.collect()):
         assert row.start == len(restored[row.doc_id]) and (row.piece == 0 or row.length == capacity)
