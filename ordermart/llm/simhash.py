@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ordermart.llm import golay
 from ordermart.llm.batches import text_function
-from ordermart.llm.spans import document_key
+from ordermart.llm.spans import KEY, document_key
 from ordermart.llm.tables import spare_name, stored
 from ordermart.operators.components import connected_components
 
@@ -54,9 +54,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each of the ``near_duplicate_groups``: one with its first id."""
     _, groups = _grouped(docs, shingle_words, max_distance, bucket_size)
-    key = spare_name("key")
-    distinct = docs.withColumn(key, F.struct(*document_key())).dropDuplicates([key])
-    return distinct.join(groups.where("leads").select(F.col("first").alias(key)), key, "left_semi").drop(key)
+    # With plain key columns, the join reuses the shuffle that merges repeated rows, and the texts travel once.
+    key = [spare_name(name) for name in KEY]
+    distinct = docs.withColumns(dict(zip(key, document_key()))).dropDuplicates(key)
+    return distinct.join(groups.where("leads").select("first.*").toDF(*key), key, "left_semi").drop(*key)
 
 
 def linked_fingerprints(distinct: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:

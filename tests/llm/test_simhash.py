@@ -12,7 +12,7 @@ from ordermart.llm import golay
 from ordermart.llm.simhash import bucket_keys, drop_near_duplicates, linked_fingerprints, near_duplicate_groups
 from tests.llm.brute_force import close_fingerprints, simhash, smallest_reachable
 from tests.llm.corpora import ODD_TEXTS, documents, keeps_clashing_columns, prose, with_clashing_columns
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 
 def share_a_key(one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -62,9 +62,11 @@ def test_fingerprints_and_groups_of_planted_copies(scattered):
     assert [(doc_id, fingerprint % 2**64, first) for doc_id, fingerprint, first in result] == expected
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays_and_texts_are_shuffled_once(scattered):
     rows = [(3, "a b c"), (3, "a b c"), (None, "A b c"), (4, "a b  c"), (3, "other"), (8, None), (9, "")]
     ids, texts = zip(*rows, (None, "no id at all"), (None, "no id at all"))
-    kept = drop_near_duplicates(with_clashing_columns(documents(spark, texts, ids))).collect()
+    kept = drop_near_duplicates(with_clashing_columns(documents(scattered, texts, ids)))
+    assert plan_of(kept).count("Exchange hashpartitioning(_doc_id") == len(["texts", "ids to keep"])
+    kept = kept.collect()
     assert rows_of(row[:2] for row in kept) == [(None, "no id at all"), (3, "a b c"), (3, "other"), (8, None)]
     assert all(map(keeps_clashing_columns, kept))
