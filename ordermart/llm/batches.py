@@ -20,6 +20,8 @@ def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
     """Consecutive slices of about ``size`` bytes. No text is cut, so one long text makes a longer slice."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
     yield from _runs((np.cumsum(lengths) - lengths) // size)
+    # Python workers outlive their tasks, and Arrow would hold on to their peak memory while they sit idle.
+    pa.default_memory_pool().release_unused()
 
 
 def text_function(
