@@ -61,8 +61,7 @@ def remove_repeated_words(docs: DataFrame, window: int = 20, broadcast_shards: i
     demand = requests.groupBy(F.col("holder").alias("passage")).count()
     reference = stored(passages.join(demand, "passage").select("passage", F.col("text").cast("binary"), "count"))
 
-    small = reference.where(F.octet_length("text") <= _BROADCAST_PASSAGE_BYTES)
-    popular = dict(small.orderBy(F.desc("count"), "passage").drop("count").take(broadcast_shards * _SHARD_PASSAGES))
+    popular = _most_requested(reference, broadcast_shards * _SHARD_PASSAGES)
     is_popular = F.expr(f"holder IN ({', '.join(map(str, [-1, *popular]))})")
 
     asked = F.expr("substring_index(substring_index(text, ' ', offset + length), ' ', -length)")
@@ -105,6 +104,13 @@ def _requests(passages: DataFrame, window: int) -> DataFrame:
     return stored(pairs.agg(F.min("offset").alias("offset"), reach.alias("length")))
 
 
+def _most_requested(reference: DataFrame, count: int) -> dict[int, bytes]:
+    """The texts of at most ``count`` passages. They are chosen by number first, so that no other text is fetched."""
+    small = reference.where(F.octet_length("text") <= _BROADCAST_PASSAGE_BYTES)
+    chosen = small.select("passage", "count").orderBy(F.desc("count"), "passage").limit(count)
+    return dict(reference.join(F.broadcast(chosen), "passage", "left_semi").select("passage", "text").collect())
+
+
 def _match_by_broadcast(readers: DataFrame, reference: dict[int, bytes], window: int) -> DataFrame:
     shards = [tuple(Automaton.of(shard)) for shard in batched(reference.items(), _SHARD_PASSAGES)]
     shared = readers.sparkSession.sparkContext.broadcast(shards)
