@@ -10,11 +10,11 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import zstandard
 
-# A suffix, the bytes just before it, and its place: the document's key and the suffix's position there.
+# A suffix, the bytes just before it, and its place: the document's key, the position there, and the range to reach.
 Entry = tuple[bytes, bytes, Sequence[int]]
 
 _EXHAUSTED = (-1, None)
-_HEADER_FIELDS = 6
+_HEADER_FIELDS = 7
 
 
 def common_prefix(one: bytes, other: bytes, known: int = 0) -> int:

@@ -7,7 +7,9 @@ the start of the first. Equal windows have equal cores, so the result is that of
 1. A bounded sample gives the splitters of the sort, and the cores that are too frequent for one range.
 2. Each task sorts its suffixes and sends every range a front-coded run. Exact repeats are settled on the spot and
    travel once. Bundles with a crowded core are halved until their longer cores spread over the ranges.
-3. Each range merges its runs in a loser tree, which also yields the common prefix of neighbours.
+3. Each range merges its runs in a loser tree, which also yields the common prefix of neighbours. With millions of
+   ranges a run would hold a single suffix, so the exchange has as many levels as keep the runs long: a run is sent
+   towards a group of ranges, merged there with others, rid of exact repeats again, and cut for narrower groups.
 4. Two suffixes whose common prefix and common lead add up to a window mark a repeat in both documents.
 """
 
@@ -41,6 +43,7 @@ _HASHED_AT_ONCE = 128 << 10
 _RUN_BYTES = 14 << 20
 _RANGE_BYTES = 8 << 20
 _RANGES_PER_TASK = 2
+_FAN_OUT = 4096
 # These two bound the sample, and with it the splitters and crowded cores that every task gets.
 _MAX_SPLITTERS = 4096
 _SAMPLED_BYTES_PER_SPLITTER = 8 << 10
@@ -52,23 +55,29 @@ _RUN_ROWS = pa.schema({"range": pa.int32(), "header": pa.binary(), "body": pa.bi
 Bundle = tuple[bytes, bytes, int]
 
 
-def remove_repeated_bytes(docs: DataFrame, window: int = 400) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, window: int = 400, fan_out: int = _FAN_OUT) -> DataFrame:
     """Cut every byte that lies in ``window`` consecutive UTF-8 bytes which also start anywhere else in the input.
 
     All occurrences go, also overlapping ones within one document; no match crosses the end of a document. Adds
     ``removed``, the maximal spans (start, end) counted in bytes, and ``kept_bytes``, which is binary because a
-    span may end inside a character.
+    span may end inside a character. No sorted batch is cut into more than ``fan_out`` runs; that changes no result.
+    ``docs`` is read several times and must give its rows in the same order each time, so pass a table or a checkpoint.
 
     A null text counts as empty, and texts of any length are compared whole. Ids play no part: they may be null
     or repeated, and a repeated row is a second occurrence. No rows give no rows.
     """
-    if window < 1:
-        raise ValueError("window must be at least 1.")
+    if window < 1 or fan_out < 2:
+        raise ValueError("window must be at least 1, and fan_out at least 2.")
     texts = docs.select(*document_key(), F.col("text").cast("binary")).where(F.octet_length("text") >= window)
-    layout = _sampled_layout(texts, window)
+    layout = replace(_sampled_layout(texts, window), fan_out=fan_out)
+
+    def exchanged(runs: DataFrame) -> DataFrame:
+        return runs.repartitionById(SHUFFLE_PARTITIONS.of(docs), "range").sortWithinPartitions("range")
+
     runs = texts.mapInArrow(partial(_sorted_runs, layout=layout), from_arrow_schema(_RUN_ROWS))
-    ranges = runs.repartitionById(SHUFFLE_PARTITIONS.of(docs), "range").sortWithinPartitions("range")
-    spans = ranges.mapInArrow(partial(_merged_ranges, layout=layout), SPAN_TYPE)
+    for width in layout.widths()[1:]:
+        runs = exchanged(runs).mapInArrow(partial(_relayed_runs, width=width), runs.schema)
+    spans = exchanged(runs).mapInArrow(partial(_merged_ranges, layout=layout), SPAN_TYPE)
     cut = F.arrow_udf(_without_bytes, "binary")
     data = F.coalesce("text", F.lit("")).cast("binary")
     return with_spans(docs, spans, "removed").withColumn("kept_bytes", cut(data, "removed"))
@@ -84,6 +93,7 @@ class Layout:
     splitters: tuple[bytes, ...] = ()
     folds: int = 1
     """Into how many ranges the cores between two splitters are dealt by hash, for corpora that need more."""
+    fan_out: int = _FAN_OUT
 
     def bundles(self, texts: pa.Array) -> Iterator[tuple[Bundle, int, int]]:
         """Every bundle with the index of its text and the position of its suffix there."""
@@ -120,6 +130,13 @@ class Layout:
         core = self.core_of(bundle)
         return bisect_right(self.splitters, core) * self.folds + zlib.crc32(core) % self.folds
 
+    def widths(self) -> list[int]:
+        """How many ranges a run covers at each level of the exchange, down to 1."""
+        ranges = (len(self.splitters) + 1) * self.folds
+        levels = next(level for level in range(1, 64) if self.fan_out**level >= ranges)
+        fan_out = min(self.fan_out, math.ceil(ranges ** (1 / levels)))
+        return [fan_out**level for level in reversed(range(levels))]
+
 
 def _sampled_layout(texts: DataFrame, window: int) -> Layout:
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
@@ -157,37 +174,67 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[
                 yield from record_batches(_runs_by_range(bundles, layout), _RUN_ROWS)
 
 
-def _runs_by_range(bundles: Iterable[tuple[Bundle, tuple]], layout: Layout) -> Iterator[tuple]:
-    """A run for each range. The spans of bundles that repeat exactly are shared out among the runs' rows."""
-    repeats = defaultdict(set)
+class _Repeats:
+    """The spans of suffixes that were seen more than once with the same lead, and so need no further comparing."""
 
-    def distinct(placed: Iterable[tuple[Bundle, tuple]]) -> Iterable[tuple[Bundle, tuple]]:
+    def __init__(self) -> None:
+        self._spans = defaultdict(set)
+
+    def distinct(self, placed: Iterable[tuple[tuple, tuple]]) -> Iterable[tuple[tuple, tuple]]:
+        """The first place of each key, in order. A key begins with a suffix and its lead."""
         places = {}
-        for bundle, place in placed:
-            if (first := places.setdefault(bundle, place)) is not place:
+        for key, place in placed:
+            if (first := places.setdefault(key, place)) is not place:
                 for doc_id, text_hash, position in (first, place):
-                    repeats[doc_id, text_hash].add((position - len(bundle[1]), position + len(bundle[0])))
+                    self._spans[doc_id, text_hash].add((position - len(key[1]), position + len(key[0])))
         return places.items()
 
+    def spans(self) -> np.ndarray:
+        rows = [(*key, *span) for key, spans in self._spans.items() for span in merged(spans)]
+        return np.array(rows, "<i8").reshape(-1, len(SPAN_ROWS))
+
+
+def _runs_by_range(bundles: Iterable[tuple[Bundle, tuple]], layout: Layout) -> Iterator[tuple]:
+    repeats = _Repeats()
     parts = (
         (part, (doc_id, text_hash, moved))
-        for bundle, (doc_id, text_hash, position) in distinct(bundles)
+        for bundle, (doc_id, text_hash, position) in repeats.distinct(bundles)
         for part, moved in layout.refined(bundle, position)
     )
-    ranges = defaultdict(list)
-    for bundle, place in distinct(parts):
-        ranges[layout.range_of(bundle)].append((bundle[0], bundle[1], place))
-    settled = np.array([(*key, *span) for key, spans in repeats.items() for span in merged(spans)], "<i8")
-    for share, (number, entries) in enumerate(ranges.items()):
-        yield number, *encode_run(sorted(entries, key=itemgetter(0))), settled[share :: len(ranges)].tobytes()
+    entries = [(part[0], part[1], (*place, layout.range_of(part))) for part, place in repeats.distinct(parts)]
+    entries.sort(key=itemgetter(0))
+    return _dealt(entries, repeats.spans(), layout.widths()[0])
 
 
-def _merged_ranges(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+def _dealt(entries: list[Entry], settled: np.ndarray, width: int) -> Iterator[tuple]:
+    """Of sorted entries, a run for every ``width`` ranges. It goes to any one of them, with a share of ``settled``."""
+    runs = defaultdict(list)
+    for entry in entries:
+        runs[entry[2][-1] // width].append(entry)
+    for share, (number, run) in enumerate(runs.items()):
+        header, body = encode_run(run)
+        yield number * width + zlib.crc32(header) % width, header, body, settled[share :: len(runs)].tobytes()
+
+
+def _received(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Iterator[tuple[int, Entry]], np.ndarray]]:
+    """Each range's merged runs and settled spans. Neither depends on the order of arrival, so a rerun task agrees."""
     for _, rows in groupby(row_tuples(batches), itemgetter(0)):
-        _, headers, bodies, settled = zip(*rows)
-        known = np.frombuffer(b"".join(settled), "<i8").reshape(-1, len(SPAN_ROWS)).tolist()
-        suffixes = merge_runs(list(map(decode_run, headers, bodies)))
-        yield from record_batches(chain(known, _repeated_spans(suffixes, layout)), SPAN_ROWS)
+        _, headers, bodies, settled = zip(*sorted(rows))
+        known = np.frombuffer(b"".join(settled), "<i8").reshape(-1, len(SPAN_ROWS))
+        yield merge_runs(list(map(decode_run, headers, bodies))), known
+
+
+def _relayed_runs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for suffixes, settled in _received(batches):
+        repeats = _Repeats()
+        placed = (((suffix, lead, goal), place) for _, (suffix, lead, (*place, goal)) in suffixes)
+        entries = [(suffix, lead, (*place, goal)) for (suffix, lead, goal), place in repeats.distinct(placed)]
+        yield from record_batches(_dealt(entries, np.vstack([settled, repeats.spans()]), width), _RUN_ROWS)
+
+
+def _merged_ranges(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
+    for suffixes, settled in _received(batches):
+        yield from record_batches(chain(settled.tolist(), _repeated_spans(suffixes, layout)), SPAN_ROWS)
 
 
 @dataclass(slots=True)
@@ -210,7 +257,7 @@ def _repeated_spans(suffixes: Iterator[tuple[int, Entry]], layout: Layout) -> It
             waiting.append((shared, cluster))
         elif len(cluster) > 1:
             for member in filter(attrgetter("after"), cluster):
-                doc_id, text_hash, position = member.place
+                doc_id, text_hash, position, _ = member.place
                 yield doc_id, text_hash, position - member.before, position + member.after
         cluster = [_Member(lead[::-1], place)]
 

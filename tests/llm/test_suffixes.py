@@ -23,7 +23,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, keeps_clashing_columns, pros
 
 
 def encoded(runs: list[list[bytes]]) -> list[tuple[bytes, bytes]]:
-    return [encode_run([(suffix, suffix[:2], (0, -1, len(suffix))) for suffix in sorted(run)]) for run in runs]
+    return [encode_run([(suffix, suffix[:2], (0, -1, len(suffix), 7)) for suffix in sorted(run)]) for run in runs]
 
 
 @settings(max_examples=200, deadline=None, database=None)
@@ -31,7 +31,7 @@ def encoded(runs: list[list[bytes]]) -> list[tuple[bytes, bytes]]:
 def test_merged_runs_are_sorted_and_know_their_common_prefixes(runs):
     result = list(merge_runs([decode_run(*run) for run in encoded(runs)]))
     ordered = sorted(suffix for run in runs for suffix in run)
-    assert [entry for _, entry in result] == [(suffix, suffix[:2], [0, -1, len(suffix)]) for suffix in ordered]
+    assert [entry for _, entry in result] == [(suffix, suffix[:2], [0, -1, len(suffix), 7]) for suffix in ordered]
     neighbours = zip([b"", *ordered], ordered)
     assert [shared for shared, _ in result] == [len(os.path.commonprefix(pair)) for pair in neighbours]
 
@@ -49,6 +49,20 @@ def test_the_merge_does_not_compare_a_known_prefix_again(monkeypatch):
     assert sum(compared) < 8 * 1000 + 800 * 4
 
 
+def delivered(texts: list[bytes], layout: Layout, seed: int = 0) -> pa.Table:
+    """The runs that reach their ranges when each text is sorted by its own task and runs arrive in any order."""
+
+    def exchanged(batches) -> pa.Table:
+        runs = pa.Table.from_batches(batches)
+        return runs.take(random.Random(seed).sample(range(len(runs)), len(runs))).sort_by("range")
+
+    tasks = [pa.record_batch({"doc_id": [key], "text_hash": [0], "text": [text]}) for key, text in enumerate(texts)]
+    runs = exchanged(suffixes._sorted_runs(tasks, layout))
+    for width in layout.widths()[1:]:
+        runs = exchanged(suffixes._relayed_runs(runs.to_batches(), width))
+    return runs
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.text("ab", min_size=12, max_size=50), min_size=1, max_size=6), st.integers(1, 12), st.randoms())
 def test_the_sparse_array_finds_every_repeat_under_any_layout(texts, window, rng):
@@ -56,10 +70,7 @@ def test_the_sparse_array_finds_every_repeat_under_any_layout(texts, window, rng
     layout = Layout(window, rng.randint(1, window), splitters=(b"aab", b"ab", b"bab"), folds=rng.randint(1, 2))
     pieces = sorted({text[start : start + size] for text in data for start in range(50) for size in range(13)})
     layout = replace(layout, crowded=frozenset(pieces[:: rng.randint(1, 4)] * rng.randint(0, 1)))
-    batches = [
-        pa.record_batch({"doc_id": [number], "text_hash": [0], "text": [text]}) for number, text in enumerate(data)
-    ]
-    runs = pa.Table.from_batches(suffixes._sorted_runs(batches, layout)).sort_by("range")
+    runs = delivered(data, replace(layout, fan_out=rng.choice([2, 3, 8])))
     spans = list(row_tuples(suffixes._merged_ranges(runs.to_batches(), layout)))
     for number, removed in enumerate(repeated_bytes(texts, window)):
         assert list(map(tuple, merged(span[2:] for span in spans if span[0] == number))) == runs_of(removed)
@@ -71,8 +82,29 @@ def texts_with_a_hot_passage(count: int) -> list[str]:
     return [f"{prose(rng, 40)} {passage} {prose(rng, 40)}" for _ in range(count)]
 
 
-@pytest.mark.parametrize("window", [400, 16])
-def test_exactly_the_bytes_of_repeated_windows_go(scattered, window):
+def test_a_second_level_keeps_runs_long_and_thins_out_a_passage_that_every_task_sends():
+    rng = random.Random(5)
+    passage = rng.randbytes(1500)
+    texts = [rng.randbytes(2000) for _ in range(400)] + [passage] * 400
+
+    def run_lengths_and_fullest_range(fan_out: int) -> tuple[float, int]:
+        runs, loads = delivered(texts, Layout(400, 24, folds=100, fan_out=fan_out)), Counter()
+        for number, header, body, _ in row_tuples(runs.to_batches()):
+            loads[number] += len(list(decode_run(header, body)))
+        return loads.total() / len(runs), max(loads.values())
+
+    (short, crowded), (long, spread) = map(run_lengths_and_fullest_range, (100, 10))
+    assert long > 3 * short and spread < crowded / 4
+
+
+def test_a_relay_that_is_run_again_sends_the_same_runs():
+    texts, layout = [text.encode() for text in texts_with_a_hot_passage(30)] * 2, Layout(100, 24, folds=27, fan_out=3)
+    first, again = (sorted(row_tuples(delivered(texts, layout, seed).to_batches())) for seed in (1, 2))
+    assert layout.widths() == [9, 3, 1] and first == again
+
+
+@pytest.mark.parametrize(("window", "fan_out"), [(400, 4096), (16, 4096), (400, 2)])
+def test_exactly_the_bytes_of_repeated_windows_go(scattered, window, fan_out):
     rng = random.Random(4)
     original, long, edge = prose(rng, 600), prose(rng, 45_000), rng.randbytes(200).hex()
     texts = texts_with_a_hot_passage(40) + [original] * 15
@@ -80,7 +112,7 @@ def test_exactly_the_bytes_of_repeated_windows_go(scattered, window):
     texts += [f"<{edge}>", f"[{edge}]", f"({edge[::-1][:399]})", f"/{edge[::-1][:399]}/", edge[:200], edge[200:]]
     texts += [f"é{edge.upper()}é", f"ĩ{edge.upper()}è", "z" * 401, "y" * 400, "ab" * 3000]
     texts += [long + long[:450], *ODD_TEXTS]
-    result = sorted(remove_repeated_bytes(documents(scattered, texts), window).collect())
+    result = sorted(remove_repeated_bytes(documents(scattered, texts), window, fan_out).collect())
     for row, text, removed in zip(result, texts, repeated_bytes(texts, window), strict=True):
         assert list(map(tuple, row.removed)) == runs_of(removed)
         assert row.kept_bytes == bytes(byte for byte, is_gone in zip((text or "").encode(), removed) if not is_gone)
