@@ -33,9 +33,8 @@ GENERALISED, REMOVED = "generalised", "removed"
 
 _PORTION_BYTES = 5 << 20
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
-_MENTION_ROWS = pa.schema(
-    {"term": pa.string(), "start": pa.int64(), "end": pa.int64(), "entity": pa.string(), "row": pa.int64()}
-)
+_SANITISED = pa.struct({"spans": _SPANS, "text": pa.string()})
+_MENTION_ROWS = pa.schema({"term": pa.string(), "entity": pa.string(), "row": pa.int64()})
 
 
 def sanitise(
@@ -51,9 +50,10 @@ def sanitise(
 
     Identifiers become ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]``. A term co-occurs with an entity if it stands
     within ``reach`` words of it, and is judged if that happens in at least ``min_support`` documents. From a
-    disclosure of ``generalise_at`` it is replaced there by its class (``[NAME]``, ``[NUMBER]`` or ``[WORD]``), and
-    from ``remove_at`` it is deleted. Those spans follow the identifiers' and have the kinds ``generalised`` and
-    ``removed``. A document without an identifier has nothing to disclose, and is neither changed nor shuffled.
+    disclosure of ``generalise_at`` it is replaced by its class (``[NAME]``, ``[NUMBER]`` or ``[WORD]``), and from
+    ``remove_at`` it is deleted. That holds throughout those documents, since one occurrence left anywhere would reveal
+    as much. Those spans follow the identifiers' and have the kinds ``generalised`` and ``removed``. A document without
+    an identifier has nothing to disclose, and is neither changed nor shuffled.
 
     Texts of any length are searched whole, and a null text stays null with no spans. Ids play no part, and repeated
     rows count as separate documents. No rows give no rows.
@@ -74,22 +74,20 @@ def sanitise(
     mentions = stored(mentions)
     risky = stored(disclosures(docs, mentions, min_support).where(F.col("disclosure") >= min(generalise_at, remove_at)))
     kind = F.when(F.max("disclosure") >= remove_at, REMOVED).otherwise(GENERALISED)
-    places = mentions.join(risky, ["entity", "term"]).groupBy("row", "start", "end").agg(kind.alias("kind"))
-    listed = places.groupBy(F.col("row").alias(row)).agg(
-        F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias(terms)
-    )
+    revealing = mentions.join(risky, ["entity", "term"]).groupBy("row", "term").agg(kind.alias("kind"))
+    listed = revealing.groupBy(F.col("row").alias(row)).agg(F.collect_list(F.array("term", "kind")).alias(terms))
 
-    spans = F.concat(found, F.coalesce(terms, F.array()))
-    masked = F.arrow_udf(_masked, "string")("text", spans)
-    changed = holders.join(listed, row, "left").withColumns({spans_column: spans, text_column: masked})
+    result = F.arrow_udf(_sanitised, from_arrow_type(_SANITISED))("text", found, terms)
+    changed = holders.join(listed, row, "left").withColumn(found, result)
+    changed = changed.withColumns({spans_column: F.col(found)["spans"], text_column: F.col(found)["text"]})
     clean = docs.where(~is_suspect).union(suspects.where(F.size(found) == 0).drop(found, row))
     unchanged = clean.withColumns({spans_column: F.array().cast(from_arrow_type(_SPANS)), text_column: F.col("text")})
     return unchanged.union(changed.drop(found, row, terms))
 
 
 def disclosures(docs: DataFrame, mentions: DataFrame, min_support: int) -> DataFrame:
-    """``entity``, ``term`` and ``disclosure`` for the pairs that ``mentions`` shows in enough values of ``row``."""
-    documents = F.count_distinct("row")
+    """``entity``, ``term`` and ``disclosure`` for the pairs with enough ``mentions``, which are one per document."""
+    documents = F.count("*")
     pairs = mentions.where(F.col("term") != "").groupBy("entity", "term").agg(documents.alias("with_both"))
     pairs = stored(pairs.where(F.col("with_both") >= min_support))
     entities = stored(mentions.groupBy("entity").agg(documents.alias("with_entity")))
@@ -104,28 +102,28 @@ def disclosures(docs: DataFrame, mentions: DataFrame, min_support: int) -> DataF
 
 
 def _mentions(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
-    """The terms around each identifier, and an empty term for the identifier itself."""
+    """Each entity of a document with each term around it, once, and with an empty term for the entity itself."""
 
     def around() -> Iterator[tuple]:
         for row, text, spans in row_tuples(batches):
-            covered = merged((span["start"], span["end"]) for span in spans)
-            words = list(_free_words(text, covered))
+            words, near, entities = list(_free_words(text, spans)), [], []
             for span in spans:
-                entity = entity_name(span["kind"], text[span["start"] : span["end"]])
-                yield "", span["start"], span["end"], entity, row
                 middle = bisect_left(words, (span["start"],))
-                for start, end in words[max(middle - reach, 0) : middle + reach]:
-                    bare = text[start:end].lstrip(string.punctuation)
-                    start, bare = end - len(bare), bare.rstrip(string.punctuation)
-                    yield bare, start, start + len(bare), entity, row
+                beside = ["", *(text[start:end] for start, end in words[max(middle - reach, 0) : middle + reach])]
+                near += beside
+                entities += [entity_name(span["kind"], text[span["start"] : span["end"]])] * len(beside)
+            yield from ((term, entity, row) for term, entity in dict.fromkeys(zip(_terms(near), entities)))
+
+    return record_batches(around(), _MENTION_ROWS)
+
 
-    for batch in record_batches(around(), _MENTION_ROWS):
-        yield batch.set_column(0, "term", as_terms(batch["term"]))
+def _terms(words: list[str]) -> list[str]:
+    return as_terms(pa.array(words, pa.string())).to_numpy(zero_copy_only=False).tolist()
 
 
-def _free_words(text: str, covered: list[list[int]]) -> Iterator[tuple[int, int]]:
-    """The extents of the words that touch none of the ordered ``covered`` spans."""
-    ahead = [[len(text), len(text)], *reversed(covered)]
+def _free_words(text: str, spans: list[dict]) -> Iterator[tuple[int, int]]:
+    """The extents of the words that touch none of the ``spans``."""
+    ahead = [[len(text), len(text)], *reversed(merged((span["start"], span["end"]) for span in spans))]
     for word in re.finditer(WORD, text):
         start, end = word.span()
         while ahead[-1][1] <= start:
@@ -141,17 +139,33 @@ def _term_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             yield pa.record_batch({"term": terms.vocabulary, "documents": terms.text_frequencies()})
 
 
-def _masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """A span inside another vanishes with it; spans that only overlap each leave their mask."""
+def _sanitised(texts: pa.Array, identifiers: pa.Array, revealing: pa.Array) -> pa.Array:
     results = []
-    for text, found in zip(texts.to_pylist(), spans.to_pylist()):
-        parts, done = [], 0
-        for span in sorted(found, key=itemgetter("start")):
-            if span["end"] > done:
-                parts += text[done : span["start"]], _mask(span["kind"], text[span["start"] : span["end"]])
-                done = span["end"]
-        results.append("".join([*parts, text[done:]]))
-    return pa.array(results, texts.type)
+    for text, spans, kinds in zip(texts.to_pylist(), identifiers.to_pylist(), revealing.to_pylist()):
+        if kinds:
+            spans += sorted(_term_spans(text, spans, dict(kinds)), key=itemgetter("kind", "start"))
+        results.append((spans, _masked(text, spans)))
+    return pa.array(results, _SANITISED)
+
+
+def _term_spans(text: str, identifiers: list[dict], kinds: dict[str, str]) -> Iterator[dict]:
+    """Every occurrence of the terms in ``kinds`` outside the identifiers, without the punctuation around it."""
+    words = list(_free_words(text, identifiers))
+    for (start, end), term in zip(words, _terms([text[start:end] for start, end in words])):
+        if term in kinds:
+            bare = text[start:end].lstrip(string.punctuation)
+            start = end - len(bare)
+            yield {"kind": kinds[term], "start": start, "end": start + len(bare.rstrip(string.punctuation))}
+
+
+def _masked(text: str, spans: list[dict]) -> str:
+    """A span inside another vanishes with it; spans that only overlap each leave their mask."""
+    parts, done = [], 0
+    for span in sorted(spans, key=itemgetter("start")):
+        if span["end"] > done:
+            parts += text[done : span["start"]], _mask(span["kind"], text[span["start"] : span["end"]])
+            done = span["end"]
+    return "".join([*parts, text[done:]])
 
 
 def _mask(kind: str, written: str) -> str:

@@ -46,6 +46,16 @@ def test_terms_go_or_are_generalised_by_how_much_they_reveal(scattered):
     assert [row.sanitised_text for row in result[4:]] == expected
 
 
+def test_a_revealing_term_goes_throughout_the_document(scattered):
+    filler = "ask about " * 20
+    naming = [f"QUILLON! {filler}Quillon q@example.org ask q@example.org {filler}'quillon', not Quillons"] * 2
+    once = [f"Tarnwick t@example.org Tarnwick t@example.org {filler}"]
+    result = sorted(sanitise(documents(scattered, naming + once + [filler] * 50)).collect())
+    assert result[0].sanitised_text == f"! {filler} [EMAIL] ask [EMAIL] {filler}'', not Quillons"
+    assert [naming[0][span.start : span.end] for span in result[0].pii_spans[2:]] == ["QUILLON", "Quillon", "quillon"]
+    assert result[2].sanitised_text == once[0].replace("t@example.org", "[EMAIL]")
+
+
 def test_odd_rows_and_overlapping_identifiers(spark):
     long = prose(random.Random(2), 100_000)
     masked = {
