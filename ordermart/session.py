@@ -24,6 +24,17 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# One JVM that plans and runs many short jobs. On a cluster, memory and class loading are left to its configuration.
+_LOCAL_STARTUP_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    # Every sort and aggregate of every task clears a page first, which by default has up to 64 MB.
+    "spark.buffer.pageSize": "2m",
+    # A local task costs next to nothing to start, so a shuffle of a few megabytes is still worth all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # No job brings classes of its own. With one class loader, planner and tasks share the code that they compile.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 # These apply unless the cluster or the caller has chosen otherwise.
 _PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -44,7 +55,8 @@ _starting_stream = threading.Lock()
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session suited to these jobs. Without ``master``, the one from ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("ordermart").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    defaults = _STARTUP_SETTINGS | (_LOCAL_STARTUP_SETTINGS if _is_local_master(master or "") else {})
+    builder = SparkSession.builder.appName("ordermart").config(map={**defaults, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     _set_where_unset(spark, _PREFERRED_SETTINGS | (_one_task_per_core(spark) if _is_local(spark) else {}))
     return spark
@@ -104,7 +116,11 @@ def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Result]]) ->
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    return _is_local_master(spark.sparkContext.master)
+
+
+def _is_local_master(master: str) -> bool:
+    return master.partition("[")[0] == "local"
 
 
 def _one_task_per_core(spark: SparkSession) -> dict[str, str]:
