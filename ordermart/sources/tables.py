@@ -79,9 +79,13 @@ def source_state(spark: SparkSession, source: Source, *names: str) -> str:
 
     def evidence(name: str) -> DataFrame:
         place = locate(source, name)
-        if isinstance(place, DataFrame) or not is_path(place):
+        if isinstance(place, str) and is_path(place):
+            return spark.read.load(place, "binaryFile", recursiveFileLookup=True).drop("content")
+        if name in SCHEMAS:
             return read_table(spark, source, name)
-        return spark.read.load(place, "binaryFile", recursiveFileLookup=True).drop("content")
+        # A table without a declared schema may have columns that cannot be hashed as they are.
+        rows = place if isinstance(place, DataFrame) else spark.table(place)
+        return rows.select(F.to_json(F.struct("*")).alias("row"))
 
     tables = {name: evidence(name) for name in names}
     hashes = (rows.select(F.lit(name), row_hash(*rows.columns)).toDF("name", "hash") for name, rows in tables.items())
