@@ -3,6 +3,8 @@
 Toxic documents go, one of each group of near duplicates stays, personal data is masked, the sources are mixed to
 their weights, and the result is tokenised and packed. Every stage is a function of the session, the documents that
 the stage before it kept, and the folder of the corpus tables. All but the last return the documents' columns.
+
+``run`` returns where each piece of text goes. ``publish_sequences`` keeps every stage's table and the token ids.
 """
 
 from __future__ import annotations
@@ -11,11 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm.mixing import mix_sources, rotating_weights
+from ordermart.llm.packing import assemble_sequences, pack_pieces
 from ordermart.llm.queries import SOURCE_WEIGHTS, TOXIC_FROM, is_held_out, packed_layout
 from ordermart.llm.sanitising import sanitise
 from ordermart.llm.simhash import drop_near_duplicates
 from ordermart.llm.tables import read_corpus_table, spare_name, stored
+from ordermart.llm.tokens import token_pieces, tokenizer_file
 from ordermart.llm.toxicity import drop_toxic, train_toxicity_model
+from ordermart.session import target_folder
+from ordermart.sinks import Table
+from ordermart.sources import source_state
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,6 +56,11 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return packed_layout(docs)
 
 
+def fill_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Like ``pack``, but return each sequence with its token ``ids`` and the ``offsets`` at which its pieces begin."""
+    return assemble_sequences(pack_pieces(token_pieces(docs, tokenizer_file())))
+
+
 STAGES = [
     ("toxicity", remove_toxic),
     ("near_duplicates", remove_near_duplicates),
@@ -64,3 +76,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def publish_sequences(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Publish what each stage keeps as a table of its name in ``target``, and return the last one, ``sequences``.
+
+    A call after a stop goes on behind the last finished stage, unless ``documents`` or ``labels`` have changed since.
+    """
+    folder, state = target_folder(spark, target), source_state(spark, sf_dir, "documents", "labels")
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    for name, stage in [*STAGES[:-1], ("sequences", fill_sequences)]:
+        table = Table(spark, f"{folder}/{name}")
+        if table.label() != state:
+            table.replace(stage(spark, docs, sf_dir), state)
+        docs = table.read()
+    return docs
