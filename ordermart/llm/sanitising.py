@@ -6,7 +6,12 @@ beside it occurs nowhere but with that address. Counts of documents over the who
     disclosure(entity, term) = log(P(entity | term) / P(entity)) / -log P(entity)
 
 That is their pointwise mutual information as a share of the entity's information content. It is 0 for a term that
-tells nothing about the entity, and 1 for a term that is never seen without it.
+tells nothing about the entity, and nears 1 for a term that is never seen without it.
+
+A rare word may meet an entity by chance. So each term is given half a document more, in which the entity is as likely
+as anywhere. That lowers the score most where the evidence is thinnest, and leaves no pair unjudged:
+
+    P(entity | term) = (documents with both + P(entity) / 2) / (documents with the term + 1 / 2)
 """
 
 from __future__ import annotations
@@ -19,7 +24,7 @@ from functools import partial
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
@@ -31,6 +36,7 @@ from ordermart.llm.words import WORD, Words, as_terms
 
 GENERALISED, REMOVED = "generalised", "removed"
 
+_PRIOR_DOCUMENTS = 0.5
 _PORTION_BYTES = 5 << 20
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _SANITISED = pa.struct({"spans": _SPANS, "text": pa.string()})
@@ -42,14 +48,13 @@ def sanitise(
     generalise_at: float = 0.85,
     remove_at: float = 0.95,
     reach: int = 10,
-    min_support: int = 2,
     text_column: str = "sanitised_text",
     spans_column: str = "pii_spans",
 ) -> DataFrame:
     """Add the spans (kind, start, end) of personal data, in code points, and the text with them masked.
 
     Identifiers become ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]``. A term co-occurs with an entity if it stands
-    within ``reach`` words of it, and is judged if that happens in at least ``min_support`` documents. From a
+    within ``reach`` words of it, and is judged even if that happens in a single document. From a
     disclosure of ``generalise_at`` it is replaced by its class (``[NAME]``, ``[NUMBER]`` or ``[WORD]``), and from
     ``remove_at`` it is deleted. That holds throughout those documents, since one occurrence left anywhere would reveal
     as much. Those spans follow the identifiers' and have the kinds ``generalised`` and ``removed``. A document without
@@ -72,7 +77,7 @@ def sanitise(
         partial(_mentions, reach=reach), from_arrow_schema(_MENTION_ROWS)
     )
     mentions = stored(mentions)
-    risky = stored(disclosures(docs, mentions, min_support).where(F.col("disclosure") >= min(generalise_at, remove_at)))
+    risky = stored(disclosures(docs, mentions).where(F.col("disclosure") >= min(generalise_at, remove_at)))
     kind = F.when(F.max("disclosure") >= remove_at, REMOVED).otherwise(GENERALISED)
     revealing = mentions.join(risky, ["entity", "term"]).groupBy("row", "term").agg(kind.alias("kind"))
     listed = revealing.groupBy(F.col("row").alias(row)).agg(F.collect_list(F.array("term", "kind")).alias(terms))
@@ -85,20 +90,25 @@ def sanitise(
     return unchanged.union(changed.drop(found, row, terms))
 
 
-def disclosures(docs: DataFrame, mentions: DataFrame, min_support: int) -> DataFrame:
-    """``entity``, ``term`` and ``disclosure`` for the pairs with enough ``mentions``, which are one per document."""
+def disclosures(docs: DataFrame, mentions: DataFrame) -> DataFrame:
+    """``entity``, ``term`` and ``disclosure`` for all pairs in ``mentions``, which are one per document."""
     documents = F.count("*")
     pairs = mentions.where(F.col("term") != "").groupBy("entity", "term").agg(documents.alias("with_both"))
-    pairs = stored(pairs.where(F.col("with_both") >= min_support))
-    entities = stored(mentions.groupBy("entity").agg(documents.alias("with_entity")))
+    pairs = stored(pairs)
+    entities = stored(mentions.where(F.col("term") == "").groupBy("entity").agg(documents.alias("with_entity")))
     frequencies = docs.select("text").mapInArrow(_term_frequencies, "term string, documents bigint")
     terms = frequencies.groupBy("term").agg(F.sum("documents").alias("with_term"))
     terms = stored(terms.join(pairs.select("term").distinct(), "term"))
 
-    information = F.log(docs.count() / F.col("with_entity"))
-    mutual_information = F.log(F.col("with_both") / F.col("with_term")) + information
     scored = pairs.join(entities, "entity").join(terms, "term")
-    return scored.select("entity", "term", F.try_divide(mutual_information, information).alias("disclosure"))
+    return scored.select("entity", "term", _disclosure(F.col("with_both"), docs.count()).alias("disclosure"))
+
+
+def _disclosure(with_both: Column, documents: int) -> Column:
+    """The score of a row that has ``with_entity`` and ``with_term``; null for an entity that all documents hold."""
+    anywhere = F.col("with_entity") / documents
+    given_term = (with_both + _PRIOR_DOCUMENTS * anywhere) / (F.col("with_term") + _PRIOR_DOCUMENTS)
+    return F.try_divide(F.log(given_term / anywhere), -F.log(anywhere))
 
 
 def _mentions(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,15 @@ import pytest
 import corpus_pipeline
 from ordermart.llm.tables import stored
 from tests.llm.brute_force import token_ids, words_of
-from tests.llm.corpora import ODD_TEXTS, keeps_clashing_columns, prose, table, with_clashing_columns, with_insults
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    documents,
+    keeps_clashing_columns,
+    prose,
+    table,
+    with_clashing_columns,
+    with_insults,
+)
 
 TOXIC, COPY, NEAR_COPY, PERSONAL = range(0, 300, 5), 300, 301, 302
 
@@ -59,6 +67,15 @@ def test_only_personal_data_changes(outputs):
     assert len(outputs["personal_data"]) == len(outputs["near_duplicates"])
 
 
+def test_a_name_is_masked_when_only_one_copy_of_its_address_is_left(spark, small):
+    rng = random.Random(2)
+    # The name and the address are made up for the test.
+    texts = ["please write to Tarnwick t@example.org"] * 2 + [f"please write to {prose(rng, 30)}" for _ in range(60)]
+    kept = stored(corpus_pipeline.remove_near_duplicates(spark, documents(spark, texts), small))
+    masked = sorted(corpus_pipeline.mask_personal_data(spark, kept, small).collect())
+    assert [row.text for row in masked] == ["please write to [NAME] [EMAIL]", *texts[2:]]
+
+
 def test_the_mix_repeats_whole_rows_up_to_the_weights(outputs):
     copies, words = Counter(outputs["mixing"]), Counter()
     assert copies.keys() <= set(outputs["personal_data"]) and all(map(keeps_clashing_columns, copies))

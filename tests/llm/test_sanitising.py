@@ -6,6 +6,7 @@ All names, addresses and numbers here are made up for the tests.
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -33,7 +34,7 @@ def test_a_very_long_run_that_nearly_matches_is_searched_quickly(run):
 
 def test_terms_go_or_are_generalised_by_how_much_they_reveal(scattered):
     """Of 400 documents, 4 name the address. One term is only ever seen with it, and one in 6 documents: that is a
-    disclosure of 1, and of 1 + log(4 / 6) / log(400 / 4) = 0.91."""
+    disclosure of 1 + log(4.005 / 4.5) / log(400 / 4) = 0.97, and of 1 + log(4.005 / 6.5) / log(400 / 4) = 0.89."""
     rng, filler = random.Random(1), "ask about " * 10
     naming = [f"🚙 faraway {filler} (Quillon) of Marrowby, {name}@example.org ask" for name in ("q.m", "Q.M") * 2]
     others = ["Marrowby of old"] * 2 + ["once ask other@example.org"]
@@ -42,30 +43,38 @@ def test_terms_go_or_are_generalised_by_how_much_they_reveal(scattered):
     assert [row.sanitised_text for row in result[:4]] == [f"🚙 faraway {filler} () of [NAME], [EMAIL] ask"] * 4
     found = [(span.kind, naming[0][span.start : span.end]) for span in result[0].pii_spans]
     assert found == [("email", "q.m@example.org"), ("generalised", "Marrowby"), ("removed", "Quillon")]
-    expected = [text.replace("other@example.org", "[EMAIL]") for text in others]
+    expected = [text.replace("once ask other@example.org", "[WORD] ask [EMAIL]") for text in others]
     assert [row.sanitised_text for row in result[4:]] == expected
 
 
 def test_a_revealing_term_goes_throughout_the_document(scattered):
+    """Among 53 documents, a name in both of an address's two scores 0.93, and a name in its only one 0.90."""
     filler = "ask about " * 20
     naming = [f"QUILLON! {filler}Quillon q@example.org ask q@example.org {filler}'quillon', not Quillons"] * 2
     once = [f"Tarnwick t@example.org Tarnwick t@example.org {filler}"]
     result = sorted(sanitise(documents(scattered, naming + once + [filler] * 50)).collect())
-    assert result[0].sanitised_text == f"! {filler} [EMAIL] ask [EMAIL] {filler}'', not Quillons"
+    assert result[0].sanitised_text == f"[NAME]! {filler}[NAME] [EMAIL] ask [EMAIL] {filler}'[WORD]', not Quillons"
     assert [naming[0][span.start : span.end] for span in result[0].pii_spans[2:]] == ["QUILLON", "Quillon", "quillon"]
-    assert result[2].sanitised_text == once[0].replace("t@example.org", "[EMAIL]")
+    assert result[2].sanitised_text == f"[NAME] [EMAIL] [NAME] [EMAIL] {filler}"
+
+
+def test_one_meeting_with_a_common_address_is_put_down_to_chance(scattered):
+    """Neither word is seen without the address, which 20 of 100 documents hold. They score 0.81 and 0.99."""
+    texts = ["perchance Quillon q@example.org"] + ["Quillon q@example.org"] * 19 + ["ask about"] * 80
+    assert min(sanitise(documents(scattered, texts)).collect()).sanitised_text == "perchance  [EMAIL]"
 
 
 def test_odd_rows_and_overlapping_identifiers(spark):
     long = prose(random.Random(2), 100_000)
+    near = re.findall(r"\w+", long)[-10:]
     masked = {
         **{text: text for text in (*ODD_TEXTS, "300.1.1.1 and 4111 1111 1111 1112")},
         "10.0.0.1@example.org": "[EMAIL]",
         "+1 (555) 010-0199, 4111-1111-1111-1111": "[PHONE], [CARD]",
-        f"{long} 192.0.2.1": f"{long} [IP]",
+        f"{long} 192.0.2.1": re.sub(r"\w+", lambda word: "[WORD]" if word[0] in near else word[0], long) + " [IP]",
     }
     docs = with_clashing_columns(documents(spark, [*masked] * 2, [None] * len(masked) + [1] * len(masked)))
-    result = sanitise(docs, min_support=3).collect()
+    result = sanitise(docs).collect()
     assert len(result) == 2 * len(masked) and all(map(keeps_clashing_columns, result))
     assert all(row.sanitised_text == masked[row.text] for row in result)
     assert all(bool(row.pii_spans) == (row.text != row.sanitised_text) for row in result)
