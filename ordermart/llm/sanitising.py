@@ -18,13 +18,13 @@ from __future__ import annotations
 
 import re
 import string
-from bisect import bisect_left
 from collections.abc import Iterator
-from functools import partial
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
@@ -40,25 +40,24 @@ _PRIOR_DOCUMENTS = 0.5
 _PORTION_BYTES = 5 << 20
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _SANITISED = pa.struct({"spans": _SPANS, "text": pa.string()})
-_MENTION_ROWS = pa.schema({"term": pa.string(), "entity": pa.string(), "row": pa.int64()})
+_MENTION_ROWS = pa.schema({"entity": pa.string(), "row": pa.int64()})
 
 
 def sanitise(
     docs: DataFrame,
     generalise_at: float = 0.85,
     remove_at: float = 0.95,
-    reach: int = 10,
     text_column: str = "sanitised_text",
     spans_column: str = "pii_spans",
 ) -> DataFrame:
     """Add the spans (kind, start, end) of personal data, in code points, and the text with them masked.
 
     Identifiers become ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]``. A term co-occurs with an entity if it stands
-    within ``reach`` words of it, and is judged even if that happens in a single document. From a
-    disclosure of ``generalise_at`` it is replaced by its class (``[NAME]``, ``[NUMBER]`` or ``[WORD]``), and from
-    ``remove_at`` it is deleted. That holds throughout those documents, since one occurrence left anywhere would reveal
-    as much. Those spans follow the identifiers' and have the kinds ``generalised`` and ``removed``. A document without
-    an identifier has nothing to disclose, and is neither changed nor shuffled.
+    anywhere in the same document, and is judged even if that happens only once. From a disclosure of ``generalise_at``
+    it is replaced by its class (``[NAME]``, ``[NUMBER]`` or ``[WORD]``), and from ``remove_at`` it is deleted. That
+    holds throughout those documents, since one occurrence left anywhere would reveal as much. Those spans follow the
+    identifiers' and have the kinds ``generalised`` and ``removed``. A document without an identifier has nothing to
+    disclose, and is neither changed nor shuffled.
 
     Texts of any length are searched whole, and a null text stays null with no spans. Ids play no part, and repeated
     rows count as separate documents. No rows give no rows.
@@ -73,13 +72,10 @@ def sanitise(
     suspects = stored(docs.where(is_suspect).withColumns({found: search("text"), row: F.monotonically_increasing_id()}))
     holders = suspects.where(F.size(found) > 0)
 
-    mentions = holders.select(row, "text", found).mapInArrow(
-        partial(_mentions, reach=reach), from_arrow_schema(_MENTION_ROWS)
-    )
-    mentions = stored(mentions)
-    risky = stored(disclosures(docs, mentions).where(F.col("disclosure") >= min(generalise_at, remove_at)))
+    numbered = holders.select(F.col(row).alias("row"), "text", F.col(found).alias("spans"))
+    risky = disclosures(docs, numbered, min(generalise_at, remove_at))
     kind = F.when(F.max("disclosure") >= remove_at, REMOVED).otherwise(GENERALISED)
-    revealing = mentions.join(risky, ["entity", "term"]).groupBy("row", "term").agg(kind.alias("kind"))
+    revealing = risky.groupBy("row", "term").agg(kind.alias("kind"))
     listed = revealing.groupBy(F.col("row").alias(row)).agg(F.collect_list(F.array("term", "kind")).alias(terms))
 
     result = F.arrow_udf(_sanitised, from_arrow_type(_SANITISED))("text", found, terms)
@@ -90,41 +86,64 @@ def sanitise(
     return unchanged.union(changed.drop(found, row, terms))
 
 
-def disclosures(docs: DataFrame, mentions: DataFrame) -> DataFrame:
-    """``entity``, ``term`` and ``disclosure`` for all pairs in ``mentions``, which are one per document."""
-    documents = F.count("*")
-    pairs = mentions.where(F.col("term") != "").groupBy("entity", "term").agg(documents.alias("with_both"))
-    pairs = stored(pairs)
-    entities = stored(mentions.where(F.col("term") == "").groupBy("entity").agg(documents.alias("with_entity")))
+def disclosures(docs: DataFrame, holders: DataFrame, threshold: float) -> DataFrame:
+    """``row``, ``term`` and ``disclosure`` wherever a term reveals an entity of its document by ``threshold`` or more.
+
+    ``holders`` are the ``docs`` that have identifiers, as a unique ``row``, the ``text`` and their ``spans``.
+    """
+    anywhere = F.col("with_entity") / docs.count()
+    prior = _PRIOR_DOCUMENTS * anywhere
+    given_term = (F.col("with_both") + prior) / (F.col("with_term") + _PRIOR_DOCUMENTS)
+    disclosure = F.try_divide(F.log(given_term / anywhere), -F.log(anywhere))
+    # A term in more documents than this stays below the threshold even if it is in all of the entity's.
+    bound = F.ceil((F.col("with_entity") + prior) / F.pow(anywhere, 1 - threshold) - _PRIOR_DOCUMENTS)
+
+    entities = _entities(holders)
+    (widest,) = entities.agg(F.max(bound)).first()
     frequencies = docs.select("text").mapInArrow(_term_frequencies, "term string, documents bigint")
     terms = frequencies.groupBy("term").agg(F.sum("documents").alias("with_term"))
-    terms = stored(terms.join(pairs.select("term").distinct(), "term"))
+    terms = stored(terms.where(F.col("with_term") <= (widest or 0)))
+    held = holders.select("row", "text").mapInArrow(_held_terms, "row bigint, term string")
+    meetings = stored(held.join(terms, "term").join(entities, "row").where(F.col("with_term") <= bound))
 
-    scored = pairs.join(entities, "entity").join(terms, "term")
-    return scored.select("entity", "term", _disclosure(F.col("with_both"), docs.count()).alias("disclosure"))
+    pair = ["rows_hash", "with_entity", "term"]
+    counted = meetings.groupBy(*pair, "with_term").agg(F.count("*").alias("with_both"))
+    risky = stored(counted.select(*pair, disclosure.alias("disclosure")).where(F.col("disclosure") >= threshold))
+    return meetings.join(risky, pair).select("row", "term", "disclosure")
 
 
-def _disclosure(with_both: Column, documents: int) -> Column:
-    """The score of a row that has ``with_entity`` and ``with_term``; null for an entity that all documents hold."""
-    anywhere = F.col("with_entity") / documents
-    given_term = (with_both + _PRIOR_DOCUMENTS * anywhere) / (F.col("with_term") + _PRIOR_DOCUMENTS)
-    return F.try_divide(F.log(given_term / anywhere), -F.log(anywhere))
+def _entities(holders: DataFrame) -> DataFrame:
+    """Each ``row`` with its entities, known by their documents: the count ``with_entity``, and their ``rows_hash``.
+
+    Entities in exactly the same documents score alike and count as one, so a long list of addresses is not multiplied
+    by its words. A collision of the 64-bit hashes could mask a term too many, but never one too few.
+    """
+    mentions = stored(holders.select("row", "text", "spans").mapInArrow(_mentions, from_arrow_schema(_MENTION_ROWS)))
+    figures = F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64("row")).alias("rows_hash")
+    counted = stored(mentions.groupBy("entity").agg(*figures))
+    return stored(mentions.join(counted, "entity").drop("entity").distinct())
 
 
-def _mentions(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
-    """Each entity of a document with each term around it, once, and with an empty term for the entity itself."""
+def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each entity of a document, once."""
 
-    def around() -> Iterator[tuple]:
+    def named() -> Iterator[tuple]:
         for row, text, spans in row_tuples(batches):
-            words, near, entities = list(_free_words(text, spans)), [], []
-            for span in spans:
-                middle = bisect_left(words, (span["start"],))
-                beside = ["", *(text[start:end] for start, end in words[max(middle - reach, 0) : middle + reach])]
-                near += beside
-                entities += [entity_name(span["kind"], text[span["start"] : span["end"]])] * len(beside)
-            yield from ((term, entity, row) for term, entity in dict.fromkeys(zip(_terms(near), entities)))
-
-    return record_batches(around(), _MENTION_ROWS)
+            names = (entity_name(span["kind"], text[span["start"] : span["end"]]) for span in spans)
+            yield from ((entity, row) for entity in dict.fromkeys(names))
+
+    return record_batches(named(), _MENTION_ROWS)
+
+
+def _held_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each term of a document, once. Bare punctuation is no term."""
+    for batch in batches:
+        for portion in portions(batch["text"], _PORTION_BYTES):
+            terms = Words.of(batch["text"][portion]).terms()
+            size = max(len(terms.vocabulary), 1)
+            owners, ids = np.divmod(np.unique(terms.owners * size + terms.ids), size)
+            held = pa.record_batch({"row": batch["row"][portion].take(owners), "term": terms.vocabulary.take(ids)})
+            yield held.filter(pc.not_equal(held["term"], ""))
 
 
 def _terms(words: list[str]) -> list[str]:

@@ -5,17 +5,23 @@ All names, addresses and numbers here are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import random
 import re
+import string
+from collections import Counter
+from itertools import chain, product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ordermart.llm.identifiers import find_identifiers
+from ordermart.llm.identifiers import entity_name, find_identifiers
 from ordermart.llm.sanitising import sanitise
-from tests.llm.brute_force import identifiers
+from ordermart.llm.tables import read_corpus_table
+from tests.llm.brute_force import identifiers, words_of
 from tests.llm.corpora import ODD_TEXTS, documents, keeps_clashing_columns, prose, with_clashing_columns
+from tests.support import counting_work
 
 FRAGMENTS = [*"@..+-_ (é🚙a0", "x@y.z", "1.2.", "255", "256", "0007", "4111 1111 1111 1111", "+1 (555) ", "010-0199"]
 
@@ -33,16 +39,17 @@ def test_a_very_long_run_that_nearly_matches_is_searched_quickly(run):
 
 
 def test_terms_go_or_are_generalised_by_how_much_they_reveal(scattered):
-    """Of 400 documents, 4 name the address. One term is only ever seen with it, and one in 6 documents: that is a
+    """Of 400 documents, 4 name the address. Three terms are only ever seen with it, and one in 6 documents: that is a
     disclosure of 1 + log(4.005 / 4.5) / log(400 / 4) = 0.97, and of 1 + log(4.005 / 6.5) / log(400 / 4) = 0.89."""
     rng, filler = random.Random(1), "ask about " * 10
     naming = [f"🚙 faraway {filler} (Quillon) of Marrowby, {name}@example.org ask" for name in ("q.m", "Q.M") * 2]
     others = ["Marrowby of old"] * 2 + ["once ask other@example.org"]
     others += [f"ask about of {prose(rng, 20)}" for _ in range(393)]
     result = sorted(sanitise(documents(scattered, naming + others)).collect())
-    assert [row.sanitised_text for row in result[:4]] == [f"🚙 faraway {filler} () of [NAME], [EMAIL] ask"] * 4
+    assert [row.sanitised_text for row in result[:4]] == [f"  {filler} () of [NAME], [EMAIL] ask"] * 4
     found = [(span.kind, naming[0][span.start : span.end]) for span in result[0].pii_spans]
-    assert found == [("email", "q.m@example.org"), ("generalised", "Marrowby"), ("removed", "Quillon")]
+    removed = [("removed", term) for term in ("🚙", "faraway", "Quillon")]
+    assert found == [("email", "q.m@example.org"), ("generalised", "Marrowby"), *removed]
     expected = [text.replace("once ask other@example.org", "[WORD] ask [EMAIL]") for text in others]
     assert [row.sanitised_text for row in result[4:]] == expected
 
@@ -52,7 +59,7 @@ def test_a_revealing_term_goes_throughout_the_document(scattered):
     filler = "ask about " * 20
     naming = [f"QUILLON! {filler}Quillon q@example.org ask q@example.org {filler}'quillon', not Quillons"] * 2
     once = [f"Tarnwick t@example.org Tarnwick t@example.org {filler}"]
-    result = sorted(sanitise(documents(scattered, naming + once + [filler] * 50)).collect())
+    result = sorted(sanitise(documents(scattered, naming + once + [f"{filler}not Quillons"] * 50)).collect())
     assert result[0].sanitised_text == f"[NAME]! {filler}[NAME] [EMAIL] ask [EMAIL] {filler}'[WORD]', not Quillons"
     assert [naming[0][span.start : span.end] for span in result[0].pii_spans[2:]] == ["QUILLON", "Quillon", "quillon"]
     assert result[2].sanitised_text == f"[NAME] [EMAIL] [NAME] [EMAIL] {filler}"
@@ -64,14 +71,60 @@ def test_one_meeting_with_a_common_address_is_put_down_to_chance(scattered):
     assert min(sanitise(documents(scattered, texts)).collect()).sanitised_text == "perchance  [EMAIL]"
 
 
+def test_a_name_counts_however_far_it_stands_from_the_address(scattered):
+    filler = "ask about " * 200
+    texts = [f"{filler}Quillon q@example.org"] * 2 + [f"Quillon {filler}q@example.org"] * 18
+    texts += [f"Tarnwick {filler}t@example.org"] + [filler] * 79
+    result = [row.sanitised_text for row in sorted(sanitise(documents(scattered, texts)).collect())]
+    assert result == [f"{filler} [EMAIL]"] * 2 + [f" {filler}[EMAIL]"] * 18 + [f"[NAME] {filler}[EMAIL]", *texts[21:]]
+
+
+def plain_verdicts(texts: list[str | None]) -> list[set[tuple[str, str]]]:
+    """The kind and term of all that is to be masked in each text, from scoring every pair."""
+    spans = [identifiers(text) for text in texts]
+    entities = [{entity_name(kind, text[a:b]) for kind, a, b in found} for text, found in zip(texts, spans)]
+    terms = [{word.strip(string.punctuation).lower() for word in words_of(text)} - {""} for text in texts]
+    with_entity, with_term = Counter(chain(*entities)), Counter(chain(*terms))
+    with_both = Counter(chain(*map(product, entities, terms)))
+
+    def score(entity: str, term: str) -> float:
+        share = with_entity[entity] / len(texts)
+        return 1 - math.log((with_both[entity, term] + share / 2) / (with_term[term] + 1 / 2), share)
+
+    verdicts = []
+    for text, found, named in zip(texts, spans, entities):
+        words = re.finditer(r"\S+", text if found else "", re.ASCII)
+        free = [word[0] for word in words if all(word.end() <= a or b <= word.start() for _, a, b in found)]
+        free = {word.strip(string.punctuation).lower() for word in free} - {""}
+        scores = [(term, max(score(entity, term) for entity in named)) for term in free]
+        verdicts.append({("removed" if best >= 0.95 else "generalised", term) for term, best in scores if best >= 0.85})
+    return verdicts
+
+
+def test_the_masked_terms_are_those_found_by_scoring_every_pair(spark, medium):
+    result = sanitise(read_corpus_table(spark, medium, "documents")).collect()
+    expected = plain_verdicts([row.text for row in result])
+    assert any(expected)
+    for row, verdicts in zip(result, expected):
+        terms = [span for span in row.pii_spans if span.kind in ("generalised", "removed")]
+        assert {(span.kind, row.text[span.start : span.end].lower()) for span in terms} == verdicts
+
+
+def test_a_list_of_addresses_is_not_multiplied_by_its_names(spark):
+    listing = "\n".join(f"Name{number} a{number}@example.org" for number in range(1000))
+    with counting_work(spark) as work:
+        result = sorted(sanitise(documents(spark, [listing] * 2 + ["ask about"] * 50)).collect())
+    assert [row.sanitised_text for row in result[:2]] == ["\n".join(["[NAME] [EMAIL]"] * 1000)] * 2
+    assert work["shuffled"] < 100_000
+
+
 def test_odd_rows_and_overlapping_identifiers(spark):
     long = prose(random.Random(2), 100_000)
-    near = re.findall(r"\w+", long)[-10:]
     masked = {
         **{text: text for text in (*ODD_TEXTS, "300.1.1.1 and 4111 1111 1111 1112")},
         "10.0.0.1@example.org": "[EMAIL]",
         "+1 (555) 010-0199, 4111-1111-1111-1111": "[PHONE], [CARD]",
-        f"{long} 192.0.2.1": re.sub(r"\w+", lambda word: "[WORD]" if word[0] in near else word[0], long) + " [IP]",
+        f"{long} 192.0.2.1": re.sub(r"\w+", "[WORD]", long) + " [IP]",
     }
     docs = with_clashing_columns(documents(spark, [*masked] * 2, [None] * len(masked) + [1] * len(masked)))
     result = sanitise(docs).collect()
