@@ -1,10 +1,11 @@
-"""From raw documents to the layout of packed training sequences.
+"""From raw documents to packed training sequences.
 
 Toxic documents go, one of each group of near duplicates stays, personal data is masked, the sources are mixed to
 their weights, and the result is tokenised and packed. Every stage is a function of the session, the documents that
 the stage before it kept, and the folder of the corpus tables. All but the last return the documents' columns.
 
-``run`` returns where each piece of text goes. ``publish_sequences`` keeps every stage's table and the token ids.
+``run`` returns each piece's token ids and their place in a sequence. ``publish_sequences`` keeps every stage's table,
+and joins the pieces into one row per sequence.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.mixing import mix_sources, rotating_weights
 from ordermart.llm.packing import assemble_sequences, pack_pieces
-from ordermart.llm.queries import SOURCE_WEIGHTS, TOXIC_FROM, is_held_out, packed_layout
+from ordermart.llm.queries import SOURCE_WEIGHTS, TOXIC_FROM, is_held_out
 from ordermart.llm.sanitising import sanitise
 from ordermart.llm.simhash import drop_near_duplicates
 from ordermart.llm.tables import read_corpus_table, spare_name, stored
@@ -52,13 +53,16 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row in sequences. A repeated row is packed again, and a null text as an empty one."""
-    return packed_layout(docs)
+    """Place the pieces of every row in sequences, each with its token ``ids`` and their checksum.
+
+    A repeated row is packed again, and a null text as an empty one.
+    """
+    return pack_pieces(token_pieces(docs, tokenizer_file())).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def fill_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Like ``pack``, but return each sequence with its token ``ids`` and the ``offsets`` at which its pieces begin."""
-    return assemble_sequences(pack_pieces(token_pieces(docs, tokenizer_file())))
+    return assemble_sequences(pack(spark, docs, sf_dir))
 
 
 STAGES = [

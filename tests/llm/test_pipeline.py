@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -96,6 +97,14 @@ def test_every_token_of_every_copy_is_packed(outputs):
     assert packed == expected
 
 
+def test_the_last_stage_keeps_the_token_ids(spark, small):
+    texts, (_, stage) = [prose(random.Random(3), 3000), *ODD_TEXTS], corpus_pipeline.STAGES[-1]
+    found = [[] for _ in texts]
+    for piece in sorted(stage(spark, documents(spark, texts), small).collect(), key=lambda piece: piece.start):
+        found[piece.doc_id] += np.frombuffer(piece.ids, "<i4").tolist()
+    assert found == [[*ids, 0] for ids in token_ids(texts)]
+
+
 def test_empty_tables_pass_through_all_stages(spark, small, tmp_path):
     for name in ("documents", "labels"):
         pq.write_table(pq.read_table(f"{small}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
