@@ -29,7 +29,7 @@ def named_models(car_models: DataFrame) -> DataFrame:
 
 
 def audited_totals(per_car: DataFrame, cars: DataFrame, car_models: DataFrame) -> DataFrame:
-    """The model from ``car_totals`` that carry the audit's tally.
+    """The model from ``car_totals`` that carry the audit's tally. A car's orders may be spread over several rows.
 
     Raises ``AuditError`` if the cleaned orders or models still lack something that the model relies on.
     """

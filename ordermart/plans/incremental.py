@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from datetime import date, datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.models.car_models import audited_totals
 from ordermart.models.lifetime_value import VEHICLE_LOOKBACK_DAYS, lifetime_value, user_orders
 from ordermart.models.order_activity import order_activity
 from ordermart.models.payment_summary import payment_summary
@@ -15,7 +17,7 @@ from ordermart.models.retail import PURCHASED_AT, RETAIL_LOOKBACK_DAYS, customer
 from ordermart.operators.lookback import in_interval, loaded_since, run_start, sources_at, touched_keys
 from ordermart.operators.membership import with_keys
 from ordermart.operators.stacking import stack
-from ordermart.plans.nightly import MODEL_JOBS, car_model_orders, customer_segments
+from ordermart.plans.nightly import MODEL_JOBS, customer_segments, tallied_car_totals
 from ordermart.plans.publishing import MODEL_KEYS, ModelTables
 from ordermart.plans.user_totals import published_user_totals, upsert_user_totals
 from ordermart.session import checkpoint, side_by_side, target_folder
@@ -47,59 +49,107 @@ def nightly_incremental_run(
         raise ValueError("The nights cannot end before they start.")
     sources = {name: read_table(spark, source, name) for name in SCHEMAS}
     folder = target_folder(spark, target)
-    starting = sources_at(sources, run_start(first_day - timedelta(days=1)))
-    missing = [job for name, job in MODEL_JOBS.items() if not ModelTables(spark, folder, name).published.exists()]
-    side_by_side(spark, [partial(job, spark, starting, folder) for job in missing])
+    start, car_models = run_start(first_day - timedelta(days=1)), _CarModels()
+    starting = sources_at(sources, start)
+    models = {name: ModelTables(spark, folder, name) for name in MODEL_JOBS}
+    builds = {name: partial(job, spark, starting, folder) for name, job in MODEL_JOBS.items()}
+    builds["car_model_orders"] = partial(car_models.rebuild, starting, start, None, models["car_model_orders"])
+    side_by_side(spark, [builds[name] for name, model in models.items() if not model.published.exists()])
 
     reports = Table(spark, f"{folder}/night_reports")
     day = date.fromisoformat(reports.label()) + timedelta(days=1) if reports.exists() else first_day
     while day <= last_day:
         seen = sources if day == last_day else sources_at(sources, run_start(day))
-        _run_night(spark, seen, folder, day, vehicle_lookback_days, retail_lookback_days)
+        vehicle = partial(_vehicle_night, spark, seen, folder, day, vehicle_lookback_days, car_models)
+        side_by_side(spark, [vehicle, partial(_retail_night, spark, seen, folder, day, retail_lookback_days)])
         reports.append(_night_report(spark, folder, day), day.isoformat())
         day += timedelta(days=1)
     return reports.read().where(F.col("run_date").between(first_day, last_day))
 
 
-def _run_night(spark: SparkSession, seen: Sources, folder: str, day: date, vehicle_days: int, retail_days: int) -> None:
-    """Each table takes the night's label with its rows, so a night that was stopped redoes only the others."""
-    run = f"night {day}"
-    customers, orders, payments = seen["customers"], seen["retail_orders"], seen["order_payments"]
-    due = _customers_with_news(customers, orders, payments, day, retail_days)
-    due_customers, due_orders = with_keys(customers, due), checkpoint(with_keys(orders, due))
-    window = datetime.combine(day - timedelta(days=retail_days), time.min), datetime.combine(day, time.max)
+class _CarModels:
+    """Rebuilds the car models night after night. The orders that the first build sees are added up per car once."""
+
+    def __init__(self) -> None:
+        self._totals: DataFrame | None = None
+        self._until = datetime.max
+
+    def rebuild(self, seen: Sources, moment: datetime, run: str | None, tables: ModelTables) -> None:
+        """Audit and publish the model over all that is ``seen`` by the run that starts at ``moment``."""
+        orders = seen["vehicle_orders"]
+        if moment < self._until:
+            per_car = tallied_car_totals(orders)
+            self._totals, self._until = per_car, moment
+        else:
+            later = orders.where(loaded_since(self._until) | F.isnull("loaded_at"))
+            per_car = stack(self._totals, tallied_car_totals(later))
+        tables.replace(audited_totals(per_car, seen["cars"], seen["car_models"]), run)
+
+
+def _vehicle_night(
+    spark: SparkSession, seen: Sources, folder: str, day: date, lookback_days: int, car_models: _CarModels
+) -> None:
+    run = _label(day)
 
     def refresh_users(tables: ModelTables) -> None:
         placed, totals = user_orders(seen["vehicle_orders"]), published_user_totals(spark, folder)
-        users = touched_keys(placed, "user_id", in_interval("created_at", day, day, vehicle_days))
-        upsert_user_totals(totals, with_keys(placed, users), run, all_orders=placed)
+        users = touched_keys(placed, "user_id", in_interval("created_at", day, day, lookback_days))
+        upsert_user_totals(totals, placed, run, all_orders=placed, users=users)
         tables.replace(lifetime_value(totals.read()), run)
 
-    def refresh_payments(tables: ModelTables) -> None:
-        built = payment_summary(due_customers, due_orders, payments_of(due_orders, payments))
-        tables.upsert_sound(built, run, customer_rows(customers))
-
-    def refresh_activity(tables: ModelTables) -> None:
-        tables.upsert_sound(order_activity(due_customers, due_orders), run, customer_rows(customers))
-
     steps = {
-        "car_model_orders": lambda tables: car_model_orders(spark, seen, folder, run),
+        "car_model_orders": partial(car_models.rebuild, seen, run_start(day), run),
         "customer_lifetime_value": refresh_users,
-        "customer_payment_summary": refresh_payments,
-        "customer_order_activity": refresh_activity,
-        "customer_segments": lambda tables: customer_segments(spark, seen, folder, run, *window),
     }
+    _run_unfinished(spark, folder, run, steps)
+
+
+def _retail_night(spark: SparkSession, seen: Sources, folder: str, day: date, lookback_days: int) -> None:
+    run = _label(day)
+    customers, orders, payments = seen["customers"], seen["retail_orders"], seen["order_payments"]
+    recent = checkpoint(orders.where(in_interval(PURCHASED_AT, day, day, lookback_days)))
+
+    def refresh_customers() -> None:
+        due = _customers_with_news(customers, orders, payments, recent, day)
+        due_customers = checkpoint(with_keys(customers, due))
+        due_orders = checkpoint(with_keys(orders.select("order_id", "customer_id", PURCHASED_AT), due))
+
+        def refresh_payments(tables: ModelTables) -> None:
+            built = payment_summary(due_customers, due_orders, payments_of(due_orders, payments))
+            tables.upsert_sound(built, run, customer_rows(customers))
+
+        def refresh_activity(tables: ModelTables) -> None:
+            tables.upsert_sound(order_activity(due_customers, due_orders), run, customer_rows(customers))
+
+        steps = {"customer_payment_summary": refresh_payments, "customer_order_activity": refresh_activity}
+        _run_unfinished(spark, folder, run, steps)
+
+    def rebuild_segments(tables: ModelTables) -> None:
+        window = datetime.combine(day - timedelta(days=lookback_days), time.min), datetime.combine(day, time.max)
+        customer_segments(spark, seen | {"retail_orders": recent}, folder, run, *window)
+
+    segments = partial(_run_unfinished, spark, folder, run, {"customer_segments": rebuild_segments})
+    side_by_side(spark, [refresh_customers, segments])
+
+
+def _label(day: date) -> str:
+    return f"night {day}"
+
+
+def _run_unfinished(
+    spark: SparkSession, folder: str, run: str, steps: Mapping[str, Callable[[ModelTables], None]]
+) -> None:
+    """Each table takes the night's label with its rows, so a night that was stopped redoes only the others."""
     models = [ModelTables(spark, folder, name) for name in steps]
     side_by_side(spark, [partial(steps[model.name], model) for model in models if model.published.label() != run])
 
 
 def _customers_with_news(
-    customers: DataFrame, orders: DataFrame, payments: DataFrame, day: date, lookback_days: int
+    customers: DataFrame, orders: DataFrame, payments: DataFrame, recent: DataFrame, day: date
 ) -> DataFrame:
-    """The ids with a new customer row, a purchase in the window, or a new payment on any order."""
+    """The ids with a new customer row, one of the ``recent`` orders, or a new payment on any order."""
     last_run = run_start(day - timedelta(days=1))
     newly_paid = touched_keys(payments, "order_id", loaded_since(last_run))
-    recent = orders.where(in_interval(PURCHASED_AT, day, day, lookback_days))
     news = (customers.where(loaded_since(last_run)), recent, with_keys(orders, newly_paid))
     return checkpoint(customer_ids(stack(*(rows.select("customer_id") for rows in news))))
 

@@ -25,6 +25,11 @@ from ordermart.session import checkpoint, side_by_side, target_folder
 from ordermart.sources import SCHEMAS, Source, read_table, read_tables, source_state
 
 
+def tallied_car_totals(vehicle_orders: DataFrame) -> DataFrame:
+    """The ``car_totals`` that ``audited_totals`` takes, computed once and kept."""
+    return checkpoint(car_totals(car_orders(vehicle_orders), CAR_ORDER_AUDIT.tally()))
+
+
 def car_model_orders(
     spark: SparkSession, source: Source, target: str | None = None, run: str | None = None
 ) -> DataFrame:
@@ -34,7 +39,7 @@ def car_model_orders(
     stale last row, so the table is replaced instead.
     """
     orders, cars, models = read_tables(spark, source, "vehicle_orders", "cars", "car_models")
-    per_car = checkpoint(car_totals(car_orders(orders), CAR_ORDER_AUDIT.tally()))
+    per_car = tallied_car_totals(orders)
     tables = ModelTables(spark, target_folder(spark, target), "car_model_orders")
     return tables.replace(audited_totals(per_car, cars, models), run)
 
@@ -55,7 +60,8 @@ def customer_payment_summary(
     """Publish payment total, order count, mean order value and purchase dates of every customer."""
     customers, orders, payments = read_tables(spark, source, "customers", "retail_orders", "order_payments")
     tables = ModelTables(spark, target_folder(spark, target), "customer_payment_summary")
-    return tables.upsert_sound(payment_summary(customers, orders, payments), run, customer_rows(customers))
+    built = payment_summary(customers, orders, payments)
+    return tables.upsert_sound(built, run, customer_rows(customers), most_keys=True)
 
 
 def customer_order_activity(
@@ -64,7 +70,7 @@ def customer_order_activity(
     """Publish user id, order count and first and last purchase of each customer who has ordered."""
     customers, orders = read_tables(spark, source, "customers", "retail_orders")
     tables = ModelTables(spark, target_folder(spark, target), "customer_order_activity")
-    return tables.upsert_sound(order_activity(customers, orders), run, customer_rows(customers))
+    return tables.upsert_sound(order_activity(customers, orders), run, customer_rows(customers), most_keys=True)
 
 
 def customer_segments(
@@ -78,7 +84,8 @@ def customer_segments(
     """Publish every customer's delivered-order figures and value segment for the window ``start`` to ``end``."""
     customers, orders, payments = read_tables(spark, source, "customers", "retail_orders", "order_payments")
     tables = ModelTables(spark, target_folder(spark, target), "customer_segments")
-    return tables.upsert_sound(segments(customers, orders, payments, start, end), run, customer_rows(customers))
+    built = segments(customers, orders, payments, start, end)
+    return tables.upsert_sound(built, run, customer_rows(customers), most_keys=True)
 
 
 def empty_model(spark: SparkSession, source: Source, target: str | None = None, run: str | None = None) -> DataFrame:

@@ -42,13 +42,14 @@ class ModelTables:
         self.published = Table(spark, f"{folder}/{name}", [self.key] if self.key else [])
         self.held = Table(spark, f"{folder}/{name}_held")
 
-    def upsert_sound(self, rows: DataFrame, run: str | None, probe: DataFrame) -> DataFrame:
+    def upsert_sound(self, rows: DataFrame, run: str | None, probe: DataFrame, most_keys: bool = False) -> DataFrame:
         """Upsert the rows with a sound key, hold back the others, and return all of them.
 
-        ``probe`` is a cheap frame in which every key occurs at least as often as in ``rows``.
+        ``probe`` is a cheap frame in which every key occurs at least as often as in ``rows``. ``most_keys`` is passed
+        on to ``Table.upsert``.
         """
         sound, held = self._divided(rows, run, probe)
-        self.published.upsert(sound, run, unique=False)
+        self.published.upsert(sound, run, unique=False, most_keys=most_keys)
         return sound.rows.union(held.rows)
 
     def upsert(self, rows: DataFrame, run: str | None) -> DataFrame:

@@ -73,7 +73,7 @@ def lifetime_value_refresh(
     folder = target_folder(spark, target)
     totals = _stored_user_totals(orders, folder, first_day)
     recent_users = touched_keys(orders, "user_id", in_interval("created_at", first_day, last_day, lookback_days))
-    upsert_user_totals(totals, with_keys(orders, recent_users), first_day.isoformat(), _stamp(first_day), orders)
+    upsert_user_totals(totals, orders, first_day.isoformat(), _stamp(first_day), orders, recent_users)
 
     ranked = Table(spark, f"{folder}/ranked_users", ["user_id"])
     ranked.replace(_flag_refreshed(rank_users(totals.read()), first_day))
@@ -97,8 +97,7 @@ def lifetime_value_repair(
     folder, run = target_folder(spark, target), f"repair {first_day}"
     totals = _stored_user_totals(orders, folder, first_day)
     is_news = in_interval("created_at", first_day, None, lookback_days) | loaded_since(first_day)
-    due_orders = with_keys(orders, touched_keys(orders, "user_id", is_news))
-    upsert_user_totals(totals, due_orders, run, _stamp(first_day), orders)
+    upsert_user_totals(totals, orders, run, _stamp(first_day), orders, touched_keys(orders, "user_id", is_news))
 
     ranked = Table(spark, f"{folder}/ranked_users", ["user_id"])
     ranked.replace(_flag_refreshed(rank_users(totals.read()), first_day))

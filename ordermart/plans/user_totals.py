@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from ordermart.models.lifetime_value import USER_ORDER_AUDIT, user_totals
 from ordermart.operators.audits import TALLY, require_passed
+from ordermart.operators.membership import likely_members
 from ordermart.sinks import Table
 
 
@@ -22,12 +23,17 @@ def upsert_user_totals(
     run: str | None,
     stamps: Mapping[str, Column] | None = None,
     all_orders: DataFrame | None = None,
+    users: DataFrame | None = None,
 ) -> DataFrame:
     """Add up and audit ``orders`` in one pass, upsert the totals with ``stamps`` as further columns, and return them.
 
-    Where ``orders`` are only some users' part of ``all_orders``, having none is no fault as long as there are any.
+    With ``users``, only theirs are upserted. They are picked exactly after adding up, since users with news tend to be
+    those with the most orders. For a part of ``all_orders``, having none is no fault as long as there are any.
     """
-    batch = totals.stage(user_totals(orders, USER_ORDER_AUDIT.tally()).withColumns(dict(stamps or {})))
+    per_user = user_totals(orders if users is None else likely_members(orders, users), USER_ORDER_AUDIT.tally())
+    if users is not None:
+        per_user = per_user.join(users, "user_id", "left_semi")
+    batch = totals.stage(per_user.withColumns(dict(stamps or {})))
     tallies = batch.rows.select(TALLY)
     if all_orders is not None and tallies.isEmpty():
         tallies = all_orders.limit(1).agg(USER_ORDER_AUDIT.tally())

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from ordermart.catalog import is_qualified, name_files
 from ordermart.files import Location
 from ordermart.operators.audits import require_unique_key
-from ordermart.operators.membership import with_keys, without_keys
+from ordermart.operators.membership import left_over, with_keys, without_keys
 from ordermart.sources.schemas import SchemaError
 
 _WRITE = "table_write"
@@ -141,12 +141,18 @@ class Table:
         self._publish(batch, [path for path in old if not path.endswith(replaced)] + new, label)
 
     def upsert(
-        self, rows: DataFrame | Staged, label: str | None = None, remove: DataFrame | None = None, unique: bool = True
+        self,
+        rows: DataFrame | Staged,
+        label: str | None = None,
+        remove: DataFrame | None = None,
+        unique: bool = True,
+        most_keys: bool = False,
     ) -> None:
         """Let ``rows`` take the place of the stored rows with their keys, and drop those with the keys in ``remove``.
 
         With ``unique``, a null or repeated key raises ``AuditError`` and changes nothing. Only the files that hold
-        one of the keys are written again, and only rows that are likely to go are shuffled.
+        one of the keys are written again, and only rows that are likely to go are shuffled. Set ``most_keys`` where
+        few stored rows will stay, as after a rebuild: the result is the same, but just those are shuffled and copied.
         """
         if not self.key or self.partition_by:
             raise ValueError("An upsert needs a table with a key and without partitions.")
@@ -157,12 +163,17 @@ class Table:
         if paths:
             keys, stored = batch.rows.select(*self.key), self._scan(paths, schema)
             keys = keys if remove is None else keys.union(remove.select(*self.key))
-            hit = with_keys(stored.select(*self.key, "_metadata.file_path"), keys).select("file_path").distinct()
-            if outdated := {_relative(file) for (file,) in hit.collect()}:
+            if most_keys:
+                paths = self.stage(left_over(stored, keys)).paths
+            elif outdated := self._files_with(stored, keys):
                 remaining = self.stage(without_keys(self._scan(sorted(outdated), schema), keys))
                 paths = sorted(set(map(_relative, stored.inputFiles())) - outdated) + remaining.paths
         self._publish(batch, paths + batch.paths, label)
 
+    def _files_with(self, stored: DataFrame, keys: DataFrame) -> set[str]:
+        hit = with_keys(stored.select(*self.key, "_metadata.file_path"), keys).select("file_path").distinct()
+        return {_relative(file) for (file,) in hit.collect()}
+
     def _scan(self, paths: Sequence[str], schema: dict, partition_by: str | None = None) -> DataFrame:
         columns, places = StructType.fromJson(schema), [f"{self._parent}/{path}" for path in paths]
         if not paths:

@@ -14,7 +14,17 @@ from ordermart.plans.publishing import MODEL_KEYS, name_models
 from ordermart.plans.sharing import model_change_feed, published_model_catalog, row_changes
 from ordermart.sinks import Table
 from tests.messy import messy_tables
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, plan_of, query, stopping, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    counting_work,
+    frame,
+    plan_of,
+    query,
+    stopping,
+    write_tables,
+)
 
 KEYED_MODELS = {name: key for name, key in MODEL_KEYS.items() if key}
 
@@ -60,6 +70,18 @@ def test_a_stopped_night_is_finished_and_a_second_call_changes_nothing(spark, me
         assert_matches_sql(nightly_incremental_run(spark, messy, target), nightly_incremental_run, messy)
 
 
+def test_nights_do_not_shuffle_the_history_of_a_busy_user(spark, tmp_path, target):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    history = [(number, 1, 1, 5, at("01-01")) for number in range(5000)]
+    news = [(5000, 1, 1, 7, at(moment), at(moment)) for moment in ("12-30 02:00", "12-31 02:00")]
+    source = write_tables(tmp_path, cars=[(1, 1)], car_models=[(1, "A")], vehicle_orders=history + news)
+    with counting_work(session) as work:
+        report = nightly_incremental_run(session, source, target)
+    assert_matches_sql(report, nightly_incremental_run, source)
+    assert work["shuffled"] < len(history)
+
+
 def test_names_give_exactly_the_published_rows(spark, messy, tmp_path, target):
     catalog = published_model_catalog(spark, messy, target, "spark_catalog.shared_models")
     expected = [("empty_model", "dummy_column", 1, 0, 0, 0)]

@@ -13,7 +13,7 @@ from ordermart.files import Location
 from ordermart.operators.audits import AuditError
 from ordermart.sinks import Table
 from ordermart.sources import SchemaError
-from tests.support import assert_same_rows, frame, plan_of, stopping
+from tests.support import assert_same_rows, counting_work, frame, plan_of, stopping
 
 STORED = [("a", 1), ("b", 2)]
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
@@ -90,6 +90,15 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, target):
     assert_same_rows(table.read(), spark.range(400))
 
 
+def test_an_upsert_of_most_keys_keeps_all_other_rows_and_shuffles_each_key_once(spread, target):
+    table, others = Table(spread, target, ["id"]), [None, -1, -1]
+    table.replace(frame(spread, id=[*others, *range(2000)], value=[1] * 2003))
+    with counting_work(spread) as work:
+        table.upsert(frame(spread, id=range(2001), value=[2] * 2001), unique=False, most_keys=True)
+    assert_same_rows(table.read(), [(key, 1) for key in others] + [(key, 2) for key in range(2001)])
+    assert table.last_batch().count() == 2001 and work["shuffled"] < 4200
+
+
 def test_a_name_follows_every_change_and_no_stopped_one(spark, table):
     table.give_name("spark_catalog.alphabet.letters")
     with stopping("letters"):

@@ -11,7 +11,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import DoubleType, LongType
 
 from ordermart.operators import sequence
 from ordermart.operators.as_of import as_of_join
@@ -115,6 +115,12 @@ def test_the_search_among_very_many_cuts_is_compiled_and_stays_small(spark):
     assert_same_rows(joined, [(min(25_000, (value + 1) // 2), value) for value in range(-1, 50_002)])
 
 
+def test_the_search_holds_each_cut_once_in_its_plan(spark):
+    values = [number + 0.125 for number in range(100, 200)]
+    plan = plan_of(Cuts.of(values, DoubleType()).with_place(spark.range(300), F.col("id").cast("double")))
+    assert {plan.count(str(value)) for value in values} == {1}
+
+
 def test_exact_quantiles(rows):
     values = rows.dropna(subset="value").select("key", "value")
     shares = {"low": Fraction(1, 100), "median": Fraction(1, 2), "p90": Fraction(9, 10), "top": Fraction(1)}
